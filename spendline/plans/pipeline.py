@@ -1,0 +1,196 @@
+"""The batch pipeline from each of its starting points: the queue, staged CSV files and retained events."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendline.functions.numbers import money_sum
+from spendline.functions.times import utc_day
+from spendline.jobs import batches
+from spendline.jobs.batches import Batch
+from spendline.jobs.messaging import stage_messages
+from spendline.plans.common import (
+    DECODED_CTE,
+    DRAINS_CTE,
+    LEDGER_CTE,
+    ROLLUPS_CTE,
+    SUM_SQL,
+    amount_sql,
+    day_sql,
+    hour_sql,
+    integer_sql,
+    new_warehouse,
+    read_events_and_runs,
+    read_ledger,
+    read_messages,
+)
+from spendline.sources.files import scratch_folder
+from spendline.sources.inputs import read_input
+from spendline.sources.staging import read_staging, restore_csv_files
+from spendline.sources.tables import DATASETS, read_datasets
+from spendline.sources.warehouse import Warehouse
+
+_DATASET_COLUMNS = ("dataset", "user_id", "time_s", "spend")
+
+
+def _whole_schedule(spark: SparkSession, data_dir: str) -> Batch:
+    span = read_input(spark, data_dir, "batch_runs").agg(F.min("from_s"), F.max("to_s")).first()
+    return Batch(0, *(bound or 0 for bound in span))
+
+
+def _restored_staging(spark: SparkSession, data_dir: str) -> str:
+    folder = f"{scratch_folder(spark, 'staging')}/csv"
+    restore_csv_files(read_input(spark, data_dir, "staged_lines"), folder)
+    return folder
+
+
+def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole spend topic as one batch that spans the schedule, and return the three saved tables."""
+    warehouse = new_warehouse(spark)
+    batches.process_batch(warehouse, read_messages(spark, data_dir), _whole_schedule(spark, data_dir))
+    return read_datasets(warehouse.snapshot()).select(*_DATASET_COLUMNS)
+
+
+PROCESS_BATCH_SQL = f"""
+WITH {DECODED_CTE},
+ledger AS (
+    SELECT *, 0 AS batch_id FROM decoded, (SELECT min(from_s) AS from_s, max(to_s) AS as_of_s FROM batch_runs)
+    WHERE from_s < epoch_s AND epoch_s < as_of_s),
+{ROLLUPS_CTE}
+SELECT * EXCLUDE batch_id FROM datasets"""
+
+
+def reset_and_load_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the last two main runs of the schedule. Each starts afresh, so only the last ten hours remain."""
+    warehouse, messages = new_warehouse(spark), read_messages(spark, data_dir)
+    last_s = _whole_schedule(spark, data_dir).to_s
+    for now_s in (last_s - batches.MAIN_WINDOW_S, last_s):
+        batches.reset_and_load(warehouse, messages, now_s)
+    return read_datasets(warehouse.snapshot()).select(*_DATASET_COLUMNS)
+
+
+RESET_AND_LOAD_RECENT_SQL = f"""
+WITH {DECODED_CTE},
+ledger AS (
+    SELECT *, 0 AS batch_id FROM decoded, (SELECT max(to_s) AS as_of_s FROM batch_runs)
+    WHERE as_of_s - 36000 < epoch_s AND epoch_s < as_of_s),
+{ROLLUPS_CTE}
+SELECT * EXCLUDE batch_id FROM datasets"""
+
+
+def run_batch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the schedule up to its middle, stop, resume to its end, and return the three saved tables."""
+    root = scratch_folder(spark, "tables")
+    messages, runs = read_messages(spark, data_dir), read_input(spark, data_dir, "batch_runs")
+    middle_s = runs.agg(F.percentile_approx("drained_s", 0.5)).first()[0]
+    batches.run_schedule(Warehouse(spark, root), messages, runs, until_s=middle_s)
+    batches.run_schedule(Warehouse(spark, root), messages, runs)
+    return read_datasets(Warehouse(spark, root).snapshot()).select("batch_id", *_DATASET_COLUMNS)
+
+
+RUN_BATCH_SCHEDULE_SQL = f"""
+WITH {DECODED_CTE}, {DRAINS_CTE},
+ledger AS (
+    SELECT *, to_s AS as_of_s FROM decoded JOIN drains USING (seq) JOIN batch_runs USING (batch_id)
+    WHERE from_s < epoch_s AND epoch_s < to_s),
+{ROLLUPS_CTE}
+SELECT * FROM datasets"""
+
+
+def stage_messages_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the valid spend messages as CSV files and return what reads back from them."""
+    staging_dir = scratch_folder(spark, "staging")
+    stage_messages(read_messages(spark, data_dir), staging_dir)
+    return read_staging(spark, staging_dir).select("epoch_s", "user_id", "spend")
+
+
+STAGE_MESSAGES_CSV_SQL = f"WITH {DECODED_CTE} SELECT epoch_s, user_id, spend FROM decoded"
+
+
+def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived CSV files to a folder and read them as transactions, each file by its own header."""
+    return read_staging(spark, _restored_staging(spark, data_dir))
+
+
+_CSV_FIELD = """("([^"]|"")*"|[^",]*)"""
+_RECORDS_CTE = f"""split_lines AS (
+    SELECT *, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+               FOR field IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] AS fields
+    FROM staged_lines WHERE regexp_full_match(line_text || ',', '({_CSV_FIELD},)+')),
+spelled AS (
+    SELECT line.file_id, line.batch_id,
+           line.fields[list_position(header.fields, 'user_id')] AS user_id,
+           line.fields[list_position(header.fields, 'timestamp')] AS time_text,
+           line.fields[list_position(header.fields, 'spend')] AS spend_text
+    FROM split_lines line JOIN split_lines header ON header.file_id = line.file_id AND header.line_no = 1
+    WHERE line.line_no > 1 AND len(line.fields) = len(header.fields)
+      AND len([name FOR name IN header.fields IF name IN ('timestamp', 'user_id', 'spend')]) = 3),
+records AS (
+    SELECT file_id, batch_id, user_id, {integer_sql("time_text")} AS epoch_s, {amount_sql("spend_text")} AS spend
+    FROM spelled WHERE user_id != '' AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
+
+READ_STAGED_CSV_SQL = f"WITH {_RECORDS_CTE} SELECT * FROM records"
+
+
+def aggregate_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the last six hours of every batch from its staged files, and return the three saved tables."""
+    warehouse = new_warehouse(spark)
+    schedule = batches.scheduled_batches(read_input(spark, data_dir, "batch_runs"))
+    batches.aggregate_staging(warehouse, _restored_staging(spark, data_dir), {b.batch_id: b.to_s for b in schedule})
+    return read_datasets(warehouse.snapshot()).select("batch_id", *_DATASET_COLUMNS)
+
+
+AGGREGATE_STAGED_CSV_SQL = f"""
+WITH {_RECORDS_CTE},
+ledger AS (
+    SELECT *, to_s AS as_of_s FROM records JOIN batch_runs USING (batch_id)
+    WHERE to_s - 21600 < epoch_s AND epoch_s < to_s),
+{ROLLUPS_CTE}
+SELECT * FROM datasets"""
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every batch of the three tables from the retained events and return them."""
+    warehouse = new_warehouse(spark)
+    batches.full_refresh(warehouse, *read_events_and_runs(spark, data_dir))
+    saved = read_datasets(warehouse.snapshot())
+    return saved.select("batch_id", "dataset", "user_id", "time_s", utc_day("time_s").alias("day"), "spend")
+
+
+FULL_REFRESH_SQL = f"""
+WITH {LEDGER_CTE} SELECT batch_id, dataset, user_id, time_s, {day_sql("time_s")} AS day, spend FROM datasets"""
+
+
+def resume_stopped_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the last batch stops after its ledger write, a restart finishes it, the first is replayed.
+
+    Returns the rows and the spend that each saved table then holds per batch and user.
+    """
+    root = scratch_folder(spark, "tables")
+    events, runs = read_events_and_runs(spark, data_dir)
+    schedule = batches.scheduled_batches(runs)
+    first, last = read_ledger(spark, data_dir).agg(F.min("batch_id"), F.max("batch_id")).first()
+
+    stopped = Warehouse(spark, root)
+    batches.load_batches(stopped, events, [batch for batch in schedule if batch.batch_id != last])
+    batches.start_batches(stopped, events, [batch for batch in schedule if batch.batch_id == last])
+
+    restarted = Warehouse(spark, root)
+    batches.finish_batches(restarted)
+    batches.load_batches(restarted, events, [batch for batch in schedule if batch.batch_id == first])
+
+    held_by = {table.name: F.col("dataset") == table.name for table in DATASETS}
+    return (
+        read_datasets(restarted.snapshot())
+        .groupBy("batch_id", "user_id")
+        .agg(
+            *(F.count_if(held).alias(f"{name}_rows") for name, held in held_by.items()),
+            *(money_sum(F.when(held, F.col("spend"))).alias(f"{name}_spend") for name, held in held_by.items()),
+        )
+    )
+
+
+RESUME_STOPPED_BATCH_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT batch_id, user_id, count(*) AS ledger_rows, count(DISTINCT {hour_sql("epoch_s")}) AS hourly_rows,
+       1::BIGINT AS totals_rows, {SUM_SQL} AS ledger_spend, {SUM_SQL} AS hourly_spend, {SUM_SQL} AS totals_spend
+FROM ledger GROUP BY batch_id, user_id"""
