@@ -1,0 +1,213 @@
+"""The command line: ``python -m spendline <command>``, or the same through ``spark-submit``."""
+
+import argparse
+import time
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendline.functions.times import HOUR
+from spendline.jobs import batches, maintenance, messaging, migration, serving
+from spendline.operators.requests import DEFAULT_FROM, DEFAULT_TO, for_endpoint
+from spendline.plans.catalog import all_plans
+from spendline.session import open_session
+from spendline.sources.inputs import SCHEMAS
+from spendline.sources.tables import DATASETS, HOURLY, LEDGER, TOTALS, read_datasets
+from spendline.sources.topics import Inbox
+from spendline.sources.warehouse import Warehouse
+from spendline.streaming.ingest import ingest_messages
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_SERIES = {"list": LEDGER, "hour": HOURLY, "totals": TOTALS}
+_ENDPOINTS = {
+    "list": serving.RequestDesk.lists,
+    "hour": serving.RequestDesk.hours,
+    "sum": serving.RequestDesk.sums,
+    "dashboard": serving.RequestDesk.dashboards,
+}
+
+_BOUND = "epoch seconds, ISO 8601 or a duration from now, written as --%(dest)s=-2h30m (default: %(default)s)"
+_ARGUMENTS = {
+    "--tables": {"required": True, "help": "root folder of the saved tables"},
+    "--messages": {"required": True, "help": "Parquet with the columns of topic_messages"},
+    "--events": {"required": True, "help": "Parquet with the columns of spend_events"},
+    "--runs": {"required": True, "help": "Parquet with the columns of batch_runs"},
+    "--requests": {"required": True, "help": "Parquet with the columns of api_requests"},
+    "--cells": {"required": True, "help": "Parquet with the columns of store_cells"},
+    "--staging": {"required": True, "help": "folder of staged CSV files"},
+    "--data": {"required": True, "help": "folder of the input tables, each as <table>.parquet"},
+    "--output": {"required": True, "help": "new folder for the result"},
+    "--user": {"required": True, "help": "user id, compared exactly"},
+    "--from": {"default": DEFAULT_FROM, "help": _BOUND},
+    "--to": {"default": DEFAULT_TO, "help": _BOUND},
+    "--now": {"type": int, "help": "the present in epoch seconds (default: the clock)"},
+    "--hours": {"type": int, "help": "length of the window that ends now (default: %(default)s)"},
+    "--batch-id": {"type": int, "required": True, "help": "running an id again replaces that batch"},
+    "--every": {"help": 'keep running at an interval such as "5 minutes" (default: stop when caught up)'},
+    "--keep": {"type": int, "default": 10, "help": "versions that readers may still use (default: %(default)s)"},
+    "question": {"choices": [*_SERIES, "sum"]},
+    "endpoint": {"choices": list(_ENDPOINTS)},
+    "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of: %(choices)s"},
+}
+
+_COMMANDS: list[tuple[Command, tuple[str, ...], dict]] = []
+
+
+def _command(*arguments: str, **defaults) -> Callable[[Command], Command]:
+    """Offer a function as the command of its name, with its docstring as help."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS.append((run, arguments, defaults))
+        return run
+
+    return register
+
+
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _events_and_runs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, "spend_events", args.events), _read(spark, "batch_runs", args.runs)
+
+
+def _now_s(args: Namespace) -> int:
+    return int(time.time()) if args.now is None else args.now
+
+
+def _range(spark: SparkSession, args: Namespace) -> tuple[int, int]:
+    try:
+        return serving.resolve_range(spark, vars(args)["from"], args.to, _now_s(args))
+    except ValueError as error:
+        raise SystemExit(f"spendline: {error}") from error
+
+
+@_command("--messages", "--tables", "--batch-id", "--from", "--to", "--now")
+def process_batch(spark: SparkSession, args: Namespace) -> None:
+    """Run one batch over the spend topic and add it to the saved tables."""
+    batch = batches.Batch(args.batch_id, *_range(spark, args))
+    batches.process_batch(Warehouse(spark, args.tables), _read(spark, "topic_messages", args.messages), batch)
+
+
+@_command("--messages", "--tables", "--now", "--hours", hours=batches.MAIN_WINDOW_S // HOUR)
+def reset_and_load(spark: SparkSession, args: Namespace) -> None:
+    """Discard the saved tables and load the most recent hours of the spend topic."""
+    messages = _read(spark, "topic_messages", args.messages)
+    batches.reset_and_load(Warehouse(spark, args.tables), messages, _now_s(args), args.hours * HOUR)
+
+
+@_command("--messages", "--runs", "--tables", "--now")
+def run_schedule(spark: SparkSession, args: Namespace) -> None:
+    """Run the scheduled batches that are due and have not run yet."""
+    messages, runs = _read(spark, "topic_messages", args.messages), _read(spark, "batch_runs", args.runs)
+    print("batches run:", len(batches.run_schedule(Warehouse(spark, args.tables), messages, runs, _now_s(args))))
+
+
+@_command("--tables")
+def finish(spark: SparkSession, args: Namespace) -> None:
+    """Complete the batches that stopped after their ledger write."""
+    print("batches finished:", len(batches.finish_batches(Warehouse(spark, args.tables))))
+
+
+@_command("--messages", "--tables", "--every")
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream the message files that arrive in a folder into the saved tables."""
+    stream = Inbox(spark, args.messages, SCHEMAS["topic_messages"]).stream()
+    ingest_messages(stream, Warehouse(spark, args.tables), args.every).awaitTermination()
+
+
+@_command("--messages", "--staging")
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Stage the spend topic as CSV files in place of the previous staging."""
+    print(messaging.stage_messages(_read(spark, "topic_messages", args.messages), args.staging))
+
+
+@_command("--staging", "--tables", "--batch-id", "--now", "--hours", hours=batches.RERUN_WINDOW_S // HOUR)
+def aggregate_staged(spark: SparkSession, args: Namespace) -> None:
+    """Run one batch from staged CSV files, without touching the queue."""
+    warehouse = Warehouse(spark, args.tables)
+    batches.aggregate_staging(warehouse, args.staging, {args.batch_id: _now_s(args)}, args.hours * HOUR)
+
+
+@_command("--events", "--runs", "--tables")
+def full_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Discard the saved tables and rebuild every batch from retained events."""
+    batches.full_refresh(Warehouse(spark, args.tables), *_events_and_runs(spark, args))
+
+
+@_command("--events", "--runs", "--tables")
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recover the transactions that batch windows dropped."""
+    print("rows recovered:", maintenance.backfill(Warehouse(spark, args.tables), *_events_and_runs(spark, args)).count())
+
+
+@_command("--tables")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each day that several batches added to as few sorted files."""
+    for table in DATASETS:
+        print(f"{table.name} days compacted:", len(maintenance.compact(Warehouse(spark, args.tables), table)))
+
+
+@_command("--tables", "--keep")
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only old versions of the tables use. Nothing is removed."""
+    for folder in Warehouse(spark, args.tables).superseded_folders(args.keep):
+        print(folder)
+
+
+@_command("question", "--tables", "--user", "--from", "--to", "--now")
+def ask(spark: SparkSession, args: Namespace) -> None:
+    """Print one user's transactions, hourly series, batch totals or sum for a range."""
+    snapshot, bounds = Warehouse(spark, args.tables).snapshot(), _range(spark, args)
+    if args.question == "sum":
+        found = serving.range_sum(snapshot, args.user, *bounds)
+    else:
+        found = serving.user_series(snapshot, _SERIES[args.question], args.user, *bounds)
+    print(*found.columns, sep=",")
+    for row in found.toLocalIterator():
+        print(*row, sep=",")
+
+
+@_command("endpoint", "--requests", "--tables", "--output")
+def answer(spark: SparkSession, args: Namespace) -> None:
+    """Answer all requests to one endpoint into <output>/answers, and log them in <output>/requests."""
+    asked = for_endpoint(_read(spark, "api_requests", args.requests), args.endpoint)
+    accepted = serving.admit_requests(asked, f"{args.output}/requests")
+    desk = serving.RequestDesk(Warehouse(spark, args.tables).snapshot(), accepted)
+    _ENDPOINTS[args.endpoint](desk).write.parquet(f"{args.output}/answers")
+
+
+@_command("--cells", "--tables")
+def import_cells(spark: SparkSession, args: Namespace) -> None:
+    """Add an export of the wide-column store to typed tables."""
+    migration.import_cells(Warehouse(spark, args.tables), _read(spark, "store_cells", args.cells))
+
+
+@_command("--tables", "--output")
+def export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Write the saved tables as sorted cells for a bulk load of the wide-column store."""
+    migration.export_cells(read_datasets(Warehouse(spark, args.tables).snapshot()), args.output)
+
+
+@_command("name", "--data", "--output")
+def plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made plan over a folder of input tables and save its result as Parquet."""
+    all_plans()[args.name](spark, args.data).write.parquet(args.output)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spendline", description="Per-user spend analytics on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for run, arguments, defaults in _COMMANDS:
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(run=run, **defaults)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.run(SparkSession.getActiveSession() or open_session(f"spendline {args.command}"), args)

@@ -29,6 +29,11 @@ def hour_start(seconds: Column | str) -> Column:
     return floor_to(seconds, HOUR)
 
 
+def next_full_hour(seconds: Column | str) -> Column:
+    """The time itself if it is a full hour, otherwise the one after it."""
+    return -hour_start(-as_column(seconds))
+
+
 def utc_day(seconds: Column | str) -> Column:
     return F.date_from_unix_date(quotient(floor_to(seconds, DAY), DAY).cast("int"))
 

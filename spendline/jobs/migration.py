@@ -6,8 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendline.operators.cells import encode_cells, in_dataset, mark_replays, parse_cells, readable_cells
-from spendline.operators.frames import run_together, union_all
+from spendline.operators.cells import (
+    FAMILY_DATASETS,
+    encode_cells,
+    in_dataset,
+    mark_replays,
+    parse_cells,
+    readable_cells,
+)
+from spendline.operators.frames import in_ranges, run_together, union_all
 from spendline.sources.inputs import SCHEMAS
 from spendline.sources.tables import DATASETS, as_dataset
 from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
@@ -55,14 +62,12 @@ def export_cells(datasets: DataFrame, output_dir: str) -> DataFrame:
     Each file is sorted by row key and covers its own range of keys.
     """
     cells = encode_cells(datasets)
-    (
-        cells.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange("column_family", "row_key", "_source")
-        .drop("_source")
-        .sortWithinPartitions("column_family", "row_key")
-        .write.partitionBy("column_family")
-        .parquet(output_dir)
-    )
+
+    def write_family(family: str) -> None:
+        ranges = in_ranges(cells.where(F.col("column_family") == family).drop("column_family"), "row_key")
+        ranges.sortWithinPartitions("row_key").write.parquet(f"{output_dir}/column_family={family}")
+
+    run_together(cells.sparkSession, *(partial(write_family, family) for family in FAMILY_DATASETS))
     return cells.sparkSession.read.schema(cells.schema).parquet(output_dir).select(cells.columns)
 
 

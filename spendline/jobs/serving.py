@@ -1,11 +1,11 @@
 """Answers from the saved tables, for one user or for a whole table of requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import money_sum, or_zero
 from spendline.operators import requests as answers
-from spendline.operators.frames import union_all
+from spendline.operators.frames import literal_rows, union_all
 from spendline.operators.presentation import dashboard_panels
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER, as_dataset
 from spendline.sources.warehouse import Snapshot, Table
@@ -14,6 +14,15 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_BROADCAST_ROW = 64
 
 
+def resolve_range(spark: SparkSession, from_expr: str | None, to_expr: str | None, now_s: int) -> tuple[int, int]:
+    """Two typed bounds as epoch seconds, by the same rules as a table of requests."""
+    ddl = "user_id string, from_expr string, to_expr string, requested_s bigint"
+    request = answers.resolve_requests(literal_rows(spark, [("", from_expr, to_expr, now_s)], ddl)).first()
+    if not request.accepted:
+        raise ValueError(f"{from_expr if request.from_s is None else to_expr!r} is not a duration, ISO time or epoch")
+    return request.from_s, request.to_s
+
+
 def user_rows(snapshot: Snapshot, table: Table, user_id: str, from_s: int, to_s: int) -> DataFrame:
     """One user's rows with ``from_s <= time < to_s``. Files are sorted by user, so the scan skips the others."""
     return snapshot.read_between(table, from_s, to_s).where(F.col("user_id") == user_id)

@@ -34,6 +34,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Partition rows into even, consecutive ranges of ``order``, cutting a busy key into as many as it needs.
+
+    The partition that a row came from breaks ties, so not even copies of one row pile up in a task.
+    Unlike a random salt, it is the same when a lost task is run again.
+    """
+    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it once per row.
 

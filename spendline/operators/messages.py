@@ -18,8 +18,8 @@ _USUAL_LAYOUT = (
     rf'\A\{{"timestamp": ?({JSON_INTEGER}), ?"user_id": ?"([^"\\\x00-\x1f]++)", ?'
     rf'"spend": ?({JSON_INTEGER}(?:\.[0-9]++)?)\}}\z'
 )
-# An escape that is half of a surrogate pair. UTF-8 cannot hold it, and Spark would read it as "?".
-_HALF_CHARACTER = r"(?i)\\ud[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..)\\ud[c-f]"
+# Text with an escape that is half of a surrogate pair. UTF-8 cannot hold it, and Spark would read it as "?".
+_HALF_CHARACTER = r"(?is)\A(?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+\\u"
 
 
 def on_topic(messages: DataFrame, topic: str = SPEND_TOPIC) -> DataFrame:

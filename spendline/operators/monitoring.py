@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import LONG_MAX, money_sum, or_zero
+from spendline.functions.numbers import LONG_MAX, MONEY_SUM, money_sum, or_zero, quotient
 from spendline.functions.times import hour_start
 from spendline.operators.percentiles import nearest_rank, ranked_values
 from spendline.operators.rollups import events_and_spend
+from spendline.sources.files import materialize
 
 
 def window_losses(judged: DataFrame) -> DataFrame:
@@ -44,34 +45,32 @@ def delivery_delays(events: DataFrame) -> DataFrame:
 def same_second_collisions(transactions: DataFrame) -> DataFrame:
     """Users and seconds with several transactions. ``repeated_spend`` is what equal amounts add, as retries would.
 
-    Two distinct counts in one aggregate would shuffle every row three times. The set of batches, which
-    the schedule bounds, rides along instead.
+    Distinct counts shuffle every row several times, so a plain count first finds the few seconds that
+    need them. Writing those out tells Spark their true size when it plans the join.
     """
-    amounts = transactions.groupBy("user_id", "epoch_s", "spend").agg(
-        F.count("*").alias("copies"), F.sum("spend").alias("all_copies"), F.collect_set("batch_id").alias("batch_ids")
-    )
-    first = F.col("nth_batch") == 0
+    key = ["user_id", "epoch_s"]
+    shared = materialize(transactions.groupBy(key).count().where("count > 1").select(key), "collisions")
     return (
-        amounts.select("*", F.posexplode("batch_ids").alias("nth_batch", "batch_id"))
-        .groupBy("user_id", "epoch_s")
+        transactions.join(shared, key, "left_semi")
+        .groupBy(key)
         .agg(
-            F.sum(F.when(first, F.col("copies"))).alias("events"),
-            F.count_if(first).alias("amounts"),
-            F.size(F.collect_set("batch_id")).cast("bigint").alias("batches"),
-            money_sum(F.when(first, F.col("all_copies"))).alias("spend"),
-            money_sum(F.when(first, F.col("all_copies") - F.col("spend"))).alias("repeated_spend"),
+            F.count("*").alias("events"),
+            F.count_distinct("spend").alias("amounts"),
+            F.count_distinct("batch_id").alias("batches"),
+            money_sum("spend").alias("spend"),
+            (F.sum("spend") - F.sum_distinct("spend")).cast(MONEY_SUM).alias("repeated_spend"),
         )
-        .where("events > 1")
     )
 
 
-def amount_histogram(ledger: DataFrame, low: int = 20, high: int = 100, buckets: int = 8) -> DataFrame:
-    """Each batch's amounts in equal buckets from ``low`` to ``high``, both included, and one bucket either side.
+def amount_histogram(ledger: DataFrame, low: int = 20, high: int = 100, width: int = 10) -> DataFrame:
+    """Each batch's amounts in buckets of ``width`` from ``low`` to ``high``, both included, and one bucket either side.
 
     Empty buckets are listed too. The edges are fixed, so counts add up across batches.
     """
     spend = F.col("spend")
-    inside = F.least(F.call_function("div", (spend - low) * buckets, F.lit(high - low)) + 1, F.lit(buckets))
+    buckets = (high - low) // width
+    inside = F.least(quotient((spend - low).cast("bigint"), width) + 1, F.lit(buckets))
     bucket = F.when(spend < low, 0).when(spend > high, buckets + 1).otherwise(inside).cast("int")
     filled = ledger.groupBy("batch_id", bucket.alias("filled")).agg(*events_and_spend())
     here = F.col("filled") == F.col("bucket")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import quotient
+from spendline.operators.frames import in_ranges
 from spendline.sources.files import materialize
 
 
@@ -68,8 +69,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     sample, so the slices are written once and both the counts and the result read that copy.
     """
     sliced = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        in_ranges(rows, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id")),
         "slices",

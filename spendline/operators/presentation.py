@@ -46,8 +46,8 @@ def dashboard_panels(requests: DataFrame, ledger: DataFrame, hourly: DataFrame)
     views, zone = with_viewer_zone(requests), F.col("zone")
     table = range_join(views, ledger, "epoch_s")
     chart = range_join(views, hourly, "hour_s")
-    chart_sums = chart.groupBy("request_id").agg(money_sum("spend").alias("total"))
-    sums = views.join(chart_sums, "request_id", "left").withColumn("total", or_zero("total"))
+    every_view = chart.unionByName(views, allowMissingColumns=True)
+    sums = every_view.groupBy(*views.columns).agg(or_zero(money_sum("spend")).alias("total"))
     return union_all(
         [
             _panel(table, "table", "epoch_s", local_datetime_text("epoch_s", zone), "spend"),

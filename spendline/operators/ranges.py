@@ -6,12 +6,11 @@ A table of ranges has one row per ``request_id`` with a ``user_id`` and the boun
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import quotient
 from spendline.functions.times import DAY, HOUR, day_bin
-from spendline.operators.ordering import prefix_sums
 
 
 def range_join(ranges: DataFrame, facts: DataFrame, time: str) -> DataFrame:
@@ -43,36 +42,23 @@ def range_join(ranges: DataFrame, facts: DataFrame, time: str) -> DataFrame:
     )
 
 
-def range_sums(
-    ranges: DataFrame, facts: DataFrame, time: str, columns: Sequence[str], block_s: int = DAY
-) -> DataFrame:
-    """Add to each range the sums of ``columns`` over its user's rows in it; 0 where there are none.
+def sums_before(points: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, **sums: str) -> DataFrame:
+    """Add to each point the sums over the facts with its ``keys`` and an earlier ``time``; 0 where there are none.
 
-    A sum is the user's running total at the upper bound less that at the lower, so the work is
-    linear in ranges plus rows, however long the ranges are and however many overlap.
+    ``sums`` maps each new column to a column of ``facts``. The sum over a range is the difference of two
+    such points, so the work is linear in ranges plus facts, however long the ranges are and however many
+    overlap. A group is sorted in one task: facts must be summed so far that the calendar bounds a group,
+    as hours per user or seconds per user and day are. Equal points enter the sort once.
     """
-    ends = F.array(
-        F.struct(F.col("from_s").alias("_at"), F.lit(-1).alias("_sign")),
-        F.struct(F.greatest("from_s", "to_s").alias("_at"), F.lit(1).alias("_sign")),
-    )
-    bounds = ranges.select("*", F.inline(ends))
-    timeline = (
-        facts.select("user_id", F.col(time).alias("_at"), *columns)
-        .unionByName(bounds.select("user_id", "_at", F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .groupBy("user_id", "_at")
-        .agg(*(F.sum(name).alias(name) for name in columns), F.max("_asked").alias("_asked"))
-    )
+    earlier = Window.partitionBy(*keys).orderBy(time, F.desc("_asked")).rowsBetween(Window.unboundedPreceding, 0)
+    asked = points.select(*keys, time).distinct().withColumn("_asked", F.lit(True))
     totals = (
-        prefix_sums(timeline, ["user_id"], "_at", columns, block_s)
+        facts.select(*keys, time, *sums.values())
+        .unionByName(asked, allowMissingColumns=True)
+        .withColumns({name: F.coalesce(F.sum(column).over(earlier), F.lit(0)) for name, column in sums.items()})
         .where("_asked")
-        .select("user_id", "_at", *(f"{name}_before" for name in columns))
-    )
-    signed = {name: F.expr(f"IF(_sign > 0, {name}_before, -{name}_before)") for name in columns}
-    return (
-        bounds.join(totals, ["user_id", "_at"])
-        .groupBy(*ranges.columns)
-        .agg(*(F.sum(value).alias(name) for name, value in signed.items()))
     )
+    return points.join(totals.select(*keys, time, *sums), [*keys, time])
 
 
 def interval_join(rows: DataFrame, time: str, intervals: DataFrame, how: str = "inner") -> DataFrame:

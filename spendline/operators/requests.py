@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.bounds import resolve_bound
-from spendline.functions.numbers import MONEY_SUM, or_zero
-from spendline.functions.times import WEEK, hour_start
+from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, quotient
+from spendline.functions.times import DAY, next_full_hour
 from spendline.operators.frames import with_fields
 from spendline.operators.ordering import number_rows
-from spendline.operators.ranges import range_join, range_sums
+from spendline.operators.ranges import range_join, sums_before
+from spendline.operators.rollups import events_and_spend
 
 DEFAULT_FROM = "-1h"
 DEFAULT_TO = "0m"
@@ -61,34 +62,50 @@ def hour_answers(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     return range_join(requests.select(RANGE), hourly, "hour_s").select("request_id", "hour_s", "batch_id", "spend")
 
 
+def _ends(time: str, **bounds: Column) -> Column:
+    """Turns a row into one row per named bound: its name as ``_end`` and its value as ``time``."""
+    return F.inline(F.array(*(F.struct(F.lit(end).alias("_end"), at.alias(time)) for end, at in bounds.items())))
+
+
+def _between(lower: str, upper: str, running_sum: str) -> Column:
+    """An aggregate over the rows of ``_ends``: how much a running sum grew from one bound to another."""
+    return F.expr(f"sum(IF(_end = '{upper}', {running_sum}, NULL)) - sum(IF(_end = '{lower}', {running_sum}, NULL))")
+
+
 def with_hourly_total(requests: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Add ``total``, the sum of the hours that start in the range.
+    """Add ``total``, the sum of the hours that start in the range; 0 if there are none or it is reversed.
 
     Hours are never cut: a partial first hour is left out and a partial last hour counts whole.
     """
-    summed = range_sums(requests, hourly, "hour_s", ["spend"], WEEK)
-    return summed.select(*requests.columns, F.col("spend").cast(MONEY_SUM).alias("total"))
+    ends = _ends("hour_s", lower=next_full_hour("from_s"), upper=next_full_hour(F.greatest("from_s", "to_s")))
+    return (
+        sums_before(requests.select("*", ends), hourly, ["user_id"], "hour_s", spent="spend")
+        .groupBy(*requests.columns)
+        .agg(_between("lower", "upper", "spent").cast(MONEY_SUM).alias("total"))
+    )
 
 
 def exact_and_hourly_totals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each request's sum to the second beside its whole-hour sum.
+    """Each request's sum to the second beside its whole-hour sum, which is that between the next full hours.
 
-    The hours that start in a range hold the same rows as that range with both bounds moved up to the
-    next full hour, so one pass over the ledger answers both.
+    What a user spent before a bound is their earlier days plus the earlier seconds of that day. Only
+    the days that hold a bound are broken down into seconds.
     """
-    both = F.array(
-        F.struct(F.lit(True).alias("exact"), "from_s", "to_s"),
-        F.struct(F.lit(False).alias("exact"), *((-hour_start(-F.col(b))).alias(b) for b in ("from_s", "to_s"))),
-    )
-    ranges = requests.select("request_id", "user_id", F.inline(both))
-    sums = range_sums(ranges, ledger.withColumn("events", F.lit(1)), "epoch_s", ["events", "spend"])
-    exact, spend = F.col("exact"), F.col("spend").cast(MONEY_SUM)
+    lower, upper = F.col("from_s"), F.greatest("from_s", "to_s")
+    ends = _ends("epoch_s", lower=lower, upper=upper, lower_hour=next_full_hour(lower), upper_hour=next_full_hour(upper))
+    day, user_day = quotient("epoch_s", DAY), ["user_id", "_day"]
+    points, dated = requests.select("request_id", "user_id", ends).withColumn("_day", day), ledger.withColumn("_day", day)
+    days = dated.groupBy(user_day).agg(*events_and_spend())
+    seconds = dated.join(points, user_day, "left_semi").groupBy(*user_day, "epoch_s").agg(*events_and_spend())
+    by_day = sums_before(points, days, ["user_id"], "_day", counted="events", spent="spend")
+    in_day = sums_before(points, seconds, user_day, "epoch_s", counted="events", spent="spend")
     return (
-        sums.groupBy("request_id")
+        by_day.unionByName(in_day)
+        .groupBy("request_id")
         .agg(
-            F.max(F.when(exact, F.col("events"))).alias("events"),
-            F.max(F.when(exact, spend)).alias("exact_total"),
-            F.max(F.when(~exact, spend)).alias("hourly_total"),
+            _between("lower", "upper", "counted").alias("events"),
+            _between("lower", "upper", "spent").cast(MONEY_SUM).alias("exact_total"),
+            _between("lower_hour", "upper_hour", "spent").cast(MONEY_SUM).alias("hourly_total"),
         )
         .withColumn("difference", (F.col("hourly_total") - F.col("exact_total")).cast(MONEY_SUM))
     )
@@ -97,29 +114,26 @@ def exact_and_hourly_totals(requests: DataFrame, ledger: DataFrame) -> DataFrame
 def served_and_final_totals(requests: DataFrame, hourly: DataFrame, runs: DataFrame) -> DataFrame:
     """The whole-hour sum from the batches drained by ``requested_s``, beside the sum from all batches.
 
-    What was served is the final sum less the batches still to come. Few of those reach into a
-    request's range, and only their hours are looked at.
+    A request meets one row per batch of its user. A batch that lies wholly in the range counts with its
+    total, and only the few that a bound cuts through are looked at hour by hour.
     """
     batches = (
-        hourly.join(runs.select("batch_id", "drained_s"), "batch_id")
-        .groupBy("user_id", "batch_id", "drained_s")
-        .agg(F.min("hour_s").alias("first_s"), F.max("hour_s").alias("last_s"))
-    )
-    unseen = (
-        requests.join(batches, "user_id")
-        .where("requested_s < drained_s AND from_s <= last_s AND first_s < to_s")
-        .join(hourly, ["user_id", "batch_id"])
-        .where("from_s <= hour_s AND hour_s < to_s")
-        .groupBy("request_id")
-        .agg(F.sum("spend").cast(MONEY_SUM).alias("unseen"))
+        hourly.groupBy("user_id", "batch_id")
+        .agg(F.min("hour_s").alias("first_s"), F.max("hour_s").alias("last_s"), money_sum("spend").alias("whole"))
+        .join(runs.select("batch_id", "drained_s"), "batch_id")
+        .withColumnRenamed("user_id", "batch_user")
     )
+    hours = hourly.selectExpr("user_id AS hour_user", "batch_id AS hour_batch", "hour_s", "spend")
+    inside = F.expr("from_s <= first_s AND last_s < to_s")
+    own_hour = F.expr("user_id = hour_user AND batch_id = hour_batch AND from_s <= hour_s AND hour_s < to_s")
+    amount = F.when(inside, F.col("whole")).otherwise(F.col("spend"))
     return (
-        with_hourly_total(requests.select(RANGE), hourly)
-        .join(unseen, "request_id", "left")
-        .select(
-            "request_id",
-            (F.col("total") - or_zero("unseen")).cast(MONEY_SUM).alias("served_total"),
-            F.col("total").alias("final_total"),
-            (or_zero("unseen") != 0).alias("stale"),
+        requests.join(batches, F.expr("user_id = batch_user AND from_s <= last_s AND first_s < to_s"), "left")
+        .join(hours, own_hour & ~inside, "left")
+        .groupBy("request_id")
+        .agg(
+            or_zero(money_sum(F.when(F.expr("drained_s <= requested_s"), amount))).alias("served_total"),
+            or_zero(money_sum(amount)).alias("final_total"),
         )
+        .withColumn("stale", F.col("served_total") != F.col("final_total"))
     )

@@ -1,12 +1,17 @@
-"""The first steps that many plans share, and the same steps in SQL."""
+"""The first steps that many plans share."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.operators.frames import spread
+from spendline.models.gaps import configured_scales
+from spendline.operators.frames import run_together, spread
 from spendline.operators.ledger import kept_rows
+from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
-from spendline.sources.warehouse import Warehouse
+from spendline.sources.tables import HOURLY, LEDGER, TOTALS
+from spendline.sources.warehouse import Snapshot, Table, Warehouse
 
 
 def read_events_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -22,98 +27,18 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "topic_messages"))
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "tables"))
-
-
-def hour_sql(time: str) -> str:
-    return f"({time} - ({time} % 3600 + 3600) % 3600)"
-
-
-def day_sql(time: str) -> str:
-    return f"(DATE '1970-01-01' + floor({time} / 86400)::INTEGER)"
-
-
-def local_time_sql(time: str, zone: str, pattern: str = "%Y-%m-%dT%H:%M:%S") -> str:
-    return f"strftime(timezone({zone}, to_timestamp({time})), '{pattern}')"
-
-
-def integer_sql(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
-
+def read_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return configured_scales(read_input(spark, data_dir, "user_settings"))
 
-def amount_sql(text: str) -> str:
-    return rf"""CASE WHEN NOT regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN NULL
-                     WHEN abs(TRY_CAST({text} AS DOUBLE)) < 0.004 THEN 0
-                     ELSE TRY_CAST({text} AS DECIMAL(18,2)) END"""
 
-
-SUM_SQL = "sum(spend)::DECIMAL(28,2)"
-
-COMPLETE_CTE = """complete AS (
-    SELECT * FROM spend_events WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
-
-# The hourly sums, the totals and all three datasets of a relation named ledger.
-ROLLUPS_CTE = f"""hourly AS (
-    SELECT batch_id, user_id, {hour_sql("epoch_s")} AS hour_s, {SUM_SQL} AS spend FROM ledger GROUP BY ALL),
-totals AS (SELECT batch_id, user_id, as_of_s, {SUM_SQL} AS spend FROM ledger GROUP BY ALL),
-datasets AS (
-    SELECT batch_id, 'ledger' AS dataset, user_id, epoch_s AS time_s, spend::DECIMAL(28,2) AS spend FROM ledger
-    UNION ALL SELECT batch_id, 'hourly', user_id, hour_s, spend FROM hourly
-    UNION ALL SELECT batch_id, 'totals', user_id, as_of_s, spend FROM totals)"""
-
-LEDGER_CTE = f"""{COMPLETE_CTE},
-ledger AS (
-    SELECT user_id, epoch_s, spend, batch_id, to_s AS as_of_s
-    FROM complete JOIN batch_runs USING (batch_id) WHERE from_s < epoch_s AND epoch_s < to_s),
-{ROLLUPS_CTE}"""
-
-DOCUMENTS_CTE = r"""texts AS MATERIALIZED (SELECT *, try(decode(payload)) AS text FROM topic_messages),
-documents AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{')
-                    AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
-                   THEN text END AS document
-    FROM texts)"""
-
-DECODED_CTE = f"""{DOCUMENTS_CTE},
-members AS (
-    SELECT seq, topic, published_s,
-           CASE WHEN json_type(document, '$.user_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
-                THEN nullif(document ->> '$.user_id', '') END AS user_id,
-           {integer_sql("(document ->> '$.timestamp')")} AS epoch_s,
-           {amount_sql("(document ->> '$.spend')")} AS spend
-    FROM documents),
-decoded AS (
-    SELECT * FROM members WHERE topic = 'spend' AND user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
-
-DRAINS_CTE = """drains AS (
-    SELECT seq, first(batch_id ORDER BY drained_s, batch_id) AS batch_id
-    FROM topic_messages JOIN batch_runs ON drained_s >= published_s GROUP BY seq)"""
-
-_DURATION = "(?i)[+-]?" + "".join(rf"([0-9]{{1,9}}(\.[0-9]+)?{unit} *)?" for unit in "wdhms")
-_CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
-
-
-def _bound_sql(text: str) -> str:
-    length = " + ".join(
-        f"('0' || regexp_extract(lower({text}), '([0-9.]+){unit}', 1))::DECIMAL(30,15) * {seconds}"
-        for unit, seconds in {"w": 604800, "d": 86400, "h": 3600, "m": 60, "s": 1}.items()
-    )
-    offset = f"({text}[-5:-4]::INTEGER * 3600 + {text}[-2:]::INTEGER * 60)"
-    return rf"""CASE
-        WHEN regexp_full_match({text}, '-?[0-9]{{1,18}}') THEN {text}::BIGINT
-        WHEN regexp_full_match({text}, '{_DURATION}') AND regexp_matches({text}, '[0-9]')
-            THEN requested_s + if({text} LIKE '-%', -1, 1) * floor({length})::BIGINT
-        WHEN regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z') THEN epoch(try_strptime({text}, '%Y%m%dT%H%M%SZ'))::BIGINT
-        WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9]{{2}}){{2}}(T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?')
-            THEN epoch(TRY_CAST({text}[:19] AS TIMESTAMP))::BIGINT
-                 - CASE WHEN {text} LIKE '%+__:__' THEN {offset} WHEN {text} LIKE '%-__:__' THEN -{offset} ELSE 0 END
-        END"""
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "tables"))
 
 
-RESOLVED_CTE = f"""bounds AS (
-    SELECT *, {_bound_sql("lower_text")} AS from_s, {_bound_sql("upper_text")} AS to_s
-    FROM (SELECT *, trim(coalesce(from_expr, '-1h'), ' ') AS lower_text, trim(coalesce(to_expr, '0m'), ' ') AS upper_text
-          FROM api_requests)),
-resolved AS MATERIALIZED (
-    SELECT *, user_id IS NOT NULL AND from_s IS NOT NULL AND to_s IS NOT NULL AS accepted FROM bounds)"""
+def saved_tables(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
+    """Save, for all users, those of the ledger, the hourly sums and the totals that a plan needs."""
+    ledger, warehouse = read_ledger(spark, data_dir), new_warehouse(spark)
+    contents = {LEDGER: ledger, HOURLY: hourly_sums(ledger, "batch_id"), TOTALS: batch_totals(ledger)}
+    with warehouse.change() as draft:
+        run_together(spark, *(partial(draft.append, table, contents[table]) for table in tables))
+    return warehouse.snapshot()

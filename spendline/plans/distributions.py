@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.operators import percentiles, sketches
-from spendline.plans.common import LEDGER_CTE, new_warehouse, read_ledger
+from spendline.plans.common import new_warehouse, read_ledger
+from spendline.plans.common_sql import LEDGER_CTE
 from spendline.sources.warehouse import Table
 
 AMOUNT_SUMMARIES = Table("amount_summaries", "batch_id bigint, user_id string, events bigint, sketch binary")

@@ -7,16 +7,8 @@ from spendline.functions.numbers import money_sum
 from spendline.functions.times import hour_start, utc_day
 from spendline.jobs import batches, maintenance
 from spendline.operators.rollups import added_up, events_and_spend
-from spendline.plans.common import (
-    COMPLETE_CTE,
-    LEDGER_CTE,
-    SUM_SQL,
-    hour_sql,
-    new_warehouse,
-    read_events_and_runs,
-    read_ledger,
-)
-from spendline.plans.serving import saved_tables
+from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, saved_tables
+from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, SUM_SQL, hour_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER
 from spendline.sources.warehouse import Warehouse

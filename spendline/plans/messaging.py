@@ -9,7 +9,8 @@ from spendline.jobs.messaging import publish_transactions
 from spendline.operators import messages, routing
 from spendline.operators.frames import run_together
 from spendline.operators.ledger import TRANSACTION
-from spendline.plans.common import DOCUMENTS_CTE, DRAINS_CTE, hour_sql, read_messages
+from spendline.plans.common import read_messages
+from spendline.plans.common_sql import DOCUMENTS_CTE, DRAINS_CTE, hour_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.topics import read_published, read_queues, write_queues

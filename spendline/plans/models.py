@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.models import forecast, gaps, segments
-from spendline.plans.common import LEDGER_CTE, read_ledger
-from spendline.sources.inputs import read_input
-
-SCALES_CTE = """scales AS (
-    SELECT user_id, last(user_info.scale ORDER BY entry_id) AS scale FROM user_settings GROUP BY ALL HAVING scale > 0)"""
-
-
-def read_scales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gaps.configured_scales(read_input(spark, data_dir, "user_settings"))
+from spendline.plans.common import read_ledger, read_scales
+from spendline.plans.common_sql import LEDGER_CTE, SCALES_CTE
 
 
 def fit_gap_scales(spark: SparkSession, data_dir: str) -> DataFrame:

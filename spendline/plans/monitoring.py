@@ -5,15 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendline.operators import monitoring, sketches
 from spendline.operators.ledger import complete_rows, with_outcome
 from spendline.operators.requests import resolve_requests
-from spendline.plans.common import (
-    COMPLETE_CTE,
-    LEDGER_CTE,
-    RESOLVED_CTE,
-    SUM_SQL,
-    hour_sql,
-    read_events_and_runs,
-    read_ledger,
-)
+from spendline.plans.common import read_events_and_runs, read_ledger
+from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, RESOLVED_CTE, SUM_SQL, hour_sql
 from spendline.sources.inputs import read_input
 
 

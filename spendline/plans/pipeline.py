@@ -8,7 +8,8 @@ from spendline.functions.times import utc_day
 from spendline.jobs import batches
 from spendline.jobs.batches import Batch
 from spendline.jobs.messaging import stage_messages
-from spendline.plans.common import (
+from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, read_messages
+from spendline.plans.common_sql import (
     DECODED_CTE,
     DRAINS_CTE,
     LEDGER_CTE,
@@ -18,10 +19,6 @@ from spendline.plans.common import (
     day_sql,
     hour_sql,
     integer_sql,
-    new_warehouse,
-    read_events_and_runs,
-    read_ledger,
-    read_messages,
 )
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendline.operators import rollups, trailing
 from spendline.operators.ledger import complete_rows, event_log_transactions
 from spendline.operators.rollups import hourly_sums
-from spendline.plans.common import COMPLETE_CTE, LEDGER_CTE, SUM_SQL, day_sql, hour_sql, read_ledger
+from spendline.plans.common import read_ledger
+from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, SUM_SQL, day_sql, hour_sql
 from spendline.sources.inputs import read_input
 
 JANUARY_2024 = (1_704_067_200, 1_706_745_600)

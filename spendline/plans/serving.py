@@ -10,21 +10,13 @@ from spendline.jobs.serving import RequestDesk, admit_requests, user_range
 from spendline.operators import presentation, requests
 from spendline.operators.frames import run_together
 from spendline.operators.ordering import number_rows
-from spendline.operators.rollups import batch_totals, hourly_sums
-from spendline.plans.common import LEDGER_CTE, RESOLVED_CTE, local_time_sql, new_warehouse, read_ledger
+from spendline.operators.rollups import hourly_sums
+from spendline.plans.common import read_ledger, saved_tables
+from spendline.plans.common_sql import LEDGER_CTE, RESOLVED_CTE, local_time_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
-from spendline.sources.tables import DATASETS, HOURLY, LEDGER, TOTALS
-from spendline.sources.warehouse import Snapshot, Table
-
-
-def saved_tables(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
-    """Save those of the ledger, the hourly sums and the totals that an answer needs, for all users."""
-    ledger, warehouse = read_ledger(spark, data_dir), new_warehouse(spark)
-    contents = {LEDGER: ledger, HOURLY: hourly_sums(ledger, "batch_id"), TOTALS: batch_totals(ledger)}
-    with warehouse.change() as draft:
-        run_together(spark, *(partial(draft.append, table, contents[table]) for table in tables))
-    return warehouse.snapshot()
+from spendline.sources.tables import DATASETS, HOURLY, LEDGER
+from spendline.sources.warehouse import Table
 
 
 def _accepted(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
@@ -178,7 +170,8 @@ FROM hourly"""
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger numbered in reading order: by user, then time, with the newest write first in a second."""
-    numbered = number_rows(read_ledger(spark, data_dir).drop("as_of_s"), [], ["user_id", *requests.reading_order()], "position")
+    ledger = read_ledger(spark, data_dir).drop("as_of_s")
+    numbered = number_rows(ledger, [], ["user_id", *requests.reading_order()], "position")
     return numbered.select("position", "user_id", "epoch_s", "batch_id", "spend")
 
 

@@ -7,7 +7,8 @@ from spendline.jobs import migration
 from spendline.operators import cells
 from spendline.operators.frames import union_all
 from spendline.operators.rollups import batch_totals, hourly_sums
-from spendline.plans.common import LEDGER_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql, new_warehouse, read_ledger
+from spendline.plans.common import new_warehouse, read_ledger
+from spendline.plans.common_sql import LEDGER_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, as_dataset

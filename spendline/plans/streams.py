@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendline.operators.frames import union_all
 from spendline.operators.sketches import estimated_percentiles
-from spendline.plans.common import COMPLETE_CTE, DECODED_CTE, SUM_SQL, hour_sql, new_warehouse
-from spendline.plans.models import SCALES_CTE, read_scales
-from spendline.plans.serving import ANSWER_SUM_REQUESTS_SQL, saved_tables
+from spendline.plans.common import new_warehouse, read_scales, saved_tables
+from spendline.plans.common_sql import COMPLETE_CTE, DECODED_CTE, SCALES_CTE, SUM_SQL, hour_sql
+from spendline.plans.serving import ANSWER_SUM_REQUESTS_SQL
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import SCHEMAS, read_input
 from spendline.sources.tables import HOURLY, LEDGER, as_dataset

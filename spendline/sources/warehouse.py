@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendline.functions.times import day_bin, day_bin_of
+from spendline.operators.frames import in_ranges
 from spendline.sources.files import Folder
 
 
@@ -57,13 +58,19 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: at most one per day bin or bucket."""
-        return {row[0] for row in rows.select(self.partition_value().alias("p")).distinct().selectExpr("string(p)").collect()}
+        values = rows.select(self.partition_value().alias("value")).distinct()
+        return {str(row.value) for row in values.collect()}
 
 
 def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _folder_columns(table: Table, rows: DataFrame) -> list[str]:
+    """No constant stands in for a missing lot: Spark drops the sort of a write with a constant partition column."""
+    return [name for name in ("lot", table.partition_name) if name in rows.columns]
+
+
 class Snapshot:
     """All tables of a warehouse at one version, with the ``progress`` that jobs recorded beside them."""
 
@@ -101,12 +108,9 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame, lot: str | None = None) -> DataFrame:
         """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files."""
-        rows = table.conform(rows).withColumn("lot", F.col(lot) if lot else F.lit(0))
+        rows = table.conform(rows).withColumn("lot", F.col(lot)) if lot else table.conform(rows)
         if table.order:
-            # Ranges keep a user's rows in few files, yet cut a busy user into many. The source
-            # partition breaks ties, so that not even copies of one row pile up in a task.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange("lot", table.partition_name, *table.order, "_source").drop("_source")
+            rows = in_ranges(rows, *_folder_columns(table, rows), *table.order)
         return self._scan(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -138,12 +142,13 @@ class Draft(Snapshot):
             .agg(*(value.cast(table.schema[name].dataType).alias(name) for name, value in combine.items()))
         )
         self.clear(table, touched)
-        self._write(table, merged.select(*both.columns, F.lit(0).alias("lot")))
+        self._write(table, merged.select(both.columns))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         root, name = self.warehouse.root, f"{table.name}/write={uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions("lot", table.partition_name, *table.order)
-        ordered.write.partitionBy("lot", table.partition_name).parquet(f"{root.path}/{name}")
+        by_folder = _folder_columns(table, rows)
+        target = name if "lot" in by_folder else f"{name}/lot=0"
+        rows.sortWithinPartitions(*by_folder, *table.order).write.parquet(f"{root.path}/{target}", partitionBy=by_folder)
         written = root.glob(f"{name}/lot=*/{table.partition_name}=*")
         if written:
             self.folders[table.name] = self.folders_of(table) + written

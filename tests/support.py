@@ -1,8 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,33 @@ from spendline.sources.inputs import SCHEMAS
 
 T0 = 1_704_067_200  # 2024-01-01T00:00:00Z
 
+# Two batches with the window (T0, T0 + 10800): rows on both bounds, a shared second and a split hour.
+GOLDEN_EVENTS = [
+    (user_id, T0 + offset, spend, T0 + offset, batch_id)
+    for offset, user_id, spend, batch_id in [
+        (0, "u1", "20.00", 1),
+        (10, "u1", "25.50", 1),
+        (1800, "u2", "99.99", 1),
+        (3599, "u1", "30.25", 1),
+        (3600, "u1", "40.00", 1),
+        (5000, "u1", "50.10", 1),
+        (5000, "u1", "60.20", 2),
+        (7300, "u1", "70.00", 2),
+        (9000, "u10", "21.00", 2),
+        (10800, "u2", "80.00", 2),
+    ]
+]
+GOLDEN_RUNS = [(1, T0, T0 + 10800, T0 + 5000), (2, T0, T0 + 10800, T0 + 10800)]
+
+
+def spend_message(seq: int, user_id: str, epoch_s: int, spend: float, published_s: int | None = None) -> tuple:
+    payload = json.dumps({"timestamp": epoch_s, "user_id": user_id, "spend": spend}).encode()
+    return seq, "spend", epoch_s if published_s is None else published_s, payload
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
 
 def arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
     """Rows as an Arrow table. Amounts may be given as integers or text."""
@@ -37,6 +68,19 @@ def bag(rows: DataFrame | list, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    previous = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
