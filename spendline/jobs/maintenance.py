@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.jobs.batches import in_batches
-from spendline.operators.frames import run_together
+from spendline.operators.frames import except_all, run_together
 from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums
-from spendline.operators.schedule import window_totals, with_event_time_window
+from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
 from spendline.sources.tables import HOURLY, LEDGER, SET_ASIDE_EVENTS, TOTALS
 from spendline.sources.warehouse import Table, Warehouse, partition_of
 
@@ -51,13 +51,13 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     other dropped rows are set aside. What the ledger already holds outside its batch's window has been
     recovered before and is subtracted copy for copy, so a second backfill adds nothing.
     """
-    from_s, to_s = (bound or 0 for bound in runs.agg(F.min("from_s"), F.max("to_s")).first())
+    from_s, to_s = schedule_span(runs)
     dropped = with_outcome(events, runs).where("outcome != 'kept'")
     recoverable = (F.col("outcome") != "incomplete") & (F.col("epoch_s") > from_s) & (F.col("epoch_s") < to_s)
     columns = [*TRANSACTION, "batch_id"]
     with warehouse.change() as draft:
         recovered_before = with_outcome(draft.read(LEDGER), runs).where("outcome != 'kept'")
-        missing = dropped.where(recoverable).select(columns).exceptAll(recovered_before.select(columns))
+        missing = except_all(dropped.where(recoverable).select(columns), recovered_before.select(columns))
         added, _ = run_together(
             warehouse.spark,
             lambda: draft.append(LEDGER, missing),

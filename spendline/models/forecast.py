@@ -10,7 +10,7 @@ from spendline.functions.numbers import money_sum, or_zero
 from spendline.functions.times import utc_day
 from spendline.sources.files import materialize
 
-FEATURES = ("yesterday", "week_mean", "week_median", "lifetime_mean", "steady_mean")
+FEATURES = ("yesterday", "week_mean", "lifetime_mean", "steady_mean")
 
 # Errors below this amount all weigh the same, which keeps the weights of exact hits finite.
 _SMALLEST_ERROR = 1.0
@@ -37,7 +37,6 @@ def daily_features(ledger: DataFrame, last_day: int) -> DataFrame:
     known = days.withColumns(
         {
             "previous": F.lag("actual").over(timeline),
-            "week": F.sort_array(F.collect_list(amount).over(week)),
             "week_mean": F.avg(amount).over(week),
             "week_activity": F.avg((amount != 0).cast("double")).over(week),
             "lifetime_mean": F.avg(amount).over(lifetime),
@@ -50,7 +49,6 @@ def daily_features(ledger: DataFrame, last_day: int) -> DataFrame:
         "previous",
         "double(previous) AS yesterday",
         "week_mean",
-        "(week[int((size(week) - 1) / 2)] + week[int(size(week) / 2)]) / 2 AS week_median",
         "lifetime_mean",
         "lifetime_mean * week_activity AS steady_mean",
     )

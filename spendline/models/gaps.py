@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.times import DAY
-from spendline.operators.frames import cached, literal_rows
+from spendline.operators.frames import literal_rows
 from spendline.operators.ordering import with_next
-from spendline.operators.percentiles import ranked_values
+from spendline.sources.files import materialize
 
 # Bursts, regular spending and long pauses, in seconds.
 STARTING_MEANS_S = (200.0, 2000.0, 20000.0)
@@ -50,15 +50,21 @@ def model_distances(ledger: DataFrame, scales: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance between each user's gaps and the exponential law configured for them.
 
     Among equal gaps the distance peaks at the first or the last, so one row per distinct gap is enough.
+    Distinct gaps add up to no more than the history, so even the busiest user has under 26,000 in ten years.
     """
+    by_gap = Window.partitionBy("user_id").orderBy("gap_s")
+    ranks = {
+        "up_to": F.sum("events").over(by_gap.rowsBetween(Window.unboundedPreceding, 0)),
+        "gaps": F.sum("events").over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
     expected = -F.expm1(-F.col("gap_s") / F.col("scale"))
-    below = F.col("events_before") / F.col("events_all")
-    up_to = (F.col("events_before") + F.col("events")) / F.col("events_all")
+    distance = F.greatest(F.expr("up_to / gaps") - expected, expected - F.expr("(up_to - events) / gaps"))
     return (
-        ranked_values(gap_counts(ledger, "user_id"), ["user_id"], "gap_s")
+        gap_counts(ledger, "user_id")
+        .withColumns(ranks)
         .join(scales, "user_id")
-        .groupBy("user_id", "scale")
-        .agg(F.max("events_all").alias("gaps"), F.max(F.greatest(up_to - expected, expected - below)).alias("distance"))
+        .groupBy("user_id", "scale", "gaps")
+        .agg(F.max(distance).alias("distance"))
     )
 
 
@@ -68,14 +74,13 @@ def fit_mixture(ledger: DataFrame, means_s: Sequence[float] = STARTING_MEANS_S,
     Times are whole seconds, so half a second is added to every gap. The iterations run over the
     histogram of gaps, whose size follows the length of the history and not the number of transactions.
     """
-    histogram = gap_counts(ledger).select((F.col("gap_s") + 0.5).alias("x"), "events")
+    histogram = materialize(gap_counts(ledger).select((F.col("gap_s") + 0.5).alias("x"), "events"), "gaps")
+    gaps = histogram.agg(F.sum("events")).first()[0]
     weights, means = [1 / len(means_s)] * len(means_s), list(means_s)
-    with cached(histogram):
-        gaps = histogram.agg(F.sum("events")).first()[0]
-        for _ in range(iterations if gaps else 0):
-            shares, lengths = _share_out(histogram, weights, means)
-            weights = [share / gaps for share in shares]
-            means = [length / share if length else mean for length, share, mean in zip(lengths, shares, means)]
+    for _ in range(iterations if gaps else 0):
+        shares, lengths = _share_out(histogram, weights, means)
+        weights = [share / gaps for share in shares]
+        means = [length / share if length else mean for length, share, mean in zip(lengths, shares, means)]
     components = [(number, *fit, gaps) for number, fit in enumerate(zip(weights, means), start=1) if gaps]
     return literal_rows(ledger.sparkSession, components, "component int, weight double, mean_gap_s double, gaps bigint")
 

@@ -4,12 +4,10 @@ A cell has the row key ``<user_id>#<epoch seconds>``, a column family that names
 amount as text. Writing a key again adds a version, and every version counts.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, parse_amount, parse_integer
+from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, parse_amount, parse_integer, quotient
 from spendline.functions.times import hour_start
 from spendline.operators.frames import with_fields
 from spendline.operators.ordering import number_rows
@@ -99,6 +97,32 @@ def hourly_mismatches(cells: DataFrame) -> DataFrame:
     )
 
 
+def hourly_corrections(cells: DataFrame) -> DataFrame:
+    """The cells to write so that the store's hourly sums equal its own transactions.
+
+    Versions add up, so each is the missing difference and nothing in the store has to be deleted.
+    """
+    difference = (or_zero("ledger_spend") - or_zero("hourly_spend")).cast(MONEY_SUM)
+    return (
+        hourly_mismatches(cells)
+        .where(F.col("hourly_spend").isNull() | (difference != 0))
+        .select(
+            row_key("hour_s").alias("row_key"),
+            F.lit(DATASET_FAMILIES["hourly"]).alias("column_family"),
+            difference.cast("string").alias("cell_value"),
+        )
+    )
+
+
+def key_ranges(cells: DataFrame, ranges: int) -> DataFrame:
+    """Cut the cells, in key order, into ``ranges`` of equal size, and give each one's first and last key."""
+    numbered = number_rows(cells.select("row_key"), [], ["row_key"], "position")
+    range_no = quotient((F.col("position") - 1) * ranges, max(cells.count(), 1))
+    return numbered.groupBy(range_no.alias("range_no")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("cells")
+    )
+
+
 def user_balances(cells: DataFrame) -> DataFrame:
     """Each user's all-time spend in each of the three datasets, and whether they agree."""
     return (
@@ -123,7 +147,7 @@ def mark_replays(cells: DataFrame, run_length_s: int) -> DataFrame:
         .withColumn("_first", F.min("_first").over(Window.partitionBy(*group)))
     )
     age_us = F.unix_micros("written_at") - F.unix_micros("_first")
-    replayed = age_us > timedelta(seconds=run_length_s) // timedelta(microseconds=1)
+    replayed = age_us > run_length_s * 1_000_000
     return salted.join(first_writes, [*group, "_salt"]).select(*cells.columns, replayed.alias("replayed"))
 
 

@@ -15,12 +15,27 @@ from pyspark.sql.types import ArrayType, StructType
 T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
+_COPIES_PER_CHUNK = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def except_all(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` less ``others``, copy for copy. Spark's ``exceptAll`` builds all copies of a row in one task's memory."""
+    surplus = (
+        rows.withColumn("_copies", F.lit(1))
+        .unionByName(others.withColumn("_copies", F.lit(-1)))
+        .groupBy(rows.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+        .where("_copies > 0")
+    )
+    chunks = surplus.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_CHUNK))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_CHUNK))))
+    return chunks.repartition(*rows.columns, "_left").withColumn("_copy", copies).select(rows.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A few rows held in Python as a DataFrame that, unlike ``createDataFrame``, needs no Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -31,7 +46,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFr
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits for costly per-row work. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY
+from spendline.functions.times import HOUR
 
 TRANSACTION = ["user_id", "epoch_s", "spend"]
 INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in TRANSACTION)
@@ -61,6 +62,11 @@ def unusable_rows(events: DataFrame, runs: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome").isin(*UNUSABLE_OUTCOMES)).withColumnRenamed("outcome", "reason")
 
 
+def past_deadline(wait_s: int) -> Column:
+    """Whether a row that is not stamped in the future arrived ``wait_s`` or more after the end of its hour."""
+    return F.expr(f"arrived_s >= epoch_s + ({HOUR + wait_s:d} - pmod(epoch_s, {HOUR}))")
+
+
 def event_log_transactions(event_log: DataFrame, from_s: int, to_s: int) -> DataFrame:
     """Read a general log of ``(ts, user_id, value)`` as the transactions with ``from_s < epoch_s < to_s``.
 

@@ -1,5 +1,7 @@
 """Spend messages on the wire: one JSON object with ``timestamp``, ``user_id`` and ``spend``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,14 @@ WIRE_SCHEMA = "timestamp bigint, user_id string, spend decimal(18,2)"
 
 # The layout that nearly all publishers send. Matching it is several times cheaper than parsing.
 _USUAL_LAYOUT = (
-    rf'\A\{{"timestamp": ?({JSON_INTEGER}), ?"user_id": ?"([^"\\\x00-\x1f]++)", ?'
-    rf'"spend": ?({JSON_INTEGER}(?:\.[0-9]++)?)\}}\z'
+    rf'\A\{{"timestamp": ?{JSON_INTEGER}, ?"user_id": ?"[^"\\\x00-\x1f]++", ?"spend": ?{JSON_INTEGER}(?:\.[0-9]++)?\}}\z'
 )
+# Where the text of each value lies in a payload of that layout.
+_USUAL_VALUES = {
+    "_time": "ltrim(substring_index(substring_index(_text, ',', 1), ':', -1))",
+    "_user": """substring_index(substring_index(_text, '"', 6), '"', -1)""",
+    "_spend": "ltrim(substring_index(substring_index(_text, ':', -1), '}', 1))",
+}
 # Text with an escape that is half of a surrogate pair. UTF-8 cannot hold it, and Spark would read it as "?".
 _HALF_CHARACTER = r"(?is)\A(?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+\\u"
 
@@ -34,23 +41,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     string or an integer. Fields go by name, and of a repeated name the last counts. An invalid
     message has a ``reason`` and no values.
     """
-    text = F.col("payload").cast("string")
-    usual, document = F.col("_usual"), F.col("_document")
-    parsed = messages.withColumn("_usual", F.is_valid_utf8(text) & text.rlike(_USUAL_LAYOUT)).withColumn(
-        "_document", F.when(~usual, json_text.parse_document(text, WIRE_FIELDS))
-    )
-    timestamp, user_id, spend = (json_text.member(document, name) for name in WIRE_FIELDS)
-    by_name = {"_time": _numeric_text(timestamp), "_user": _user_text(user_id, text), "_spend": _numeric_text(spend)}
-    spelled = parsed.withColumns(
-        {
-            name: F.when(usual, F.regexp_extract(text, _USUAL_LAYOUT, group)).otherwise(value)
-            for group, (name, value) in enumerate(by_name.items(), start=1)
-        }
+    timestamp, user_id, spend = (json_text.member(F.col("_document"), name) for name in WIRE_FIELDS)
+    by_name = {"_time": _numeric_text(timestamp), "_user": _user_text(user_id), "_spend": _numeric_text(spend)}
+    spelled = _parsed(messages, WIRE_FIELDS).withColumns(
+        {name: F.when(F.col("_usual"), F.expr(at)).otherwise(by_name[name]) for name, at in _USUAL_VALUES.items()}
     )
     typed = with_fields(
         spelled,
         F.struct(
-            (usual | json_text.is_object(document)).alias("_object"),
+            F.col("is_object").alias("_object"),
             F.nullif("_user", F.lit("")).alias("user_id"),
             parse_integer(F.col("_time")).alias("epoch_s"),
             parse_amount(F.col("_spend")).alias("spend"),
@@ -67,13 +66,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return typed.select(*messages.columns, *values, reason.alias("reason"), valid.alias("valid"))
 
 
+def _parsed(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+    """Add the payload's ``_text``, whether its layout is the ``_usual`` one, else its ``_document``, and ``is_object``."""
+    text, usual = F.col("_text"), F.col("_usual")
+    return (
+        messages.withColumn("_text", F.col("payload").cast("string"))
+        .withColumn("_usual", F.is_valid_utf8(text) & text.rlike(_USUAL_LAYOUT))
+        .withColumn("_document", F.when(~usual, json_text.parse_document(text, members)))
+        .withColumn("is_object", usual | json_text.is_object(F.col("_document")))
+    )
+
+
 def _numeric_text(value: Column) -> Column:
     return F.coalesce(json_text.string_value(value), json_text.number_text(value))
 
 
-def _user_text(value: Column, payload_text: Column) -> Column:
+def _user_text(value: Column) -> Column:
     name, number = json_text.string_value(value), json_text.number_text(value)
-    mangled = name.contains("?") & payload_text.rlike(_HALF_CHARACTER)
+    mangled = name.contains("?") & F.col("_text").rlike(_HALF_CHARACTER)
     return F.coalesce(F.when(~mangled, name), F.when(number.rlike(rf"\A{JSON_INTEGER}\z"), number))
 
 
@@ -85,14 +95,11 @@ def encode_messages(transactions: DataFrame, topic: str = SPEND_TOPIC) -> DataFr
 
 def payload_layouts(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each topic carried each sequence of top-level field names."""
-    text = F.col("payload").cast("string")
-    usual = F.col("_usual")
-    names = F.when(usual, ",".join(WIRE_FIELDS)).when(F.col("is_object"), F.array_join(F.json_object_keys(text), ","))
+    written = F.when(F.col("is_object"), F.array_join(F.json_object_keys("_text"), ",")).otherwise("")
+    names = F.when(F.col("_usual"), ",".join(WIRE_FIELDS)).otherwise(written)
     return (
-        messages.withColumn("_usual", F.is_valid_utf8(text) & text.rlike(_USUAL_LAYOUT))
-        .withColumn("_document", F.when(~usual, json_text.parse_document(text)))
-        .withColumn("is_object", usual | json_text.is_object(F.col("_document")))
-        .groupBy("topic", "is_object", names.otherwise("").alias("field_names"))
+        _parsed(messages)
+        .groupBy("topic", "is_object", names.alias("field_names"))
         .agg(
             F.count("*").alias("messages"),
             F.min("published_s").alias("first_published_s"),

@@ -1,14 +1,19 @@
 """Reports on the health of the feed and of the query service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import LONG_MAX, MONEY_SUM, money_sum, or_zero, quotient
-from spendline.functions.times import hour_start
+from spendline.functions.times import DAY, HOUR, WEEK, hour_start
+from spendline.operators.ledger import past_deadline
 from spendline.operators.percentiles import nearest_rank, ranked_values
 from spendline.operators.rollups import events_and_spend
 from spendline.sources.files import materialize
 
+CANDIDATE_WAITS_S = (0, 60, 600, HOUR, 2 * HOUR, 6 * HOUR, DAY, WEEK)
+
 
 def window_losses(judged: DataFrame) -> DataFrame:
     """Events and spend per batch and ``outcome``, so that every drained row is accounted for."""
@@ -42,16 +47,40 @@ def delivery_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_wait(transactions: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS_S) -> DataFrame:
+    """The rows and the spend that would come too late if an hour were closed ``wait_s`` after its end.
+
+    Rows stamped after their arrival are left out. The others are first counted by the longest wait
+    that they miss, so the table is read once for all waits.
+    """
+    longest_missed = F.coalesce(*(F.when(past_deadline(wait_s), wait_s) for wait_s in sorted(waits_s, reverse=True)))
+    late = F.col("missed_s") >= F.col("wait_s")
+    late_events = F.sum(F.when(late, F.col("events")).otherwise(0))
+    return (
+        transactions.where("epoch_s <= arrived_s")
+        .groupBy(longest_missed.alias("missed_s"))
+        .agg(*events_and_spend())
+        .withColumn("wait_s", F.explode(F.lit(list(waits_s)).cast("array<bigint>")))
+        .groupBy("wait_s")
+        .agg(
+            late_events.alias("late_events"),
+            (late_events / F.sum("events")).alias("late_share"),
+            or_zero(money_sum(F.when(late, F.col("spend")))).alias("late_spend"),
+        )
+    )
+
+
 def same_second_collisions(transactions: DataFrame) -> DataFrame:
     """Users and seconds with several transactions. ``repeated_spend`` is what equal amounts add, as retries would.
 
-    Distinct counts shuffle every row several times, so a plain count first finds the few seconds that
-    need them. Writing those out tells Spark their true size when it plans the join.
+    Distinct counts shuffle every row several times, so a plain count over hashes of the key first finds
+    the few seconds that need them. Writing those out tells Spark their true size when it plans the join.
     """
     key = ["user_id", "epoch_s"]
-    shared = materialize(transactions.groupBy(key).count().where("count > 1").select(key), "collisions")
+    hashed = transactions.withColumn("_hash", F.xxhash64(*key))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "collisions")
     return (
-        transactions.join(shared, key, "left_semi")
+        hashed.join(shared, "_hash", "left_semi")
         .groupBy(key)
         .agg(
             F.count("*").alias("events"),
@@ -60,6 +89,7 @@ def same_second_collisions(transactions: DataFrame) -> DataFrame:
             money_sum("spend").alias("spend"),
             (F.sum("spend") - F.sum_distinct("spend")).cast(MONEY_SUM).alias("repeated_spend"),
         )
+        .where("events > 1")
     )
 
 

@@ -100,7 +100,7 @@ def top_spenders(ledger: DataFrame, places: int) -> DataFrame:
     return leaders.join(day_totals, "day").select("day", "place", "user_id", "spend", "day_spend")
 
 
-def sliding_sums(hourly: DataFrame, hours: int) -> DataFrame:
-    """Events and spend per user in windows of ``hours`` that start on every full hour."""
+def in_sliding_windows(hourly: DataFrame, hours: int) -> DataFrame:
+    """Copy each hourly row into every window ``from_s`` to ``to_s`` that holds it. One starts on every full hour."""
     starts = F.sequence(F.col("hour_s") - (hours - 1) * HOUR, "hour_s", F.lit(HOUR))
-    return hourly.withColumn("from_s", F.explode(starts)).groupBy("user_id", "from_s").agg(*added_up())
+    return hourly.withColumn("from_s", F.explode(starts)).withColumn("to_s", F.col("from_s") + hours * HOUR)

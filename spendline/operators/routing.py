@@ -65,3 +65,22 @@ def backlogs(copies: DataFrame) -> DataFrame:
         F.sum("payload_bytes").alias("payload_bytes"),
         (F.max("drained_s") - F.min("published_s")).alias("longest_wait_s"),
     )
+
+
+def losses_by_queue_limit(backlog: DataFrame) -> DataFrame:
+    """What each subscription would lose if a full queue dropped new messages until its next drain.
+
+    Every power of two is tried as the limit, up to the first that loses nothing.
+    """
+    dropped = F.greatest(F.col("messages") - F.col("queue_limit"), F.lit(0))
+    return (
+        backlog.withColumn("peak", F.max("messages").over(Window.partitionBy("subscription_id")))
+        .withColumn("queue_limit", F.expr("explode(transform(sequence(0, 62), power -> shiftleft(1L, power)))"))
+        .where("queue_limit < 2 * peak")
+        .groupBy("subscription_id", "queue_limit")
+        .agg(
+            F.count_if(dropped > 0).alias("overflowing_drains"),
+            F.sum(dropped).alias("dropped"),
+            (F.sum(dropped) / F.sum("messages")).alias("dropped_share"),
+        )
+    )

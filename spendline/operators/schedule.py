@@ -11,6 +11,12 @@ from spendline.operators.ranges import interval_join
 from spendline.sources.files import materialize
 
 
+def schedule_span(runs: DataFrame) -> tuple[int, int]:
+    """The earliest start and the latest end of any window; an empty span if there are no runs."""
+    from_s, to_s = runs.agg(F.min("from_s"), F.max("to_s")).first()
+    return from_s or 0, to_s or 0
+
+
 def drain_intervals(runs: DataFrame) -> DataFrame:
     """The publish times, ``first_s`` to ``last_s``, that each run takes from the queue.
 

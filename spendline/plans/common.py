@@ -27,6 +27,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "topic_messages"))
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log, ready for resolving its bounds."""
+    return spread(read_input(spark, data_dir, "api_requests"))
+
+
 def read_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured_scales(read_input(spark, data_dir, "user_settings"))
 

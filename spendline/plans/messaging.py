@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendline.jobs.messaging import publish_transactions
 from spendline.operators import messages, routing
-from spendline.operators.frames import run_together
+from spendline.operators.frames import run_together, spread
 from spendline.operators.ledger import TRANSACTION
 from spendline.plans.common import read_messages
 from spendline.plans.common_sql import DOCUMENTS_CTE, DRAINS_CTE, hour_sql
@@ -56,7 +56,8 @@ FROM documents GROUP BY ALL"""
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every subscription's queue and return each queued copy with the size of its payload."""
     queues_dir = f"{scratch_folder(spark, 'queues')}/queues"
-    write_queues(routing.route_messages(*_log_and_periods(spark, data_dir)), queues_dir)
+    log, periods = _log_and_periods(spark, data_dir)
+    write_queues(routing.route_messages(spread(log), periods), queues_dir)
     queued = read_queues(spark, queues_dir)
     return queued.selectExpr("subscription_id", "seq", "topic", "bigint(length(payload)) AS payload_bytes")
 
@@ -118,3 +119,15 @@ WITH {_COPIES_CTE}, {DRAINS_CTE}
 SELECT subscription_id, batch_id, count(*) AS messages, sum(payload_bytes)::BIGINT AS payload_bytes,
        max(drained_s - published_s) AS longest_wait_s
 FROM copies JOIN drains USING (seq) JOIN batch_runs USING (batch_id) GROUP BY ALL"""
+
+
+def queue_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each subscription would have dropped under each size limit on its queue."""
+    return routing.losses_by_queue_limit(subscription_backlog(spark, data_dir))
+
+
+QUEUE_LIMIT_REPORT_SQL = f"""
+SELECT subscription_id, 1::BIGINT << power AS queue_limit, count(*) FILTER (messages > queue_limit) AS overflowing_drains,
+       sum(greatest(messages - queue_limit, 0))::BIGINT AS dropped, dropped / sum(messages) AS dropped_share
+FROM ({SUBSCRIPTION_BACKLOG_SQL}), range(62) powers(power)
+GROUP BY subscription_id, power HAVING queue_limit < 2 * max(messages)"""

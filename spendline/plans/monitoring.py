@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendline.operators import monitoring, sketches
 from spendline.operators.ledger import complete_rows, with_outcome
 from spendline.operators.requests import resolve_requests
-from spendline.plans.common import read_events_and_runs, read_ledger
+from spendline.plans.common import read_events_and_runs, read_ledger, read_requests
 from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, RESOLVED_CTE, SUM_SQL, hour_sql
 from spendline.sources.inputs import read_input
 
@@ -36,6 +36,21 @@ FROM (SELECT batch_id, count(*) AS events, list_sort(list(arrived_s - epoch_s) F
       FROM spend_events WHERE epoch_s IS NOT NULL GROUP BY batch_id)"""
 
 
+def wait_tradeoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closing each hour after no wait, a minute and so on up to a week would lose, for choosing the wait."""
+    return monitoring.losses_by_wait(complete_rows(read_input(spark, data_dir, "spend_events")))
+
+
+WAIT_TRADEOFF_REPORT_SQL = f"""
+WITH {COMPLETE_CTE},
+tried AS (
+    SELECT *, arrived_s >= {hour_sql("epoch_s")} + 3600 + wait_s AS late
+    FROM complete, unnest({list(monitoring.CANDIDATE_WAITS_S)}::BIGINT[]) waits(wait_s) WHERE epoch_s <= arrived_s)
+SELECT wait_s, count(*) FILTER (late) AS late_events, late_events / count(*) AS late_share,
+       sum(if(late, spend, 0))::DECIMAL(28,2) AS late_spend
+FROM tried GROUP BY wait_s"""
+
+
 def same_second_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where several transactions share a user and second, and how much of their spend may be retries."""
     return monitoring.same_second_collisions(complete_rows(read_input(spark, data_dir, "spend_events")))
@@ -70,7 +85,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query service per endpoint and hour: load, users asked about, rejected requests and empty ranges."""
-    return monitoring.request_usage(resolve_requests(read_input(spark, data_dir, "api_requests")))
+    return monitoring.request_usage(resolve_requests(read_requests(spark, data_dir)))
 
 
 REQUEST_USAGE_REPORT_SQL = f"""

@@ -8,6 +8,7 @@ from spendline.functions.times import utc_day
 from spendline.jobs import batches
 from spendline.jobs.batches import Batch
 from spendline.jobs.messaging import stage_messages
+from spendline.operators.schedule import schedule_span
 from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, read_messages
 from spendline.plans.common_sql import (
     DECODED_CTE,
@@ -30,8 +31,7 @@ _DATASET_COLUMNS = ("dataset", "user_id", "time_s", "spend")
 
 
 def _whole_schedule(spark: SparkSession, data_dir: str) -> Batch:
-    span = read_input(spark, data_dir, "batch_runs").agg(F.min("from_s"), F.max("to_s")).first()
-    return Batch(0, *(bound or 0 for bound in span))
+    return Batch(0, *schedule_span(read_input(spark, data_dir, "batch_runs")))
 
 
 def _restored_staging(spark: SparkSession, data_dir: str) -> str:

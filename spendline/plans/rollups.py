@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.operators import rollups, trailing
-from spendline.operators.ledger import complete_rows, event_log_transactions
+from spendline.functions.times import hour_start
+from spendline.operators import ledger, rollups, trailing
+from spendline.operators.ledger import TRANSACTION, complete_rows, event_log_transactions
 from spendline.operators.rollups import hourly_sums
+from spendline.operators.schedule import schedule_span
 from spendline.plans.common import read_ledger
 from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, SUM_SQL, day_sql, hour_sql
 from spendline.sources.inputs import read_input
@@ -14,6 +16,28 @@ JANUARY_2024 = (1_704_067_200, 1_706_745_600)
 _USER_HOURS_CTE = f"{LEDGER_CTE}, user_hours AS (SELECT user_id, hour_s, {SUM_SQL} AS spend FROM hourly GROUP BY ALL)"
 
 
+def filter_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that one window over the whole schedule keeps: late ones too, but none with a wild clock."""
+    events = complete_rows(read_input(spark, data_dir, "spend_events"))
+    return ledger.filter_window(events, *schedule_span(read_input(spark, data_dir, "batch_runs"))).select(TRANSACTION)
+
+
+FILTER_WINDOW_SQL = f"""
+WITH {COMPLETE_CTE}
+SELECT user_id, epoch_s, spend FROM complete
+WHERE (SELECT min(from_s) FROM batch_runs) < epoch_s AND epoch_s < (SELECT max(to_s) FROM batch_runs)"""
+
+
+def bucket_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete transaction with the hour that it counts in, for tracing an hourly sum to its rows."""
+    events = complete_rows(read_input(spark, data_dir, "spend_events"))
+    return events.select(*TRANSACTION, hour_start("epoch_s").alias("hour_s"))
+
+
+BUCKET_BY_HOUR_SQL = f"""
+WITH {COMPLETE_CTE} SELECT user_id, epoch_s, spend, {hour_sql("epoch_s")} AS hour_s FROM complete"""
+
+
 def hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spend per hour over all complete events, whatever their batch's window."""
     return hourly_sums(complete_rows(read_input(spark, data_dir, "spend_events"))).drop("events")
@@ -37,9 +61,17 @@ WHERE user_id IS NOT NULL AND spend IS NOT NULL AND {JANUARY_2024[0]} < epoch_s
 GROUP BY ALL"""
 
 
+def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's total per batch, stamped with the window's end and not with their last transaction."""
+    return rollups.batch_totals(read_ledger(spark, data_dir))
+
+
+USER_TOTALS_SQL = f"WITH {LEDGER_CTE} SELECT user_id, batch_id, as_of_s, spend FROM totals"
+
+
 def running_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's total per batch, stamped with the window's end, and their lifetime total up to it."""
-    return rollups.with_running_spend(rollups.batch_totals(read_ledger(spark, data_dir)))
+    return rollups.with_running_spend(user_totals(spark, data_dir))
 
 
 RUNNING_USER_TOTALS_SQL = f"""

@@ -11,7 +11,7 @@ from spendline.operators import presentation, requests
 from spendline.operators.frames import run_together
 from spendline.operators.ordering import number_rows
 from spendline.operators.rollups import hourly_sums
-from spendline.plans.common import read_ledger, saved_tables
+from spendline.plans.common import read_ledger, read_requests, saved_tables
 from spendline.plans.common_sql import LEDGER_CTE, RESOLVED_CTE, local_time_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
@@ -48,7 +48,7 @@ _LINE_SQL = f"""CASE WHEN least(from_s, to_s) >= 0 AND greatest(from_s, to_s) <
 
 def resolve_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's bounds as epoch seconds, and whether the request can be answered."""
-    resolved = requests.resolve_requests(read_input(spark, data_dir, "api_requests"))
+    resolved = requests.resolve_requests(read_requests(spark, data_dir))
     return resolved.select("request_id", "from_s", "to_s", "accepted")
 
 

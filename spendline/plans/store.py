@@ -95,6 +95,28 @@ SELECT *, CASE WHEN hourly_spend IS NULL THEN 'no_hourly' WHEN ledger_spend IS N
 FROM hours WHERE ledger_spend IS DISTINCT FROM hourly_spend"""
 
 
+def repair_store_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that, once written, bring the store's hourly sums back in line with its transactions."""
+    return cells.hourly_corrections(_export(spark, data_dir))
+
+
+REPAIR_STORE_HOURLY_SQL = f"""
+SELECT user_id || '#' || hour_s AS row_key, 'dcfbhour' AS column_family,
+       (coalesce(ledger_spend, 0) - coalesce(hourly_spend, 0))::VARCHAR AS cell_value
+FROM ({AUDIT_STORE_HOURLY_SQL}) WHERE problem != 'no_ledger' OR hourly_spend != 0"""
+
+
+def store_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 64) -> DataFrame:
+    """The keys at which to split the store beforehand so that its nodes hold equal shares, busy users included."""
+    return cells.key_ranges(_export(spark, data_dir), ranges)
+
+
+STORE_KEY_RANGES_SQL = """
+SELECT range_no, min(row_key) AS first_key, max(row_key) AS last_key, count(*) AS cells
+FROM (SELECT row_key, (row_number() OVER (ORDER BY row_key) - 1) * 64 // count(*) OVER () AS range_no FROM store_cells)
+GROUP BY ALL"""
+
+
 def reconcile_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user's transactions, hourly sums and batch totals in the store come to the same amount."""
     return cells.user_balances(_export(spark, data_dir))

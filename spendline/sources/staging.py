@@ -86,10 +86,15 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """For each usable file, its number of columns and the index of each wire field."""
+    """For each usable file, its number of columns and the index of each wire field.
+
+    Lines that cannot be a header collapse into one row per file, so finding the first line sorts nothing.
+    """
     first_lines = (
         lines.where("split_start = 0")
         .withColumn("read_order", F.monotonically_increasing_id())
+        .groupBy("path", F.when(F.col("line").contains("timestamp"), F.col("line")).alias("line"))
+        .agg(F.min("read_order").alias("read_order"))
         .groupBy("path")
         .agg(F.min_by("line", "read_order").alias("line"))
     )
@@ -114,7 +119,7 @@ def restore_csv_files(archived_lines: DataFrame, folder: str) -> None:
     leads = body.select(piece).distinct().join(headers, "file_id", "left").fillna("").withColumn("line_no", F.lit(1))
     (
         body.unionByName(leads)
-        .repartition(*piece)
+        .repartitionByRange(*piece)
         .sortWithinPartitions(*piece, "line_no")
         .select("batch_id", "file_id", "line_text")
         .write.partitionBy("batch_id", "file_id")

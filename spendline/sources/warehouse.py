@@ -129,9 +129,9 @@ class Draft(Snapshot):
             self.replace(table, self.read(table, touched).where(~condition.eqNullSafe(True)), touched)
 
     def upsert(self, table: Table, changes: DataFrame, **combine: Column) -> None:
-        """Merge ``changes``, one row per key, into the partitions that they touch.
+        """Merge ``changes``, already summed to a few rows per key, into the partitions that they touch.
 
-        ``combine`` gives each value column an aggregate over the saved and the changed row. All other
+        ``combine`` gives each value column an aggregate over the saved and the changed rows. All other
         columns are the key. One range shuffle serves both the merge and the order of the files.
         """
         touched = table.partitions_of(changes) if self.folders_of(table) else set()

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendline.functions.times import HOUR, hour_start
 from spendline.operators.frames import run_together
-from spendline.operators.ledger import INCOMPLETE, complete_rows
-from spendline.operators.rollups import events_and_spend, hourly_sums, sliding_sums
+from spendline.operators.ledger import INCOMPLETE, complete_rows, past_deadline
+from spendline.operators.rollups import events_and_spend, hourly_sums, in_sliding_windows
 from spendline.operators.sketches import amount_sketches, merged_amount_sketch
 from spendline.sources.tables import SET_ASIDE_EVENTS
 from spendline.sources.warehouse import Draft, Table, Warehouse
@@ -94,10 +94,10 @@ def keep_sliding_spend(
     """
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
-        windows = sliding_sums(hourly_sums(rows.where("reason IS NULL")), hours)
+        windows = in_sliding_windows(hourly_sums(rows.where("reason IS NULL")), hours)
         run_together(
             warehouse.spark,
-            lambda: draft.upsert(SLIDING_SPEND, windows.withColumn("to_s", F.col("from_s") + hours * HOUR), **_adding()),
+            lambda: draft.upsert(SLIDING_SPEND, windows, **_adding()),
             lambda: draft.append(SET_ASIDE_EVENTS, rows.where("reason IS NOT NULL")),
         )
 
@@ -115,8 +115,7 @@ def publish_closed_hours(
     that runs ahead cannot close hours early, and the watermark has nothing to drop unseen. It only
     publishes closed hours and clears them from the state.
     """
-    deadline = F.col("epoch_s") + (HOUR + wait_s - F.pmod("epoch_s", F.lit(HOUR)))
-    judged = events.withColumn("reason", _refusal(F.col("arrived_s") >= deadline))
+    judged = events.withColumn("reason", _refusal(past_deadline(wait_s)))
     closed = (
         judged.where("reason IS NULL")
         .withColumn("event_time", F.timestamp_seconds("epoch_s"))

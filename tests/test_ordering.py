@@ -4,6 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from spendline.operators.frames import except_all
 from spendline.operators.ordering import number_rows, prefix_sums, with_next
 from tests.support import bag, frame, settings
 
@@ -52,3 +53,9 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, keys):
     for group in groups.values():
         assert [row.position for row in group] == list(range(1, len(group) + 1))
         assert [row.v for row in group] == sorted((row.v for row in group), reverse=True)
+
+
+def test_many_copies_are_subtracted_one_for_one(spark):
+    rows = spark.range(250_003).selectExpr("least(id, 3) AS value")
+    others = frame(spark, [(0,), (1,), (1,), (3,), (9,)], "value bigint")
+    assert bag(except_all(rows, others).groupBy("value").count()) == bag([(2, 1), (3, 249_999)])

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from spendline.jobs import migration
-from spendline.operators.cells import readable_cells
+from spendline.operators.cells import hourly_corrections, readable_cells
 from spendline.plans.common import saved_tables
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, read_datasets
@@ -53,3 +53,10 @@ def test_only_versions_from_a_later_run_are_removed(spark, tmp_path):
     assert bag(judged, "verdict") == {("kept",): 3, ("removed",): 2}
     cleaned = judged.where("verdict = 'kept'").drop("verdict")
     assert bag(migration.remove_replays(cleaned, str(tmp_path / "second")), "verdict") == {("kept",): 3}
+
+
+def test_a_corrected_store_needs_no_more_corrections(spark, odd_dir):
+    cells = read_input(spark, odd_dir, "store_cells").drop("written_at")
+    corrections = hourly_corrections(cells)
+    assert not corrections.isEmpty()
+    assert hourly_corrections(cells.unionByName(corrections)).isEmpty()
