@@ -69,9 +69,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions in the block. The lineage stays, so lost executors are recomputed."""
+    """Compute ``rows`` once for all actions in the block. The lineage stays, so what an executor loses is recomputed.
+
+    The cache is filled up front, since actions that start together would each compute it on executors of their own.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

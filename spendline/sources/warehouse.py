@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendline.functions.times import day_bin, day_bin_of
-from spendline.operators.frames import in_ranges
 from spendline.sources.files import Folder
 
+# Enough that two days seldom share one. It limits no parallelism, since Spark cuts the large ones by size.
+_SHUFFLE_SLOTS = 512
+
 
 @dataclass(frozen=True)
 class Table:
@@ -107,10 +109,14 @@ class Draft(Snapshot):
     """The next version of a warehouse. It reads its own changes; nobody else sees them until it is published."""
 
     def append(self, table: Table, rows: DataFrame, lot: str | None = None) -> DataFrame:
-        """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files."""
+        """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files.
+
+        The rebalance gathers a quiet day into one file and cuts a busy one into many. A range shuffle
+        would do the same, but only after computing the rows a second time to sample its bounds.
+        """
         rows = table.conform(rows).withColumn("lot", F.col(lot)) if lot else table.conform(rows)
         if table.order:
-            rows = in_ranges(rows, *_folder_columns(table, rows), *table.order)
+            rows = rows.hint("rebalance", _SHUFFLE_SLOTS, *_folder_columns(table, rows))
         return self._scan(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:

@@ -16,12 +16,17 @@ from tests.support import arrow_table
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """The session's zone has a half-hour offset and daylight saving, so any result that depends on it shows."""
+    """A session that retries a failed task once.
+
+    Its zone has a half-hour offset and daylight saving, so any result that depends on it shows.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("spendline tests", settings)

@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from spendline.functions.numbers import LONG_MAX, LONG_MIN
 from spendline.functions.times import DAY
 from spendline.sources.files import scratch_folder
 from spendline.sources.warehouse import Table, Warehouse
-from tests.support import T0, bag, frame
+from tests.support import T0, bag, frame, settings
 
 COUNTS = Table("counts", "user_id string, at_s bigint, events bigint", time="at_s", order=("user_id", "at_s"))
 
@@ -73,6 +74,17 @@ def test_wild_times_share_two_partitions_and_can_still_be_found(warehouse):
         assert bag(found, "at_s") == bag([(at_s,) for at_s in times if from_s <= at_s < to_s])
 
 
+def test_a_quiet_day_becomes_one_file_and_a_busy_one_many(spark, warehouse):
+    busy = f"IF(id % 1000 = 0, {T0 + DAY}, {T0})"
+    rows = spark.range(0, 200_000, numPartitions=16).selectExpr("'u1' AS user_id", f"{busy} AS at_s", "id AS events")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}), warehouse.change() as draft:
+        written = draft.append(COUNTS, rows)
+    files = Counter(path.split("/")[-2] for path in written.inputFiles())
+    assert files["day=2024-01-01"] >= 8
+    assert files["day=2024-01-02"] == 1
+    assert written.count() == 200_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
