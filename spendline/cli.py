@@ -12,8 +12,9 @@ from spendline.jobs import batches, maintenance, messaging, migration, serving
 from spendline.operators.requests import DEFAULT_FROM, DEFAULT_TO, for_endpoint
 from spendline.plans.catalog import all_plans
 from spendline.session import open_session
+from spendline.sources.datasets import read_datasets
 from spendline.sources.inputs import SCHEMAS
-from spendline.sources.tables import DATASETS, HOURLY, LEDGER, TOTALS, read_datasets
+from spendline.sources.tables import DATASETS, HOURLY, LEDGER, TOTALS
 from spendline.sources.topics import Inbox
 from spendline.sources.warehouse import Warehouse
 from spendline.streaming.ingest import ingest_messages

@@ -8,17 +8,18 @@ ledger alone, and running a batch again replaces its own rows. Any number of bat
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.functions.times import HOUR
 from spendline.operators.frames import cached, literal_rows, run_together
 from spendline.operators.ledger import kept_rows, unusable_rows
-from spendline.operators.messages import decode_messages, on_topic
+from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, on_topic
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.operators.schedule import with_drain
+from spendline.sources.datasets import claim_datasets
 from spendline.sources.staging import read_staging
-from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, SET_ASIDE_EVENTS, TOTALS
+from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, TOTALS, UNUSABLE_EVENTS
 from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
 MAIN_WINDOW_S = 10 * HOUR
@@ -62,7 +63,7 @@ def finish_batches(warehouse: Warehouse) -> list[Batch]:
     with warehouse.change() as draft:
         batches = recorded_batches(draft, finished=False)
         if batches:
-            ledger = draft.read_between(LEDGER, min(b.from_s for b in batches), max(b.to_s for b in batches))
+            ledger = draft.read_between(LEDGER, *_span(batches))
             _save_sums(draft, ledger.where(in_batches(batch.batch_id for batch in batches)), batches)
     return batches
 
@@ -73,23 +74,32 @@ def load_batches(warehouse: Warehouse, events: DataFrame, batches: Sequence[Batc
     finish_batches(warehouse)
 
 
-def process_batch(warehouse: Warehouse, messages: DataFrame, batch: Batch) -> None:
-    """Run or replay one batch over the spend topic of ``messages``. Invalid ones are quarantined whole."""
+def process_batch(warehouse: Warehouse, messages: DataFrame, batch: Batch, topic: str = SPEND_TOPIC) -> None:
+    """Run or replay one batch over a topic of ``messages``. Invalid ones are quarantined whole."""
     with warehouse.change() as draft:
-        _save_messages(draft, on_topic(messages).withColumn("batch_id", F.lit(batch.batch_id)), [batch])
+        _save_messages(draft, on_topic(messages, topic).withColumn("batch_id", F.lit(batch.batch_id)), [batch])
     finish_batches(warehouse)
 
 
-def reset_and_load(warehouse: Warehouse, messages: DataFrame, now_s: int, window_s: int = MAIN_WINDOW_S) -> None:
+def add_batch(draft: Draft, messages: DataFrame, from_s: int, to_s: int) -> None:
+    """Take both steps for ``messages`` within the caller's change, as a batch with the next unused id."""
+    batch = Batch(max(map(int, draft.progress.get("batches", {})), default=-1) + 1, from_s, to_s)
+    ledger = _save_messages(draft, messages.withColumn("batch_id", F.lit(batch.batch_id)), [batch])
+    _save_sums(draft, ledger, [batch])
+
+
+def reset_and_load(
+    warehouse: Warehouse, messages: DataFrame, now_s: int, window_s: int = MAIN_WINDOW_S, topic: str = SPEND_TOPIC
+) -> None:
     """Discard the saved tables and load the window that ends at ``now_s``. Readers never see them empty between."""
-    batch = Batch(0, now_s - window_s, now_s)
     with warehouse.change() as draft:
         _reset(draft)
-        ledger = _save_messages(draft, on_topic(messages).withColumn("batch_id", F.lit(batch.batch_id)), [batch])
-        _save_sums(draft, ledger, [batch])
+        add_batch(draft, on_topic(messages, topic), now_s - window_s, now_s)
 
 
-def run_schedule(warehouse: Warehouse, messages: DataFrame, runs: DataFrame, until_s: int | None = None) -> list[Batch]:
+def run_schedule(
+    warehouse: Warehouse, messages: DataFrame, runs: DataFrame, until_s: int | None = None, topic: str = SPEND_TOPIC
+) -> list[Batch]:
     """Run the batches that drain by ``until_s`` and have not run yet, and return them.
 
     Each takes the messages published since the drain before it, and loses those outside its own
@@ -102,13 +112,13 @@ def run_schedule(warehouse: Warehouse, messages: DataFrame, runs: DataFrame, unt
         due = [run for run in schedule if run.batch_id not in done and (until_s is None or run.drained_s <= until_s)]
         batches = sorted(Batch(run.batch_id, run.from_s, run.to_s) for run in due)
         if due:
-            queued = on_topic(messages).where(_published_for(due, schedule))
+            queued = on_topic(messages, topic).where(_published_for(due, schedule))
             _save_messages(draft, with_drain(queued, runs).where(in_batches(run.batch_id for run in due)), batches)
     finish_batches(warehouse)
     return batches
 
 
-def _published_for(due: Sequence, schedule: Sequence) -> Column:
+def _published_for(due: Sequence[Row], schedule: Sequence[Row]) -> Column:
     """A filter for the scan that passes every message which the runs in ``due`` drain."""
     first_s, last_s = min(run.drained_s for run in due), max(run.drained_s for run in due)
     earlier = [run.drained_s for run in schedule if run.drained_s < first_s]
@@ -125,7 +135,7 @@ def full_refresh(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> No
         run_together(
             warehouse.spark,
             lambda: _save_sums(draft, draft.append(LEDGER, kept_rows(events, runs)), batches),
-            lambda: draft.append(SET_ASIDE_EVENTS, unusable_rows(events, runs)),
+            lambda: draft.append(UNUSABLE_EVENTS, unusable_rows(events, runs)),
         )
 
 
@@ -142,16 +152,12 @@ def aggregate_staging(
     load_batches(warehouse, records, [Batch(key, now_s - window_s, now_s) for key, now_s in now_by_batch.items()])
 
 
-def decoded_for_saving(messages: DataFrame) -> DataFrame:
-    """Decoded messages that keep their payload only if it is to be quarantined, and so are cheap to cache."""
-    return decode_messages(messages).withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
-
-
 def _save_messages(draft: Draft, messages: DataFrame, batches: Sequence[Batch]) -> DataFrame:
     """Save the ledger rows and the invalid messages of ``batches``; returns the ledger rows as read back."""
     spark = draft.warehouse.spark
     _record_start(draft, batches)
-    with cached(decoded_for_saving(messages)) as decoded:
+    from_s, to_s = _span(batches)
+    with cached(decoded_for_saving(messages).where(f"NOT valid OR epoch_s BETWEEN {from_s:d} AND {to_s:d}")) as decoded:
         ledger, _ = run_together(
             spark,
             lambda: _save(draft, LEDGER, kept_rows(decoded, _windows(spark, batches)), batches),
@@ -181,16 +187,21 @@ def _save(draft: Draft, table: Table, rows: DataFrame, batches: Sequence[Batch])
 
 
 def _record_start(draft: Draft, batches: Sequence[Batch]) -> None:
+    claim_datasets(draft, "batches")
     for batch in batches:
         record = draft.progress.setdefault("batches", {}).setdefault(str(batch.batch_id), {"starts": 0})
         record.update(window=[batch.from_s, batch.to_s], starts=record["starts"] + 1, finished=False)
 
 
 def _reset(draft: Draft) -> None:
-    for table in (*DATASETS, INVALID_MESSAGES, SET_ASIDE_EVENTS):
+    for table in (*DATASETS, INVALID_MESSAGES, UNUSABLE_EVENTS):
         draft.clear(table)
     draft.progress.pop("batches", None)
 
 
+def _span(batches: Sequence[Batch]) -> tuple[int, int]:
+    return min(batch.from_s for batch in batches), max(batch.to_s for batch in batches)
+
+
 def _windows(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
     return literal_rows(spark, batches, "batch_id bigint, from_s bigint, to_s bigint")

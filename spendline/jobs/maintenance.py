@@ -11,17 +11,9 @@ from spendline.operators.frames import except_all, run_together
 from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
-from spendline.sources.tables import HOURLY, LEDGER, SET_ASIDE_EVENTS, TOTALS
+from spendline.sources.tables import HOURLY, LEDGER, MERGED_HOURS, TOTALS, UNRECOVERED_EVENTS, WINDOWLESS_EVENTS
 from spendline.sources.warehouse import Table, Warehouse, partition_of
 
-# One row per user and hour, whichever batches it came from.
-MERGED_HOURS = Table(
-    "merged_hours",
-    "user_id string, hour_s bigint, events bigint, spend decimal(28,2), last_batch_id bigint",
-    time="hour_s",
-    order=("user_id", "hour_s"),
-)
-
 
 def merge_batches(warehouse: Warehouse, events: DataFrame, runs: DataFrame, batch_ids: Iterable[int]) -> list[int]:
     """Add the given batches to ``MERGED_HOURS`` and return those that had not been applied before.
@@ -52,8 +44,8 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     recovered before and is subtracted copy for copy, so a second backfill adds nothing.
     """
     from_s, to_s = schedule_span(runs)
-    dropped = with_outcome(events, runs).where("outcome != 'kept'")
-    recoverable = (F.col("outcome") != "incomplete") & (F.col("epoch_s") > from_s) & (F.col("epoch_s") < to_s)
+    dropped = with_outcome(events, runs).where("outcome != 'kept'").withColumnRenamed("outcome", "reason")
+    recoverable = (F.col("reason") != "incomplete") & (F.col("epoch_s") > from_s) & (F.col("epoch_s") < to_s)
     columns = [*TRANSACTION, "batch_id"]
     with warehouse.change() as draft:
         recovered_before = with_outcome(draft.read(LEDGER), runs).where("outcome != 'kept'")
@@ -61,7 +53,7 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
         added, _ = run_together(
             warehouse.spark,
             lambda: draft.append(LEDGER, missing),
-            lambda: draft.replace(SET_ASIDE_EVENTS, dropped.where(~recoverable).withColumnRenamed("outcome", "reason")),
+            lambda: draft.replace(UNRECOVERED_EVENTS, dropped.where(~recoverable)),
         )
         stamped = added.join(runs, "batch_id", "left").withColumn("as_of_s", F.coalesce("to_s", F.lit(to_s)))
         run_together(
@@ -76,7 +68,7 @@ def rewindow(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     """Totals per user and window by event time, whichever batch drained a row. Rows in no window are set aside."""
     assigned = with_event_time_window(complete_rows(events), runs)
     with warehouse.change() as draft:
-        draft.replace(SET_ASIDE_EVENTS, assigned.where("window_id IS NULL").withColumn("reason", F.lit("no_window")))
+        draft.replace(WINDOWLESS_EVENTS, assigned.where("window_id IS NULL").withColumn("reason", F.lit("no_window")))
     return window_totals(assigned)
 
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from spendline.jobs.batches import decoded_for_saving
 from spendline.operators.frames import cached, run_together
 from spendline.operators.ledger import complete_rows, incomplete_rows
-from spendline.operators.messages import SPEND_TOPIC, encode_messages, on_topic
+from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, encode_messages, on_topic
 from spendline.sources.staging import write_staging
 from spendline.sources.topics import topic_inbox
 
@@ -21,11 +20,11 @@ def publish_transactions(events: DataFrame, topics_dir: str, set_aside_dir: str,
     )
 
 
-def stage_messages(messages: DataFrame, staging_dir: str) -> str:
-    """Stage the valid spend messages as CSV in place of the previous staging, and return the files' folder.
+def stage_messages(messages: DataFrame, staging_dir: str, topic: str = SPEND_TOPIC) -> str:
+    """Stage a topic's valid messages as CSV in place of the previous staging, and return the files' folder.
 
     Invalid messages go, with their payloads, to Parquet files in ``_invalid`` beside the CSV files.
     """
-    with cached(decoded_for_saving(on_topic(messages))) as decoded:
+    with cached(decoded_for_saving(on_topic(messages, topic))) as decoded:
         invalid = decoded.where("NOT valid").select(*messages.columns, "reason")
         return write_staging(decoded.where("valid"), invalid, staging_dir)

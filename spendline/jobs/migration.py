@@ -1,6 +1,5 @@
 """Moving data between the saved tables and a wide-column serving store."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,24 +13,12 @@ from spendline.operators.cells import (
     parse_cells,
     readable_cells,
 )
-from spendline.operators.frames import in_ranges, run_together, union_all
-from spendline.sources.inputs import SCHEMAS
-from spendline.sources.tables import DATASETS, as_dataset
-from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
+from spendline.operators.frames import in_ranges, run_together
+from spendline.sources.tables import IMPORTED, UNREADABLE_CELLS
+from spendline.sources.warehouse import Draft, Table, Warehouse
 
 RUN_LENGTH_S = 600
 
-# The three tables as imported. Cells have no batch; their key and version say where a row came from.
-IMPORTED = {
-    table.name: replace(
-        table,
-        name=f"imported_{table.name}",
-        ddl=table.ddl.replace("batch_id bigint", "row_key string, written_at timestamp"),
-    )
-    for table in DATASETS
-}
-UNREADABLE_CELLS = Table("unreadable_cells", f"{SCHEMAS['store_cells']}, reason string")
-
 
 def import_cells(warehouse: Warehouse, cells: DataFrame) -> None:
     """Add an export to typed ledger, hourly and totals tables, and quarantine the cells that cannot be read.
@@ -41,7 +28,7 @@ def import_cells(warehouse: Warehouse, cells: DataFrame) -> None:
     with warehouse.change() as draft:
         imports = [partial(_add_new, draft, UNREADABLE_CELLS, parse_cells(cells).where("reason IS NOT NULL"))]
         for dataset, table in IMPORTED.items():
-            rows = readable_cells(in_dataset(cells, dataset)).withColumnRenamed("time_s", table.time)
+            rows = readable_cells(in_dataset(cells, dataset.name)).withColumnRenamed("time_s", table.time)
             imports.append(partial(_add_new, draft, table, rows))
         run_together(warehouse.spark, *imports)
 
@@ -51,11 +38,6 @@ def _add_new(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.append(table, rows.join(draft.read(table), version, "left_anti"))
 
 
-def read_imported(snapshot: Snapshot) -> DataFrame:
-    """The three imported tables, one below the other."""
-    return union_all(as_dataset(snapshot.read(table), dataset, table.time) for dataset, table in IMPORTED.items())
-
-
 def export_cells(datasets: DataFrame, output_dir: str) -> DataFrame:
     """Write cells for a bulk load to a new folder, one subfolder per family, and return them as read back.
 

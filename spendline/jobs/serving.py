@@ -1,4 +1,4 @@
-"""Answers from the saved tables, for one user or for a whole table of requests."""
+"""Answers from the saved tables and any imported history, for one user or for a whole table of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from spendline.functions.numbers import money_sum, or_zero
 from spendline.operators import requests as answers
 from spendline.operators.frames import literal_rows, union_all
 from spendline.operators.presentation import dashboard_panels
-from spendline.sources.tables import DATASETS, HOURLY, LEDGER, as_dataset
+from spendline.sources.datasets import as_dataset, read_history
+from spendline.sources.tables import DATASETS, HOURLY, LEDGER
 from spendline.sources.warehouse import Snapshot, Table
 
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -25,7 +26,7 @@ def resolve_range(spark: SparkSession, from_expr: str | None, to_expr: str | Non
 
 def user_rows(snapshot: Snapshot, table: Table, user_id: str, from_s: int, to_s: int) -> DataFrame:
     """One user's rows with ``from_s <= time < to_s``. Files are sorted by user, so the scan skips the others."""
-    return snapshot.read_between(table, from_s, to_s).where(F.col("user_id") == user_id)
+    return read_history(snapshot, table, from_s, to_s).where(F.col("user_id") == user_id)
 
 
 def user_series(snapshot: Snapshot, table: Table, user_id: str, from_s: int, to_s: int) -> DataFrame:
@@ -77,7 +78,7 @@ class RequestDesk:
         self._from_s, self._to_s, self._user_bytes = (value or 0 for value in scope)
 
     def _rows(self, table: Table) -> DataFrame:
-        rows = self._snapshot.read_between(table, self._from_s, self._to_s).drop("day")
+        rows = read_history(self._snapshot, table, self._from_s, self._to_s)
         if self._user_bytes > _MAX_BROADCAST_BYTES:
             return rows
         return rows.join(F.broadcast(self._ranges.select("user_id")), "user_id", "left_semi")

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendline.operators import percentiles, sketches
 from spendline.plans.common import new_warehouse, read_ledger
 from spendline.plans.common_sql import LEDGER_CTE
+from spendline.sources.tables import AMOUNT_SUMMARIES, USER_SUMMARIES
 from spendline.sources.warehouse import Table
 
-AMOUNT_SUMMARIES = Table("amount_summaries", "batch_id bigint, user_id string, events bigint, sketch binary")
-USER_SUMMARIES = Table("user_summaries", "batch_id bigint, active_day date, events bigint, sketch binary")
-
 
 def _saved(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = new_warehouse(rows.sparkSession)

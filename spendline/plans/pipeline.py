@@ -21,10 +21,11 @@ from spendline.plans.common_sql import (
     hour_sql,
     integer_sql,
 )
+from spendline.sources.datasets import read_datasets
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.staging import read_staging, restore_csv_files
-from spendline.sources.tables import DATASETS, read_datasets
+from spendline.sources.tables import DATASETS
 from spendline.sources.warehouse import Warehouse
 
 _DATASET_COLUMNS = ("dataset", "user_id", "time_s", "spend")

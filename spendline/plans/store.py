@@ -9,9 +9,10 @@ from spendline.operators.frames import union_all
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.plans.common import new_warehouse, read_ledger
 from spendline.plans.common_sql import LEDGER_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
+from spendline.sources.datasets import as_dataset, read_imported
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
-from spendline.sources.tables import DATASETS, as_dataset
+from spendline.sources.tables import DATASETS
 
 _CELLS_CTE = f"""keyed AS (
     SELECT *, regexp_extract(row_key, '(?s)^(.*)#([^#]*)$', ['user_id', 'time']) AS key FROM store_cells),
@@ -34,7 +35,7 @@ def import_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the store's export into typed tables, every version kept, and return them."""
     warehouse = new_warehouse(spark)
     migration.import_cells(warehouse, _export(spark, data_dir))
-    return migration.read_imported(warehouse.snapshot()).select("dataset", "user_id", "time_s", "written_at", "spend")
+    return read_imported(warehouse.snapshot()).select("dataset", "user_id", "time_s", "written_at", "spend")
 
 
 IMPORT_STORE_CELLS_SQL = f"WITH {_CELLS_CTE} SELECT * FROM cells"

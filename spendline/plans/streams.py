@@ -16,9 +16,10 @@ from spendline.operators.sketches import estimated_percentiles
 from spendline.plans.common import new_warehouse, read_scales, saved_tables
 from spendline.plans.common_sql import COMPLETE_CTE, DECODED_CTE, SCALES_CTE, SUM_SQL, hour_sql
 from spendline.plans.serving import ANSWER_SUM_REQUESTS_SQL
+from spendline.sources import tables
+from spendline.sources.datasets import as_dataset
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import SCHEMAS, read_input
-from spendline.sources.tables import HOURLY, LEDGER, as_dataset
 from spendline.sources.topics import Inbox
 from spendline.sources.warehouse import Snapshot
 from spendline.streaming import alerts, ingest, rollups, serving
@@ -40,8 +41,8 @@ def _replayed(
 def stream_ingest_messages(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Decode the spend topic as it comes, and return the ledger, hourly sums and lifetime totals at the end."""
     saved = _replayed(spark, data_dir, "topic_messages", ingest.ingest_messages, instalments)
-    datasets = [as_dataset(saved.read(table), table.name, table.time) for table in (LEDGER, HOURLY)]
-    datasets.append(as_dataset(saved.read(ingest.LIFETIME_TOTALS), "totals", "as_of_s"))
+    datasets = [as_dataset(saved.read(table), table.name, table.time) for table in (tables.LEDGER, tables.HOURLY)]
+    datasets.append(as_dataset(saved.read(tables.LIFETIME_TOTALS), "totals", "as_of_s"))
     return union_all(rows.select("dataset", "user_id", "time_s", "spend") for rows in datasets)
 
 
@@ -55,7 +56,7 @@ UNION ALL SELECT 'totals', user_id, max(published_s), {SUM_SQL} FROM decoded GRO
 def stream_hourly_spend(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Each user's hourly spend by event time, with earlier hours corrected as delayed rows arrive."""
     saved = _replayed(spark, data_dir, "spend_events", rollups.keep_hourly_spend, instalments)
-    return saved.read(rollups.HOURLY_SPEND).drop("day")
+    return saved.read(tables.HOURLY_SPEND).drop("day")
 
 
 STREAM_HOURLY_SPEND_SQL = f"""
@@ -69,7 +70,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, instalments: int = 2
     for stream in replay(read_input(spark, data_dir, "spend_events"), "arrived_s", instalments):
         for query in rollups.publish_closed_hours(stream, output_dir):
             query.awaitTermination()
-    return spark.read.schema(rollups.HOURLY_SPEND.ddl).parquet(f"{output_dir}/hours/rows")
+    return spark.read.schema(tables.HOURLY_SPEND.ddl).parquet(f"{output_dir}/hours/rows")
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
@@ -82,7 +83,7 @@ FROM accepted WHERE hour_s + 10800 <= (SELECT max(epoch_s) FROM accepted) GROUP
 
 def stream_user_totals(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Each user's live lifetime total and latest transaction."""
-    totals = _replayed(spark, data_dir, "spend_events", rollups.keep_user_totals, instalments).read(rollups.USER_TOTALS)
+    totals = _replayed(spark, data_dir, "spend_events", rollups.keep_user_totals, instalments).read(tables.USER_TOTALS)
     return totals.selectExpr(
         "user_id", "events", "spend", "first_s", "latest.epoch_s AS last_s", "latest.spend AS last_spend"
     )
@@ -98,7 +99,7 @@ FROM complete GROUP BY ALL"""
 def stream_sliding_spend(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Each user's spend in the six hours before every full hour, the dashboard's opening figure."""
     saved = _replayed(spark, data_dir, "spend_events", rollups.keep_sliding_spend, instalments)
-    return saved.read(rollups.SLIDING_SPEND).drop("day")
+    return saved.read(tables.SLIDING_SPEND).drop("day")
 
 
 STREAM_SLIDING_SPEND_SQL = f"""
@@ -112,7 +113,7 @@ GROUP BY ALL"""
 def stream_spend_percentiles(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Percentiles of all users' amounts in each hour, from sketches that the stream keeps current."""
     saved = _replayed(spark, data_dir, "spend_events", rollups.keep_hourly_amounts, instalments)
-    return estimated_percentiles(saved.read(rollups.HOURLY_AMOUNTS), ["hour_s"])
+    return estimated_percentiles(saved.read(tables.HOURLY_AMOUNTS), ["hour_s"])
 
 
 def stream_silent_users(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
@@ -132,8 +133,8 @@ FROM arrivals JOIN scales USING (user_id) WHERE silent_s > 10::HUGEINT * scale""
 
 def stream_answer_sums(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """One response to every streamed sum request, rejections included, from the saved hourly table."""
-    answer = partial(serving.answer_sums, tables=saved_tables(spark, data_dir, HOURLY).warehouse)
-    responses = _replayed(spark, data_dir, "api_requests", answer, instalments).read(serving.SUM_RESPONSES)
+    answer = partial(serving.answer_sums, tables=saved_tables(spark, data_dir, tables.HOURLY).warehouse)
+    responses = _replayed(spark, data_dir, "api_requests", answer, instalments).read(tables.SUM_RESPONSES)
     return responses.select("request_id", "status", "total")
 
 
@@ -149,19 +150,19 @@ def stream_live_dashboards(spark: SparkSession, data_dir: str, instalments: int
     once its messages are in, so each sees at least what was published before it was asked for.
     ``tables_version`` says which version of the tables answered.
     """
-    tables, responses = new_warehouse(spark), new_warehouse(spark)
+    ingested, responses = new_warehouse(spark), new_warehouse(spark)
     log, requests = (read_input(spark, data_dir, table) for table in ("topic_messages", "api_requests"))
     topic = Inbox(spark, scratch_folder(spark, "inbox"), SCHEMAS["topic_messages"])
     desk = Inbox(spark, scratch_folder(spark, "inbox"), SCHEMAS["api_requests"])
     cuts = cut_points(log, "published_s", instalments)
     with ExitStack() as running:
-        ingesting = ingest.ingest_messages(topic.stream(), tables, every=_LIVE_TRIGGER)
+        ingesting = ingest.ingest_messages(topic.stream(), ingested, every=_LIVE_TRIGGER)
         running.callback(ingesting.stop)
-        answering = serving.answer_dashboards(desk.stream(), responses, tables, every=_LIVE_TRIGGER)
+        answering = serving.answer_dashboards(desk.stream(), responses, ingested, every=_LIVE_TRIGGER)
         running.callback(answering.stop)
         for published, asked in zip(cut_at(log, "published_s", cuts), cut_at(requests, "requested_s", cuts)):
             topic.deliver(published)
             ingesting.processAllAvailable()
             desk.deliver(asked)
             answering.processAllAvailable()
-    return responses.snapshot().read(serving.DASHBOARD_RESPONSES).drop("bucket")
+    return responses.snapshot().read(tables.DASHBOARD_RESPONSES).drop("bucket")

@@ -1,49 +1,79 @@
-"""The three tables that the pipeline saves and serves from, and the two that hold what it could not use."""
+"""Every table that a job saves. Columns that end in ``_s`` are epoch seconds."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from spendline.functions.numbers import MONEY_SUM
-from spendline.operators.frames import union_all
 from spendline.sources.inputs import SCHEMAS
-from spendline.sources.warehouse import Snapshot, Table
+from spendline.sources.warehouse import Table
 
-# Every kept transaction. Rows have no id, and equal rows are separate purchases.
-LEDGER = Table(
-    "ledger",
-    "user_id string, epoch_s bigint, spend decimal(18,2), batch_id bigint",
-    time="epoch_s",
-    order=("user_id", "epoch_s"),
-)
 
-# Each batch's sum per user and hour. An hour that spans two batches has two rows.
-HOURLY = Table(
-    "hourly",
-    "user_id string, hour_s bigint, spend decimal(28,2), batch_id bigint",
-    time="hour_s",
-    order=("user_id", "hour_s"),
-)
+def _timeline(name: str, time: str, values: str) -> Table:
+    """A table of users' rows in time: a folder per day, and files sorted by user and time."""
+    return Table(name, f"user_id string, {time} bigint, {values}", time=time, order=("user_id", time))
+
 
+def _per_user(name: str, values: str) -> Table:
+    return Table(name, f"user_id string, {values}", user_buckets=16, order=("user_id",))
+
+
+def _set_aside(name: str, source: str) -> Table:
+    """The rows of an input that one job could not use, unchanged and each with its reason."""
+    return Table(name, f"{SCHEMAS[source]}, reason string")
+
+
+# Every kept transaction. Rows have no id, and equal rows are separate purchases.
+LEDGER = _timeline("ledger", "epoch_s", "spend decimal(18,2), batch_id bigint")
+# Each batch's sum per user and hour. An hour that spans two batches has two rows.
+HOURLY = _timeline("hourly", "hour_s", "spend decimal(28,2), batch_id bigint")
 # Each batch's sum per user, stamped with the end of its window.
-TOTALS = Table(
-    "totals",
-    "user_id string, as_of_s bigint, spend decimal(28,2), batch_id bigint",
-    time="as_of_s",
-    order=("user_id", "as_of_s"),
-)
+TOTALS = _timeline("totals", "as_of_s", "spend decimal(28,2), batch_id bigint")
 
 DATASETS = (LEDGER, HOURLY, TOTALS)
 
-INVALID_MESSAGES = Table("invalid_messages", f"{SCHEMAS['topic_messages']}, reason string, batch_id bigint")
-SET_ASIDE_EVENTS = Table("set_aside_events", f"{SCHEMAS['spend_events']}, reason string")
+# The same three as imported from a wide-column store, where a row has a key and a version but no batch.
+# They stand apart so that a reset or a full refresh keeps the history that it could not rebuild.
+IMPORTED = {
+    table: _timeline(f"imported_{table.name}", table.time, "spend decimal(18,2), row_key string, written_at timestamp")
+    for table in DATASETS
+}
+
+# One row per user and hour, whichever batches it came from.
+MERGED_HOURS = _timeline("merged_hours", "hour_s", "events bigint, spend decimal(28,2), last_batch_id bigint")
+
+# Sketches that merge across batches: of each user's amounts, and of each day's users.
+AMOUNT_SUMMARIES = Table("amount_summaries", "batch_id bigint, user_id string, events bigint, sketch binary")
+USER_SUMMARIES = Table("user_summaries", "batch_id bigint, active_day date, events bigint, sketch binary")
 
+# What the streams keep current, with one row per key.
+LIFETIME_TOTALS = _per_user("lifetime_totals", "as_of_s bigint, spend decimal(28,2)")
+HOURLY_SPEND = _timeline("hourly_spend", "hour_s", "events bigint, spend decimal(28,2)")
+SLIDING_SPEND = _timeline("sliding_spend", "from_s", "to_s bigint, events bigint, spend decimal(28,2)")
+USER_TOTALS = _per_user(
+    "user_totals",
+    "events bigint, spend decimal(28,2), first_s bigint, "
+    "latest struct<epoch_s: bigint, arrived_s: bigint, spend: decimal(18,2)>",
+)
+HOURLY_AMOUNTS = Table(
+    "hourly_amounts", "hour_s bigint, events bigint, sketch binary", time="hour_s", order=("hour_s",)
+)
 
-def as_dataset(rows: DataFrame, dataset: str, time: str) -> DataFrame:
-    """One table's rows in the shape that all three share: labelled ``dataset``, with ``time_s`` for their time."""
-    labelled = rows.withColumns({"dataset": F.lit(dataset), "spend": F.col("spend").cast(MONEY_SUM)})
-    return labelled.withColumnRenamed(time, "time_s")
+# Silent users: when each was last heard from, and the alerts on them.
+_ALERT = "user_id string, last_seen_s bigint, resumed_s bigint, silent_s bigint, scale bigint"
+LAST_ARRIVALS = Table("last_arrivals", "user_id string, last_seen_s bigint")
+OPEN_ALERTS = Table("open_alerts", _ALERT)
+CLOSED_ALERTS = Table("closed_alerts", _ALERT)
 
+# Responses to streamed requests, each with the version of the tables that answered it.
+SUM_RESPONSES = Table("sum_responses", "request_id bigint, status string, total decimal(28,2), tables_version bigint")
+DASHBOARD_RESPONSES = Table(
+    "dashboard_responses",
+    "request_id bigint, status string, panel string, time_s bigint, label string, spend decimal(28,2), "
+    "tables_version bigint",
+)
+
+# What could not be used. Jobs that start their list afresh each have their own, so none undoes another's.
+INVALID_MESSAGES = Table("invalid_messages", f"{SCHEMAS['topic_messages']}, reason string, batch_id bigint")
+UNREADABLE_CELLS = _set_aside("unreadable_cells", "store_cells")
+UNUSABLE_EVENTS = _set_aside("unusable_events", "spend_events")
+UNRECOVERED_EVENTS = _set_aside("unrecovered_events", "spend_events")
+WINDOWLESS_EVENTS = _set_aside("windowless_events", "spend_events")
+UNTIMELY_EVENTS = _set_aside("untimely_events", "spend_events")
 
-def read_datasets(snapshot: Snapshot) -> DataFrame:
-    """The ledger, the hourly sums and the totals, one below the other."""
-    return union_all(as_dataset(snapshot.read(table), table.name, table.time) for table in DATASETS)
+BY_NAME = {table.name: table for table in (*globals().values(), *IMPORTED.values()) if isinstance(table, Table)}

@@ -7,15 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from spendline.functions.times import DAY
 from spendline.operators.frames import cached, run_together
 from spendline.operators.ordering import with_next
-from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
+from spendline.sources.tables import CLOSED_ALERTS, LAST_ARRIVALS, OPEN_ALERTS
+from spendline.sources.warehouse import Draft, Snapshot, Warehouse
 from spendline.streaming.runner import start_applying
 
-_ALERT = "user_id string, last_seen_s bigint, resumed_s bigint, silent_s bigint, scale bigint"
-
-LAST_ARRIVALS = Table("last_arrivals", "user_id string, last_seen_s bigint")
-OPEN_ALERTS = Table("open_alerts", _ALERT)
-CLOSED_ALERTS = Table("closed_alerts", _ALERT)
-
 
 def watch_silent_users(
     events: DataFrame, warehouse: Warehouse, scales: DataFrame, every: str | None = None, factor: int = 10

@@ -5,37 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendline.functions.numbers import money_sum
-from spendline.jobs.batches import decoded_for_saving
 from spendline.operators.frames import cached, run_together, spread
-from spendline.operators.messages import on_topic
+from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, on_topic
 from spendline.operators.rollups import hourly_sums
-from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER
-from spendline.sources.warehouse import Draft, Table, Warehouse
+from spendline.sources.datasets import claim_datasets
+from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, LIFETIME_TOTALS
+from spendline.sources.warehouse import Draft, Warehouse
 from spendline.streaming.runner import start_applying
 
-# One row per user, stamped with the publish time of their latest message.
-LIFETIME_TOTALS = Table(
-    "lifetime_totals", "user_id string, as_of_s bigint, spend decimal(28,2)", user_buckets=16, order=("user_id",)
-)
 
+def ingest_messages(
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None, topic: str = SPEND_TOPIC
+) -> StreamingQuery:
+    """Decode a topic into the ledger, one hourly row per user and hour, and lifetime totals.
 
-def ingest_messages(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Decode the spend topic into the ledger, one hourly row per user and hour, and lifetime totals.
-
-    ``batch_id`` is the number of the micro-batch that last wrote a row. Invalid messages are quarantined.
+    ``batch_id`` is the number of the micro-batch that last wrote a row, and a total is stamped with the
+    publish time of its user's latest message. Invalid messages are quarantined.
     """
-    return start_applying(on_topic(messages), warehouse, "ingest", _ingest, every)
+    return start_applying(on_topic(messages, topic), warehouse, "ingest", _ingest, every)
 
 
 def _ingest(draft: Draft, messages: DataFrame, micro_batch: int) -> None:
+    claim_datasets(draft, "the ingest stream")
     with cached(decoded_for_saving(spread(messages))) as decoded:
-        batch_id = F.lit(micro_batch)
-        kept = decoded.where("valid").withColumn("batch_id", batch_id)
+        numbered = decoded.withColumn("batch_id", F.lit(micro_batch))
+        kept = numbered.where("valid")
+        hours = hourly_sums(kept, "batch_id")
         totals = kept.groupBy("user_id").agg(F.max("published_s").alias("as_of_s"), money_sum("spend").alias("spend"))
         run_together(
             draft.warehouse.spark,
             lambda: draft.append(LEDGER, kept),
-            lambda: draft.append(INVALID_MESSAGES, decoded.where("NOT valid").withColumn("batch_id", batch_id)),
-            lambda: draft.upsert(HOURLY, hourly_sums(kept, "batch_id"), spend=F.sum("spend"), batch_id=F.max("batch_id")),
+            lambda: draft.append(INVALID_MESSAGES, numbered.where("NOT valid")),
+            lambda: draft.upsert(HOURLY, hours, spend=F.sum("spend"), batch_id=F.max("batch_id")),
             lambda: draft.upsert(LIFETIME_TOTALS, totals, as_of_s=F.max("as_of_s"), spend=F.sum("spend")),
         )

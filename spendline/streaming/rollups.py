@@ -14,33 +14,12 @@ from spendline.operators.frames import run_together
 from spendline.operators.ledger import INCOMPLETE, complete_rows, past_deadline
 from spendline.operators.rollups import events_and_spend, hourly_sums, in_sliding_windows
 from spendline.operators.sketches import amount_sketches, merged_amount_sketch
-from spendline.sources.tables import SET_ASIDE_EVENTS
-from spendline.sources.warehouse import Draft, Table, Warehouse
+from spendline.sources.tables import HOURLY_AMOUNTS, HOURLY_SPEND, SLIDING_SPEND, UNTIMELY_EVENTS, USER_TOTALS
+from spendline.sources.warehouse import Draft, Warehouse
 from spendline.streaming.runner import start_appending, start_applying
 
 WAIT_S = 2 * HOUR
 
-HOURLY_SPEND = Table(
-    "hourly_spend",
-    "user_id string, hour_s bigint, events bigint, spend decimal(28,2)",
-    time="hour_s",
-    order=("user_id", "hour_s"),
-)
-SLIDING_SPEND = Table(
-    "sliding_spend",
-    "user_id string, from_s bigint, to_s bigint, events bigint, spend decimal(28,2)",
-    time="from_s",
-    order=("user_id", "from_s"),
-)
-USER_TOTALS = Table(
-    "user_totals",
-    "user_id string, events bigint, spend decimal(28,2), first_s bigint, "
-    "latest struct<epoch_s: bigint, arrived_s: bigint, spend: decimal(18,2)>",
-    user_buckets=16,
-    order=("user_id",),
-)
-HOURLY_AMOUNTS = Table("hourly_amounts", "hour_s bigint, events bigint, sketch binary", time="hour_s", order=("hour_s",))
-
 
 def _adding() -> dict[str, Column]:
     return {"events": F.sum("events"), "spend": F.sum("spend")}
@@ -90,7 +69,7 @@ def keep_sliding_spend(
 ) -> StreamingQuery:
     """Keep ``SLIDING_SPEND`` current: each user's spend in the ``hours`` before every full hour.
 
-    Rows that are delayed by ``wait_s`` or more, or stamped after their arrival, are set aside.
+    Rows that are delayed by ``wait_s`` or more, or stamped after their arrival, go to ``UNTIMELY_EVENTS``.
     """
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
@@ -98,7 +77,7 @@ def keep_sliding_spend(
         run_together(
             warehouse.spark,
             lambda: draft.upsert(SLIDING_SPEND, windows, **_adding()),
-            lambda: draft.append(SET_ASIDE_EVENTS, rows.where("reason IS NOT NULL")),
+            lambda: draft.append(UNTIMELY_EVENTS, rows.where("reason IS NOT NULL")),
         )
 
     judged = events.withColumn("reason", _refusal(F.col("arrived_s") >= F.col("epoch_s") + wait_s))

@@ -32,16 +32,18 @@ def start_applying(
     """Call ``apply(draft, rows, micro_batch)`` for each micro-batch and publish its changes as one version.
 
     Spark repeats the last micro-batch after a stop. Its number is published with the tables, so a
-    repeat is recognised and skipped.
+    repeat is recognised and skipped. Numbers start again under a new checkpoint, which is therefore refused.
     """
 
     def apply_once(rows: DataFrame, micro_batch: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.change() as draft:
-            applied = draft.progress.get("streams", {}).get(name, -1)
-            if micro_batch < applied:
-                raise RuntimeError(f"the checkpoint of stream {name} is older than its tables")
-            if micro_batch > applied:
+            streams = draft.progress.setdefault("streams", {})
+            applied = streams.setdefault(name, {"query_id": query_id, "micro_batch": -1})
+            if query_id != applied["query_id"] or micro_batch < applied["micro_batch"]:
+                raise RuntimeError(f"the checkpoint of stream {name} was lost or is older than its tables")
+            if micro_batch > applied["micro_batch"]:
                 apply(draft, rows, micro_batch)
-                draft.progress.setdefault("streams", {})[name] = micro_batch
+                applied["micro_batch"] = micro_batch
 
     return _writer(stream, f"{warehouse.root.path}/_checkpoints/{name}", every).foreachBatch(apply_once).start()

@@ -13,18 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spendline.jobs.serving import RequestDesk
 from spendline.operators.frames import cached
 from spendline.operators.requests import for_endpoint, resolve_requests, with_status
+from spendline.sources.tables import DASHBOARD_RESPONSES, SUM_RESPONSES
 from spendline.sources.warehouse import Draft, Table, Warehouse
 from spendline.streaming.runner import start_applying
 
-SUM_RESPONSES = Table("sum_responses", "request_id bigint, status string, total decimal(28,2), tables_version bigint")
-DASHBOARD_RESPONSES = Table(
-    "dashboard_responses",
-    "request_id bigint, status string, panel string, time_s bigint, label string, spend decimal(28,2), "
-    "tables_version bigint",
-)
 
-
-def answer_sums(requests: DataFrame, responses: Warehouse, tables: Warehouse, every: str | None = None) -> StreamingQuery:
+def answer_sums(
+    requests: DataFrame, responses: Warehouse, tables: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append one row per sum request to ``SUM_RESPONSES``. A rejected request gets a null total."""
     return _serve(for_endpoint(requests, "sum"), RequestDesk.sums, tables, responses, SUM_RESPONSES, every)
 

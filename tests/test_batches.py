@@ -4,7 +4,8 @@ from spendline.functions.times import DAY
 from spendline.jobs import batches
 from spendline.jobs.batches import Batch
 from spendline.operators.ledger import filter_window
-from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, SET_ASIDE_EVENTS, TOTALS, read_datasets
+from spendline.sources.datasets import read_datasets
+from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, TOTALS, UNUSABLE_EVENTS
 from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame, spend_message
 
 GOLDEN_MESSAGES = [spend_message(seq, row[0], row[1], float(row[2])) for seq, row in enumerate(GOLDEN_EVENTS)]
@@ -108,4 +109,4 @@ def test_a_full_refresh_forgets_other_batches_and_sets_bad_rows_aside(spark, war
     batches.full_refresh(warehouse, events, runs)
     assert contents(warehouse) == once
     assert {row[0] for row in once} == {1, 2}
-    assert bag(warehouse.snapshot().read(SET_ASIDE_EVENTS), "reason") == bag([("incomplete",), ("unknown_batch",)])
+    assert bag(warehouse.snapshot().read(UNUSABLE_EVENTS), "reason") == bag([("incomplete",), ("unknown_batch",)])

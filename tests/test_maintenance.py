@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 
 from spendline.jobs import batches, maintenance
 from spendline.plans.maintenance import compact_ledger
-from spendline.sources.tables import HOURLY, LEDGER, SET_ASIDE_EVENTS, read_datasets
+from spendline.sources import tables
+from spendline.sources.datasets import read_datasets
+from spendline.sources.tables import HOURLY, LEDGER, MERGED_HOURS, UNRECOVERED_EVENTS, WINDOWLESS_EVENTS
 from spendline.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame
@@ -28,7 +30,7 @@ def test_merged_hours_do_not_depend_on_how_batches_are_grouped(spark, tmp_path):
     maintenance.merge_batches(Warehouse(spark, at_once), events, runs, [1, 2])
     applied = [maintenance.merge_batches(Warehouse(spark, in_steps), events, runs, ids) for ids in ([1], [1, 2], [2])]
     assert applied == [[1], [2], []]
-    first, second = (Warehouse(spark, root).snapshot().read(maintenance.MERGED_HOURS) for root in (at_once, in_steps))
+    first, second = (Warehouse(spark, root).snapshot().read(MERGED_HOURS) for root in (at_once, in_steps))
     assert bag(first) == bag(second)
     assert first.count() == 5
 
@@ -43,7 +45,7 @@ def test_a_backfill_recovers_each_copy_once_and_keeps_the_tables_in_step(spark,
 
     assert maintenance.backfill(warehouse, events, runs).isEmpty()
     assert bag(read_datasets(warehouse.snapshot())) == bag(read_datasets(once))
-    assert bag(warehouse.snapshot().read(SET_ASIDE_EVENTS), "spend") == bag([(100,), (200,)])
+    assert bag(warehouse.snapshot().read(UNRECOVERED_EVENTS), "spend") == bag([(100,), (200,)])
 
     assert maintenance.backfill(warehouse, frame(spark, [*EVENTS, LATE], "spend_events"), runs).count() == 1
 
@@ -51,7 +53,15 @@ def test_a_backfill_recovers_each_copy_once_and_keeps_the_tables_in_step(spark,
 def test_rewindowing_keeps_late_and_boundary_rows_and_sets_the_rest_aside(spark, warehouse):
     totals = maintenance.rewindow(warehouse, frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs"))
     assert bag(totals, "batch_id", "events", "moved", "spend") == bag([(1, 4, 2, 15), (2, 1, 1, 20)])
-    assert bag(warehouse.snapshot().read(SET_ASIDE_EVENTS), "spend", "reason") == bag([(100, "no_window")])
+    assert bag(warehouse.snapshot().read(WINDOWLESS_EVENTS), "spend", "reason") == bag([(100, "no_window")])
+
+
+def test_no_job_undoes_what_another_set_aside(spark, warehouse):
+    sources = frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs")
+    for job in (batches.full_refresh, maintenance.backfill, maintenance.rewindow):
+        job(warehouse, *sources)
+    expected = {"unusable_events": 1, "unrecovered_events": 2, "windowless_events": 1}
+    assert {name: warehouse.snapshot().read(tables.BY_NAME[name]).count() for name in expected} == expected
 
 
 def test_compaction_changes_no_row_even_if_it_stops(spark, warehouse, crash):

@@ -3,12 +3,13 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from spendline.jobs import migration
+from spendline.jobs import batches, migration, serving
 from spendline.operators.cells import hourly_corrections, readable_cells
 from spendline.plans.common import saved_tables
+from spendline.sources.datasets import read_datasets, read_imported
 from spendline.sources.inputs import read_input
-from spendline.sources.tables import DATASETS, read_datasets
-from tests.support import bag, frame
+from spendline.sources.tables import DATASETS, LEDGER, UNREADABLE_CELLS
+from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame
 
 WRITTEN = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -22,8 +23,8 @@ def test_every_cell_is_imported_or_quarantined_once(spark, odd_dir, warehouse):
     cells = read_input(spark, odd_dir, "store_cells")
     migration.import_cells(warehouse, cells)
     first = warehouse.snapshot()
-    unreadable = first.read(migration.UNREADABLE_CELLS)
-    assert migration.read_imported(first).count() + unreadable.count() == cells.count()
+    unreadable = first.read(UNREADABLE_CELLS)
+    assert read_imported(first).count() + unreadable.count() == cells.count()
     assert unreadable.select("reason").distinct().count() == 4
     migration.import_cells(warehouse, cells)
     assert warehouse.snapshot().version == first.version
@@ -32,10 +33,24 @@ def test_every_cell_is_imported_or_quarantined_once(spark, odd_dir, warehouse):
 def test_an_overlapping_export_adds_only_its_new_versions(spark, warehouse):
     migration.import_cells(warehouse, versions(spark, 0, 1))
     migration.import_cells(warehouse, versions(spark, 1, 2))
-    imported = migration.read_imported(warehouse.snapshot())
+    imported = read_imported(warehouse.snapshot())
     assert bag(imported, "user_id", "time_s", "spend") == {("a#b", 5, Decimal("150.30")): 3}
 
 
+def test_imported_history_is_served_with_the_new_and_outlasts_a_refresh(spark, warehouse):
+    stored = [(-3_000, "dcflist", "1.5"), (-3_600, "dcfbhour", "1.5"), (-3_000, "dcfbhour", "2")]
+    cells = [(f"u2#{T0 + offset}", family, WRITTEN, value) for offset, family, value in stored]
+    migration.import_cells(warehouse, frame(spark, cells, "store_cells"))
+    events, runs = frame(spark, GOLDEN_EVENTS, "spend_events"), frame(spark, GOLDEN_RUNS, "batch_runs")
+    batches.full_refresh(warehouse, events, runs)
+    saved = warehouse.snapshot()
+    listed = serving.user_series(saved, LEDGER, "u2", T0 - 3_600, T0 + 3_600)
+    assert listed.collect() == [(T0 - 3_000, Decimal("1.50")), (T0 + 1_800, Decimal("99.99"))]
+    assert listed.dtypes[1] == ("spend", "decimal(18,2)")
+    for lower, upper, total in [(-3_600, 1, "103.49"), (-3_600, -3_599, "3.50"), (-3_599, 0, "0")]:
+        assert serving.range_sum(saved, "u2", T0 + lower, T0 + upper).first().total == Decimal(total)
+
+
 def test_exported_cells_are_sorted_and_read_back_as_the_tables(spark, odd_dir, tmp_path):
     datasets = read_datasets(saved_tables(spark, odd_dir, *DATASETS)).where("user_id != ''")
     cells = migration.export_cells(datasets, str(tmp_path / "cells"))
