@@ -23,7 +23,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def except_all(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """``rows`` less ``others``, copy for copy. Spark's ``exceptAll`` builds all copies of a row in one task's memory."""
+    """``rows`` less ``others``, copy for copy. Spark's ``exceptAll`` holds all copies of a row in one task."""
     surplus = (
         rows.withColumn("_copies", F.lit(1))
         .unionByName(others.withColumn("_copies", F.lit(-1)))

@@ -17,7 +17,9 @@ WIRE_SCHEMA = "timestamp bigint, user_id string, spend decimal(18,2)"
 
 # The layout that nearly all publishers send. Matching it is several times cheaper than parsing.
 _USUAL_LAYOUT = (
-    rf'\A\{{"timestamp": ?{JSON_INTEGER}, ?"user_id": ?"[^"\\\x00-\x1f]++", ?"spend": ?{JSON_INTEGER}(?:\.[0-9]++)?\}}\z'
+    rf'\A\{{"timestamp": ?{JSON_INTEGER}, ?'
+    r'"user_id": ?"[^"\\\x00-\x1f]++", ?'
+    rf'"spend": ?{JSON_INTEGER}(?:\.[0-9]++)?\}}\z'
 )
 # Where the text of each value lies in a payload of that layout.
 _USUAL_VALUES = {
@@ -72,7 +74,7 @@ def decoded_for_saving(messages: DataFrame) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame:
-    """Add the payload's ``_text``, whether its layout is the ``_usual`` one, else its ``_document``, and ``is_object``."""
+    """Add the payload's ``_text``, whether it has the ``_usual`` layout, else its ``_document``, and ``is_object``."""
     text, usual = F.col("_text"), F.col("_usual")
     return (
         messages.withColumn("_text", F.col("payload").cast("string"))

@@ -17,8 +17,8 @@ def statement_rows(ledger: DataFrame, zone: str) -> DataFrame:
 
 def timeline_points(hourly: DataFrame, zone: str) -> DataFrame:
     """One chart point per hourly row: epoch milliseconds to place it and the clock in ``zone`` to label it."""
-    label = local_clock_text("hour_s", F.lit(zone))
-    return hourly.select("user_id", (F.col("hour_s") * 1000).alias("time_ms"), "batch_id", label.alias("label"), "spend")
+    label = local_clock_text("hour_s", F.lit(zone)).alias("label")
+    return hourly.select("user_id", (F.col("hour_s") * 1000).alias("time_ms"), "batch_id", label, "spend")
 
 
 def with_viewer_zone(requests: DataFrame) -> DataFrame:

@@ -92,9 +92,12 @@ def exact_and_hourly_totals(requests: DataFrame, ledger: DataFrame) -> DataFrame
     the days that hold a bound are broken down into seconds.
     """
     lower, upper = F.col("from_s"), F.greatest("from_s", "to_s")
-    ends = _ends("epoch_s", lower=lower, upper=upper, lower_hour=next_full_hour(lower), upper_hour=next_full_hour(upper))
+    ends = _ends(
+        "epoch_s", lower=lower, upper=upper, lower_hour=next_full_hour(lower), upper_hour=next_full_hour(upper)
+    )
     day, user_day = quotient("epoch_s", DAY), ["user_id", "_day"]
-    points, dated = requests.select("request_id", "user_id", ends).withColumn("_day", day), ledger.withColumn("_day", day)
+    points = requests.select("request_id", "user_id", ends).withColumn("_day", day)
+    dated = ledger.withColumn("_day", day)
     days = dated.groupBy(user_day).agg(*events_and_spend())
     seconds = dated.join(points, user_day, "left_semi").groupBy(*user_day, "epoch_s").agg(*events_and_spend())
     by_day = sums_before(points, days, ["user_id"], "_day", counted="events", spent="spend")

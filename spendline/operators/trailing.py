@@ -30,8 +30,9 @@ def trailing_spend(ledger: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("user_id", "_block").orderBy("epoch_s")
 
     def last(column: str, length_s: int) -> Column:
+        own_type = seconds.schema[column].dataType
         until_now, until_then = (
-            F.sum(column).over(by_time.rangeBetween(Window.unboundedPreceding, end)).cast(seconds.schema[column].dataType)
+            F.sum(column).over(by_time.rangeBetween(Window.unboundedPreceding, end)).cast(own_type)
             for end in (0, -length_s)
         )
         return until_now - F.coalesce(until_then, F.lit(0))
@@ -51,7 +52,9 @@ def trailing_spend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def unusual_hours(hourly: DataFrame, lookback_hours: int = 168, min_history: int = 10, threshold: float = 3) -> DataFrame:
+def unusual_hours(
+    hourly: DataFrame, lookback_hours: int = 168, min_history: int = 10, threshold: float = 3
+) -> DataFrame:
     """Hours whose spend is over ``threshold`` standard deviations above the user's recent active hours.
 
     An hour is judged only against earlier ones: at least ``min_history``, and not all equal.

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendline.plans import (
     distributions,
+    ingest,
     maintenance,
     messaging,
     models,
     monitoring,
-    pipeline,
     rollups,
     serving,
     store,
@@ -20,7 +20,7 @@ from spendline.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (pipeline, messaging, serving, store, maintenance, rollups, monitoring, streams, distributions, models)
+_MODULES = (ingest, messaging, serving, store, maintenance, rollups, monitoring, streams, distributions, models)
 
 
 def all_plans() -> dict[str, Plan]:

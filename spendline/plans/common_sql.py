@@ -59,17 +59,20 @@ members AS (
            {amount_sql("(document ->> '$.spend')")} AS spend
     FROM documents),
 decoded AS (
-    SELECT * FROM members WHERE topic = 'spend' AND user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
+    SELECT * FROM members
+    WHERE topic = 'spend' AND user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
 
 DRAINS_CTE = """drains AS (
     SELECT seq, first(batch_id ORDER BY drained_s, batch_id) AS batch_id
     FROM topic_messages JOIN batch_runs ON drained_s >= published_s GROUP BY seq)"""
 
 SCALES_CTE = """scales AS (
-    SELECT user_id, last(user_info.scale ORDER BY entry_id) AS scale FROM user_settings GROUP BY ALL HAVING scale > 0)"""
+    SELECT user_id, last(user_info.scale ORDER BY entry_id) AS scale
+    FROM user_settings GROUP BY ALL HAVING scale > 0)"""
 
 _DURATION = "(?i)[+-]?" + "".join(rf"([0-9]{{1,9}}(\.[0-9]+)?{unit} *)?" for unit in "wdhms")
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
+_DATE_AND_TIME = rf"[0-9]{{4}}(-[0-9]{{2}}){{2}}(T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?"
 
 
 def _bound_sql(text: str) -> str:
@@ -78,12 +81,13 @@ def _bound_sql(text: str) -> str:
         for unit, seconds in {"w": 604800, "d": 86400, "h": 3600, "m": 60, "s": 1}.items()
     )
     offset = f"({text}[-5:-4]::INTEGER * 3600 + {text}[-2:]::INTEGER * 60)"
-    return rf"""CASE
+    return f"""CASE
         WHEN regexp_full_match({text}, '-?[0-9]{{1,18}}') THEN {text}::BIGINT
         WHEN regexp_full_match({text}, '{_DURATION}') AND regexp_matches({text}, '[0-9]')
             THEN requested_s + if({text} LIKE '-%', -1, 1) * floor({length})::BIGINT
-        WHEN regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z') THEN epoch(try_strptime({text}, '%Y%m%dT%H%M%SZ'))::BIGINT
-        WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9]{{2}}){{2}}(T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?')
+        WHEN regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z')
+            THEN epoch(try_strptime({text}, '%Y%m%dT%H%M%SZ'))::BIGINT
+        WHEN regexp_full_match({text}, '{_DATE_AND_TIME}')
             THEN epoch(TRY_CAST({text}[:19] AS TIMESTAMP))::BIGINT
                  - CASE WHEN {text} LIKE '%+__:__' THEN {offset} WHEN {text} LIKE '%-__:__' THEN -{offset} ELSE 0 END
         END"""
@@ -91,7 +95,8 @@ def _bound_sql(text: str) -> str:
 
 RESOLVED_CTE = f"""bounds AS (
     SELECT *, {_bound_sql("lower_text")} AS from_s, {_bound_sql("upper_text")} AS to_s
-    FROM (SELECT *, trim(coalesce(from_expr, '-1h'), ' ') AS lower_text, trim(coalesce(to_expr, '0m'), ' ') AS upper_text
+    FROM (SELECT *, trim(coalesce(from_expr, '-1h'), ' ') AS lower_text,
+                 trim(coalesce(to_expr, '0m'), ' ') AS upper_text
           FROM api_requests)),
 resolved AS MATERIALIZED (
     SELECT *, user_id IS NOT NULL AND from_s IS NOT NULL AND to_s IS NOT NULL AS accepted FROM bounds)"""

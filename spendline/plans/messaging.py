@@ -127,7 +127,8 @@ def queue_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUEUE_LIMIT_REPORT_SQL = f"""
-SELECT subscription_id, 1::BIGINT << power AS queue_limit, count(*) FILTER (messages > queue_limit) AS overflowing_drains,
+SELECT subscription_id, 1::BIGINT << power AS queue_limit,
+       count(*) FILTER (messages > queue_limit) AS overflowing_drains,
        sum(greatest(messages - queue_limit, 0))::BIGINT AS dropped, dropped / sum(messages) AS dropped_share
 FROM ({SUBSCRIPTION_BACKLOG_SQL}), range(62) powers(power)
 GROUP BY subscription_id, power HAVING queue_limit < 2 * max(messages)"""

@@ -31,7 +31,8 @@ def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERY_DELAY_REPORT_SQL = """
 SELECT batch_id, events, events - coalesce(len(delays), 0) AS ahead, delays[(len(delays) * 50 + 99) // 100] AS p50_s,
-       delays[(len(delays) * 95 + 99) // 100] AS p95_s, delays[(len(delays) * 99 + 99) // 100] AS p99_s, delays[-1] AS max_s
+       delays[(len(delays) * 95 + 99) // 100] AS p95_s, delays[(len(delays) * 99 + 99) // 100] AS p99_s,
+       delays[-1] AS max_s
 FROM (SELECT batch_id, count(*) AS events, list_sort(list(arrived_s - epoch_s) FILTER (epoch_s <= arrived_s)) AS delays
       FROM spend_events WHERE epoch_s IS NOT NULL GROUP BY batch_id)"""
 
@@ -71,7 +72,8 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 AMOUNT_HISTOGRAM_SQL = f"""
 WITH {LEDGER_CTE},
 placed AS (
-    SELECT *, CASE WHEN spend < 20 THEN 0 WHEN spend > 100 THEN 9 ELSE least(floor(spend)::INTEGER // 10 - 1, 8) END AS bucket
+    SELECT *, CASE WHEN spend < 20 THEN 0 WHEN spend > 100 THEN 9
+                   ELSE least(floor(spend)::INTEGER // 10 - 1, 8) END AS bucket
     FROM ledger),
 grid AS (SELECT batch_id, count(*) AS batch_events, unnest(range(10))::INTEGER AS bucket FROM ledger GROUP BY batch_id)
 SELECT batch_id, bucket, count(spend) AS events, coalesce({SUM_SQL}, 0) AS spend, events / batch_events AS share

@@ -154,7 +154,8 @@ def unusual_spend_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNUSUAL_SPEND_HOURS_SQL = f"""
 WITH {_USER_HOURS_CTE}
-SELECT *, count(*) OVER history AS history_hours, (spend - avg(spend) OVER history) / stddev_samp(spend) OVER history AS score
+SELECT *, count(*) OVER history AS history_hours,
+       (spend - avg(spend) OVER history) / stddev_samp(spend) OVER history AS score
 FROM user_hours
 WINDOW history AS (PARTITION BY user_id ORDER BY hour_s RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING)
 QUALIFY history_hours >= 10 AND min(spend) OVER history < max(spend) OVER history AND score > 3 + 1e-12"""

@@ -108,7 +108,8 @@ WITH {LEDGER_CTE},
 week AS (SELECT max(drained_s) - 604800 AS from_s, max(drained_s) AS to_s FROM batch_runs),
 found AS (SELECT dataset, time_s, spend FROM datasets, week WHERE user_id = 'u7' AND from_s <= time_s AND time_s < to_s)
 SELECT * FROM found
-UNION ALL SELECT 'sum', to_s, (SELECT coalesce(sum(spend), 0) FROM found WHERE dataset = 'hourly')::DECIMAL(28,2) FROM week"""
+UNION ALL
+SELECT 'sum', to_s, (SELECT coalesce(sum(spend), 0) FROM found WHERE dataset = 'hourly')::DECIMAL(28,2) FROM week"""
 
 
 def spend_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,8 @@ def statement_rows(spark: SparkSession, data_dir: str, zone: str = "America/Los_
 
 
 STATEMENT_ROWS_SQL = f"""
-WITH {LEDGER_CTE} SELECT user_id, {local_time_sql("epoch_s", "'America/Los_Angeles'")} AS local_time, spend FROM ledger"""
+WITH {LEDGER_CTE}
+SELECT user_id, {local_time_sql("epoch_s", "'America/Los_Angeles'")} AS local_time, spend FROM ledger"""
 
 
 def timeline_points(spark: SparkSession, data_dir: str, zone: str = "Asia/Kolkata") -> DataFrame:
@@ -164,7 +166,8 @@ def timeline_points(spark: SparkSession, data_dir: str, zone: str = "Asia/Kolkat
 
 TIMELINE_POINTS_SQL = f"""
 WITH {LEDGER_CTE}
-SELECT user_id, hour_s * 1000 AS time_ms, batch_id, {local_time_sql("hour_s", "'Asia/Kolkata'", "%H:%M")} AS label, spend
+SELECT user_id, hour_s * 1000 AS time_ms, batch_id,
+       {local_time_sql("hour_s", "'Asia/Kolkata'", "%H:%M")} AS label, spend
 FROM hourly"""
 
 
@@ -177,5 +180,6 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_SERIES_SQL = f"""
 WITH {LEDGER_CTE}
-SELECT row_number() OVER (ORDER BY user_id, epoch_s, batch_id DESC, spend) AS position, user_id, epoch_s, batch_id, spend
+SELECT row_number() OVER (ORDER BY user_id, epoch_s, batch_id DESC, spend) AS position,
+       user_id, epoch_s, batch_id, spend
 FROM ledger"""

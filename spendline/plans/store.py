@@ -19,7 +19,8 @@ _CELLS_CTE = f"""keyed AS (
 cells AS (
     SELECT CASE column_family WHEN 'dcflist' THEN 'ledger' WHEN 'dcfbhour' THEN 'hourly' WHEN 'dcfsum' THEN 'totals' END
                AS dataset,
-           key.user_id, {integer_sql("key.time")} AS time_s, written_at, ({amount_sql("cell_value")})::DECIMAL(28,2) AS spend
+           key.user_id, {integer_sql("key.time")} AS time_s, written_at,
+           ({amount_sql("cell_value")})::DECIMAL(28,2) AS spend
     FROM keyed WHERE dataset IS NOT NULL AND key.user_id != '' AND time_s IS NOT NULL AND spend IS NOT NULL)"""
 
 

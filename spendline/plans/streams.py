@@ -125,7 +125,8 @@ def stream_silent_users(spark: SparkSession, data_dir: str, instalments: int = 2
 STREAM_SILENT_USERS_SQL = f"""
 WITH {SCALES_CTE},
 arrivals AS (
-    SELECT user_id, arrived_s AS last_seen_s, lead(arrived_s) OVER (PARTITION BY user_id ORDER BY arrived_s) AS resumed_s
+    SELECT user_id, arrived_s AS last_seen_s,
+           lead(arrived_s) OVER (PARTITION BY user_id ORDER BY arrived_s) AS resumed_s
     FROM (SELECT DISTINCT user_id, arrived_s FROM spend_events))
 SELECT arrivals.*, coalesce(resumed_s, (SELECT max(arrived_s) FROM spend_events)) - last_seen_s AS silent_s, scale
 FROM arrivals JOIN scales USING (user_id) WHERE silent_s > 10::HUGEINT * scale"""

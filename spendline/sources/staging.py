@@ -54,7 +54,9 @@ def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
     if not last:
         return read_csv_files(spark, staging_dir)
     wire = spark.read.schema(WIRE_SCHEMA).options(**_DIALECT, multiLine=True).csv(f"{folder.path}/staged-{last:08d}")
-    return wire.selectExpr("bigint(NULL) AS file_id", "bigint(NULL) AS batch_id", "user_id", "timestamp AS epoch_s", "spend")
+    return wire.selectExpr(
+        "bigint(NULL) AS file_id", "bigint(NULL) AS batch_id", "user_id", "timestamp AS epoch_s", "spend"
+    )
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:

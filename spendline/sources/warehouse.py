@@ -154,7 +154,8 @@ class Draft(Snapshot):
         root, name = self.warehouse.root, f"{table.name}/write={uuid.uuid4().hex}"
         by_folder = _folder_columns(table, rows)
         target = name if "lot" in by_folder else f"{name}/lot=0"
-        rows.sortWithinPartitions(*by_folder, *table.order).write.parquet(f"{root.path}/{target}", partitionBy=by_folder)
+        ordered = rows.sortWithinPartitions(*by_folder, *table.order)
+        ordered.write.parquet(f"{root.path}/{target}", partitionBy=by_folder)
         written = root.glob(f"{name}/lot=*/{table.partition_name}=*")
         if written:
             self.folders[table.name] = self.folders_of(table) + written

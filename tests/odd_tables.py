@@ -10,7 +10,8 @@ from decimal import Decimal
 START_S = 1_729_900_800  # 2024-10-26, so that the twelve days cross a month's end and two clock changes.
 END_S = START_S + 12 * 86_400
 
-USERS = ["u7", "U7", "u7 ", " u7", "u70", "u7#1", 'say "hi"', "a,b", "back\\slash", "007", "\u00fc", "u\u0308", "🛒", "～", ""]
+USERS = ["u7", "U7", "u7 ", " u7", "u70", "u7#1", 'say "hi"', "a,b", "back\\slash", "007"]
+USERS += ["\u00fc", "u\u0308", "🛒", "～", ""]
 
 # Back to back, then a gap, an overlap, a rerun that shares its drain time, and a reversed window.
 RUNS = [
@@ -42,7 +43,8 @@ def _spend_events(rng: random.Random) -> list[tuple]:
     rows += [("u7", wild_s, Decimal(9), START_S + 77) for wild_s in (-1, -3_601, 0, 2_350_000_000, START_S * 1000)]
     rows += [("once", START_S + 5, Decimal("1.01"), START_S + 5), ("rich", START_S + 9, Decimal(10**9), START_S + 9)]
     rows += [("steady", START_S + hour * 3_600, Decimal("0.10"), START_S + hour * 3_600) for hour in range(1, 30)]
-    rows += [(None, START_S + 3, 1, START_S + 3), ("u7", None, 1, START_S + 4), ("u70", START_S + 6, None, END_S + 9_000)]
+    rows += [(None, START_S + 3, 1, START_S + 3), ("u7", None, 1, START_S + 4)]
+    rows += [("u70", START_S + 6, None, END_S + 9_000)]
     rng.shuffle(rows)
     return [(*row, _batch_of(row[3])) for row in rows] + [("u7", START_S + 50, Decimal(3), START_S + 60, 6)]
 
@@ -135,5 +137,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "store_cells": _store_cells(rng, events),
         "key_lookups": [(lookup_id, *lookup) for lookup_id, lookup in enumerate(lookups)],
         "user_settings": [(entry, rng.choice([*USERS, "unseen", None]), rng.choice(scales)) for entry in range(60)],
-        "events": [(1, ts, user, "view", value, None) for ts in moments for value in values for user in (-3, 7, 7, None)],
+        "events": [
+            (1, ts, user, "view", value, None) for ts in moments for value in values for user in (-3, 7, 7, None)
+        ],
     }

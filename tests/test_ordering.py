@@ -13,11 +13,14 @@ from tests.support import bag, frame, settings
 def series() -> dict[str, list[tuple[int, int]]]:
     rng = random.Random(3)
     sizes = {"busy": 300, "quiet": 5, "single": 1}
-    return {key: [(at, rng.randint(-5, 9)) for at in sorted(rng.sample(range(-400, 400), n))] for key, n in sizes.items()}
+    return {
+        key: [(at, rng.randint(-5, 9)) for at in sorted(rng.sample(range(-400, 400), n))] for key, n in sizes.items()
+    }
 
 
 def as_frame(spark, series):
-    return frame(spark, [(key, *row) for key, rows in series.items() for row in rows], "key string, at bigint, n bigint")
+    keyed = [(key, *row) for key, rows in series.items() for row in rows]
+    return frame(spark, keyed, "key string, at bigint, n bigint")
 
 
 @pytest.mark.parametrize("block_width", [1, 7, 10_000])
@@ -42,7 +45,9 @@ def test_successors_are_found_across_blocks(spark, series, block_width):
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, keys):
-    rows = spark.range(0, 6_000, numPartitions=16).selectExpr("IF(id % 3 > 0, 4, id % 10) AS key", "IF(id % 2 = 0, 50, id) AS v")
+    rows = spark.range(0, 6_000, numPartitions=16).selectExpr(
+        "IF(id % 3 > 0, 4, id % 10) AS key", "IF(id % 2 = 0, 50, id) AS v"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, keys, [F.desc("v")], "position")
     assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) < 1_500

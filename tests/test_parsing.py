@@ -146,7 +146,8 @@ def test_each_form_of_bound_resolves(spark):
         "20180819T080628Z": 1_534_665_988,
         "1969-12-31T23:59:59.5Z": -1,
     }
-    expected |= dict.fromkeys(["", "-", "-h", "1 h", "30m2h", "1h1h", "1h\n", "1" * 19, "2023-02-29", "2024-01-01T24:00:00"])
+    expected |= dict.fromkeys(["", "-", "-h", "1 h", "30m2h", "1h1h", "1h\n", "1" * 19])
+    expected |= dict.fromkeys(["2023-02-29", "2024-01-01T24:00:00"])
     assert {row.from_expr: row.from_s for row in resolved(spark, list(expected))} == expected
 
 

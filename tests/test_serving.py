@@ -32,7 +32,12 @@ def test_an_hour_split_between_batches_is_two_points(saved):
 
 @pytest.mark.parametrize(
     ("table", "lower", "upper", "total"),
-    [(HOURLY, 1800, 7250, "220.30"), (LEDGER, 1800, 7250, "180.55"), (HOURLY, 0, 7200, "206.05"), (HOURLY, 1, 3600, "0")],
+    [
+        (HOURLY, 1800, 7250, "220.30"),
+        (LEDGER, 1800, 7250, "180.55"),
+        (HOURLY, 0, 7200, "206.05"),
+        (HOURLY, 1, 3600, "0"),
+    ],
 )
 def test_a_sum_adds_whole_hours_unless_it_reads_the_ledger(saved, table, lower, upper, total):
     answer = serving.range_sum(saved, "u1", T0 + lower, T0 + upper, table)
@@ -49,7 +54,9 @@ def test_a_point_lookup_returns_every_version_or_nothing(saved):
 def test_a_table_of_requests_is_answered_like_single_ones(spark, saved, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(serving, "_MAX_BROADCAST_BYTES", broadcast_limit)
     ranges = [("u1", 1800, 7250), ("u1", 7250, 1800), ("u10", -(10**9), 10**17), ("stranger", 0, 9000)]
-    rows = [(n, "any", user, str(T0 + lower), str(T0 + upper), 0, None) for n, (user, lower, upper) in enumerate(ranges)]
+    rows = [
+        (n, "any", user, str(T0 + lower), str(T0 + upper), 0, None) for n, (user, lower, upper) in enumerate(ranges)
+    ]
     rejected = [(8, "any", None, None, None, 0, None), (9, "any", "u1", "junk", None, 0, None)]
     accepted = serving.admit_requests(frame(spark, rows + rejected, "api_requests"), str(tmp_path / "log"))
     assert bag(spark.read.parquet(str(tmp_path / "log/status=rejected")), "request_id") == bag([(8,), (9,)])
