@@ -1,4 +1,4 @@
-"""Upkeep of saved tables: merging hours across batches, recovering lost rows and compacting files."""
+"""Upkeep of saved tables: merging hours across batches, recovering lost rows, compacting files and checking sums."""
 
 from collections import Counter
 from collections.abc import Iterable
@@ -6,13 +6,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendline.functions.numbers import money_sum
 from spendline.jobs.batches import in_batches
 from spendline.operators.frames import except_all, run_together
 from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
-from spendline.sources.tables import HOURLY, LEDGER, MERGED_HOURS, TOTALS, UNRECOVERED_EVENTS, WINDOWLESS_EVENTS
-from spendline.sources.warehouse import Table, Warehouse, partition_of
+from spendline.sources.datasets import read_datasets
+from spendline.sources.tables import (
+    DATASETS,
+    HOURLY,
+    LEDGER,
+    MERGED_HOURS,
+    TOTALS,
+    UNRECOVERED_EVENTS,
+    WINDOWLESS_EVENTS,
+)
+from spendline.sources.warehouse import Snapshot, Table, Warehouse, partition_of
 
 
 def merge_batches(warehouse: Warehouse, events: DataFrame, runs: DataFrame, batch_ids: Iterable[int]) -> list[int]:
@@ -83,3 +93,16 @@ def compact(warehouse: Warehouse, table: Table = LEDGER) -> list[str]:
         if fragmented:
             draft.replace(table, draft.read(table, fragmented), fragmented)
     return sorted(fragmented)
+
+
+def batch_balances(snapshot: Snapshot) -> DataFrame:
+    """The rows and the spend that each of the three tables holds per batch and user. A finished batch's sums agree."""
+    held_by = {table.name: F.col("dataset") == table.name for table in DATASETS}
+    return (
+        read_datasets(snapshot)
+        .groupBy("batch_id", "user_id")
+        .agg(
+            *(F.count_if(held).alias(f"{name}_rows") for name, held in held_by.items()),
+            *(money_sum(F.when(held, F.col("spend"))).alias(f"{name}_spend") for name, held in held_by.items()),
+        )
+    )

@@ -6,8 +6,9 @@ The schedule has one row per run whatever the volume of data, so it alone is sor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import LONG_MIN, money_sum
+from spendline.functions.numbers import LONG_MIN, money_sum, or_zero
 from spendline.operators.ranges import interval_join
+from spendline.operators.rollups import events_and_spend
 from spendline.sources.files import materialize
 
 
@@ -32,22 +33,44 @@ def with_drain(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return interval_join(messages, "published_s", drain_intervals(runs))
 
 
+def stretches(runs: DataFrame) -> DataFrame:
+    """Time cut at every bound of the schedule into stretches from ``first_s`` to ``last_s``.
+
+    ``windows`` counts the runs that cover a stretch; ``window_id`` and ``as_of_s`` are those of the
+    least. The stretches are written out, which tells Spark their true size and spares whatever is
+    joined to them a shuffle.
+    """
+    open_runs = runs.where("from_s < to_s")
+    cuts = open_runs.select(F.explode(F.array("from_s", "to_s")).alias("cut_s")).distinct()
+    pieces = cuts.withColumn("next_s", F.lead("cut_s").over(Window.orderBy("cut_s"))).where("next_s IS NOT NULL")
+    windows = open_runs.selectExpr("batch_id", "to_s", "from_s AS first_s", "to_s - 1 AS last_s")
+    covered = (
+        interval_join(pieces, "cut_s", windows, "left")
+        .groupBy(F.col("cut_s").alias("first_s"), (F.col("next_s") - 1).alias("last_s"))
+        .agg(
+            F.count("batch_id").alias("windows"),
+            F.min("batch_id").alias("window_id"),
+            F.min_by("to_s", "batch_id").alias("as_of_s"),
+        )
+    )
+    return materialize(covered, "stretches")
+
+
 def with_event_time_window(transactions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``window_id`` and ``as_of_s`` of the run with ``from_s <= epoch_s < to_s``; null outside all windows.
 
-    Overlaps go to the least ``batch_id``. They are settled on the schedule, by cutting time at every
-    bound, so a transaction meets at most one window. The stretches are written out first, which
-    tells Spark their true size and spares the transactions a shuffle.
+    Overlaps go to the least ``batch_id``. They are settled on the schedule, so a transaction meets one window.
     """
-    cuts = runs.select(F.explode(F.array("from_s", "to_s")).alias("cut_s")).distinct()
-    stretches = cuts.withColumn("next_cut_s", F.lead("cut_s").over(Window.orderBy("cut_s")))
-    windows = runs.where("from_s < to_s").selectExpr("batch_id", "to_s", "from_s AS first_s", "to_s - 1 AS last_s")
-    owned = (
-        interval_join(stretches, "cut_s", windows)
-        .groupBy(F.col("cut_s").alias("first_s"), (F.col("next_cut_s") - 1).alias("last_s"))
-        .agg(F.min("batch_id").alias("window_id"), F.min_by("to_s", "batch_id").alias("as_of_s"))
+    return interval_join(transactions, "epoch_s", stretches(runs).drop("windows"), "left")
+
+
+def coverage_faults(transactions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stretches ``from_s <= time < to_s`` that no window or several cover, and the transactions in each."""
+    faults = stretches(runs).where("windows != 1").selectExpr("*", "first_s AS from_s", "last_s + 1 AS to_s")
+    affected = interval_join(transactions, "epoch_s", faults).groupBy("from_s").agg(*events_and_spend())
+    return faults.join(affected, "from_s", "left").select(
+        "from_s", "to_s", "windows", F.coalesce("events", F.lit(0)).alias("events"), or_zero("spend").alias("spend")
     )
-    return interval_join(transactions, "epoch_s", materialize(owned, "windows"), "left")
 
 
 def window_totals(assigned: DataFrame) -> DataFrame:

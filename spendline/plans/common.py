@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.jobs.serving import admit_requests
 from spendline.models.gaps import configured_scales
 from spendline.operators.frames import run_together, spread
 from spendline.operators.ledger import kept_rows
+from spendline.operators.requests import for_endpoint
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
@@ -32,6 +34,12 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_requests"))
 
 
+def accepted_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    """The requests to one endpoint that can be answered. The others are logged as rejected."""
+    asked = for_endpoint(read_requests(spark, data_dir), endpoint)
+    return admit_requests(asked, f"{scratch_folder(spark, 'requests')}/log")
+
+
 def read_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured_scales(read_input(spark, data_dir, "user_settings"))
 

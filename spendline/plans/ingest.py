@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import money_sum
 from spendline.functions.times import utc_day
 from spendline.jobs import batches
 from spendline.jobs.batches import Batch
+from spendline.jobs.maintenance import batch_balances
 from spendline.jobs.messaging import stage_messages
 from spendline.operators.schedule import schedule_span
 from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, read_messages
 from spendline.plans.common_sql import (
+    COPIES_CTE,
     DECODED_CTE,
     DRAINS_CTE,
     LEDGER_CTE,
@@ -24,9 +25,10 @@ from spendline.plans.common_sql import (
 from spendline.sources.datasets import read_datasets
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
-from spendline.sources.staging import read_staging, restore_csv_files
-from spendline.sources.tables import DATASETS
+from spendline.sources.staging import csv_line_outcomes, read_staging, restore_csv_files
 from spendline.sources.warehouse import Warehouse
+from spendline.streaming.consumers import drain_into_batch
+from spendline.streaming.replay import replay_cut_at
 
 _DATASET_COLUMNS = ("dataset", "user_id", "time_s", "spend")
 
@@ -94,6 +96,29 @@ ledger AS (
 SELECT * FROM datasets"""
 
 
+def drain_pending(spark: SparkSession, data_dir: str, subscription_id: str = "aggregator") -> DataFrame:
+    """Empty a subscription's queue into a batch at the schedule's middle and end, and return the three saved tables."""
+    warehouse = new_warehouse(spark)
+    log, calls = (read_input(spark, data_dir, table) for table in ("topic_messages", "subscription_calls"))
+    _, from_s, to_s = _whole_schedule(spark, data_dir)
+    middle_s = (from_s + to_s) // 2
+    for stream, window in zip(replay_cut_at(log, "published_s", [middle_s]), [(from_s, middle_s), (middle_s, to_s)]):
+        drain_into_batch(stream, calls, subscription_id, warehouse, *window)
+    return read_datasets(warehouse.snapshot()).select("batch_id", *_DATASET_COLUMNS)
+
+
+DRAIN_PENDING_SQL = f"""
+WITH {DECODED_CTE}, {COPIES_CTE},
+span AS (SELECT [min(from_s), (min(from_s) + max(to_s)) // 2, max(to_s)] AS bounds FROM batch_runs),
+ledger AS (
+    SELECT user_id, epoch_s, spend, (published_s > bounds[2])::BIGINT AS batch_id, bounds[batch_id + 2] AS as_of_s
+    FROM members, span
+    WHERE seq IN (SELECT seq FROM copies WHERE subscription_id = 'aggregator')
+      AND user_id IS NOT NULL AND spend IS NOT NULL AND bounds[batch_id + 1] < epoch_s AND epoch_s < as_of_s),
+{ROLLUPS_CTE}
+SELECT * FROM datasets"""
+
+
 def stage_messages_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the valid spend messages as CSV files and return what reads back from them."""
     staging_dir = scratch_folder(spark, "staging")
@@ -114,21 +139,33 @@ _RECORDS_CTE = f"""split_lines AS (
     SELECT *, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
                FOR field IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)] AS fields
     FROM staged_lines WHERE regexp_full_match(line_text || ',', '({_CSV_FIELD},)+')),
-spelled AS (
-    SELECT line.file_id, line.batch_id,
-           line.fields[list_position(header.fields, 'user_id')] AS user_id,
-           line.fields[list_position(header.fields, 'timestamp')] AS time_text,
-           line.fields[list_position(header.fields, 'spend')] AS spend_text
-    FROM split_lines line JOIN split_lines header ON header.file_id = line.file_id AND header.line_no = 1
-    WHERE line.line_no > 1 AND len(line.fields) = len(header.fields)
-      AND len([name FOR name IN header.fields IF name IN ('timestamp', 'user_id', 'spend')]) = 3),
-records AS (
-    SELECT file_id, batch_id, user_id, {integer_sql("time_text")} AS epoch_s, {amount_sql("spend_text")} AS spend
-    FROM spelled WHERE user_id != '' AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
+headers AS (
+    SELECT file_id, fields AS names FROM split_lines
+    WHERE line_no = 1 AND list_sort([name FOR name IN fields IF name IN ('spend', 'timestamp', 'user_id')])
+                          = ['spend', 'timestamp', 'user_id']),
+judged AS (
+    SELECT file_id, batch_id, nullif(fields[list_position(names, 'user_id')], '') AS user_id,
+           {integer_sql("fields[list_position(names, 'timestamp')]")} AS epoch_s,
+           {amount_sql("fields[list_position(names, 'spend')]")} AS spend,
+           CASE WHEN names IS NULL THEN 'unusable_header' WHEN fields IS NULL THEN 'bad_quoting'
+                WHEN len(fields) != len(names) THEN 'wrong_width'
+                WHEN user_id IS NULL OR epoch_s IS NULL OR spend IS NULL THEN 'bad_value' ELSE 'kept' END AS outcome
+    FROM staged_lines NATURAL LEFT JOIN split_lines LEFT JOIN headers USING (file_id) WHERE line_no > 1),
+records AS (SELECT * EXCLUDE outcome FROM judged WHERE outcome = 'kept')"""
 
 READ_STAGED_CSV_SQL = f"WITH {_RECORDS_CTE} SELECT * FROM records"
 
 
+def staged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each staged file are kept, and how many dropped and why, so that none vanishes unseen."""
+    outcomes = csv_line_outcomes(spark, _restored_staging(spark, data_dir))
+    return outcomes.groupBy("batch_id", "file_id", "outcome").agg(F.sum("lines").alias("lines"))
+
+
+STAGED_LINE_REPORT_SQL = f"""
+WITH {_RECORDS_CTE} SELECT batch_id, file_id, outcome, count(*) AS lines FROM judged GROUP BY ALL"""
+
+
 def aggregate_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the last six hours of every batch from its staged files, and return the three saved tables."""
     warehouse = new_warehouse(spark)
@@ -175,16 +212,7 @@ def resume_stopped_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, root)
     batches.finish_batches(restarted)
     batches.load_batches(restarted, events, [batch for batch in schedule if batch.batch_id == first])
-
-    held_by = {table.name: F.col("dataset") == table.name for table in DATASETS}
-    return (
-        read_datasets(restarted.snapshot())
-        .groupBy("batch_id", "user_id")
-        .agg(
-            *(F.count_if(held).alias(f"{name}_rows") for name, held in held_by.items()),
-            *(money_sum(F.when(held, F.col("spend"))).alias(f"{name}_spend") for name, held in held_by.items()),
-        )
-    )
+    return batch_balances(restarted.snapshot())
 
 
 RESUME_STOPPED_BATCH_SQL = f"""

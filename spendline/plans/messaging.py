@@ -10,19 +10,13 @@ from spendline.operators import messages, routing
 from spendline.operators.frames import run_together, spread
 from spendline.operators.ledger import TRANSACTION
 from spendline.plans.common import read_messages
-from spendline.plans.common_sql import DOCUMENTS_CTE, DRAINS_CTE, hour_sql
+from spendline.plans.common_sql import COPIES_CTE, DOCUMENTS_CTE, DRAINS_CTE, hour_sql
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.topics import read_published, read_queues, write_queues
 from spendline.streaming.consumers import drain, read_consumed
 from spendline.streaming.replay import replay
 
-_COPIES_CTE = """copies AS (
-    SELECT subscription_id, seq, topic, published_s, octet_length(payload) AS payload_bytes
-    FROM topic_messages JOIN subscription_calls USING (topic)
-    WHERE at_seq <= seq AND call_kind IN ('create', 'delete')
-    GROUP BY ALL HAVING last(call_kind ORDER BY at_seq, call_id) = 'create')"""
-
 
 def _log_and_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     calls = read_input(spark, data_dir, "subscription_calls")
@@ -62,7 +56,7 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return queued.selectExpr("subscription_id", "seq", "topic", "bigint(length(payload)) AS payload_bytes")
 
 
-ROUTE_MESSAGES_SQL = f"WITH {_COPIES_CTE} SELECT * EXCLUDE published_s FROM copies"
+ROUTE_MESSAGES_SQL = f"WITH {COPIES_CTE} SELECT * EXCLUDE published_s FROM copies"
 
 
 def drain_subscriptions(spark: SparkSession, data_dir: str, eager: str = "aggregator") -> DataFrame:
@@ -90,7 +84,7 @@ def drain_subscriptions(spark: SparkSession, data_dir: str, eager: str = "aggreg
 
 
 DRAIN_SUBSCRIPTIONS_SQL = f"""
-WITH {_COPIES_CTE}
+WITH {COPIES_CTE}
 SELECT subscription_id, topic, count(*) AS messages, sum(payload_bytes)::BIGINT AS payload_bytes,
        min(seq) AS first_seq, max(seq) AS last_seq
 FROM copies GROUP BY ALL"""
@@ -102,7 +96,7 @@ def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_DELIVERY_REPORT_SQL = f"""
-WITH {_COPIES_CTE}
+WITH {COPIES_CTE}
 SELECT topic, {hour_sql("published_s")} AS hour_s, count(DISTINCT seq) AS published, count(subscription_id) AS copies,
        count(*) - count(subscription_id) AS dropped
 FROM topic_messages LEFT JOIN copies USING (seq, topic, published_s) GROUP BY ALL"""
@@ -115,7 +109,7 @@ def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUBSCRIPTION_BACKLOG_SQL = f"""
-WITH {_COPIES_CTE}, {DRAINS_CTE}
+WITH {COPIES_CTE}, {DRAINS_CTE}
 SELECT subscription_id, batch_id, count(*) AS messages, sum(payload_bytes)::BIGINT AS payload_bytes,
        max(drained_s - published_s) AS longest_wait_s
 FROM copies JOIN drains USING (seq) JOIN batch_runs USING (batch_id) GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.operators import monitoring, sketches
+from spendline.operators import monitoring, schedule, sketches
 from spendline.operators.ledger import complete_rows, with_outcome
 from spendline.operators.requests import resolve_requests
 from spendline.plans.common import read_events_and_runs, read_ledger, read_requests
@@ -24,6 +24,24 @@ SELECT batch_id,
 FROM spend_events LEFT JOIN batch_runs USING (batch_id) GROUP BY ALL"""
 
 
+def schedule_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps and overlaps between the batch windows, with the transactions that fall in each."""
+    events, runs = read_events_and_runs(spark, data_dir)
+    return schedule.coverage_faults(complete_rows(events), runs)
+
+
+SCHEDULE_COVERAGE_REPORT_SQL = f"""
+WITH {COMPLETE_CTE},
+cuts AS (SELECT DISTINCT unnest([from_s, to_s]) AS cut_s FROM batch_runs WHERE from_s < to_s),
+stretches AS (
+    SELECT cut_s AS from_s, lead(cut_s) OVER (ORDER BY cut_s) AS to_s,
+           (SELECT count(*) FROM batch_runs run WHERE run.from_s <= cut_s AND cut_s < run.to_s) AS windows
+    FROM cuts)
+SELECT from_s, to_s, windows, count(spend) AS events, coalesce({SUM_SQL}, 0) AS spend
+FROM stretches LEFT JOIN complete ON from_s <= epoch_s AND epoch_s < to_s
+WHERE to_s IS NOT NULL AND windows != 1 GROUP BY ALL"""
+
+
 def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each batch's transactions arrived, for choosing how long windows and streams should wait."""
     return monitoring.delivery_delays(read_input(spark, data_dir, "spend_events"))

@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.functions.times import WEEK
-from spendline.jobs.serving import RequestDesk, admit_requests, user_range
+from spendline.jobs.serving import RequestDesk, user_range
 from spendline.operators import presentation, requests
 from spendline.operators.frames import run_together
 from spendline.operators.ordering import number_rows
 from spendline.operators.rollups import hourly_sums
-from spendline.plans.common import read_ledger, read_requests, saved_tables
+from spendline.plans.common import accepted_requests, read_ledger, read_requests, saved_tables
 from spendline.plans.common_sql import LEDGER_CTE, RESOLVED_CTE, local_time_sql
-from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER
 from spendline.sources.warehouse import Table
 
 
-def _accepted(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    asked = requests.for_endpoint(read_input(spark, data_dir, "api_requests"), endpoint)
-    return admit_requests(asked, f"{scratch_folder(spark, 'requests')}/log")
-
-
 def _desk(spark: SparkSession, data_dir: str, endpoint: str, *tables: Table) -> RequestDesk:
-    steps = partial(saved_tables, spark, data_dir, *tables), partial(_accepted, spark, data_dir, endpoint)
+    steps = partial(saved_tables, spark, data_dir, *tables), partial(accepted_requests, spark, data_dir, endpoint)
     return RequestDesk(*run_together(spark, *steps))
 
 
@@ -114,7 +108,7 @@ SELECT 'sum', to_s, (SELECT coalesce(sum(spend), 0) FROM found WHERE dataset = '
 
 def spend_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sum request's answer as a sentence, with both bounds in its viewer's time zone."""
-    views = presentation.with_viewer_zone(_accepted(spark, data_dir, "sum"))
+    views = presentation.with_viewer_zone(accepted_requests(spark, data_dir, "sum"))
     sums = requests.with_hourly_total(views, hourly_sums(read_ledger(spark, data_dir)))
     return sums.select("request_id", presentation.summary_line().alias("line"))
 
@@ -124,7 +118,7 @@ SPEND_SUMMARY_LINES_SQL = f"WITH {_asked_cte('sum')} SELECT request_id, {_LINE_S
 
 def exact_range_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sum request answered to the second, and how far the whole-hour answer is off."""
-    return requests.exact_and_hourly_totals(_accepted(spark, data_dir, "sum"), read_ledger(spark, data_dir))
+    return requests.exact_and_hourly_totals(accepted_requests(spark, data_dir, "sum"), read_ledger(spark, data_dir))
 
 
 EXACT_RANGE_SUMS_SQL = f"""
@@ -138,7 +132,7 @@ def sums_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum that each requester saw, from the batches that had run by then, beside the final one."""
     hourly = hourly_sums(read_ledger(spark, data_dir), "batch_id")
     runs = read_input(spark, data_dir, "batch_runs")
-    return requests.served_and_final_totals(_accepted(spark, data_dir, "sum"), hourly, runs)
+    return requests.served_and_final_totals(accepted_requests(spark, data_dir, "sum"), hourly, runs)
 
 
 SUMS_AT_REQUEST_TIME_SQL = f"""

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.jobs import migration
+from spendline.jobs.serving import RequestDesk
 from spendline.operators import cells
 from spendline.operators.frames import union_all
 from spendline.operators.rollups import batch_totals, hourly_sums
-from spendline.plans.common import new_warehouse, read_ledger
-from spendline.plans.common_sql import LEDGER_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
+from spendline.plans.common import accepted_requests, new_warehouse, read_ledger, saved_tables
+from spendline.plans.common_sql import LEDGER_CTE, RESOLVED_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
 from spendline.sources.datasets import as_dataset, read_imported
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
-from spendline.sources.tables import DATASETS
+from spendline.sources.tables import DATASETS, HOURLY
 
 _CELLS_CTE = f"""keyed AS (
     SELECT *, regexp_extract(row_key, '(?s)^(.*)#([^#]*)$', ['user_id', 'time']) AS key FROM store_cells),
@@ -42,6 +43,23 @@ def import_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 IMPORT_STORE_CELLS_SQL = f"WITH {_CELLS_CTE} SELECT * FROM cells"
 
 
+def sums_across_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the store beside the batches that followed it, and answer each sum request from both together."""
+    warehouse = saved_tables(spark, data_dir, HOURLY).warehouse
+    migration.import_cells(warehouse, _export(spark, data_dir))
+    return RequestDesk(warehouse.snapshot(), accepted_requests(spark, data_dir, "sum")).sums().drop("user_id")
+
+
+SUMS_ACROSS_MIGRATION_SQL = f"""
+WITH {_CELLS_CTE}, {LEDGER_CTE}, {RESOLVED_CTE},
+history AS (
+    SELECT user_id, hour_s, spend FROM hourly
+    UNION ALL SELECT user_id, {hour_sql("time_s")}, spend FROM cells WHERE dataset = 'hourly')
+SELECT request_id, from_s, to_s, coalesce({SUM_SQL}, 0) AS total
+FROM (FROM resolved WHERE endpoint = 'sum' AND accepted) asked
+LEFT JOIN history ON history.user_id = asked.user_id AND from_s <= hour_s AND hour_s < to_s GROUP BY ALL"""
+
+
 def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger, hourly sums and totals as sorted cells for a bulk load, and return the cells."""
     ledger = read_ledger(spark, data_dir)

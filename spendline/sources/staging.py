@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendline.functions.csv_text import csv_fields
 from spendline.functions.numbers import parse_amount, parse_integer, quotient
 from spendline.operators.frames import with_fields
-from spendline.operators.ledger import TRANSACTION, complete_rows
+from spendline.operators.ledger import INCOMPLETE, TRANSACTION
 from spendline.operators.messages import WIRE_FIELDS, WIRE_SCHEMA
 from spendline.sources.files import Folder
 
@@ -26,6 +26,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 # A header takes about 300 bytes with its path, so this many make a broadcast of about 30 MB.
 _MAX_BROADCAST_HEADERS = 100_000
+_LINES_PER_PIECE = 100_000
 
 
 def write_staging(transactions: DataFrame, rejects: DataFrame, staging_dir: str) -> str:
@@ -64,8 +65,24 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A header must name ``timestamp``, ``user_id`` and ``spend`` once each, in any order, or its file
     yields nothing. ``batch_id`` and ``file_id`` come from folders named ``batch_id=<n>/file_id=<n>`` and
-    are null without them. Spark's CSV source would apply one header to all files, so the files are read
-    as text, which also keeps a large one splittable.
+    are null without them.
+    """
+    return _judged_lines(spark, folder).where("outcome = 'kept'").select("file_id", "batch_id", *TRANSACTION)
+
+
+def csv_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ``lines`` of the file at each ``path`` ``read_csv_files`` keeps, and how many it drops and why."""
+    counts = _judged_lines(spark, folder).groupBy("path", "batch_id", "file_id", "outcome").count()
+    # A header is judged like any line, and always ends in one of these two.
+    own_header = F.col("outcome").isin("unusable_header", "bad_value").cast("int")
+    return counts.withColumn("lines", F.col("count") - own_header).where("lines > 0").drop("count")
+
+
+def _judged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its typed values and its ``outcome``.
+
+    Spark's CSV source would apply one header to all files, so the files are read as text, which also
+    keeps a large one splittable.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
@@ -83,12 +100,18 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
         parse_integer(timestamp).alias("epoch_s"),
         parse_amount(spend).alias("spend"),
     )
-    typed = with_fields(records.where("size(fields) = width"), values)
-    return complete_rows(typed).select("file_id", "batch_id", *TRANSACTION)
+    outcome = F.expr(
+        f"""CASE WHEN usable IS NOT TRUE THEN 'unusable_header'
+                WHEN fields IS NULL THEN 'bad_quoting'
+                WHEN size(fields) != width THEN 'wrong_width'
+                WHEN {INCOMPLETE} THEN 'bad_value'
+                ELSE 'kept' END"""
+    )
+    return with_fields(records, values).withColumn("outcome", outcome)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """For each usable file, its number of columns and the index of each wire field.
+    """For each file, whether its header is ``usable``, its number of columns and the index of each wire field.
 
     Lines that cannot be a header collapse into one row per file, so finding the first line sorts nothing.
     """
@@ -102,11 +125,13 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
     headers = with_fields(first_lines, F.struct(csv_fields(F.col("line")).alias("names")))
     named_once = " AND ".join(f"size(array_remove(names, '{name}')) = size(names) - 1" for name in WIRE_FIELDS)
-    return headers.where(named_once).selectExpr(
+    return headers.selectExpr(
         "path",
+        f"{named_once} AS usable",
         "size(names) AS width",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in WIRE_FIELDS),
-        *(f"try_cast(regexp_extract(path, '.*/{key}=(-?[0-9]+)/') AS bigint) AS {key}" for key in ("batch_id", "file_id")),
+        "try_cast(regexp_extract(path, '.*/batch_id=(-?[0-9]+)/') AS bigint) AS batch_id",
+        "try_cast(regexp_extract(path, '.*/file_id=(-?[0-9]+)/') AS bigint) AS file_id",
     )
 
 
@@ -116,12 +141,12 @@ def restore_csv_files(archived_lines: DataFrame, folder: str) -> None:
     A very long file is cut into pieces for several tasks, each piece led by the file's header.
     """
     piece = ["batch_id", "file_id", "piece"]
-    body = archived_lines.where("line_no > 1").withColumn("piece", quotient("line_no", 100_000))
+    body = archived_lines.where("line_no > 1").withColumn("piece", quotient("line_no", _LINES_PER_PIECE))
     headers = archived_lines.where("line_no = 1").select("file_id", "line_text")
     leads = body.select(piece).distinct().join(headers, "file_id", "left").fillna("").withColumn("line_no", F.lit(1))
     (
         body.unionByName(leads)
-        .repartitionByRange(*piece)
+        .repartition(*piece)
         .sortWithinPartitions(*piece, "line_no")
         .select("batch_id", "file_id", "line_text")
         .write.partitionBy("batch_id", "file_id")

@@ -32,8 +32,13 @@ class Inbox:
     def read(self) -> DataFrame:
         return self._spark.read.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """The deliveries as a stream. ``max_bytes`` works off a backlog in micro-batches of about that size.
+
+        A limit can cut through a delivery, so leave it out for streams that need rows in order of arrival.
+        """
+        reader = self._spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else self._spark.readStream
+        return reader.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
 
 
 def topic_inbox(spark: SparkSession, topics_dir: str, topic: str) -> Inbox:

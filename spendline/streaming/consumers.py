@@ -5,10 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendline.jobs.batches import add_batch
 from spendline.operators.frames import union_all
 from spendline.operators.routing import route_messages, subscription_periods
 from spendline.sources.topics import QUEUE_SCHEMA, queue_name
-from spendline.streaming.runner import start_appending
+from spendline.sources.warehouse import Draft, Warehouse
+from spendline.streaming.runner import start_appending, start_applying
+
+
+def received_by(messages: DataFrame, calls: DataFrame, subscription_id: str) -> DataFrame:
+    """A subscription's queue: the messages published to its topics while it was attached to them."""
+    return route_messages(messages, subscription_periods(calls.where(F.col("subscription_id") == subscription_id)))
 
 
 def drain(messages: DataFrame, calls: DataFrame, subscription_id: str, consumers_dir: str) -> None:
@@ -16,9 +23,24 @@ def drain(messages: DataFrame, calls: DataFrame, subscription_id: str, consumers
 
     Each subscription has its own checkpoint and output, so a slow one holds back no other.
     """
-    periods = subscription_periods(calls.where(F.col("subscription_id") == subscription_id))
     folder = f"{consumers_dir}/{queue_name(subscription_id)}"
-    start_appending(route_messages(messages, periods), folder).awaitTermination()
+    start_appending(received_by(messages, calls, subscription_id), folder).awaitTermination()
+
+
+def drain_into_batch(
+    messages: DataFrame, calls: DataFrame, subscription_id: str, warehouse: Warehouse, from_s: int, to_s: int
+) -> None:
+    """Run what reached a subscription since its last drain as a new batch of the saved tables, then stop.
+
+    The messages leave the queue together with the batch's publication, so a stop neither loses nor
+    doubles any. Those outside ``from_s < timestamp < to_s`` leave it too, and are not saved.
+    """
+
+    def apply(draft: Draft, pending: DataFrame, _: int) -> None:
+        add_batch(draft, pending, from_s, to_s)
+
+    queue = received_by(messages, calls, subscription_id)
+    start_applying(queue, warehouse, queue_name(subscription_id), apply).awaitTermination()
 
 
 def read_consumed(spark: SparkSession, subscription_ids: Iterable[str], consumers_dir: str) -> DataFrame:

@@ -23,10 +23,15 @@ def cut_at(rows: DataFrame, order: str, cuts: Sequence[int]) -> Iterator[DataFra
     yield rows
 
 
-def replay(rows: DataFrame, order: str, instalments: int = 2) -> Iterator[DataFrame]:
+def replay_cut_at(rows: DataFrame, order: str, cuts: Sequence[int]) -> Iterator[DataFrame]:
     """Deliver ``rows`` to a new inbox in the order of a non-null column, yielding its stream after each instalment."""
     spark = rows.sparkSession
     inbox = Inbox(spark, scratch_folder(spark, "inbox"), rows.schema.toDDL())
-    for instalment in cut_at(rows, order, cut_points(rows, order, instalments)):
+    for instalment in cut_at(rows, order, cuts):
         inbox.deliver(instalment)
         yield inbox.stream()
+
+
+def replay(rows: DataFrame, order: str, instalments: int = 2) -> Iterator[DataFrame]:
+    """``replay_cut_at`` in equal stretches."""
+    return replay_cut_at(rows, order, cut_points(rows, order, instalments))
