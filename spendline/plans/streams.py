@@ -24,6 +24,7 @@ from spendline.sources.topics import Inbox
 from spendline.sources.warehouse import Snapshot
 from spendline.streaming import alerts, ingest, rollups, serving
 from spendline.streaming.replay import cut_at, cut_points, replay
+from spendline.streaming.runner import await_all
 
 _ARRIVAL_ORDER = {"spend_events": "arrived_s", "topic_messages": "seq", "api_requests": "requested_s"}
 _LIVE_TRIGGER = "100 milliseconds"
@@ -68,8 +69,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, instalments: int = 2
     """The user-hours that were published for good, each after waiting two hours for delayed rows."""
     output_dir = scratch_folder(spark, "closed-hours")
     for stream in replay(read_input(spark, data_dir, "spend_events"), "arrived_s", instalments):
-        for query in rollups.publish_closed_hours(stream, output_dir):
-            query.awaitTermination()
+        await_all(*rollups.publish_closed_hours(stream, output_dir))
     return spark.read.schema(tables.HOURLY_SPEND.ddl).parquet(f"{output_dir}/hours/rows")
 
 

@@ -8,18 +8,23 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_JOIN_DEFAULTS = {
+_DEFAULTS = {
     # Split a hot user's side of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join small shuffle partitions by hash table instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep the open hours of all users off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def open_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on whichever master ``spark-submit`` names. The join defaults give way to the cluster's own."""
+    """A session on whichever master ``spark-submit`` names. The defaults give way to the cluster's own."""
     spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in _JOIN_DEFAULTS.items():
+    for key, value in _DEFAULTS.items():
         spark.conf.set(key, configured.get(key, value))
     return spark

@@ -13,6 +13,7 @@ One job at a time may change a warehouse.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from spendline.functions.times import day_bin, day_bin_of
 from spendline.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 # Enough that two days seldom share one. It limits no parallelism, since Spark cuts the large ones by size.
 _SHUFFLE_SLOTS = 512
 
@@ -184,6 +187,8 @@ class Warehouse:
         if (folders, draft.progress) != (base.folders, base.progress):
             contents = json.dumps({"folders": folders, "progress": draft.progress}, indent=1)
             self.root.publish_text(_version_file(draft.version), contents)
+            changed = sorted(name for name in folders | base.folders if folders.get(name) != base.folders.get(name))
+            _log.info("published version %d of %s, changing %s", draft.version, self.root.path, changed)
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that only versions older than the newest ``keep_versions`` use, for a retention policy."""

@@ -47,3 +47,14 @@ def start_applying(
                 applied["micro_batch"] = micro_batch
 
     return _writer(stream, f"{warehouse.root.path}/_checkpoints/{name}", every).foreachBatch(apply_once).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,7 +1,11 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from spendline.cli import build_parser, main
 from spendline.plans.catalog import all_plans
+from spendline.sources.tables import TOTALS
+from spendline.sources.warehouse import Warehouse
 from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, spend_message
 
 END_S = T0 + 10800
@@ -14,6 +18,9 @@ def inputs(write_tables) -> str:
         batch_runs=GOLDEN_RUNS,
         topic_messages=[spend_message(seq, row[0], row[1], float(row[2])) for seq, row in enumerate(GOLDEN_EVENTS)],
         api_requests=[(1, "sum", "u10", "-3h", None, END_S, None)],
+        subscription_calls=[(1, "s1", "spend", "create", 0)],
+        user_settings=[(1, "u2", {"scale": 60})],
+        store_cells=[(f"u1#{T0}", "dcflist", datetime(2024, 1, day, tzinfo=UTC), "7") for day in (1, 2)],
     )
 
 
@@ -28,6 +35,13 @@ def run(spark, inputs, tmp_path, capsys):
     return run_line
 
 
+@pytest.fixture
+def inboxes(spark, inputs, tmp_path) -> None:
+    """Puts the rows of each table that can be streamed into the folder OUT/<table>."""
+    for table in ("topic_messages", "spend_events", "api_requests"):
+        spark.read.parquet(f"{inputs}/{table}.parquet").write.parquet(f"{tmp_path}/{table}")
+
+
 def total_of_u1(run) -> str:
     return run("ask sum --tables OUT/t --user u1 --from 2024-01-01 --to 2024-01-02")[1].split(",")[2]
 
@@ -65,10 +79,54 @@ def test_tables_are_rebuilt_answered_from_and_exported(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/cells/column_family=dcflist").count() == 8
 
 
-def test_a_folder_of_messages_is_ingested(spark, run, inputs, tmp_path):
-    spark.read.parquet(f"{inputs}/topic_messages.parquet").write.parquet(f"{tmp_path}/inbox")
-    run("ingest --messages OUT/inbox --tables OUT/t")
+def test_a_check_passes_on_sound_tables_and_counts_what_disagrees(spark, run, tmp_path):
+    run("full-refresh --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t")
+    assert run("status --tables OUT/t")[1:3] == ["tables: hourly ledger totals", "batches finished: 2"]
+    assert run("check --tables OUT/t") == []
+    with Warehouse(spark, f"{tmp_path}/t").change() as draft:
+        draft.clear(TOTALS)
+    with pytest.raises(SystemExit, match="disagree for 4 pairs"):
+        run("check --tables OUT/t")
+
+
+def test_batches_are_merged_as_they_fall_due(run):
+    line = "merge-hours --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t"
+    assert run(f"{line} --now {T0 + 5000}") == run(line) == ["batches merged: 1"]
+
+
+def test_a_cleaned_export_is_imported_and_asked_about(run):
+    run("remove-replays --cells IN/store_cells.parquet --output OUT/cells")
+    run("import-cells --cells OUT/cells/verdict=kept --tables OUT/t")
+    assert run(f"ask list --tables OUT/t --user u1 --now {T0 + 1}")[1:] == [f"{T0},7.00"]
+
+
+def test_messages_are_published_routed_and_drained(spark, run, inboxes, tmp_path):
+    run("publish --events IN/spend_events.parquet --into OUT/sent --topic sales")
+    assert spark.read.text(f"{tmp_path}/sent/topics/topic=sales/*").count() == 10
+    sources = "--messages OUT/topic_messages --calls IN/subscription_calls.parquet"
+    run(f"route {sources} --output OUT/queues")
+    run(f"drain {sources} --subscription s1 --into OUT/consumed")
+    assert [spark.read.parquet(f"{tmp_path}/{path}").count() for path in ("queues", "consumed/*/rows")] == [10, 10]
+    for _ in range(2):
+        run(f"process-pending {sources} --subscription s1 --tables OUT/t --from=-3h --now {END_S}")
+    assert total_of_u1(run) == "276.05"
+
+
+def test_a_folder_of_messages_is_ingested_and_requests_are_answered_from_it(spark, run, inboxes, tmp_path):
+    run("ingest --messages OUT/topic_messages --tables OUT/t --max-bytes 1000000")
     assert total_of_u1(run) == "296.05"
+    assert run("status --tables OUT/t")[-1] == "stream ingest: at micro-batch 0"
+    run("respond sum --requests OUT/api_requests --tables OUT/t --responses OUT/r")
+    run("dump sum_responses --tables OUT/r --output OUT/responses")
+    assert bag(spark.read.parquet(f"{tmp_path}/responses")) == bag([(1, "ok", 21, 1)])
+
+
+def test_a_folder_of_events_feeds_the_other_streams(spark, run, inboxes, tmp_path):
+    run("keep user_totals --events OUT/spend_events --tables OUT/t")
+    run("watch --events OUT/spend_events --settings IN/user_settings.parquet --tables OUT/t")
+    assert run("status --tables OUT/t")[1] == "tables: closed_alerts last_arrivals user_totals"
+    run("close-hours --events OUT/spend_events --into OUT/closed --wait 3600")
+    assert spark.read.parquet(f"{tmp_path}/closed/hours/rows").count() == 3
 
 
 def test_a_plan_is_run_by_name(spark, run, tmp_path):
