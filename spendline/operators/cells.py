@@ -4,21 +4,20 @@ A cell has the row key ``<user_id>#<epoch seconds>``, a column family that names
 amount as text. Writing a key again adds a version, and every version counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, parse_amount, parse_integer, quotient
 from spendline.functions.times import hour_start
 from spendline.operators.frames import with_fields
 from spendline.operators.ordering import number_rows
+from spendline.sources.files import materialize
 
 # The store's column families and the datasets that they hold.
 FAMILY_DATASETS = {"dcflist": "ledger", "dcfbhour": "hourly", "dcfsum": "totals"}
 DATASET_FAMILIES = {dataset: family for family, dataset in FAMILY_DATASETS.items()}
 KEY_SEPARATOR = "#"
 
-_VERSION_SALTS = 4096
-
 
 def row_key(time: str) -> Column:
     return F.concat("user_id", F.lit(KEY_SEPARATOR), F.col(time).cast("string"))
@@ -136,19 +135,21 @@ def user_balances(cells: DataFrame) -> DataFrame:
 def mark_replays(cells: DataFrame, run_length_s: int) -> DataFrame:
     """Add ``replayed``: the same key and value were first written more than ``run_length_s`` earlier.
 
-    Closer versions are true repeats from one run. A key's versions are salted over many tasks, which
-    exchange only the earliest time that each saw.
+    Closer versions are true repeats from one run. An aggregate finds the few values that were replayed
+    and writes them out. The join back then has two plain inputs of known size, so Spark either
+    broadcasts it or cuts a key with very many versions over several tasks.
     """
     group = ["column_family", "row_key", "cell_value"]
-    salted = cells.withColumn("_salt", F.pmod(F.xxhash64("written_at"), F.lit(_VERSION_SALTS)))
-    first_writes = (
-        salted.groupBy(*group, "_salt")
-        .agg(F.min("written_at").alias("_first"))
-        .withColumn("_first", F.min("_first").over(Window.partitionBy(*group)))
+    written_us = F.unix_micros("written_at")
+    rewritten = (
+        cells.groupBy(group)
+        .agg((F.min(written_us) + run_length_s * 1_000_000).alias("_run_end_us"), F.max(written_us).alias("_last_us"))
+        .where("_last_us > _run_end_us")
+        .drop("_last_us")
     )
-    age_us = F.unix_micros("written_at") - F.unix_micros("_first")
-    replayed = age_us > run_length_s * 1_000_000
-    return salted.join(first_writes, [*group, "_salt"]).select(*cells.columns, replayed.alias("replayed"))
+    replayed = F.coalesce(written_us > F.col("_run_end_us"), F.lit(False))
+    judged = cells.join(materialize(rewritten, "replays"), group, "left")
+    return judged.select(*cells.columns, replayed.alias("replayed"))
 
 
 def look_up_versions(lookups: DataFrame, cells: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Partition rows into even, consecutive ranges of ``order``, cutting a busy key into as many as it needs.
 
-    The partition that a row came from breaks ties, so not even copies of one row pile up in a task.
+    The partition that a row came from breaks ties, so even copies of one row can be cut apart.
     Unlike a random salt, it is the same when a lost task is run again.
     """
     return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")

@@ -74,20 +74,23 @@ def same_second_collisions(transactions: DataFrame) -> DataFrame:
     """Users and seconds with several transactions. ``repeated_spend`` is what equal amounts add, as retries would.
 
     Distinct counts shuffle every row several times, so a plain count over hashes of the key first finds
-    the few seconds that need them. Writing those out tells Spark their true size when it plans the join.
+    the few seconds that need them. Writing those out tells Spark their true size: if it can broadcast
+    them it filters at the scan, and otherwise copies of a row are counted before they reach the join.
     """
     key = ["user_id", "epoch_s"]
     hashed = transactions.withColumn("_hash", F.xxhash64(*key))
     shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "collisions")
     return (
-        hashed.join(shared, "_hash", "left_semi")
+        hashed.groupBy(*key, "_hash", "batch_id", F.col("spend").alias("amount"))
+        .agg(*events_and_spend())
+        .join(shared, "_hash", "left_semi")
         .groupBy(key)
         .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("spend").alias("amounts"),
+            F.sum("events").alias("events"),
+            F.count_distinct("amount").alias("amounts"),
             F.count_distinct("batch_id").alias("batches"),
             money_sum("spend").alias("spend"),
-            (F.sum("spend") - F.sum_distinct("spend")).cast(MONEY_SUM).alias("repeated_spend"),
+            (money_sum("spend") - F.sum_distinct("amount")).cast(MONEY_SUM).alias("repeated_spend"),
         )
         .where("events > 1")
     )

@@ -99,7 +99,7 @@ def exact_and_hourly_totals(requests: DataFrame, ledger: DataFrame) -> DataFrame
     points = requests.select("request_id", "user_id", ends).withColumn("_day", day)
     dated = ledger.withColumn("_day", day)
     days = dated.groupBy(user_day).agg(*events_and_spend())
-    seconds = dated.join(points, user_day, "left_semi").groupBy(*user_day, "epoch_s").agg(*events_and_spend())
+    seconds = dated.groupBy(*user_day, "epoch_s").agg(*events_and_spend()).join(points, user_day, "left_semi")
     by_day = sums_before(points, days, ["user_id"], "_day", counted="events", spent="spend")
     in_day = sums_before(points, seconds, user_day, "epoch_s", counted="events", spent="spend")
     return (

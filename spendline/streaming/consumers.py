@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.jobs.batches import add_batch
-from spendline.operators.frames import union_all
+from spendline.operators.frames import spread, union_all
 from spendline.operators.routing import route_messages, subscription_periods
 from spendline.sources.topics import QUEUE_SCHEMA, queue_name
 from spendline.sources.warehouse import Draft, Warehouse
@@ -37,7 +37,7 @@ def drain_into_batch(
     """
 
     def apply(draft: Draft, pending: DataFrame, _: int) -> None:
-        add_batch(draft, pending, from_s, to_s)
+        add_batch(draft, spread(pending), from_s, to_s)
 
     queue = received_by(messages, calls, subscription_id)
     start_applying(queue, warehouse, queue_name(subscription_id), apply).awaitTermination()
