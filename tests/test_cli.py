@@ -1,4 +1,6 @@
+import re
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -142,3 +144,10 @@ def test_a_bad_bound_is_named(run):
 def test_commands_and_plans_describe_themselves():
     assert "reset-and-load" in build_parser().format_help()
     assert all(plan.__doc__ for plan in all_plans().values())
+
+
+def test_the_readme_lists_every_command_and_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    commands = re.findall(r"(?m)^    ([a-z-]+)", build_parser().format_help())
+    assert "reset-and-load" in commands
+    assert [name for name in (*commands, *all_plans()) if f"| `{name}` |" not in readme] == []
