@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendline.cli.arguments import command, now_s, read
 from spendline.jobs import batches, maintenance, migration
 from spendline.sources.datasets import read_datasets
-from spendline.sources.tables import DATASETS
+from spendline.sources.tables import BY_NAME
 from spendline.sources.warehouse import Warehouse
 
 
@@ -52,9 +52,11 @@ def merge_hours(spark: SparkSession, args: Namespace) -> None:
 
 @command("--tables")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each day that several batches added to as few sorted files."""
-    for table in DATASETS:
-        print(f"{table.name} days compacted:", len(maintenance.compact(Warehouse(spark, args.tables), table)))
+    """Rewrite whatever several runs have added to as few sorted files, in every saved table."""
+    warehouse = Warehouse(spark, args.tables)
+    for table in BY_NAME.values():
+        if rewritten := maintenance.compact(warehouse, table):
+            print(f"{table.name} {table.partition_name}s compacted:", len(rewritten))
 
 
 @command("--tables", "--keep")

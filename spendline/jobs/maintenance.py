@@ -1,6 +1,5 @@
 """Upkeep of saved tables: merging hours across batches, recovering lost rows, compacting files and checking sums."""
 
-from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from spendline.sources.tables import (
     UNRECOVERED_EVENTS,
     WINDOWLESS_EVENTS,
 )
-from spendline.sources.warehouse import Snapshot, Table, Warehouse, partition_of
+from spendline.sources.warehouse import Snapshot, Table, Warehouse
 
 
 def merge_batches(warehouse: Warehouse, events: DataFrame, runs: DataFrame, batch_ids: Iterable[int]) -> list[int]:
@@ -88,11 +87,7 @@ def compact(warehouse: Warehouse, table: Table = LEDGER) -> list[str]:
     The new files take over in one step once they are complete, so a stop loses nothing.
     """
     with warehouse.change() as draft:
-        pieces = Counter(partition_of(folder) for folder in draft.folders_of(table))
-        fragmented = {day for day, count in pieces.items() if count > 1}
-        if fragmented:
-            draft.replace(table, draft.read(table, fragmented), fragmented)
-    return sorted(fragmented)
+        return draft.compact(table)
 
 
 def batch_balances(snapshot: Snapshot) -> DataFrame:

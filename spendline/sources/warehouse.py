@@ -15,6 +15,7 @@ import copy
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -67,7 +68,7 @@ class Table:
         return {str(row.value) for row in values.collect()}
 
 
-def partition_of(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
@@ -91,12 +92,12 @@ class Snapshot:
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions. A table that was never written reads as empty."""
         folders = self.folders_of(table)
-        return self._scan(table, [f for f in folders if partitions is None or partition_of(f) in partitions])
+        return self._scan(table, [f for f in folders if partitions is None or _partition_of(f) in partitions])
 
     def read_between(self, table: Table, from_s: int, to_s: int) -> DataFrame:
         """The rows with ``from_s <= time < to_s``. Other days are not even listed."""
         first, last = str(day_bin_of(from_s)), str(day_bin_of(to_s - 1))
-        rows = self._scan(table, [f for f in self.folders_of(table) if first <= partition_of(f) <= last])
+        rows = self._scan(table, [f for f in self.folders_of(table) if first <= _partition_of(f) <= last])
         return rows.where((F.col(table.time) >= from_s) & (F.col(table.time) < to_s))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -128,7 +129,7 @@ class Draft(Snapshot):
         self.append(table, rows)
 
     def clear(self, table: Table, partitions: Collection[str] | None = None) -> None:
-        kept = [f for f in self.folders_of(table) if partitions is not None and partition_of(f) not in partitions]
+        kept = [f for f in self.folders_of(table) if partitions is not None and _partition_of(f) not in partitions]
         self.folders[table.name] = kept
 
     def discard(self, table: Table, condition: Column) -> None:
@@ -153,6 +154,14 @@ class Draft(Snapshot):
         self.clear(table, touched)
         self._write(table, merged.select(both.columns))
 
+    def compact(self, table: Table, min_pieces: int = 2) -> list[str]:
+        """Rewrite as few files each partition that lies in ``min_pieces`` folders or more, and return those."""
+        pieces = Counter(_partition_of(folder) for folder in self.folders_of(table))
+        fragmented = {partition for partition, count in pieces.items() if count >= min_pieces}
+        if fragmented:
+            self.replace(table, self.read(table, fragmented), fragmented)
+        return sorted(fragmented)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         root, name = self.warehouse.root, f"{table.name}/write={uuid.uuid4().hex}"
         by_folder = _folder_columns(table, rows)

@@ -13,6 +13,9 @@ from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, LIFETIME_
 from spendline.sources.warehouse import Draft, Warehouse
 from spendline.streaming.runner import start_applying
 
+# No other job may write while the stream runs, so it compacts a day of the ledger itself at this many pieces.
+_MAX_PIECES_PER_DAY = 64
+
 
 def ingest_messages(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None, topic: str = SPEND_TOPIC
@@ -39,3 +42,4 @@ def _ingest(draft: Draft, messages: DataFrame, micro_batch: int) -> None:
             lambda: draft.upsert(HOURLY, hours, spend=F.sum("spend"), batch_id=F.max("batch_id")),
             lambda: draft.upsert(LIFETIME_TOTALS, totals, as_of_s=F.max("as_of_s"), spend=F.sum("spend")),
         )
+    draft.compact(LEDGER, _MAX_PIECES_PER_DAY)
