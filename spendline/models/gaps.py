@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendline.functions.times import DAY
 from spendline.operators.frames import literal_rows
-from spendline.operators.ordering import with_next
+from spendline.operators.ordering import steps
 from spendline.sources.files import materialize
 
 # Bursts, regular spending and long pauses, in seconds.
@@ -21,18 +21,9 @@ def configured_scales(settings: DataFrame) -> DataFrame:
 
 
 def gap_counts(ledger: DataFrame, *keys: str) -> DataFrame:
-    """How often, as ``events``, each ``gap_s`` separates consecutive transactions of a user.
-
-    Rows in one second are counted rather than sorted: n of them make n - 1 gaps of zero.
-    """
-    seconds = ledger.groupBy("user_id", "epoch_s").agg(F.count("*").alias("copies"))
-    return (
-        with_next(seconds, ["user_id"], "epoch_s", "next_s", DAY)
-        .selectExpr("user_id", "stack(2, next_s - epoch_s, 1L, 0L, copies - 1) AS (gap_s, events)")
-        .where("gap_s IS NOT NULL AND events > 0")
-        .groupBy(*keys, "gap_s")
-        .agg(F.sum("events").alias("events"))
-    )
+    """How often, as ``events``, each ``gap_s`` separates consecutive transactions of a user, 0 included."""
+    gaps = steps(ledger, ["user_id"], "epoch_s", DAY).where("step IS NOT NULL")
+    return gaps.groupBy(*keys, F.col("step").alias("gap_s")).agg(F.sum("times").alias("events"))
 
 
 def fit_scales(ledger: DataFrame, scales: DataFrame) -> DataFrame:

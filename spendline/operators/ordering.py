@@ -1,4 +1,4 @@
-"""Running sums, successors and row numbers that never put a whole group into one task.
+"""Running sums, steps and row numbers that never put a whole group into one task.
 
 A plain window sorts each group in a single task, and one user can own a third of all rows. These
 operators cut a group into pieces, work on the pieces in parallel and pass one summary row per piece
@@ -46,20 +46,26 @@ def prefix_sums(
     return opened.withColumns(sums).where(F.col(along).isNotNull()).drop("_block")
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], along: str, name: str, block_width: int) -> DataFrame:
-    """Add the group's next greater ``along`` as ``name``; null on its last row.
+def steps(rows: DataFrame, keys: Sequence[str], along: str, block_width: int) -> DataFrame:
+    """The ``step`` from each value of the non-null integer ``along`` to the group's next; null from its last.
 
-    ``along`` is as for ``prefix_sums``. Each block is closed by the first value of the next block.
+    ``times`` says how often a step is taken, which is once except for the steps of 0 between repeats.
+    A block of ``block_width`` values crosses the shuffle as one set, which therefore cannot outgrow that
+    width however many rows repeat them. Steps between blocks need only each block's least and greatest.
     """
-    blocked = rows.withColumns({"_block": quotient(along, block_width), "_own": F.lit(True)})
-    closings = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.min(along).alias(along))
-        .withColumn(along, F.lead(along).over(Window.partitionBy(*keys).orderBy("_block")))
+    blocks = rows.withColumn("_block", quotient(along, block_width)).groupBy(*keys, "_block")
+    rises = "transform(slice(_sorted, 2, size(_sorted)), (next, i) -> (_sorted[i], next - _sorted[i], 1L))"
+    repeats = "(_sorted[0], 0L, _rows - size(_sorted))"
+    within = (
+        blocks.agg(F.sort_array(F.collect_set(along)).alias("_sorted"), F.count("*").alias("_rows"))
+        .selectExpr(*keys, f"inline(array_append({rises}, {repeats})) AS ({along}, step, times)")
+        .where("times > 0")
+    )
+    next_first = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block"))
+    between = blocks.agg(F.min(along).alias("_first"), F.max(along).alias(along)).select(
+        *keys, along, (next_first - F.col(along)).alias("step"), F.lit(1).alias("times")
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_last(along))
-    closed = blocked.unionByName(closings, allowMissingColumns=True)
-    return closed.withColumn(name, F.lead(along).over(in_block)).where("_own").drop("_block", "_own")
+    return within.unionByName(between)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendline.functions.times import DAY
 from spendline.operators.frames import cached, run_together
-from spendline.operators.ordering import with_next
+from spendline.operators.ordering import steps
 from spendline.sources.tables import CLOSED_ALERTS, LAST_ARRIVALS, OPEN_ALERTS
 from spendline.sources.warehouse import Draft, Snapshot, Warehouse
 from spendline.streaming.runner import start_applying
@@ -26,12 +26,13 @@ def watch_silent_users(
         if now_s is None:
             return
         arrivals = rows.where("user_id IS NOT NULL").select("user_id", F.col("arrived_s").alias("last_seen_s"))
-        seen = arrivals.unionByName(draft.read(LAST_ARRIVALS).select(arrivals.columns)).distinct()
+        seen = arrivals.unionByName(draft.read(LAST_ARRIVALS).select(arrivals.columns))
         latest = F.col("resumed_s").isNull()
         too_long = F.col("silent_s") > F.try_multiply("scale", F.lit(factor))
         silences = (
-            with_next(seen, ["user_id"], "last_seen_s", "resumed_s", DAY)
-            .withColumn("silent_s", F.coalesce("resumed_s", F.lit(now_s)) - F.col("last_seen_s"))
+            steps(seen, ["user_id"], "last_seen_s", DAY)
+            .selectExpr("*", "last_seen_s + step AS resumed_s", f"coalesce(step, {now_s:d} - last_seen_s) AS silent_s")
+            .where(latest | (F.col("silent_s") > factor))  # No scale is below 1, so a busy user brings few rows.
             .join(scales, "user_id", "left")
         )
         with cached(silences.where(latest | too_long)) as notable:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendline.operators.frames import except_all
-from spendline.operators.ordering import number_rows, prefix_sums, with_next
+from spendline.operators.ordering import number_rows, prefix_sums, steps
 from tests.support import bag, frame, settings
 
 
@@ -34,13 +34,15 @@ def test_prefix_sums_do_not_depend_on_the_blocks(spark, series, block_width):
 
 
 @pytest.mark.parametrize("block_width", [1, 7, 10_000])
-def test_successors_are_found_across_blocks(spark, series, block_width):
+def test_steps_are_found_across_blocks_and_between_repeats(spark, series, block_width):
     expected = []
     for key, rows in series.items():
         times = [at for at, _ in rows]
-        expected += [(key, at, following) for at, following in zip(times, [*times[1:], None])]
-    found = with_next(as_frame(spark, series), ["key"], "at", "following", block_width)
-    assert bag(found, "key", "at", "following") == bag(expected)
+        expected += [(key, at, following, 1) for at, following in zip(times, [*times[1:], None])]
+    repeated = as_frame(spark, series | {"busy": series["busy"] * 3})
+    found = steps(repeated, ["key"], "at", block_width).selectExpr("key", "at", "at + step", "times").collect()
+    assert bag([row for row in found if row[1] != row[2]]) == bag(expected)
+    assert sum(row.times for row in found if row[1] == row[2]) == 600
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
