@@ -13,6 +13,7 @@ from spendline.session import open_session
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendline", description="Per-user spend analytics on Apache Spark.")
+    parser.set_defaults(json_lines=False, max_bytes=None)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for module in (batches, answers, streams, messages, upkeep):
         for command in (member for member in vars(module).values() if isinstance(member, Command)):

@@ -14,7 +14,7 @@ from spendline.operators.requests import DEFAULT_FROM, DEFAULT_TO
 from spendline.plans.catalog import all_plans
 from spendline.sources import tables
 from spendline.sources.inputs import SCHEMAS
-from spendline.sources.topics import Inbox
+from spendline.sources.topics import Inbox, as_messages, lines_inbox
 from spendline.streaming.rollups import WAIT_S
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -40,6 +40,7 @@ ARGUMENTS = {
     "--output": {"required": True, "help": "new folder for the result"},
     "--into": {"required": True, "help": "folder that this and later runs add to"},
     "--topic": {"default": SPEND_TOPIC, "help": "the topic of the transactions (default: %(default)s)"},
+    "--json-lines": {"action": "store_true", "help": "the messages are text files with one payload per line"},
     "--subscription": {"required": True, "help": "subscription id, compared exactly"},
     "--user": {"required": True, "help": "user id, compared exactly"},
     "--from": {"default": DEFAULT_FROM, "help": _BOUND},
@@ -73,12 +74,17 @@ def command(*arguments: str, **defaults) -> Callable[[Run], Command]:
 
 
 def read(spark: SparkSession, args: Namespace, argument: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[_INPUTS[argument]]).parquet(getattr(args, argument))
+    path = getattr(args, argument)
+    if argument == "messages" and args.json_lines:
+        return as_messages(lines_inbox(spark, path).read(), args.topic)
+    return spark.read.schema(SCHEMAS[_INPUTS[argument]]).parquet(path)
 
 
 def stream(spark: SparkSession, args: Namespace, argument: str) -> DataFrame:
-    inbox = Inbox(spark, getattr(args, argument), SCHEMAS[_INPUTS[argument]])
-    return inbox.stream(getattr(args, "max_bytes", None))
+    path = getattr(args, argument)
+    if argument == "messages" and args.json_lines:
+        return as_messages(lines_inbox(spark, path).stream(args.max_bytes), args.topic)
+    return Inbox(spark, path, SCHEMAS[_INPUTS[argument]]).stream(args.max_bytes)
 
 
 def now_s(args: Namespace) -> int:

@@ -11,7 +11,7 @@ from spendline.sources.warehouse import Warehouse
 from spendline.streaming.consumers import drain_into_batch
 
 
-@command("--messages", "--tables", "--batch-id", "--from", "--to", "--now", "--topic")
+@command("--messages", "--tables", "--batch-id", "--from", "--to", "--now", "--topic", "--json-lines")
 def process_batch(spark: SparkSession, args: Namespace) -> None:
     """Run one batch over the spend topic and add it to the saved tables."""
     batch = batches.Batch(args.batch_id, *bounds(spark, args))
@@ -25,14 +25,14 @@ def process_pending(spark: SparkSession, args: Namespace) -> None:
     drain_into_batch(messages, calls, args.subscription, Warehouse(spark, args.tables), *bounds(spark, args))
 
 
-@command("--messages", "--tables", "--now", "--hours", "--topic", hours=batches.MAIN_WINDOW_S // HOUR)
+@command("--messages", "--tables", "--now", "--hours", "--topic", "--json-lines", hours=batches.MAIN_WINDOW_S // HOUR)
 def reset_and_load(spark: SparkSession, args: Namespace) -> None:
     """Discard the saved tables and load the most recent hours of the spend topic."""
     warehouse, messages = Warehouse(spark, args.tables), read(spark, args, "messages")
     batches.reset_and_load(warehouse, messages, now_s(args), args.hours * HOUR, args.topic)
 
 
-@command("--messages", "--runs", "--tables", "--now", "--topic")
+@command("--messages", "--runs", "--tables", "--now", "--topic", "--json-lines")
 def run_schedule(spark: SparkSession, args: Namespace) -> None:
     """Run the scheduled batches that are due and have not run yet."""
     messages, runs = read(spark, args, "messages"), read(spark, args, "runs")

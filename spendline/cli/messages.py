@@ -31,7 +31,7 @@ def drain(spark: SparkSession, args: Namespace) -> None:
     consumers.drain(stream(spark, args, "messages"), read(spark, args, "calls"), args.subscription, args.into)
 
 
-@command("--messages", "--staging", "--topic")
+@command("--messages", "--staging", "--topic", "--json-lines")
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Stage the spend topic as CSV files in place of the previous staging."""
     print(messaging.stage_messages(read(spark, args, "messages"), args.staging, args.topic))

@@ -12,7 +12,7 @@ from spendline.streaming.ingest import ingest_messages
 from spendline.streaming.runner import await_all
 
 
-@command("--messages", "--tables", "--every", "--max-bytes", "--topic")
+@command("--messages", "--tables", "--every", "--max-bytes", "--topic", "--json-lines")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the spend topic into the ledger, the hourly sums and lifetime totals."""
     await_all(ingest_messages(stream(spark, args, "messages"), Warehouse(spark, args.tables), args.every, args.topic))

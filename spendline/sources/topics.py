@@ -22,7 +22,6 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self._spark, self._schema, self._format = spark, schema, file_format
         self._folder = Folder(spark, path)
-        self._folder.create()
 
     def deliver(self, rows: DataFrame) -> None:
         name = f"delivery-{uuid.uuid4().hex}"
@@ -37,13 +36,29 @@ class Inbox:
 
         A limit can cut through a delivery, so leave it out for streams that need rows in order of arrival.
         """
+        self._folder.create()
         reader = self._spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else self._spark.readStream
         return reader.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
 
 
+def lines_inbox(spark: SparkSession, path: str) -> Inbox:
+    """A folder of UTF-8 text with one JSON ``payload`` per line."""
+    return Inbox(spark, path, "payload string", "text")
+
+
 def topic_inbox(spark: SparkSession, topics_dir: str, topic: str) -> Inbox:
-    """A topic's folder, which holds UTF-8 text with one JSON ``payload`` per line."""
-    return Inbox(spark, f"{topics_dir}/topic={quote(topic, safe='')}", "payload string", "text")
+    return lines_inbox(spark, f"{topics_dir}/topic={quote(topic, safe='')}")
+
+
+def as_messages(lines: DataFrame, topic: str) -> DataFrame:
+    """The rows or the stream of a ``lines_inbox`` as a message log. A line was published when its file was written."""
+    written = F.col("_metadata.file_modification_time")
+    return lines.select(
+        F.unix_micros(written).alias("seq"),
+        F.lit(topic).alias("topic"),
+        F.unix_seconds(written).alias("published_s"),
+        F.col("payload").cast("binary"),
+    )
 
 
 def read_published(spark: SparkSession, topics_dir: str, topic: str) -> DataFrame:

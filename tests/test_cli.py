@@ -6,7 +6,7 @@ import pytest
 
 from spendline.cli import build_parser, main
 from spendline.plans.catalog import all_plans
-from spendline.sources.tables import TOTALS
+from spendline.sources.tables import INVALID_MESSAGES, TOTALS
 from spendline.sources.warehouse import Warehouse
 from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, spend_message
 
@@ -102,9 +102,19 @@ def test_a_cleaned_export_is_imported_and_asked_about(run):
     assert run(f"ask list --tables OUT/t --user u1 --now {T0 + 1}")[1:] == [f"{T0},7.00"]
 
 
-def test_messages_are_published_routed_and_drained(spark, run, inboxes, tmp_path):
+@pytest.mark.parametrize("consume", ["ingest", f"reset-and-load --now {END_S}"])
+def test_published_lines_are_consumed(spark, run, tmp_path, consume):
     run("publish --events IN/spend_events.parquet --into OUT/sent --topic sales")
     assert spark.read.text(f"{tmp_path}/sent/topics/topic=sales/*").count() == 10
+    # A line that is not UTF-8, made up for the test.
+    (tmp_path / "sent/topics/topic=sales/broken.txt").write_bytes(b'{"user_id": "\xff"}\n')
+    run(f"{consume} --messages OUT/sent/topics/topic=sales --json-lines --topic sales --tables OUT/t")
+    assert total_of_u1(run) == "296.05"
+    quarantined = Warehouse(spark, f"{tmp_path}/t").snapshot().read(INVALID_MESSAGES)
+    assert bag(quarantined, "topic", "payload") == bag([("sales", b'{"user_id": "\xff"}')])
+
+
+def test_messages_are_routed_and_drained(spark, run, inboxes, tmp_path):
     sources = "--messages OUT/topic_messages --calls IN/subscription_calls.parquet"
     run(f"route {sources} --output OUT/queues")
     run(f"drain {sources} --subscription s1 --into OUT/consumed")
