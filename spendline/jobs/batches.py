@@ -22,6 +22,7 @@ from spendline.sources.staging import read_staging
 from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, TOTALS, UNUSABLE_EVENTS
 from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
+# How far back the main run and a rerun from staged files reach.
 MAIN_WINDOW_S = 10 * HOUR
 RERUN_WINDOW_S = 6 * HOUR
 
@@ -167,12 +168,13 @@ def _save_messages(draft: Draft, messages: DataFrame, batches: Sequence[Batch])
 
 
 def _save_sums(draft: Draft, ledger: DataFrame, batches: Sequence[Batch]) -> None:
+    """Ledger rows outside their batch's window came from a backfill, which has summed them itself."""
     spark = draft.warehouse.spark
-    ends = _windows(spark, batches).select("batch_id", F.col("to_s").alias("as_of_s"))
+    kept = kept_rows(ledger, _windows(spark, batches))
     run_together(
         spark,
-        lambda: _save(draft, HOURLY, hourly_sums(ledger, "batch_id"), batches),
-        lambda: _save(draft, TOTALS, batch_totals(ledger.join(ends, "batch_id")), batches),
+        lambda: _save(draft, HOURLY, hourly_sums(kept, "batch_id"), batches),
+        lambda: _save(draft, TOTALS, batch_totals(kept), batches),
     )
     for batch in batches:
         draft.progress["batches"][str(batch.batch_id)]["finished"] = True

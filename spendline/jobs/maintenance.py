@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import money_sum
-from spendline.jobs.batches import in_batches
+from spendline.jobs.batches import finish_batches, in_batches
 from spendline.operators.frames import except_all, run_together
 from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
-from spendline.sources.datasets import read_datasets
+from spendline.sources.datasets import claim_datasets, read_datasets
 from spendline.sources.tables import (
     DATASETS,
     HOURLY,
@@ -56,7 +56,9 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     dropped = with_outcome(events, runs).where("outcome != 'kept'").withColumnRenamed("outcome", "reason")
     recoverable = (F.col("reason") != "incomplete") & (F.col("epoch_s") > from_s) & (F.col("epoch_s") < to_s)
     columns = [*TRANSACTION, "batch_id"]
+    finish_batches(warehouse)
     with warehouse.change() as draft:
+        claim_datasets(draft, "batches")
         recovered_before = with_outcome(draft.read(LEDGER), runs).where("outcome != 'kept'")
         missing = except_all(dropped.where(recoverable).select(columns), recovered_before.select(columns))
         added, _ = run_together(

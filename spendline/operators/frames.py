@@ -75,7 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

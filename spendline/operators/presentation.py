@@ -9,6 +9,9 @@ from spendline.operators.frames import union_all
 from spendline.operators.ranges import range_join
 from spendline.operators.requests import RANGE
 
+# The dashboard's sentence: the user, both bounds and the total.
+_SUMMARY = "The sum of spend for user %s from %s to %s is %s"
+
 
 def statement_rows(ledger: DataFrame, zone: str) -> DataFrame:
     """One row per transaction with its date and time in ``zone``."""
@@ -28,16 +31,8 @@ def with_viewer_zone(requests: DataFrame) -> DataFrame:
 
 def summary_line() -> Column:
     """The sentence for a range with a ``zone`` and a ``total``; null if a bound is outside 1970 to 2099."""
-    line = F.concat(
-        F.lit("The sum of spend for user "),
-        "user_id",
-        F.lit(" from "),
-        local_datetime_text("from_s", F.col("zone")),
-        F.lit(" to "),
-        local_datetime_text("to_s", F.col("zone")),
-        F.lit(" is "),
-        F.col("total").cast("string"),
-    )
+    bounds = (local_datetime_text(bound, F.col("zone")) for bound in ("from_s", "to_s"))
+    line = F.format_string(_SUMMARY, "user_id", *bounds, F.col("total").cast("string"))
     return F.when((F.least("from_s", "to_s") >= 0) & (F.greatest("from_s", "to_s") < YEAR_2100_S), line)
 
 

@@ -14,6 +14,7 @@ from spendline.operators.ordering import number_rows
 from spendline.operators.ranges import range_join, sums_before
 from spendline.operators.rollups import events_and_spend
 
+# The bounds of a request that names none: the last hour.
 DEFAULT_FROM = "-1h"
 DEFAULT_TO = "0m"
 

@@ -32,8 +32,8 @@ def drain_into_batch(
 ) -> None:
     """Run what reached a subscription since its last drain as a new batch of the saved tables, then stop.
 
-    The messages leave the queue together with the batch's publication, so a stop neither loses nor
-    doubles any. Those outside ``from_s < timestamp < to_s`` leave it too, and are not saved.
+    Messages outside ``from_s < timestamp < to_s`` leave the queue too, and are not saved. They all leave
+    it only once the batch is published, so after a stop a second call with the same window is safe.
     """
 
     def apply(draft: Draft, pending: DataFrame, _: int) -> None:

@@ -50,6 +50,22 @@ def test_a_backfill_recovers_each_copy_once_and_keeps_the_tables_in_step(spark,
     assert maintenance.backfill(warehouse, frame(spark, [*EVENTS, LATE], "spend_events"), runs).count() == 1
 
 
+def test_a_backfill_between_the_two_steps_of_a_batch_counts_nothing_twice(spark, warehouse):
+    events, runs = frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs")
+    batches.start_batches(warehouse, events, batches.scheduled_batches(runs))
+    maintenance.backfill(warehouse, events, runs)
+    batches.finish_batches(warehouse)
+    balances = maintenance.batch_balances(warehouse.snapshot()).drop("user_id", "ledger_rows", "hourly_rows")
+    assert bag(balances) == bag([(1, 1, 31, 31, 31), (2, 1, 4, 4, 4)])
+
+
+def test_a_backfill_ahead_of_the_batches_counts_nothing_twice(spark, warehouse):
+    events, runs = frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs")
+    maintenance.backfill(warehouse, events, runs)
+    batches.load_batches(warehouse, events, batches.scheduled_batches(runs))
+    assert {total for _, total in read_datasets(warehouse.snapshot()).groupBy("dataset").sum("spend").collect()} == {35}
+
+
 def test_rewindowing_keeps_late_and_boundary_rows_and_sets_the_rest_aside(spark, warehouse):
     totals = maintenance.rewindow(warehouse, frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs"))
     assert bag(totals, "batch_id", "events", "moved", "spend") == bag([(1, 4, 2, 15), (2, 1, 1, 20)])
