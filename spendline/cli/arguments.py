@@ -91,6 +91,11 @@ def now_s(args: Namespace) -> int:
     return int(time.time()) if args.now is None else args.now
 
 
+def due_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The runs that have drained by now. Later ones must not be recorded as done."""
+    return read(spark, args, "runs").where(f"drained_s <= {now_s(args):d}")
+
+
 def bounds(spark: SparkSession, args: Namespace) -> tuple[int, int]:
     try:
         return resolve_range(spark, vars(args)["from"], args.to, now_s(args))

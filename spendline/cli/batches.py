@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from spendline.cli.arguments import bounds, command, now_s, read, stream
+from spendline.cli.arguments import bounds, command, due_runs, now_s, read, stream
 from spendline.functions.times import HOUR
 from spendline.jobs import batches
 from spendline.sources.warehouse import Warehouse
@@ -47,10 +47,10 @@ def aggregate_staged(spark: SparkSession, args: Namespace) -> None:
     batches.aggregate_staging(warehouse, args.staging, {args.batch_id: now_s(args)}, args.hours * HOUR)
 
 
-@command("--events", "--runs", "--tables")
+@command("--events", "--runs", "--tables", "--now")
 def full_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Discard the saved tables and rebuild every batch from retained events."""
-    batches.full_refresh(Warehouse(spark, args.tables), read(spark, args, "events"), read(spark, args, "runs"))
+    """Discard the saved tables and rebuild every batch so far from retained events."""
+    batches.full_refresh(Warehouse(spark, args.tables), read(spark, args, "events"), due_runs(spark, args))
 
 
 @command("--tables")

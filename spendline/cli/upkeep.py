@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from spendline.cli.arguments import command, now_s, read
+from spendline.cli.arguments import command, due_runs, read
 from spendline.jobs import batches, maintenance, migration
 from spendline.sources.datasets import read_datasets
 from spendline.sources.tables import BY_NAME
@@ -45,8 +45,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command("--events", "--runs", "--tables", "--now")
 def merge_hours(spark: SparkSession, args: Namespace) -> None:
     """Add the batches that have drained by now to the table with one row per user and hour."""
-    events, runs = read(spark, args, "events"), read(spark, args, "runs")
-    due = [batch.batch_id for batch in batches.scheduled_batches(runs.where(F.col("drained_s") <= now_s(args)))]
+    events, runs = read(spark, args, "events"), due_runs(spark, args)
+    due = [batch.batch_id for batch in batches.scheduled_batches(runs)]
     print("batches merged:", len(maintenance.merge_batches(Warehouse(spark, args.tables), events, runs, due)))
 
 

@@ -71,6 +71,12 @@ def test_the_schedule_is_run_and_compacted(run):
     assert total_of_u1(run) == "276.05"
 
 
+def test_a_refresh_leaves_later_batches_to_the_schedule(run):
+    shared = "--runs IN/batch_runs.parquet --tables OUT/t"
+    run(f"full-refresh --events IN/spend_events.parquet {shared} --now {T0 + 5000}")
+    assert run(f"run-schedule --messages IN/topic_messages.parquet {shared}") == ["batches run: 1"]
+
+
 def test_tables_are_rebuilt_answered_from_and_exported(spark, run, tmp_path):
     sources = "--events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t"
     run(f"full-refresh {sources}")
