@@ -72,7 +72,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """Number each group's rows from 1 in the given order; without ``keys``, the whole table's.
 
     A range sort cuts the rows into even slices, identical rows included. Its bounds come from a
-    sample, so the slices are written once and both the counts and the result read that copy.
+    sample, so the slices are written once and both the counts and the result read that copy. The
+    sample computes ``rows`` a second time: cache them for the call if they are costly.
     """
     sliced = materialize(
         in_ranges(rows, *keys, *order)

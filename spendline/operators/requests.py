@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendline.functions.bounds import resolve_bound
 from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, quotient
 from spendline.functions.times import DAY, next_full_hour
-from spendline.operators.frames import with_fields
+from spendline.operators.frames import cached, with_fields
 from spendline.operators.ordering import number_rows
 from spendline.operators.ranges import range_join, sums_before
 from spendline.operators.rollups import events_and_spend
@@ -54,7 +54,8 @@ def reading_order() -> list[Column]:
 def list_answers(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request's transactions, with their ``position`` in reading order."""
     matches = range_join(requests.select(RANGE), ledger, "epoch_s").select("request_id", "epoch_s", "batch_id", "spend")
-    numbered = number_rows(matches, ["request_id"], reading_order(), "position")
+    with cached(matches):
+        numbered = number_rows(matches, ["request_id"], reading_order(), "position")
     return numbered.select("request_id", "position", "epoch_s", "spend")
 
 
