@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from spendline.cli.arguments import bounds, command, read
-from spendline.jobs import serving
+from spendline.jobs import reports, serving
 from spendline.operators.requests import for_endpoint
 from spendline.plans.catalog import all_plans
 from spendline.sources import tables
@@ -36,6 +36,20 @@ def answer(spark: SparkSession, args: Namespace) -> None:
     answers().write.parquet(f"{args.output}/answers")
 
 
+@command("report", "--tables", "--output", "--from", "--to", "--now", "--zone", **{"from": "-4w"})
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a rollup, a statement or a model over a stretch of the saved ledger."""
+    snapshot = Warehouse(spark, args.tables).snapshot()
+    reports.ledger_report(snapshot, args.report, *bounds(spark, args), args.zone).write.parquet(args.output)
+
+
+@command("figure", "--tables", "--output")
+def estimate(spark: SparkSession, args: Namespace) -> None:
+    """Estimate users' percentiles or the number of active users from the saved summaries alone."""
+    figure = {"percentiles": reports.estimated_percentiles, "active_users": reports.estimated_active_users}[args.figure]
+    figure(Warehouse(spark, args.tables).snapshot()).write.parquet(args.output)
+
+
 @command("table", "--tables", "--output")
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Copy the current rows of a saved table to plain Parquet, for other tools."""

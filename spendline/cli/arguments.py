@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.jobs.migration import RUN_LENGTH_S
+from spendline.jobs.reports import LEDGER_REPORTS
 from spendline.jobs.serving import resolve_range
 from spendline.operators.messages import SPEND_TOPIC
 from spendline.operators.requests import DEFAULT_FROM, DEFAULT_TO
@@ -46,6 +47,7 @@ ARGUMENTS = {
     "--from": {"default": DEFAULT_FROM, "help": _BOUND},
     "--to": {"default": DEFAULT_TO, "help": _BOUND},
     "--now": {"type": int, "help": "the present in epoch seconds (default: the clock)"},
+    "--zone": {"default": "UTC", "help": "time zone of local dates and labels (default: %(default)s)"},
     "--hours": {"type": int, "help": "length of the window that ends now (default: %(default)s)"},
     "--batch-id": {"type": int, "required": True, "help": "running an id again replaces that batch"},
     "--every": {"help": 'keep running at an interval such as "5 minutes" (default: stop when caught up)'},
@@ -57,6 +59,8 @@ ARGUMENTS = {
     "endpoint": {"choices": ["list", "hour", "sum", "dashboard"]},
     "live_endpoint": {"choices": ["sum", "dashboard"]},
     "rollup": {"choices": ["hourly_spend", "sliding_spend", "user_totals", "hourly_amounts"]},
+    "figure": {"choices": ["percentiles", "active_users"]},
+    "report": {"choices": list(LEDGER_REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "table": {"choices": sorted(tables.BY_NAME), "metavar": "table", "help": "one of: %(choices)s"},
     "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of: %(choices)s"},
 }

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from spendline.cli.arguments import command, due_runs, read
-from spendline.jobs import batches, maintenance, migration
+from spendline.jobs import batches, maintenance, migration, reports
 from spendline.sources.datasets import read_datasets
 from spendline.sources.tables import BY_NAME
 from spendline.sources.warehouse import Warehouse
@@ -50,6 +50,12 @@ def merge_hours(spark: SparkSession, args: Namespace) -> None:
     print("batches merged:", len(maintenance.merge_batches(Warehouse(spark, args.tables), events, runs, due)))
 
 
+@command("--tables")
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Save mergeable summaries of the batches that are new or have changed."""
+    print("batches summarized:", len(reports.summarize_batches(Warehouse(spark, args.tables))))
+
+
 @command("--tables")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite whatever several runs have added to as few sorted files, in every saved table."""

@@ -6,7 +6,7 @@ ledger alone, and running a batch again replaces its own rows. Any number of bat
 """
 
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from spendline.operators.rollups import batch_totals, hourly_sums
 from spendline.operators.schedule import with_drain
 from spendline.sources.datasets import claim_datasets
 from spendline.sources.staging import read_staging
-from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, TOTALS, UNUSABLE_EVENTS
+from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, SUMMARIES, TOTALS, UNUSABLE_EVENTS
 from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
 # How far back the main run and a rerun from staged files reach.
@@ -35,6 +35,15 @@ class Batch(NamedTuple):
     to_s: int
 
 
+class BatchRecord(TypedDict):
+    """What a warehouse remembers of a batch. ``summarized`` lapses whenever the batch's rows change."""
+
+    window: list[int]
+    starts: int
+    finished: bool
+    summarized: bool
+
+
 def scheduled_batches(runs: DataFrame) -> list[Batch]:
     """The schedule as a list. It has one entry per run, whatever the volume of data."""
     return sorted(Batch(*row) for row in runs.select(*Batch._fields).collect())
@@ -45,10 +54,15 @@ def in_batches(batch_ids: Iterable[int]) -> Column:
     return F.expr(f"batch_id IN ({', '.join(f'{batch_id:d}L' for batch_id in batch_ids) or 'NULL'})")
 
 
+def batch_records(snapshot: Snapshot) -> dict[int, BatchRecord]:
+    """The record of every batch that has started. Those of a draft can be changed in place."""
+    return {int(key): record for key, record in snapshot.progress.get("batches", {}).items()}
+
+
 def recorded_batches(snapshot: Snapshot, finished: bool) -> list[Batch]:
     """The batches that have finished, empty ones included, or those that have only started."""
-    records = snapshot.progress.get("batches", {})
-    return [Batch(int(key), *record["window"]) for key, record in records.items() if record["finished"] == finished]
+    records = batch_records(snapshot)
+    return [Batch(key, *record["window"]) for key, record in records.items() if record["finished"] == finished]
 
 
 def start_batches(warehouse: Warehouse, events: DataFrame, batches: Sequence[Batch]) -> None:
@@ -84,7 +98,7 @@ def process_batch(warehouse: Warehouse, messages: DataFrame, batch: Batch, topic
 
 def add_batch(draft: Draft, messages: DataFrame, from_s: int, to_s: int) -> None:
     """Take both steps for ``messages`` within the caller's change, as a batch with the next unused id."""
-    batch = Batch(max(map(int, draft.progress.get("batches", {})), default=-1) + 1, from_s, to_s)
+    batch = Batch(max(batch_records(draft), default=-1) + 1, from_s, to_s)
     ledger = _save_messages(draft, messages.withColumn("batch_id", F.lit(batch.batch_id)), [batch])
     _save_sums(draft, ledger, [batch])
 
@@ -176,13 +190,15 @@ def _save_sums(draft: Draft, ledger: DataFrame, batches: Sequence[Batch]) -> Non
         lambda: _save(draft, HOURLY, hourly_sums(kept, "batch_id"), batches),
         lambda: _save(draft, TOTALS, batch_totals(kept), batches),
     )
+    records = batch_records(draft)
     for batch in batches:
-        draft.progress["batches"][str(batch.batch_id)]["finished"] = True
+        records[batch.batch_id]["finished"] = True
 
 
 def _save(draft: Draft, table: Table, rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
     """Add the rows of ``batches`` to a table, in place of any that an earlier start of theirs left."""
-    replayed = [batch.batch_id for batch in batches if draft.progress["batches"][str(batch.batch_id)]["starts"] > 1]
+    records = batch_records(draft)
+    replayed = [batch.batch_id for batch in batches if records[batch.batch_id]["starts"] > 1]
     if replayed:
         draft.discard(table, in_batches(replayed))
     return draft.append(table, rows)
@@ -190,13 +206,14 @@ def _save(draft: Draft, table: Table, rows: DataFrame, batches: Sequence[Batch])
 
 def _record_start(draft: Draft, batches: Sequence[Batch]) -> None:
     claim_datasets(draft, "batches")
-    for batch in batches:
-        record = draft.progress.setdefault("batches", {}).setdefault(str(batch.batch_id), {"starts": 0})
-        record.update(window=[batch.from_s, batch.to_s], starts=record["starts"] + 1, finished=False)
+    earlier, records = batch_records(draft), draft.progress.setdefault("batches", {})
+    for batch_id, *window in batches:
+        starts = earlier[batch_id]["starts"] + 1 if batch_id in earlier else 1
+        records[str(batch_id)] = BatchRecord(window=window, starts=starts, finished=False, summarized=False)
 
 
 def _reset(draft: Draft) -> None:
-    for table in (*DATASETS, INVALID_MESSAGES, UNUSABLE_EVENTS):
+    for table in (*DATASETS, *SUMMARIES, INVALID_MESSAGES, UNUSABLE_EVENTS):
         draft.clear(table)
     draft.progress.pop("batches", None)
 

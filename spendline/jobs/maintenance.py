@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import money_sum
-from spendline.jobs.batches import finish_batches, in_batches
+from spendline.jobs.batches import batch_records, finish_batches, in_batches
 from spendline.operators.frames import except_all, run_together
 from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums
@@ -21,7 +21,7 @@ from spendline.sources.tables import (
     UNRECOVERED_EVENTS,
     WINDOWLESS_EVENTS,
 )
-from spendline.sources.warehouse import Snapshot, Table, Warehouse
+from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
 
 def merge_batches(warehouse: Warehouse, events: DataFrame, runs: DataFrame, batch_ids: Iterable[int]) -> list[int]:
@@ -71,10 +71,18 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
             warehouse.spark,
             lambda: draft.upsert(HOURLY, hourly_sums(added, "batch_id"), spend=F.sum("spend")),
             lambda: draft.upsert(TOTALS, batch_totals(stamped), spend=F.sum("spend")),
+            lambda: _outdate_summaries(draft, added),
         )
     return added
 
 
+def _outdate_summaries(draft: Draft, added: DataFrame) -> None:
+    current = {batch_id: record for batch_id, record in batch_records(draft).items() if record["summarized"]}
+    if current:
+        for (batch_id,) in added.where(in_batches(current)).select("batch_id").distinct().collect():
+            current[batch_id]["summarized"] = False
+
+
 def rewindow(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFrame:
     """Totals per user and window by event time, whichever batch drained a row. Rows in no window are set aside."""
     assigned = with_event_time_window(complete_rows(events), runs)

@@ -83,7 +83,7 @@ def service_traffic(hourly: DataFrame) -> DataFrame:
     return every_hour.select("hour_s", *counts, or_zero("spend").alias("spend"))
 
 
-def top_spenders(ledger: DataFrame, places: int) -> DataFrame:
+def top_spenders(ledger: DataFrame, places: int = 10) -> DataFrame:
     """The users who spent most on each UTC day, beside the day's total. Ties go to the lesser id.
 
     The filter on the rank makes every task cut its rows to ``places`` per day before the shuffle.

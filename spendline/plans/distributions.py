@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.jobs import reports
 from spendline.operators import percentiles, sketches
 from spendline.plans.common import new_warehouse, read_ledger
 from spendline.plans.common_sql import LEDGER_CTE
 from spendline.sources.tables import AMOUNT_SUMMARIES, USER_SUMMARIES
-from spendline.sources.warehouse import Table
+from spendline.sources.warehouse import Snapshot, Table
 
 
-def _saved(table: Table, rows: DataFrame) -> DataFrame:
+def _saved(table: Table, rows: DataFrame) -> Snapshot:
     warehouse = new_warehouse(rows.sparkSession)
     with warehouse.change() as draft:
         draft.append(table, rows)
-    return warehouse.snapshot().read(table)
+    return warehouse.snapshot()
 
 
 def spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,9 @@ FROM per_batch JOIN overall USING (user_id), (VALUES (1, 50), (2, 90), (3, 99))
 def merged_percentile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of amounts per batch and user, then estimate each user's percentiles from those alone."""
     summaries = sketches.amount_sketches(read_ledger(spark, data_dir), "batch_id", "user_id")
-    return sketches.estimated_percentiles(_saved(AMOUNT_SUMMARIES, summaries), ["user_id"])
+    return reports.estimated_percentiles(_saved(AMOUNT_SUMMARIES, summaries))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of users per batch and day, then estimate daily and seven-day active users from those alone."""
-    return sketches.active_users(_saved(USER_SUMMARIES, sketches.user_sketches(read_ledger(spark, data_dir))))
+    return reports.estimated_active_users(_saved(USER_SUMMARIES, sketches.user_sketches(read_ledger(spark, data_dir))))

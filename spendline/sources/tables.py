@@ -41,6 +41,8 @@ MERGED_HOURS = _timeline("merged_hours", "hour_s", "events bigint, spend decimal
 AMOUNT_SUMMARIES = Table("amount_summaries", "batch_id bigint, user_id string, events bigint, sketch binary")
 USER_SUMMARIES = Table("user_summaries", "batch_id bigint, active_day date, events bigint, sketch binary")
 
+SUMMARIES = (AMOUNT_SUMMARIES, USER_SUMMARIES)
+
 # What the streams keep current, with one row per key.
 LIFETIME_TOTALS = _per_user("lifetime_totals", "as_of_s bigint, spend decimal(28,2)")
 HOURLY_SPEND = _timeline("hourly_spend", "hour_s", "events bigint, spend decimal(28,2)")

@@ -97,6 +97,15 @@ def test_a_check_passes_on_sound_tables_and_counts_what_disagrees(spark, run, tm
         run("check --tables OUT/t")
 
 
+def test_saved_tables_are_reported_on_and_summarized(spark, run, tmp_path):
+    run("full-refresh --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t")
+    run(f"report statement_rows --tables OUT/t --output OUT/statement --now {T0 + 11} --zone Asia/Tokyo")
+    assert bag(spark.read.parquet(f"{tmp_path}/statement"), "local_time") == bag([("2024-01-01T09:00:10",)])
+    assert run("summarize --tables OUT/t") == ["batches summarized: 2"]
+    run("estimate active_users --tables OUT/t --output OUT/active")
+    assert bag(spark.read.parquet(f"{tmp_path}/active"), "events", "users_7d") == bag([(8, 3)])
+
+
 def test_batches_are_merged_as_they_fall_due(run):
     line = "merge-hours --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t"
     assert run(f"{line} --now {T0 + 5000}") == run(line) == ["batches merged: 1"]
