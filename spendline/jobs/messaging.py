@@ -16,7 +16,7 @@ def publish_transactions(events: DataFrame, topics_dir: str, set_aside_dir: str,
     run_together(
         spark,
         lambda: topic_inbox(spark, topics_dir, topic).deliver(payloads),
-        lambda: incomplete_rows(events).write.parquet(set_aside_dir, mode="append"),
+        lambda: incomplete_rows(events).hint("rebalance").write.parquet(set_aside_dir, mode="append"),
     )
 
 

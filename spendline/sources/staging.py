@@ -38,7 +38,7 @@ def write_staging(transactions: DataFrame, rejects: DataFrame, staging_dir: str)
     folder, unpublished = Folder(transactions.sparkSession, staging_dir), f"_pending-{uuid.uuid4().hex}"
     wire = transactions.select(F.col("epoch_s").alias("timestamp"), "user_id", "spend")
     wire.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{folder.path}/{unpublished}")
-    rejects.write.parquet(f"{folder.path}/{unpublished}/_invalid/messages")
+    rejects.hint("rebalance").write.parquet(f"{folder.path}/{unpublished}/_invalid/messages")
     name = f"staged-{_last_staging(folder) + 1:08d}"
     folder.publish(unpublished, name)
     return f"{folder.path}/{name}"

@@ -13,9 +13,9 @@ def _per_user(name: str, values: str) -> Table:
     return Table(name, f"user_id string, {values}", user_buckets=16, order=("user_id",))
 
 
-def _set_aside(name: str, source: str) -> Table:
+def _set_aside(name: str, source: str, added: str = "reason string") -> Table:
     """The rows of an input that one job could not use, unchanged and each with its reason."""
-    return Table(name, f"{SCHEMAS[source]}, reason string")
+    return Table(name, f"{SCHEMAS[source]}, {added}", sparse=True)
 
 
 # Every kept transaction. Rows have no id, and equal rows are separate purchases.
@@ -58,9 +58,9 @@ HOURLY_AMOUNTS = Table(
 
 # Silent users: when each was last heard from, and the alerts on them.
 _ALERT = "user_id string, last_seen_s bigint, resumed_s bigint, silent_s bigint, scale bigint"
-LAST_ARRIVALS = Table("last_arrivals", "user_id string, last_seen_s bigint")
-OPEN_ALERTS = Table("open_alerts", _ALERT)
-CLOSED_ALERTS = Table("closed_alerts", _ALERT)
+LAST_ARRIVALS = Table("last_arrivals", "user_id string, last_seen_s bigint", sparse=True)
+OPEN_ALERTS = Table("open_alerts", _ALERT, sparse=True)
+CLOSED_ALERTS = Table("closed_alerts", _ALERT, sparse=True)
 
 # Responses to streamed requests, each with the version of the tables that answered it.
 SUM_RESPONSES = Table("sum_responses", "request_id bigint, status string, total decimal(28,2), tables_version bigint")
@@ -71,7 +71,7 @@ DASHBOARD_RESPONSES = Table(
 )
 
 # What could not be used. Jobs that start their list afresh each have their own, so none undoes another's.
-INVALID_MESSAGES = Table("invalid_messages", f"{SCHEMAS['topic_messages']}, reason string, batch_id bigint")
+INVALID_MESSAGES = _set_aside("invalid_messages", "topic_messages", "reason string, batch_id bigint")
 UNREADABLE_CELLS = _set_aside("unreadable_cells", "store_cells")
 UNUSABLE_EVENTS = _set_aside("unusable_events", "spend_events")
 UNRECOVERED_EVENTS = _set_aside("unrecovered_events", "spend_events")

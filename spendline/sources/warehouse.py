@@ -36,13 +36,17 @@ _SHUFFLE_SLOTS = 512
 
 @dataclass(frozen=True)
 class Table:
-    """A saved table, partitioned by the day of its ``time`` column, by a hash of the user, or not at all."""
+    """A saved table, partitioned by the day of its ``time`` column, by a hash of the user, or not at all.
+
+    Its files are sorted by ``order``. A ``sparse`` table takes a few rows from each of very many tasks.
+    """
 
     name: str
     ddl: str
     time: str | None = None
     user_buckets: int = 0
     order: tuple[str, ...] = ()
+    sparse: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -121,6 +125,8 @@ class Draft(Snapshot):
         rows = table.conform(rows).withColumn("lot", F.col(lot)) if lot else table.conform(rows)
         if table.order:
             rows = rows.hint("rebalance", _SHUFFLE_SLOTS, *_folder_columns(table, rows))
+        elif table.sparse:
+            rows = rows.hint("rebalance")
         return self._scan(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:

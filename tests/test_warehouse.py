@@ -85,6 +85,12 @@ def test_a_quiet_day_becomes_one_file_and_a_busy_one_many(spark, warehouse):
     assert written.count() == 200_000
 
 
+def test_a_few_rows_from_many_tasks_become_one_file(spark, warehouse):
+    with warehouse.change() as draft:
+        written = draft.append(Table("rare", "id bigint", sparse=True), spark.range(0, 40, numPartitions=40))
+    assert (written.count(), len(written.inputFiles())) == (40, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
