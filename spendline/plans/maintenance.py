@@ -82,16 +82,17 @@ def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = warehouse.snapshot().read(LEDGER)
     day = utc_day("epoch_s").alias("day")
 
-    def distinct_per_day(ledger: DataFrame, column: str, name: str) -> DataFrame:
-        return ledger.groupBy(day).agg(F.count_distinct(column).alias(name))
+    def files_and_batches(ledger: DataFrame, files: str) -> DataFrame:
+        contents = ledger.select(day, F.input_file_name().alias("file"), "batch_id").distinct()
+        counts = F.count_distinct("file").alias(files), F.count_distinct("batch_id").alias("batches")
+        return contents.groupBy("day").agg(*counts)
 
     return (
         compacted.groupBy(day, "user_id")
         .agg(*events_and_spend())
         .groupBy("day")
         .agg(*added_up(), F.count("*").alias("users"))
-        .join(distinct_per_day(compacted, "batch_id", "batches"), "day")
-        .join(distinct_per_day(fragmented, "_metadata.file_path", "files_before"), "day")
-        .join(distinct_per_day(compacted, "_metadata.file_path", "files_after"), "day")
+        .join(files_and_batches(fragmented, "files_before").drop("batches"), "day")
+        .join(files_and_batches(compacted, "files_after"), "day")
         .select("day", "events", "users", "batches", "spend", "files_before", "files_after")
     )

@@ -110,3 +110,7 @@ def test_the_compacted_ledger_is_described_day_by_day(spark, data_dir):
         users, batch_ids, amounts = zip(*((r["user_id"], r["batch_id"], r["spend"]) for r in days[row.day]))
         assert row[1:5] == (len(amounts), len(set(users)), len(set(batch_ids)), sum(amounts))
         assert 1 == row.files_after <= row.batches <= row.files_before
+
+
+def test_an_empty_ledger_compacts_to_no_days(spark, write_tables):
+    assert compact_ledger(spark, write_tables()).collect() == []
