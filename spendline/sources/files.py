@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +40,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         unpublished = f"{name}.{uuid.uuid4().hex}.pending"
         stream = self._fs.create(self._at(unpublished), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(unpublished, name)
@@ -59,6 +65,11 @@ class Folder:
         return f"{self.path}/{name}"
 
 
+@cache
+def _single_machine_scratch() -> str:
+    return tempfile.mkdtemp(prefix="spendline-")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach and none takes with it."""
     context = spark.sparkContext
@@ -66,11 +77,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendline-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_scratch()
     return Folder(spark, shared).new_scratch(purpose)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._at("."), True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back, so that every later use sees the same rows."""
     spark = rows.sparkSession
