@@ -17,7 +17,7 @@ RATE = 20.0
 _TOP_LEVEL = 255
 
 _ELEMENTS_AT_ONCE = 512
-_SIMILARITY_STEPS = 128
+_SIMILARITY_STEPS = 64
 
 
 @cache
