@@ -7,9 +7,14 @@ A key sets one bit in each of the eight 32-bit words of a single block, so a pro
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendline.llm.workspace import supply_workers
+
+MAX_FILTER_BYTES = 128 << 20
+
 _WORDS = 8
 _BLOCK_BYTES = 4 * _WORDS
 _BLOCK_SHIFT = 5 * _WORDS
@@ -44,3 +49,17 @@ def build_filter(keys: DataFrame, key_hash: Column, key_count: int, max_bytes: i
     for word, column in enumerate(filled.columns[1:]):
         blocks[filled["block"].to_numpy(), word] = column.to_numpy().view(np.uint32)
     return BloomFilter(blocks)
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The rows whose ``column`` occurs in ``keys``, and a few others. It spares the rest the shuffle of a join."""
+    supply_workers(rows.sparkSession)
+    key_hash = F.xxhash64(column)
+    bloom = rows.sparkSession.sparkContext.broadcast(build_filter(keys, key_hash, keys.count(), max_bytes))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(bloom.value.may_hold(hashes.to_numpy()))
+
+    # Otherwise Catalyst would copy the filter to the other side of the join.
+    return rows.where(may_be_wanted.asNondeterministic()(key_hash))

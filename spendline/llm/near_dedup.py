@@ -11,7 +11,6 @@
 No bucket is capped and pairs are never shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from math import sqrt
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spendline.llm import setsketch
+from spendline.llm.bloom import possibly_among
 from spendline.llm.components import connected_components
 from spendline.llm.rows import unpack_row, whole_row
-from spendline.llm.words import bounds_of, in_slices, positions_in, shingle_sets
+from spendline.llm.words import bounds_of, positions_in, shingle_sets
 from spendline.llm.workspace import Save, keep, supply_workers, working_tables
 
 _STANDARD_ERRORS = 5
@@ -64,23 +64,16 @@ class Likeness:
 
 
 def _sketched(texts: DataFrame, likeness: Likeness, whole_sets: bool) -> DataFrame:
-    """Each text's ``size``, ``registers`` and ``shingles``: either the whole set or a 128-bit digest of it."""
+    """Replace ``text`` by its ``size``, ``registers`` and ``shingles``: the whole set, or a 128-bit digest of it."""
+    fields = pa.struct({"size": pa.int64(), "registers": pa.binary(), "shingles": pa.binary()})
+    stored = np.ndarray.tobytes if whole_sets else xxh3_128_digest
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"]
-            for part in in_slices(batch["text"]):
-                sets = list(shingle_sets(part, likeness.shingle_words))
-                columns = {
-                    "id": ids[: len(part)],
-                    "size": [len(shingles) for shingles in sets],
-                    "registers": [setsketch.sketch(shingles, likeness.registers).tobytes() for shingles in sets],
-                    "shingles": [shingles.tobytes() if whole_sets else xxh3_128_digest(shingles) for shingles in sets],
-                }
-                yield pa.record_batch(columns)
-                ids = ids[len(part) :]
+    @F.arrow_udf("size long, registers binary, shingles binary")
+    def sketch(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, likeness.shingle_words)
+        return pa.array([(len(s), setsketch.sketch(s, likeness.registers).tobytes(), stored(s)) for s in sets], fields)
 
-    return texts.mapInArrow(sketch, "id long, size long, registers binary, shingles binary")
+    return texts.withColumn("sketch", sketch("text")).select("*", "sketch.*").drop("text", "sketch")
 
 
 def _neighbourhoods(representatives: DataFrame, likeness: Likeness) -> DataFrame:
@@ -124,12 +117,15 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     return pa.table({"node": given, "component": component}).filter(given != component)
 
 
-def _links(seats: DataFrame, sets: DataFrame, tiles: Column, likeness: Likeness) -> DataFrame:
-    """Send each seated document with its set to its ``tiles``, each a ``block``, ``row_block`` and ``column_block``."""
+def _links(members: DataFrame, texts: DataFrame, tiles: Column, likeness: Likeness) -> DataFrame:
+    """Send each member's whole set to its ``tiles``, each a ``block``, ``row_block`` and ``column_block``."""
+    seat = F.struct("leader", "bands", "component", tiles.alias("tiles"))
+    seats = members.groupBy("id").agg(F.collect_list(seat).alias("seats"))
+    seated = possibly_among(texts, members, "id").repartition("id").distinct().join(seats, "id")
     return (
-        seats.select("leader", "id", "bands", "component", tiles.alias("tiles"))
-        .join(sets, "id")
-        .select("leader", "bands", "component", "size", "registers", "shingles", F.inline("tiles"))
+        _sketched(seated, likeness, whole_sets=True)
+        .select("size", "registers", "shingles", F.inline("seats"))
+        .select("size", "registers", "shingles", "leader", "bands", "component", F.inline("tiles"))
         .groupBy("leader", "row_block", "column_block")
         .applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, component long")
     )
@@ -144,15 +140,15 @@ def _drawn(choices: Column, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "id", F.lit(salt)), choices)
 
 
-def _links_within_blocks(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _links_within_blocks(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Some documents also visit a second block, so that a group which spans the blocks becomes one component."""
     home, visited = _drawn(F.col("blocks")), _drawn(F.col("blocks"), salt=1)
     visits = (_drawn(F.lit(_ONE_VISITOR_IN), salt=2) == 0) & (visited != home)
     tiles = F.slice(F.array(_tile(home, home), _tile(visited, visited)), 1, 1 + visits.cast("int"))
-    return _links(members.withColumn("component", F.col("id")), sets, tiles, likeness)
+    return _links(members.withColumn("component", F.col("id")), texts, tiles, likeness)
 
 
-def _links_across_blocks(members: DataFrame, sets: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
+def _links_across_blocks(members: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
     """Each block of outsiders meets every block, while the blocks of the largest component skip each other."""
     loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
     layouts = loads.groupBy("leader").agg(
@@ -164,7 +160,7 @@ def _links_across_blocks(members: DataFrame, sets: DataFrame, likeness: Likeness
     block = F.when(inside, outer + _drawn(inner)).otherwise(_drawn(outer))
     met = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
     seats = members.join(save(layouts.where(outer > 0)), "leader")
-    return _links(seats, sets, F.transform(met, lambda other: _tile(block, other)), likeness)
+    return _links(seats, texts, F.transform(met, lambda other: _tile(block, other)), likeness)
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -172,20 +168,20 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _components(texts: DataFrame, representatives: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
+def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
+    """The components of the first document of each non-empty set."""
+    representatives = sketches.groupBy("shingles", "registers").agg(F.min("id").alias("id"))
+    load = F.greatest(F.max("size"), F.lit(likeness.block_shingles // likeness.block_documents))
     neighbourhoods = save(_neighbourhoods(representatives, likeness))
-    sets = _sketched(texts.join(neighbourhoods, "id", "left_semi"), likeness, whole_sets=True)
-    sets = save(sets.where("size > 0").distinct())
-    load = F.greatest("size", F.lit(likeness.block_shingles // likeness.block_documents))
-    loaded = neighbourhoods.join(sets.select("id", load.alias("load")), "id")
+    loaded = neighbourhoods.join(sketches.groupBy("id").agg(load.alias("load")), "id")
     blocks = loaded.groupBy("leader").agg(F.ceil(F.sum("load") / likeness.block_shingles).alias("blocks"))
     members = save(loaded.join(blocks, "leader"))
 
-    components = connected_components(_links_within_blocks(members, sets, likeness), save)
+    components = connected_components(_links_within_blocks(members, texts, likeness), save)
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
-    further = _links_across_blocks(save(_with_component(split, components, "id")), sets, likeness, save)
+    further = _links_across_blocks(save(_with_component(split, components, "id")), texts, likeness, save)
     return connected_components(components.unionByName(further), save)
 
 
@@ -208,8 +204,7 @@ def near_duplicate_groups(
         sketches = save(_sketched(texts, likeness, whole_sets=False))
         worded = sketches.where("size > 0")
         firsts = worded.groupBy("shingles").agg(F.min("id").alias("first"))
-        representatives = worded.groupBy("shingles", "registers").agg(F.min("id").alias("id"))
-        components = _components(texts, representatives, likeness, save)
+        components = _components(texts, worded, likeness, save)
         groups = (
             sketches.join(_with_component(firsts, components, "first"), "shingles", "left")
             .groupBy(F.col("id").alias("doc_id"))

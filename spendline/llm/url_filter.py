@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendline.llm.bloom import build_filter
+from spendline.llm.bloom import MAX_FILTER_BYTES, build_filter
 from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.urls import canonical_url, url_host, url_path
 from spendline.llm.words import bounds_of
@@ -54,7 +54,7 @@ def judge_urls(
     listed: DataFrame,
     url_column: str = "url",
     default: str = "allow",
-    max_filter_bytes: int = 128 << 20,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` that decides it (or null) and its ``verdict``.
 
