@@ -67,6 +67,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(record)))
 
 
+def for_skewed_join(summary: DataFrame) -> DataFrame:
+    """An aggregate made ready to be joined back to rows in which one key may be very frequent.
+
+    Spark would join it in the partitions where it was computed, and can then neither cut up the busy key
+    nor see whether the result is small enough to broadcast. Behind a generator it gets a shuffle of its own.
+    """
+    return summary.select(F.inline(F.array(F.struct("*"))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions in the block. The lineage stays, so what an executor loses is recomputed.
