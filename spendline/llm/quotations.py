@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm.workspace import Save, keep, working_tables
-from spendline.operators.frames import with_fields
+from spendline.operators.frames import for_skewed_join, with_fields
 
 _MARKERS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes):\s*$"
@@ -85,7 +85,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
     originals = passages.where("level = 0").groupBy("hash").agg(F.min("reply").alias("parent"))
     return (
         passages.where("level > 0")
-        .join(originals, "hash")
+        .join(for_skewed_join(originals), "hash")
         .where("parent < reply")
         .groupBy("reply", "level", "parent")
         .agg(F.sum("chars").alias("chars"))

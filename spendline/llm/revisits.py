@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendline.functions.numbers import quotient
 from spendline.llm.urls import canonical_url
-from spendline.operators.frames import with_fields
+from spendline.operators.frames import for_skewed_join, with_fields
 
 # The header fields that a 304 may update (RFC 9110, 15.4.5). None describes the stored bytes or the connection.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -87,7 +87,8 @@ def resolve_revisits(records: DataFrame, updatable: tuple[str, ...] = UPDATABLE_
     original = F.struct("record_id", "captured_at", "validators", "headers", "payload")
     originals = responses.groupBy("resource", F.col("at").alias("response_at")).agg(F.max(original).alias("original"))
     answers = _latest_before(responses, revisits.dropna(subset=["resource", "at"]))
-    paired = revisits.join(answers, ["resource", "at"], "left").join(originals, ["resource", "response_at"], "left")
+    dated = revisits.join(answers, ["resource", "at"], "left")
+    paired = dated.join(for_skewed_join(originals), ["resource", "response_at"], "left")
 
     agrees = F.get(F.array_compact(F.zip_with("validators", "original.validators", lambda new, old: new == old)), 0)
     outcome = F.when(F.col("original").isNull(), "no_original").when(agrees, "resolved").when(~agrees, "changed")

@@ -14,7 +14,7 @@ from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.urls import canonical_url, url_host, url_path
 from spendline.llm.words import bounds_of
 from spendline.llm.workspace import supply_workers
-from spendline.operators.frames import with_fields
+from spendline.operators.frames import for_skewed_join, with_fields
 
 
 def _entries(listed: DataFrame) -> DataFrame:
@@ -93,6 +93,6 @@ def judge_urls(
         .agg(F.max(precedence).alias("best"))
         .select("url", "best.rule", F.when(F.col("best.blocks"), "block").otherwise("allow").alias("verdict"))
     )
-    judged = hits.join(decided, "url", "left").unionByName(misses, allowMissingColumns=True)
+    judged = hits.join(for_skewed_join(decided), "url", "left").unionByName(misses, allowMissingColumns=True)
     results = {name: F.col(name) for name in ("host", "path", "rule")}
     return unpack_row(judged, results | {"verdict": F.coalesce("verdict", F.lit(default))})
