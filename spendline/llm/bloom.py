@@ -51,15 +51,15 @@ def build_filter(keys: DataFrame, key_hash: Column, key_count: int, max_bytes: i
     return BloomFilter(blocks)
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The rows whose ``column`` occurs in ``keys``, and a few others. It spares the rest the shuffle of a join."""
-    supply_workers(rows.sparkSession)
-    key_hash = F.xxhash64(column)
-    bloom = rows.sparkSession.sparkContext.broadcast(build_filter(keys, key_hash, keys.count(), max_bytes))
+def possibly_among(keys: DataFrame, *columns: str, max_bytes: int = MAX_FILTER_BYTES) -> Column:
+    """True for the rows whose ``columns`` occur in ``keys``, and for a few others. It spares the rest a shuffle."""
+    supply_workers(keys.sparkSession)
+    key_hash = F.xxhash64(*columns)
+    bloom = keys.sparkSession.sparkContext.broadcast(build_filter(keys, key_hash, keys.count(), max_bytes))
 
     @F.arrow_udf("boolean")
     def may_be_wanted(hashes: pa.Array) -> pa.Array:
         return pa.array(bloom.value.may_hold(hashes.to_numpy()))
 
-    # Otherwise Catalyst would copy the filter to the other side of the join.
-    return rows.where(may_be_wanted.asNondeterministic()(key_hash))
+    # Otherwise Catalyst would copy the filter to the other side of a join.
+    return may_be_wanted.asNondeterministic()(key_hash)

@@ -121,7 +121,7 @@ def _links(members: DataFrame, texts: DataFrame, tiles: Column, likeness: Likene
     """Send each member's whole set to its ``tiles``, each a ``block``, ``row_block`` and ``column_block``."""
     seat = F.struct("leader", "bands", "component", tiles.alias("tiles"))
     seats = members.groupBy("id").agg(F.collect_list(seat).alias("seats"))
-    seated = possibly_among(texts, members, "id").repartition("id").distinct().join(seats, "id")
+    seated = texts.where(possibly_among(members, "id")).repartition("id").distinct().join(seats, "id")
     return (
         _sketched(seated, likeness, whole_sets=True)
         .select("size", "registers", "shingles", F.inline("seats"))

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import quotient
+from spendline.llm.bloom import possibly_among
 from spendline.llm.urls import canonical_url
-from spendline.operators.frames import for_skewed_join, with_fields
+from spendline.llm.workspace import keep
+from spendline.operators.frames import with_fields
 
 # The header fields that a 304 may update (RFC 9110, 15.4.5). None describes the stored bytes or the connection.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -55,6 +57,16 @@ def _latest_before(responses: DataFrame, revisits: DataFrame) -> DataFrame:
     return answered.select("resource", "at", "response_at")
 
 
+def _originals(responses: DataFrame) -> DataFrame:
+    """One ``original`` per resource and instant. Only the few responses that may be tied are shuffled to choose."""
+    key = ["resource", "response_at"]
+    original = F.struct("record_id", "captured_at", "validators", "headers", "payload").alias("original")
+    rows = responses.select("resource", F.col("at").alias("response_at"), original)
+    may_be_tied = possibly_among(keep(rows.groupBy(key).count().where("count > 1"), "ties"), *key)
+    chosen = rows.where(may_be_tied).groupBy(key).agg(F.max("original").alias("original"))
+    return rows.where(~may_be_tied).unionByName(chosen)
+
+
 def _merged_headers(stored: Column, fresh: Column, updatable: tuple[str, ...]) -> Column:
     updates = F.filter(F.coalesce(fresh, F.array()), lambda header: F.lower(header["name"]).isin(*updatable))
     updated = F.transform(updates, lambda header: F.lower(header["name"]))
@@ -84,11 +96,9 @@ def resolve_revisits(records: DataFrame, updatable: tuple[str, ...] = UPDATABLE_
     responses = with_fields(records.where(is_full).select(*columns, "payload"), keys).dropna(subset=["resource", "at"])
     revisits = with_fields(records.where(is_revisit).select(columns), keys)
 
-    original = F.struct("record_id", "captured_at", "validators", "headers", "payload")
-    originals = responses.groupBy("resource", F.col("at").alias("response_at")).agg(F.max(original).alias("original"))
     answers = _latest_before(responses, revisits.dropna(subset=["resource", "at"]))
     dated = revisits.join(answers, ["resource", "at"], "left")
-    paired = dated.join(for_skewed_join(originals), ["resource", "response_at"], "left")
+    paired = dated.join(_originals(responses), ["resource", "response_at"], "left")
 
     agrees = F.get(F.array_compact(F.zip_with("validators", "original.validators", lambda new, old: new == old)), 0)
     outcome = F.when(F.col("original").isNull(), "no_original").when(agrees, "resolved").when(~agrees, "changed")
