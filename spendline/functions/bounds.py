@@ -11,11 +11,16 @@ from spendline.functions.times import DAY, HOUR, WEEK
 
 # Duration units in the order in which they must be written, with their length in seconds.
 _UNITS = {"w": WEEK, "d": DAY, "h": HOUR, "m": 60, "s": 1}
+# The longer names of each unit, which may end in an s.
+_LONG_NAMES = {"w": "wk|week", "d": "dy|day", "h": "hr|hour", "m": "min|minute", "s": "sec|second"}
 
 _EPOCH = r"\A-?[0-9]{1,18}\z"
-_DURATION = (
-    r"(?i)\A[+-]?(?=[0-9])" + "".join(rf"(?:[0-9]{{1,9}}+(?:\.[0-9]++)?{unit} *+)?" for unit in _UNITS) + r"\z"
+_PAIRS = (
+    rf"(?:[0-9]{{1,9}}+(?:\.[0-9]++)? *+(?:{unit}|(?:{names})s?) *+(?:[,/] *+(?=[0-9]))?)?"
+    for unit, names in _LONG_NAMES.items()
 )
+_DURATION = rf"(?i)\A[+-]? *+(?=[0-9]){''.join(_PAIRS)}\z"
+_CLOCK = r"\A[+-]? *+(?:[0-9]{0,2}|[0-9]{1,9}(?::[0-9]{2}){1,2}):[0-9]{2}(?:\.[0-9]++)?\z"
 _HH, _MM = "(?:[01][0-9]|2[0-3])", "[0-5][0-9]"
 _ISO_EXTENDED = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:T{_HH}:{_MM}:{_MM}(?:\.[0-9]++)?(?:Z|[+-]{_HH}:{_MM})?)?"
 _ISO_COMPACT = rf"[0-9]{{8}}T{_HH}{_MM}{_MM}Z"
@@ -28,13 +33,16 @@ def resolve_bound(text: Column, now_s: Column) -> Column:
     """A bound without outer spaces as epoch seconds, or null if it has none of the three forms.
 
     - ``1729421283``: epoch seconds, up to 18 digits.
-    - ``-2h30m``, ``-1.5d``, ``0m``: a duration added to ``now_s``, cut toward zero to whole seconds.
+    - ``-2h30m``, ``-1.5 days``, ``1 hr, 5 mins``, or a clock from ``:30`` to ``-2:04:13:02``: a duration added to
+      ``now_s``, cut toward zero to whole seconds.
     - ``2024-10-20``, ``2024-10-20T03:48:03-07:00``, ``20241020T104803Z``: UTC unless an offset is given.
     """
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
     return (
-        F.when(text.rlike(_DURATION), F.try_add(now_s, _duration_s(text)))
+        F.when(text.rlike(_DURATION), F.try_add(now_s, sign * _duration_s(text)))
         .when(text.rlike(_EPOCH), text.cast("bigint"))
         .when(text.rlike(_ISO), _iso_s(text))
+        .when(text.rlike(_CLOCK), F.try_add(now_s, sign * _clock_s(text)))
     )
 
 
@@ -48,14 +56,18 @@ def _in_seconds(amounts: list[Column]) -> Column:
 
 
 def _duration_s(text: Column) -> Column:
-    whole = [_digits(F.regexp_extract(text, rf"(?i)(?<![.0-9])([0-9]++)[.0-9]*+{unit}", 1)) for unit in _UNITS]
-    length = _in_seconds(whole) + F.when(text.contains("."), _fractions_s(text)).otherwise(0)
-    return length * F.when(text.startswith("-"), -1).otherwise(1)
+    whole = [_digits(F.regexp_extract(text, rf"(?i)(?<![.0-9])([0-9]++)[.0-9]*+ *+{unit}", 1)) for unit in _UNITS]
+    return _in_seconds(whole) + F.when(text.contains("."), _fractions_s(text)).otherwise(0)
+
+
+def _clock_s(text: Column) -> Column:
+    fields = F.split(F.regexp_extract(text, "[0-9:]++", 0), ":")
+    return _in_seconds([F.coalesce(_digits(F.try_element_at(fields, F.lit(at))), F.lit(0)) for at in range(-5, 0)])
 
 
 def _fractions_s(text: Column) -> Column:
     """The whole seconds that the fractions add up to, by long multiplication so that any length is exact."""
-    fractions = [F.regexp_extract(text, rf"(?i)\.([0-9]++){unit}", 1) for unit in _UNITS]
+    fractions = [F.regexp_extract(text, rf"(?i)\.([0-9]++) *+{unit}", 1) for unit in _UNITS]
 
     def carry_left(carry: Column, step: Column) -> Column:
         start = step * _DIGITS_PER_STEP + 1

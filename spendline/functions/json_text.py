@@ -5,6 +5,8 @@ ignores whatever follows the first value. Two rewrites in front of it close thos
 
 - Every string becomes ``"_text"`` and every number ``"digits_"``, which keeps both type and spelling.
 - The document is wrapped in a list, before an end marker that is reached only if nothing trails it.
+
+Spark's parser refuses values nested more than about 1,000 deep and keys of more than 50,000 characters.
 """
 
 from collections.abc import Sequence
@@ -21,10 +23,18 @@ _NUMBER = rf"({JSON_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", '"$2_$1"')
+
+
+def key_names(text: Column) -> Column:
+    """The top-level keys of a text that ``is_object``, in order."""
+    return F.transform(F.json_object_keys(_tagged(text)), string_value)
+
+
 def parse_document(text: Column, members: Sequence[str] = ()) -> Column:
     """An opaque parse of ``text``, to be given its own column and read with ``is_object`` and ``member``."""
-    tagged = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", '"$2_$1"')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _tagged(text), F.lit(',{"end":true}]}'))
     fields = "".join(f"`_{name}`: string, " for name in members)
     schema = f"items array<struct<{fields}end: boolean>>, corrupt string"
     return F.when(F.is_valid_utf8(text), F.from_json(wrapped, schema, _STRICT))

@@ -58,7 +58,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         ),
     )
     reason = F.expr(
-        """CASE WHEN _object IS NOT TRUE THEN 'not one JSON object in UTF-8'
+        """CASE WHEN _object IS NOT TRUE THEN 'not one JSON object in UTF-8 within the limits on depth and key length'
                 WHEN epoch_s IS NULL THEN 'timestamp is missing or not a 64-bit integer'
                 WHEN user_id IS NULL THEN 'user_id is missing, empty or neither text nor an integer'
                 WHEN spend IS NULL THEN 'spend is missing, not a number or too large' END"""
@@ -102,7 +102,7 @@ def encode_messages(transactions: DataFrame, topic: str = SPEND_TOPIC) -> DataFr
 
 def payload_layouts(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each topic carried each sequence of top-level field names."""
-    written = F.when(F.col("is_object"), F.array_join(F.json_object_keys("_text"), ",")).otherwise("")
+    written = F.when(F.col("is_object"), F.array_join(json_text.key_names(F.col("_text")), ",")).otherwise("")
     names = F.when(F.col("_usual"), ",".join(WIRE_FIELDS)).otherwise(written)
     return (
         _parsed(messages)

@@ -24,6 +24,7 @@ def amount_sql(text: str) -> str:
 
 
 SUM_SQL = "sum(spend)::DECIMAL(28,2)"
+MIDDLE_SQL = "(SELECT (min(from_s) + max(to_s)) >> 1 FROM batch_runs)"
 
 COMPLETE_CTE = """complete AS (
     SELECT * FROM spend_events WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL)"""
@@ -76,21 +77,28 @@ SCALES_CTE = """scales AS (
     SELECT user_id, last(user_info.scale ORDER BY entry_id) AS scale
     FROM user_settings GROUP BY ALL HAVING scale > 0)"""
 
-_DURATION = "(?i)[+-]?" + "".join(rf"([0-9]{{1,9}}(\.[0-9]+)?{unit} *)?" for unit in "wdhms")
+_UNIT_NAMES = ("w|wks?|weeks?", "d|dys?|days?", "h|hrs?|hours?", "m|mins?|minutes?", "s|secs?|seconds?")
+_DURATION = "(?i)[+-]? *" + "".join(rf"([0-9]{{1,9}}(\.[0-9]+)? *({names}) *([,/] *)?)?" for names in _UNIT_NAMES)
+_ELAPSED = r"[+-]? *([0-9]{0,2}|[0-9]{1,9}(:[0-9]{2}){1,2}):[0-9]{2}(\.[0-9]+)?"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
 _DATE_AND_TIME = rf"[0-9]{{4}}(-[0-9]{{2}}){{2}}(T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?"
 
 
 def _bound_sql(text: str) -> str:
     length = " + ".join(
-        f"('0' || regexp_extract(lower({text}), '([0-9.]+){unit}', 1))::DECIMAL(30,15) * {seconds}"
+        f"('0' || regexp_extract(lower({text}), '([0-9.]+) *{unit}', 1))::DECIMAL(30,15) * {seconds}"
         for unit, seconds in {"w": 604800, "d": 86400, "h": 3600, "m": 60, "s": 1}.items()
     )
+    elapsed = " + ".join(
+        f"('0' || split_part(regexp_extract({text}, '[0-9:]+'), ':', {-place}))::BIGINT * {seconds}"
+        for place, seconds in enumerate([1, 60, 3600, 86400], 1)
+    )
     offset = f"({text}[-5:-4]::INTEGER * 3600 + {text}[-2:]::INTEGER * 60)"
     return f"""CASE
         WHEN regexp_full_match({text}, '-?[0-9]{{1,18}}') THEN {text}::BIGINT
-        WHEN regexp_full_match({text}, '{_DURATION}') AND regexp_matches({text}, '[0-9]')
+        WHEN regexp_full_match({text}, '{_DURATION}') AND regexp_matches({text}, '[A-Za-z]$')
             THEN requested_s + if({text} LIKE '-%', -1, 1) * floor({length})::BIGINT
+        WHEN regexp_full_match({text}, '{_ELAPSED}') THEN requested_s + if({text} LIKE '-%', -1, 1) * ({elapsed})
         WHEN regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z')
             THEN epoch(try_strptime({text}, '%Y%m%dT%H%M%SZ'))::BIGINT
         WHEN regexp_full_match({text}, '{_DATE_AND_TIME}')

@@ -55,16 +55,25 @@ def transaction(payload: bytes) -> tuple | None:
     return None if None in values else values
 
 
+def _duration(text: str) -> Fraction | None:
+    lengths = {"w": 604_800, "d": 86_400, "h": 3_600, "m": 60, "s": 1}
+    if re.fullmatch(r"(?a)(|\d|\d\d|\d{1,9}:\d\d|\d{1,9}:\d\d:\d\d):\d\d(\.\d+)?", text):
+        return sum(Fraction(n or 0) * unit for n, unit in zip(reversed(text.split(":")), reversed(lengths.values())))
+    pair = r"([0-9]{1,9}(?:\.[0-9]+)?) *([A-Za-z]+)"
+    if not re.fullmatch(rf"{pair}(?: *[,/]? *{pair})*", text):
+        return None
+    pairs, long_names = re.findall(pair, text.lower()), "wk week dy day hr hour min minute sec second".split()
+    known = all(unit in lengths or unit.removesuffix("s") in long_names for _, unit in pairs)
+    in_order = re.fullmatch("w?d?h?m?s?", "".join(unit[0] for _, unit in pairs))
+    return sum(Fraction(n) * lengths[unit[0]] for n, unit in pairs) if known and in_order else None
+
+
 def bound(text: str, now_s: int) -> int | None:
     text = text.strip(" ")
     if re.fullmatch(r"-?[0-9]{1,18}", text):
         return int(text)
-    if re.fullmatch(r"[+-]?([0-9]{1,9}(\.[0-9]+)?[wdhmsWDHMS] *)+", text):
-        lengths = {"w": 604_800, "d": 86_400, "h": 3_600, "m": 60, "s": 1}
-        pairs = re.findall(r"([0-9.]+)([a-z])", text.lower())
-        if not re.fullmatch("w?d?h?m?s?", "".join(unit for _, unit in pairs)):
-            return None
-        return now_s + (-1 if text[0] == "-" else 1) * int(sum(Fraction(n) * lengths[unit] for n, unit in pairs))
+    if (length := _duration(re.sub(r"\A[+-]? *", "", text))) is not None:
+        return now_s + (-1 if text[0] == "-" else 1) * int(length)
     if re.fullmatch(r"(?a)\d{8}T\d{6}Z|\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?", text):
         try:
             moment = datetime.fromisoformat(text.replace("T24", "T99")).replace(microsecond=0)

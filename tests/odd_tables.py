@@ -88,7 +88,7 @@ def _staged_lines(events: list[tuple]) -> list[tuple]:
 
 def _api_requests(rng: random.Random, events: list[tuple]) -> list[tuple]:
     typed = [None, "-6h", " -1.5D ", "-1w 2d", "+90.9s", "2024-10-27", "2024-11-03T01:30:00-07:00", "20241101T080000Z"]
-    typed += ["0", "-5", "9" * 18, "junk", "", "2024-02-30"]
+    typed += ["0", "-5", "9" * 18, "junk", "", "2024-02-30", "-2 Days, 1.5 hrs", "-1:02:03:04.9", "-:30"]
     zones = ["America/Los_Angeles", "Europe/Berlin", "Asia/Kathmandu", "UTC", "europe/berlin", "+05:30", "", None]
     rows = []
     for request_id in range(400):
@@ -122,6 +122,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         + (rng.choice(["create", "create", "delete", "pause"]), rng.randrange(8) * 495)
         for _ in range(50)
     ]
+    calls += [("archive", "spend", "create", 200), ("archive", "other", "create", 0)]
     lookups = [(rng.choice(["dcflist"] * 4 + ["dcfsum", None]), *row[:2]) for row in events[:150] + events[:20]]
     scales = [{"scale": 600}, {"scale": 5_000}, {"scale": 9_000}, {"scale": 0}, {"scale": None}, {"scale": 2**62}, None]
     january = datetime(2024, 1, 1)

@@ -98,6 +98,11 @@ def test_damaged_payloads_have_the_layout_a_strict_parser_sees(spark):
         assert (row.is_object, row.field_names) == (members is not None, ",".join(name for name, _ in members or []))
 
 
+def test_a_number_of_any_length_hides_no_field_names(spark):
+    (row,) = payload_layouts(as_messages(spark, [b'{"a": %s, "": 1}' % (b"7" * 1_500)])).collect()
+    assert (row.is_object, row.field_names) == (True, "a,")
+
+
 def test_every_logged_message_is_decoded(spark, data_dir):
     payloads = {row["seq"]: row["payload"] for row in brute_force.table(data_dir, "topic_messages")}
     rows = messaging.decode_messages(spark, data_dir).collect()
@@ -138,6 +143,13 @@ def test_each_form_of_bound_resolves(spark):
         "0.01m0.4s": NOW_S + 1,
         "0.01" + "6" * 60 + "7m": NOW_S + 1,
         "0.01" + "6" * 61 + "m": NOW_S,
+        "-2 hours": NOW_S - 7_200,
+        "- 1 WK, 2dys/3 Hr 4 minutes 5.5secs": NOW_S - 788_645,
+        "1 h": NOW_S + 3_600,
+        "1:30": NOW_S + 90,
+        "-:99.9": NOW_S - 99,
+        "100:00:01": NOW_S + 360_001,
+        "-2:04:13:02.266": NOW_S - 187_982,
         "2018": 2018,
         "-6": -6,
         "2018-08-19": 1_534_636_800,
@@ -146,7 +158,8 @@ def test_each_form_of_bound_resolves(spark):
         "20180819T080628Z": 1_534_665_988,
         "1969-12-31T23:59:59.5Z": -1,
     }
-    expected |= dict.fromkeys(["", "-", "-h", "1 h", "30m2h", "1h1h", "1h\n", "1" * 19])
+    expected |= dict.fromkeys(["", "-", "-h", "30m2h", "1h1h", "1h\n", "1" * 19])
+    expected |= dict.fromkeys(["1hs", "1ms", "1h,", "1h,,2m", "1:3", "100:30", "1:2:03", "1:00:00:00:00"])
     expected |= dict.fromkeys(["2023-02-29", "2024-01-01T24:00:00"])
     assert {row.from_expr: row.from_s for row in resolved(spark, list(expected))} == expected
 
@@ -159,5 +172,6 @@ def test_missing_bounds_mean_the_last_hour(spark):
 def test_mistyped_bounds_resolve_as_the_grammar_says(spark):
     seeds = ["-1w2.5d 3h4.25m5s", "+999999999W", "-0.7h", "1729421283", "2024-02-29", "20241020T104803Z"]
     seeds += ["2024-10-20T03:48:03.75-07:30", "0001-01-01T00:00:00+23:59", "2024-12-31T23:59:59Z"]
-    for row in resolved(spark, mutations(seeds, [*"-+.: 0123569wdhmsHTZ", "−"], 6_000)):
+    seeds += ["-2 weeks, 3 dy/4.5 HOURS 6 mins", "1 second", "-1:30", "2:04:13:02.5"]
+    for row in resolved(spark, mutations(seeds, [*",/-+.: 0123569wdhmsHTZ", "−"], 6_000)):
         assert row.from_s == row.to_s == brute_force.bound(row.from_expr, NOW_S), row.from_expr
