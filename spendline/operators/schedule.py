@@ -65,8 +65,12 @@ def with_event_time_window(transactions: DataFrame, runs: DataFrame) -> DataFram
 
 
 def coverage_faults(transactions: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stretches ``from_s <= time < to_s`` that no window or several cover, and the transactions in each."""
-    faults = stretches(runs).where("windows != 1").selectExpr("*", "first_s AS from_s", "last_s + 1 AS to_s")
+    """The stretches ``from_s <= time < to_s`` that no window or several cover, and the transactions in each.
+
+    A window excludes both of its bounds, so back-to-back windows leave a gap of one second.
+    """
+    inner = runs.where("from_s < to_s").withColumn("from_s", F.col("from_s") + 1)
+    faults = stretches(inner).where("windows != 1").selectExpr("*", "first_s AS from_s", "last_s + 1 AS to_s")
     affected = interval_join(transactions, "epoch_s", faults).groupBy("from_s").agg(*events_and_spend())
     return faults.join(affected, "from_s", "left").select(
         "from_s", "to_s", "windows", F.coalesce("events", F.lit(0)).alias("events"), or_zero("spend").alias("spend")

@@ -32,10 +32,10 @@ def schedule_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCHEDULE_COVERAGE_REPORT_SQL = f"""
 WITH {COMPLETE_CTE},
-cuts AS (SELECT DISTINCT unnest([from_s, to_s]) AS cut_s FROM batch_runs WHERE from_s < to_s),
+cuts AS (SELECT DISTINCT unnest([from_s + 1, to_s]) AS cut_s FROM batch_runs WHERE from_s + 1 < to_s),
 stretches AS (
     SELECT cut_s AS from_s, lead(cut_s) OVER (ORDER BY cut_s) AS to_s,
-           (SELECT count(*) FROM batch_runs run WHERE run.from_s <= cut_s AND cut_s < run.to_s) AS windows
+           (SELECT count(*) FROM batch_runs run WHERE run.from_s < cut_s AND cut_s < run.to_s) AS windows
     FROM cuts)
 SELECT from_s, to_s, windows, count(spend) AS events, coalesce({SUM_SQL}, 0) AS spend
 FROM stretches LEFT JOIN complete ON from_s <= epoch_s AND epoch_s < to_s
