@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendline.cli.arguments import bounds, command, read
 from spendline.jobs import reports, serving
@@ -21,11 +21,29 @@ def ask(spark: SparkSession, args: Namespace) -> None:
     else:
         table = {"list": tables.LEDGER, "hour": tables.HOURLY, "totals": tables.TOTALS}[args.question]
         found = serving.user_series(snapshot, table, args.user, from_s, to_s)
+    _print(found)
+
+
+@command("dataset", "--tables", "--user", "--at")
+def get(spark: SparkSession, args: Namespace) -> None:
+    """Print every amount that a dataset holds at exactly one user and time."""
+    snapshot = Warehouse(spark, args.tables).snapshot()
+    _print(serving.point_lookup(snapshot, tables.BY_NAME[args.dataset], args.user, args.at))
+
+
+def _print(found: DataFrame) -> None:
     print(*found.columns, sep=",")
     for row in found.toLocalIterator():
         print(*row, sep=",")
 
 
+@command("--lookups", "--tables", "--output")
+def look_up(spark: SparkSession, args: Namespace) -> None:
+    """Answer a whole table of point reads from the saved tables."""
+    snapshot = Warehouse(spark, args.tables).snapshot()
+    serving.point_lookups(snapshot, read(spark, args, "lookups")).write.parquet(args.output)
+
+
 @command("endpoint", "--requests", "--tables", "--output")
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer all requests to one endpoint into <output>/answers, and log them in <output>/requests."""

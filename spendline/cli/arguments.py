@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.jobs.maintenance import RETENTION_DAYS
 from spendline.jobs.migration import RUN_LENGTH_S
 from spendline.jobs.reports import LEDGER_REPORTS
 from spendline.jobs.serving import resolve_range
@@ -28,6 +29,7 @@ _INPUTS = {
     "runs": "batch_runs",
     "requests": "api_requests",
     "cells": "store_cells",
+    "lookups": "key_lookups",
     "settings": "user_settings",
 }
 _BOUND = "epoch seconds, ISO 8601 or a duration from now, written as --%(dest)s=-2h30m (default: %(default)s)"
@@ -55,6 +57,12 @@ ARGUMENTS = {
     "--wait": {"type": int, "default": WAIT_S, "help": "seconds to wait for delayed rows (default: %(default)s)"},
     "--run-length": {"type": int, "default": RUN_LENGTH_S, "help": "seconds that a run takes (default: %(default)s)"},
     "--keep": {"type": int, "default": 10, "help": "versions that readers may still use (default: %(default)s)"},
+    "--keep-days": {"type": int, "default": RETENTION_DAYS, "help": "retention period (default: %(default)s)"},
+    "--keep-imported": {"action": "store_true", "help": "keep the history that was imported from the store"},
+    "--cut-over": {"type": int, "required": True, "help": "the full hour, in epoch seconds, from which batches answer"},
+    "--published-after": {"type": int, "help": "skip messages published up to this epoch second, as by the last run"},
+    "--at": {"type": int, "required": True, "help": "the exact time in epoch seconds"},
+    "dataset": {"choices": [table.name for table in tables.DATASETS]},
     "question": {"choices": ["list", "hour", "totals", "sum"]},
     "endpoint": {"choices": ["list", "hour", "sum", "dashboard"]},
     "live_endpoint": {"choices": ["sum", "dashboard"]},

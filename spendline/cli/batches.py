@@ -10,12 +10,15 @@ from spendline.jobs import batches
 from spendline.sources.warehouse import Warehouse
 from spendline.streaming.consumers import drain_into_batch
 
+_FROM_A_TOPIC = ("--messages", "--topic", "--json-lines", "--tables", "--now")
 
-@command("--messages", "--tables", "--batch-id", "--from", "--to", "--now", "--topic", "--json-lines")
+
+@command(*_FROM_A_TOPIC, "--batch-id", "--from", "--to", "--published-after")
 def process_batch(spark: SparkSession, args: Namespace) -> None:
     """Run one batch over the spend topic and add it to the saved tables."""
     batch = batches.Batch(args.batch_id, *bounds(spark, args))
-    batches.process_batch(Warehouse(spark, args.tables), read(spark, args, "messages"), batch, args.topic)
+    warehouse, messages = Warehouse(spark, args.tables), read(spark, args, "messages")
+    batches.process_batch(warehouse, messages, batch, args.topic, args.published_after)
 
 
 @command("--messages", "--calls", "--subscription", "--tables", "--from", "--to", "--now")
@@ -25,14 +28,14 @@ def process_pending(spark: SparkSession, args: Namespace) -> None:
     drain_into_batch(messages, calls, args.subscription, Warehouse(spark, args.tables), *bounds(spark, args))
 
 
-@command("--messages", "--tables", "--now", "--hours", "--topic", "--json-lines", hours=batches.MAIN_WINDOW_S // HOUR)
+@command(*_FROM_A_TOPIC, "--hours", "--keep-imported", hours=batches.MAIN_WINDOW_S // HOUR)
 def reset_and_load(spark: SparkSession, args: Namespace) -> None:
     """Discard the saved tables and load the most recent hours of the spend topic."""
     warehouse, messages = Warehouse(spark, args.tables), read(spark, args, "messages")
-    batches.reset_and_load(warehouse, messages, now_s(args), args.hours * HOUR, args.topic)
+    batches.reset_and_load(warehouse, messages, now_s(args), args.hours * HOUR, args.topic, args.keep_imported)
 
 
-@command("--messages", "--runs", "--tables", "--now", "--topic", "--json-lines")
+@command(*_FROM_A_TOPIC, "--runs")
 def run_schedule(spark: SparkSession, args: Namespace) -> None:
     """Run the scheduled batches that are due and have not run yet."""
     messages, runs = read(spark, args, "messages"), read(spark, args, "runs")
@@ -47,10 +50,11 @@ def aggregate_staged(spark: SparkSession, args: Namespace) -> None:
     batches.aggregate_staging(warehouse, args.staging, {args.batch_id: now_s(args)}, args.hours * HOUR)
 
 
-@command("--events", "--runs", "--tables", "--now")
+@command("--events", "--runs", "--tables", "--now", "--keep-imported")
 def full_refresh(spark: SparkSession, args: Namespace) -> None:
     """Discard the saved tables and rebuild every batch so far from retained events."""
-    batches.full_refresh(Warehouse(spark, args.tables), read(spark, args, "events"), due_runs(spark, args))
+    warehouse, events = Warehouse(spark, args.tables), read(spark, args, "events")
+    batches.full_refresh(warehouse, events, due_runs(spark, args), args.keep_imported)
 
 
 @command("--tables")

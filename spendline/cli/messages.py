@@ -35,3 +35,10 @@ def drain(spark: SparkSession, args: Namespace) -> None:
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Stage the spend topic as CSV files in place of the previous staging."""
     print(messaging.stage_messages(read(spark, args, "messages"), args.staging, args.topic))
+
+
+@command("--messages", "--calls", "--subscription", "--staging")
+def stage_pending(spark: SparkSession, args: Namespace) -> None:
+    """Stage what reached a subscription since its last staging, in place of the previous one."""
+    messages, calls = read(spark, args, "messages"), read(spark, args, "calls")
+    print(messaging.stage_pending(messages, calls, args.subscription, args.staging))

@@ -3,9 +3,8 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from spendline.cli.arguments import command, due_runs, read
+from spendline.cli.arguments import command, now_s, read
 from spendline.jobs import batches, maintenance, migration, reports
 from spendline.sources.datasets import read_datasets
 from spendline.sources.tables import BY_NAME
@@ -29,8 +28,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the ledger, the hourly sums and the totals agree for every finished batch and user."""
     snapshot = Warehouse(spark, args.tables).snapshot()
     finished = batches.in_batches(batch.batch_id for batch in batches.recorded_batches(snapshot, finished=True))
-    balanced = F.expr("ledger_spend <=> hourly_spend AND hourly_spend <=> totals_spend")
-    unbalanced = maintenance.batch_balances(snapshot).where(finished & ~balanced).count()
+    unbalanced = maintenance.imbalances(snapshot).where(finished).count()
     if unbalanced:
         raise SystemExit(f"spendline: the tables disagree for {unbalanced} pairs of batch and user")
 
@@ -42,12 +40,17 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     print("rows recovered:", added.count())
 
 
-@command("--events", "--runs", "--tables", "--now")
+@command("--tables")
 def merge_hours(spark: SparkSession, args: Namespace) -> None:
-    """Add the batches that have drained by now to the table with one row per user and hour."""
-    events, runs = read(spark, args, "events"), due_runs(spark, args)
-    due = [batch.batch_id for batch in batches.scheduled_batches(runs)]
-    print("batches merged:", len(maintenance.merge_batches(Warehouse(spark, args.tables), events, runs, due)))
+    """Add the ledger's new batches to the table with one row per user and hour."""
+    print("batches merged:", len(maintenance.merge_batches(Warehouse(spark, args.tables))))
+
+
+@command("--tables", "--now", "--keep-days")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the days past their retention period out of the ledger. The hourly sums and totals stay."""
+    cutoff_s = maintenance.expire_transactions(Warehouse(spark, args.tables), now_s(args), args.keep_days)
+    print("transactions kept from:", cutoff_s)
 
 
 @command("--tables")
@@ -78,13 +81,19 @@ def remove_replays(spark: SparkSession, args: Namespace) -> None:
     migration.remove_replays(read(spark, args, "cells"), args.output, args.run_length)
 
 
-@command("--cells", "--tables")
+@command("--cells", "--tables", "--cut-over")
 def import_cells(spark: SparkSession, args: Namespace) -> None:
     """Add an export of the wide-column store to the history that questions are answered from."""
-    migration.import_cells(Warehouse(spark, args.tables), read(spark, args, "cells"))
+    migration.import_cells(Warehouse(spark, args.tables), read(spark, args, "cells"), args.cut_over)
 
 
 @command("--tables", "--output")
 def export_cells(spark: SparkSession, args: Namespace) -> None:
     """Write the saved tables as sorted cells for a bulk load of the wide-column store."""
     migration.export_cells(read_datasets(Warehouse(spark, args.tables).snapshot()), args.output)
+
+
+@command("--tables", "--into")
+def export_new(spark: SparkSession, args: Namespace) -> None:
+    """Write cells for only the batches that have finished since the last export into that folder."""
+    print(migration.export_new_batches(Warehouse(spark, args.tables), args.into))

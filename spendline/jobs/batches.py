@@ -5,27 +5,33 @@ sums those saved rows and records it as finished. A job that stops in between is
 ledger alone, and running a batch again replaces its own rows. Any number of batches share one pass.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.times import HOUR
+from spendline.functions.numbers import LONG_MIN
+from spendline.functions.times import HOUR, day_bin_of
 from spendline.operators.frames import cached, literal_rows, run_together
 from spendline.operators.ledger import kept_rows, unusable_rows
 from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, on_topic
-from spendline.operators.rollups import batch_totals, hourly_sums
+from spendline.operators.rollups import batch_totals, hourly_sums, merged_hours
 from spendline.operators.schedule import with_drain
+from spendline.sources import tables
 from spendline.sources.datasets import claim_datasets
 from spendline.sources.staging import read_staging
-from spendline.sources.tables import DATASETS, HOURLY, INVALID_MESSAGES, LEDGER, SUMMARIES, TOTALS, UNUSABLE_EVENTS
-from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
+from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, MERGED_HOURS, TOTALS, UNUSABLE_EVENTS
+from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse, days_between
 
 # How far back the main run and a rerun from staged files reach.
 MAIN_WINDOW_S = 10 * HOUR
 RERUN_WINDOW_S = 6 * HOUR
 
+# Batches that nobody names are numbered from here, so that they never take the id of a scheduled one.
+FIRST_UNNAMED_ID = 10**15
+
 
 class Batch(NamedTuple):
     """One run of the pipeline. It keeps the transactions with ``from_s < epoch_s < to_s``."""
@@ -65,10 +71,33 @@ def recorded_batches(snapshot: Snapshot, finished: bool) -> list[Batch]:
     return [Batch(key, *record["window"]) for key, record in records.items() if record["finished"] == finished]
 
 
+def batch_rows(snapshot: Snapshot, table: Table, batches: Sequence[Batch]) -> DataFrame:
+    """What ``batches`` saved in one of the three tables. Only their own days and backfilled ones are read."""
+    saved_days, days = snapshot.partitions(table), set(snapshot.progress.get("backfilled_days", []))
+    days.update(*(days_between(saved_days, batch.from_s, batch.to_s + 1) for batch in batches))
+    return snapshot.read(table, days).where(in_batches(batch.batch_id for batch in batches))
+
+
+def expired_before_s(snapshot: Snapshot) -> int:
+    """The time before which the ledger no longer holds transactions."""
+    return snapshot.progress.get("expired_before_s", LONG_MIN)
+
+
+@contextmanager
+def changing_ledger(warehouse: Warehouse, only: Sequence[Batch] | None = None) -> Iterator[Draft]:
+    """A change to the ledger rows of any batch, or ``only`` some, that keeps the merged hours equal to them."""
+    with warehouse.change() as draft:
+        yield draft
+        merged, first_day = draft.progress.get("merged_batches", []), str(day_bin_of(expired_before_s(draft)))
+        days = {day for day in draft.changed_partitions(LEDGER) if day >= first_day}
+        if days and merged and (only is None or any(batch.batch_id in merged for batch in only)):
+            draft.replace(MERGED_HOURS, merged_hours(draft.read(LEDGER, days).where(in_batches(merged))), days)
+
+
 def start_batches(warehouse: Warehouse, events: DataFrame, batches: Sequence[Batch]) -> None:
     """Save the ledger rows of ``batches``, taken from the events that carry their ``batch_id``."""
     own_events = events.where(in_batches(batch.batch_id for batch in batches))
-    with warehouse.change() as draft:
+    with changing_ledger(warehouse, batches) as draft:
         _record_start(draft, batches)
         _save(draft, LEDGER, kept_rows(own_events, _windows(warehouse.spark, batches)), batches)
 
@@ -89,26 +118,42 @@ def load_batches(warehouse: Warehouse, events: DataFrame, batches: Sequence[Batc
     finish_batches(warehouse)
 
 
-def process_batch(warehouse: Warehouse, messages: DataFrame, batch: Batch, topic: str = SPEND_TOPIC) -> None:
-    """Run or replay one batch over a topic of ``messages``. Invalid ones are quarantined whole."""
-    with warehouse.change() as draft:
-        _save_messages(draft, on_topic(messages, topic).withColumn("batch_id", F.lit(batch.batch_id)), [batch])
+def process_batch(
+    warehouse: Warehouse,
+    messages: DataFrame,
+    batch: Batch,
+    topic: str = SPEND_TOPIC,
+    published_after_s: int | None = None,
+) -> None:
+    """Run or replay one batch over a topic of ``messages``. Invalid ones are quarantined whole, each only once.
+
+    With ``published_after_s``, such as the time of the last run, earlier messages are not even read.
+    """
+    queued = on_topic(messages, topic).withColumn("batch_id", F.lit(batch.batch_id))
+    if published_after_s is not None:
+        queued = queued.where(F.col("published_s") > published_after_s)
+    with changing_ledger(warehouse, [batch]) as draft:
+        _save_messages(draft, queued, [batch])
     finish_batches(warehouse)
 
 
 def add_batch(draft: Draft, messages: DataFrame, from_s: int, to_s: int) -> None:
-    """Take both steps for ``messages`` within the caller's change, as a batch with the next unused id."""
-    batch = Batch(max(batch_records(draft), default=-1) + 1, from_s, to_s)
+    """Take both steps for ``messages`` within the caller's change, as the next unnamed batch."""
+    batch = Batch(max([FIRST_UNNAMED_ID - 1, *batch_records(draft)]) + 1, from_s, to_s)
     ledger = _save_messages(draft, messages.withColumn("batch_id", F.lit(batch.batch_id)), [batch])
     _save_sums(draft, ledger, [batch])
 
 
 def reset_and_load(
-    warehouse: Warehouse, messages: DataFrame, now_s: int, window_s: int = MAIN_WINDOW_S, topic: str = SPEND_TOPIC
+    warehouse: Warehouse,
+    messages: DataFrame,
+    now_s: int,
+    window_s: int = MAIN_WINDOW_S,
+    topic: str = SPEND_TOPIC,
+    keep_imported: bool = False,
 ) -> None:
     """Discard the saved tables and load the window that ends at ``now_s``. Readers never see them empty between."""
-    with warehouse.change() as draft:
-        _reset(draft)
+    with _starting_afresh(warehouse, keep_imported) as draft:
         add_batch(draft, on_topic(messages, topic), now_s - window_s, now_s)
 
 
@@ -141,11 +186,10 @@ def _published_for(due: Sequence[Row], schedule: Sequence[Row]) -> Column:
     return (published > max(earlier)) & (published <= last_s) if earlier else published <= last_s
 
 
-def full_refresh(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> None:
+def full_refresh(warehouse: Warehouse, events: DataFrame, runs: DataFrame, keep_imported: bool = False) -> None:
     """Discard the saved tables and rebuild every batch from retained events, all as one change."""
     batches = scheduled_batches(runs)
-    with warehouse.change() as draft:
-        _reset(draft)
+    with _starting_afresh(warehouse, keep_imported) as draft:
         _record_start(draft, batches)
         run_together(
             warehouse.spark,
@@ -172,11 +216,13 @@ def _save_messages(draft: Draft, messages: DataFrame, batches: Sequence[Batch])
     spark = draft.warehouse.spark
     _record_start(draft, batches)
     from_s, to_s = _span(batches)
+    quarantined = draft.read(INVALID_MESSAGES).where(~in_batches(batch.batch_id for batch in batches))
     with cached(decoded_for_saving(messages).where(f"NOT valid OR epoch_s BETWEEN {from_s:d} AND {to_s:d}")) as decoded:
+        invalid = decoded.where("NOT valid").join(quarantined, ["seq", "topic"], "left_anti")
         ledger, _ = run_together(
             spark,
             lambda: _save(draft, LEDGER, kept_rows(decoded, _windows(spark, batches)), batches),
-            lambda: _save(draft, INVALID_MESSAGES, decoded.where("NOT valid"), batches),
+            lambda: _save(draft, INVALID_MESSAGES, invalid, batches),
         )
     return ledger
 
@@ -212,10 +258,26 @@ def _record_start(draft: Draft, batches: Sequence[Batch]) -> None:
         records[str(batch_id)] = BatchRecord(window=window, starts=starts, finished=False, summarized=False)
 
 
-def _reset(draft: Draft) -> None:
-    for table in (*DATASETS, *SUMMARIES, INVALID_MESSAGES, UNUSABLE_EVENTS):
-        draft.clear(table)
-    draft.progress.pop("batches", None)
+@contextmanager
+def _starting_afresh(warehouse: Warehouse, keep_imported: bool) -> Iterator[Draft]:
+    """A change that begins without the three tables or anything derived from them, whatever fed them.
+
+    Imported history goes too unless it is to be kept. Where hours were being merged, the new batches' are.
+    """
+    derived = (MERGED_HOURS, tables.LIFETIME_TOTALS, *tables.SUMMARIES)
+    discarded = [*tables.DATASETS, *derived, INVALID_MESSAGES, UNUSABLE_EVENTS, tables.UNRECOVERED_EVENTS]
+    forgotten = ["batches", "fed_by", "ingested_to_s", "backfilled_days", "expired_before_s"]
+    if not keep_imported:
+        discarded += [*tables.IMPORTED.values(), tables.UNREADABLE_CELLS]
+        forgotten += ["cut_over_s"]
+    with changing_ledger(warehouse) as draft:
+        for table in discarded:
+            draft.clear(table)
+        for key in forgotten:
+            draft.progress.pop(key, None)
+        yield draft
+        if "merged_batches" in draft.progress:
+            draft.progress["merged_batches"] = sorted(batch_records(draft))
 
 
 def _span(batches: Sequence[Batch]) -> tuple[int, int]:

@@ -1,15 +1,16 @@
-"""Upkeep of saved tables: merging hours across batches, recovering lost rows, compacting files and checking sums."""
+"""Upkeep of saved tables: merging hours, recovering lost rows, expiring old ones, compacting and checking sums."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import money_sum
-from spendline.jobs.batches import batch_records, finish_batches, in_batches
+from spendline.functions.times import DAY, day_bin_of
+from spendline.jobs.batches import batch_records, changing_ledger, expired_before_s, finish_batches, in_batches
 from spendline.operators.frames import except_all, run_together
-from spendline.operators.ledger import TRANSACTION, complete_rows, kept_rows, with_outcome
-from spendline.operators.rollups import batch_totals, hourly_sums
+from spendline.operators.ledger import TRANSACTION, complete_rows, with_outcome
+from spendline.operators.rollups import batch_totals, hourly_sums, merged_hours
 from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
 from spendline.sources.datasets import claim_datasets, read_datasets
 from spendline.sources.tables import (
@@ -23,24 +24,22 @@ from spendline.sources.tables import (
 )
 from spendline.sources.warehouse import Draft, Snapshot, Table, Warehouse
 
+RETENTION_DAYS = 14
 
-def merge_batches(warehouse: Warehouse, events: DataFrame, runs: DataFrame, batch_ids: Iterable[int]) -> list[int]:
-    """Add the given batches to ``MERGED_HOURS`` and return those that had not been applied before.
 
-    The applied ids are published with the table itself, so no stop or rerun can add a batch twice.
+def merge_batches(warehouse: Warehouse, batch_ids: Iterable[int] | None = None) -> list[int]:
+    """Add the ledger's batches, or the given ones, to ``MERGED_HOURS`` and return those that were new to it.
+
+    The applied ids are published with the table itself, so no stop or rerun can add a batch twice. From then on,
+    a job that changes a batch's ledger rows corrects its merged hours in the same step.
     """
     with warehouse.change() as draft:
-        applied = draft.progress.get("merged_batches", [])
-        new = sorted(set(batch_ids) - set(applied))
-        if new:
-            per_batch = hourly_sums(kept_rows(events.where(in_batches(new)), runs), "batch_id")
-            draft.upsert(
-                MERGED_HOURS,
-                per_batch.withColumnRenamed("batch_id", "last_batch_id"),
-                events=F.sum("events"),
-                spend=F.sum("spend"),
-                last_batch_id=F.max("last_batch_id"),
-            )
+        applied, ledger = draft.progress.get("merged_batches", []), draft.read(LEDGER)
+        if batch_ids is None:
+            batch_ids = ledger.agg(F.collect_set("batch_id")).first()[0]
+        if new := sorted(set(batch_ids) - set(applied)):
+            draft.upsert(MERGED_HOURS, merged_hours(ledger.where(in_batches(new))))
+            draft.fold(MERGED_HOURS)
             draft.progress["merged_batches"] = sorted(applied + new)
     return new
 
@@ -50,15 +49,17 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
 
     A row is recovered if its time lies inside the schedule as a whole, and keeps its ``batch_id``. The
     other dropped rows are set aside. What the ledger already holds outside its batch's window has been
-    recovered before and is subtracted copy for copy, so a second backfill adds nothing.
+    recovered before and is subtracted copy for copy, so a second backfill adds nothing. That cannot be told
+    for times that have expired, so their rows are set aside too.
     """
     from_s, to_s = schedule_span(runs)
     dropped = with_outcome(events, runs).where("outcome != 'kept'").withColumnRenamed("outcome", "reason")
-    recoverable = (F.col("reason") != "incomplete") & (F.col("epoch_s") > from_s) & (F.col("epoch_s") < to_s)
-    columns = [*TRANSACTION, "batch_id"]
+    columns, time = [*TRANSACTION, "batch_id"], F.col("epoch_s")
     finish_batches(warehouse)
-    with warehouse.change() as draft:
+    with changing_ledger(warehouse) as draft:
         claim_datasets(draft, "batches")
+        retained = time >= expired_before_s(draft)
+        recoverable = (F.col("reason") != "incomplete") & (time > from_s) & (time < to_s) & retained
         recovered_before = with_outcome(draft.read(LEDGER), runs).where("outcome != 'kept'")
         missing = except_all(dropped.where(recoverable).select(columns), recovered_before.select(columns))
         added, _ = run_together(
@@ -69,10 +70,12 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
         stamped = added.join(runs, "batch_id", "left").withColumn("as_of_s", F.coalesce("to_s", F.lit(to_s)))
         run_together(
             warehouse.spark,
-            lambda: draft.upsert(HOURLY, hourly_sums(added, "batch_id"), spend=F.sum("spend")),
-            lambda: draft.upsert(TOTALS, batch_totals(stamped), spend=F.sum("spend")),
+            lambda: draft.upsert(HOURLY, hourly_sums(added, "batch_id")),
+            lambda: draft.upsert(TOTALS, batch_totals(stamped)),
             lambda: _outdate_summaries(draft, added),
         )
+        days = set(draft.progress.get("backfilled_days", [])).union(*map(draft.changed_partitions, DATASETS))
+        draft.progress["backfilled_days"] = sorted(days)
     return added
 
 
@@ -91,8 +94,25 @@ def rewindow(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     return window_totals(assigned)
 
 
+def expire_transactions(warehouse: Warehouse, now_s: int, keep_days: int = RETENTION_DAYS) -> int:
+    """Take the transactions before the UTC day ``keep_days`` ago out of the ledger, and return that cutoff.
+
+    Stopped batches are finished first, so the hourly sums and totals go on answering for all history. Whole days
+    leave in one step and no row is rewritten. Their folders are then among the superseded ones.
+    """
+    cutoff_s = (now_s // DAY - keep_days) * DAY
+    finish_batches(warehouse)
+    with warehouse.change() as draft:
+        first_day = str(day_bin_of(cutoff_s))
+        draft.clear(LEDGER, {day for day in draft.partitions(LEDGER) if day < first_day})
+        if day_bin_of(cutoff_s - 1) == day_bin_of(cutoff_s):
+            draft.discard(LEDGER, F.col("epoch_s") < cutoff_s)
+        draft.progress["expired_before_s"] = max(cutoff_s, expired_before_s(draft))
+    return cutoff_s
+
+
 def compact(warehouse: Warehouse, table: Table = LEDGER) -> list[str]:
-    """Rewrite each day that several writes have added to as few sorted files, and return those days.
+    """Rewrite each fragmented day as few files that hold consecutive ranges of users, and return those days.
 
     The new files take over in one step once they are complete, so a stop loses nothing.
     """
@@ -111,3 +131,16 @@ def batch_balances(snapshot: Snapshot) -> DataFrame:
             *(money_sum(F.when(held, F.col("spend"))).alias(f"{name}_spend") for name, held in held_by.items()),
         )
     )
+
+
+def imbalances(snapshot: Snapshot) -> DataFrame:
+    """The batches and users whose hourly sums differ from their totals, or from the ledger where it has not expired."""
+
+    def excess_of_hourly(other: Table, compared: Column) -> Column:
+        signed = F.expr(f"CASE dataset WHEN '{HOURLY.name}' THEN spend WHEN '{other.name}' THEN -spend END")
+        return F.sum(F.when(compared, signed)).alias(f"over_{other.name}")
+
+    retained = F.col("time_s") >= expired_before_s(snapshot)
+    excesses = excess_of_hourly(LEDGER, retained), excess_of_hourly(TOTALS, F.lit(True))
+    compared = read_datasets(snapshot).groupBy("batch_id", "user_id").agg(*excesses)
+    return compared.where("over_ledger != 0 OR over_totals != 0")

@@ -1,11 +1,13 @@
 """Jobs at the queue's two ends: publishing transactions as messages, and staging messages as CSV."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendline.operators.frames import cached, run_together
 from spendline.operators.ledger import complete_rows, incomplete_rows
 from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, encode_messages, on_topic
-from spendline.sources.staging import write_staging
+from spendline.operators.routing import received_by
+from spendline.sources.staging import stagings, write_csv_files
 from spendline.sources.topics import topic_inbox
 
 
@@ -25,6 +27,30 @@ def stage_messages(messages: DataFrame, staging_dir: str, topic: str = SPEND_TOP
 
     Invalid messages go, with their payloads, to Parquet files in ``_invalid`` beside the CSV files.
     """
-    with cached(decoded_for_saving(on_topic(messages, topic))) as decoded:
+    staged = stagings(messages.sparkSession, staging_dir)
+    with staged.add() as (folder, _):
+        _stage(on_topic(messages, topic), folder)
+    return staged.last()
+
+
+def stage_pending(messages: DataFrame, calls: DataFrame, subscription_id: str, staging_dir: str) -> str:
+    """Like ``stage_messages``, for what a subscription received since its last run; that may be nothing.
+
+    Messages must reach the log in order of ``seq``. The last one taken is recorded in the staging itself, so a stop
+    neither loses nor repeats any, and earlier ones are skipped at the scan.
+    """
+    staged = stagings(messages.sparkSession, staging_dir)
+    with staged.add() as (folder, progress):
+        taken_to = progress.setdefault("taken_to_seq", {})
+        new = messages.where(F.col("seq") > taken_to[subscription_id]) if subscription_id in taken_to else messages
+        _stage(received_by(new, calls, subscription_id), folder)
+        if (last_seq := new.agg(F.max("seq")).first()[0]) is not None:
+            taken_to[subscription_id] = last_seq
+    return staged.last()
+
+
+def _stage(messages: DataFrame, folder: str) -> None:
+    with cached(decoded_for_saving(messages)) as decoded:
+        write_csv_files(decoded.where("valid"), folder)
         invalid = decoded.where("NOT valid").select(*messages.columns, "reason")
-        return write_staging(decoded.where("valid"), invalid, staging_dir)
+        invalid.hint("rebalance").write.parquet(f"{folder}/_invalid/messages")

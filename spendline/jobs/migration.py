@@ -2,9 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendline.functions.times import HOUR
+from spendline.jobs.batches import batch_rows, recorded_batches
 from spendline.operators.cells import (
     FAMILY_DATASETS,
     encode_cells,
@@ -13,19 +15,26 @@ from spendline.operators.cells import (
     parse_cells,
     readable_cells,
 )
-from spendline.operators.frames import in_ranges, run_together
-from spendline.sources.tables import IMPORTED, UNREADABLE_CELLS
+from spendline.operators.frames import in_ranges, run_together, union_all
+from spendline.sources.datasets import as_dataset
+from spendline.sources.files import Editions, literal_path
+from spendline.sources.tables import DATASETS, IMPORTED, UNREADABLE_CELLS
 from spendline.sources.warehouse import Draft, Table, Warehouse
 
 RUN_LENGTH_S = 600
 
 
-def import_cells(warehouse: Warehouse, cells: DataFrame) -> None:
+def import_cells(warehouse: Warehouse, cells: DataFrame, cut_over_s: int) -> None:
     """Add an export to typed ledger, hourly and totals tables, and quarantine the cells that cannot be read.
 
     Every version stays. A version that was imported before is skipped, so exports may repeat or overlap.
+    Imported rows answer for the times before ``cut_over_s`` and batches from it on, so nothing counts twice
+    where both hold the same transactions. It must be a full hour, since an hourly sum cannot be split.
     """
+    if cut_over_s % HOUR:
+        raise ValueError(f"the cut-over must be a full hour, not {cut_over_s}")
     with warehouse.change() as draft:
+        draft.progress["cut_over_s"] = cut_over_s
         imports = [partial(_add_new, draft, UNREADABLE_CELLS, parse_cells(cells).where("reason IS NOT NULL"))]
         for dataset, table in IMPORTED.items():
             rows = readable_cells(in_dataset(cells, dataset.name)).withColumnRenamed("time_s", table.time)
@@ -50,7 +59,28 @@ def export_cells(datasets: DataFrame, output_dir: str) -> DataFrame:
         ranges.sortWithinPartitions("row_key").write.parquet(f"{output_dir}/column_family={family}")
 
     run_together(cells.sparkSession, *(partial(write_family, family) for family in FAMILY_DATASETS))
-    return cells.sparkSession.read.schema(cells.schema).parquet(output_dir).select(cells.columns)
+    return read_cells(cells.sparkSession, output_dir)
+
+
+def read_cells(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The cells of one export."""
+    reader = spark.read.schema("row_key string, column_family string, batch_id bigint, cell_value string")
+    return reader.parquet(literal_path(export_dir)).select("row_key", "column_family", "batch_id", "cell_value")
+
+
+def export_new_batches(warehouse: Warehouse, exports_dir: str) -> str:
+    """Export the finished batches that no earlier export took to the next ``export-<n>``, and return that folder.
+
+    Versions add up in the store, so a batch is exported only once, even if it is replayed or backfilled later.
+    An export appears together with its record of the batches taken, so after a stop the next one takes them all.
+    """
+    snapshot, exports = warehouse.snapshot(), Editions(warehouse.spark, exports_dir, "export")
+    with exports.add() as (folder, progress):
+        taken = set(progress.get("batches", []))
+        new = [batch for batch in recorded_batches(snapshot, finished=True) if batch.batch_id not in taken]
+        export_cells(union_all(as_dataset(batch_rows(snapshot, t, new), t.name, t.time) for t in DATASETS), folder)
+        progress["batches"] = sorted(taken | {batch.batch_id for batch in new})
+    return exports.last()
 
 
 def remove_replays(cells: DataFrame, output_dir: str, run_length_s: int = RUN_LENGTH_S) -> DataFrame:
@@ -61,4 +91,4 @@ def remove_replays(cells: DataFrame, output_dir: str, run_length_s: int = RUN_LE
     marked = mark_replays(in_dataset(cells, "ledger"), run_length_s)
     judged = marked.select(*cells.columns, F.expr("IF(replayed, 'removed', 'kept') AS verdict"))
     judged.write.partitionBy("verdict").parquet(output_dir)
-    return cells.sparkSession.read.schema(judged.schema).parquet(output_dir)
+    return cells.sparkSession.read.schema(judged.schema).parquet(literal_path(output_dir))

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import money_sum, or_zero
+from spendline.functions.times import day_bin, day_bin_of, zone_or_utc
 from spendline.operators import requests as answers
+from spendline.operators.cells import in_dataset
 from spendline.operators.frames import literal_rows, union_all
-from spendline.operators.presentation import dashboard_panels
-from spendline.sources.datasets import as_dataset, read_history
+from spendline.operators.presentation import dashboard_panels, with_viewer_zone
+from spendline.operators.ranges import by_day
+from spendline.sources.datasets import as_dataset, history_days, read_as_saved, read_days, read_history
+from spendline.sources.files import literal_path, materialize
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER
 from spendline.sources.warehouse import Snapshot, Table
 
-_MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_BROADCAST_ROW = 64
-
 
 def resolve_range(spark: SparkSession, from_expr: str | None, to_expr: str | None, now_s: int) -> tuple[int, int]:
     """Two typed bounds as epoch seconds, by the same rules as a table of requests."""
@@ -36,8 +37,22 @@ def user_series(snapshot: Snapshot, table: Table, user_id: str, from_s: int, to_
 
 
 def point_lookup(snapshot: Snapshot, table: Table, user_id: str, at_s: int) -> DataFrame:
-    """Every amount saved at exactly one user and time; no rows on a miss."""
-    return user_series(snapshot, table, user_id, at_s, at_s + 1)
+    """Every amount saved at exactly one user and time, the newest write first; no rows on a miss."""
+    rows = read_as_saved(snapshot, table, {str(day_bin_of(at_s))})
+    found = rows.where((F.col("user_id") == user_id) & (F.col(table.time) == at_s))
+    return found.orderBy(F.desc("batch_id"), "spend").select(table.time, "spend")
+
+
+def point_lookups(snapshot: Snapshot, lookups: DataFrame) -> DataFrame:
+    """Every row saved at exactly each lookup's family, user and time. Only the days asked about are read."""
+    days = set(lookups.agg(F.collect_set(day_bin("at_s").cast("string"))).first()[0])
+
+    def found_in(table: Table) -> DataFrame:
+        asked = in_dataset(lookups, table.name).withColumnRenamed("at_s", "time_s")
+        rows = as_dataset(read_as_saved(snapshot, table, days), table.name, table.time)
+        return rows.join(asked, ["user_id", "time_s"]).select("lookup_id", "dataset", "batch_id", "spend")
+
+    return union_all(map(found_in, DATASETS))
 
 
 def range_sum(snapshot: Snapshot, user_id: str, from_s: int, to_s: int, table: Table = HOURLY) -> DataFrame:
@@ -60,37 +75,36 @@ def admit_requests(requests: DataFrame, log_dir: str) -> DataFrame:
     """Resolve requests, log them to a new folder under ``status=ok`` or ``status=rejected``, and return the former."""
     judged = answers.with_status(answers.resolve_requests(requests))
     judged.write.partitionBy("status").parquet(log_dir)
-    return requests.sparkSession.read.schema(judged.schema).parquet(log_dir).where("status = 'ok'")
+    return requests.sparkSession.read.schema(judged.schema).parquet(literal_path(log_dir)).where("status = 'ok'")
 
 
 class RequestDesk:
     """Answers a table of accepted requests from one version of the saved tables.
 
-    Only the days that some request reaches into are read. If the requests are few enough to
-    broadcast their users, everyone else's rows are dropped at the scan too.
+    Each range is cut to the days that the tables have. Only the days that some request reaches into are read,
+    and of those only the rows of the users who are asked about on that day go any further. The cut ranges are
+    written out, so that Spark decides by their true size whether to broadcast them.
     """
 
     def __init__(self, snapshot: Snapshot, requests: DataFrame):
         self._snapshot, self._requests = snapshot, requests
-        self._ranges = requests.where("from_s < to_s")
-        size = F.sum(F.octet_length("user_id") + _BYTES_PER_BROADCAST_ROW)
-        scope = self._ranges.agg(F.min("from_s"), F.max("to_s"), size).first()
-        self._from_s, self._to_s, self._user_bytes = (value or 0 for value in scope)
+        saved_days = history_days(snapshot, LEDGER) | history_days(snapshot, HOURLY)
+        self._range_days = materialize(by_day(requests.select(*answers.RANGE, "tz"), saved_days), "ranges")
+        self._days = set(self._range_days.agg(F.collect_set(F.col("day").cast("string"))).first()[0])
 
     def _rows(self, table: Table) -> DataFrame:
-        rows = read_history(self._snapshot, table, self._from_s, self._to_s)
-        if self._user_bytes > _MAX_BROADCAST_BYTES:
-            return rows
-        return rows.join(F.broadcast(self._ranges.select("user_id")), "user_id", "left_semi")
+        return read_days(self._snapshot, table, self._days)
 
     def lists(self) -> DataFrame:
-        return answers.list_answers(self._requests, self._rows(LEDGER))
+        return answers.list_answers(self._range_days, self._rows(LEDGER))
 
     def hours(self) -> DataFrame:
-        return answers.hour_answers(self._requests, self._rows(HOURLY))
+        return answers.hour_answers(self._range_days, self._rows(HOURLY))
 
     def sums(self) -> DataFrame:
-        return answers.with_hourly_total(self._requests.select(answers.RANGE), self._rows(HOURLY))
+        asked_about = self._rows(HOURLY).join(self._range_days, ["user_id", "day"], "left_semi")
+        return answers.with_hourly_total(self._requests.select(answers.RANGE), asked_about)
 
     def dashboards(self) -> DataFrame:
-        return dashboard_panels(self._requests, self._rows(LEDGER), self._rows(HOURLY))
+        view_days = self._range_days.withColumn("zone", zone_or_utc(self._requests.sparkSession, "tz"))
+        return dashboard_panels(with_viewer_zone(self._requests), view_days, self._rows(LEDGER), self._rows(HOURLY))

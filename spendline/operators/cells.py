@@ -114,11 +114,15 @@ def hourly_corrections(cells: DataFrame) -> DataFrame:
 
 
 def key_ranges(cells: DataFrame, ranges: int) -> DataFrame:
-    """Cut the cells, in key order, into ``ranges`` of equal size, and give each one's first and last key."""
+    """Cut the row keys, in order, into up to ``ranges`` with about as many cells each, and give their outer keys.
+
+    A key goes whole to the range in which its first cell falls, so a range that one key would fill is missing.
+    """
     numbered = number_rows(cells.select("row_key"), [], ["row_key"], "position")
+    keys = numbered.groupBy("row_key").agg(F.min("position").alias("position"), F.count("*").alias("cells"))
     range_no = quotient((F.col("position") - 1) * ranges, max(cells.count(), 1))
-    return numbered.groupBy(range_no.alias("range_no")).agg(
-        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("cells")
+    return keys.groupBy(range_no.alias("range_no")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.sum("cells").alias("cells")
     )
 
 

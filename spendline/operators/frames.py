@@ -49,13 +49,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+def in_ranges(rows: DataFrame, *order: Column | str, ranges: int | None = None) -> DataFrame:
     """Partition rows into even, consecutive ranges of ``order``, cutting a busy key into as many as it needs.
 
     The partition that a row came from breaks ties, so even copies of one row can be cut apart.
     Unlike a random salt, it is the same when a lost task is run again.
     """
-    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    arguments = [*order, "_source"] if ranges is None else [ranges, *order, "_source"]
+    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*arguments).drop("_source")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

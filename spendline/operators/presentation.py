@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero
 from spendline.functions.times import YEAR_2100_S, local_clock_text, local_datetime_text, zone_or_utc
-from spendline.operators.frames import union_all
 from spendline.operators.ranges import range_join
 from spendline.operators.requests import RANGE
 
@@ -36,27 +35,27 @@ def summary_line() -> Column:
     return F.when((F.least("from_s", "to_s") >= 0) & (F.greatest("from_s", "to_s") < YEAR_2100_S), line)
 
 
-def dashboard_panels(requests: DataFrame, ledger: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The ``table``, ``chart`` and ``sum`` panel of each accepted request, in its viewer's time zone."""
-    views, zone = with_viewer_zone(requests), F.col("zone")
-    table = range_join(views, ledger, "epoch_s")
-    chart = range_join(views, hourly, "hour_s")
-    every_view = chart.unionByName(views, allowMissingColumns=True)
-    sums = every_view.groupBy(*views.columns).agg(or_zero(money_sum("spend")).alias("total"))
-    return union_all(
-        [
-            _panel(table, "table", "epoch_s", local_datetime_text("epoch_s", zone), "spend"),
-            _panel(chart, "chart", "hour_s", local_clock_text("hour_s", zone), "spend"),
-            _panel(sums, "sum", "to_s", summary_line(), "total"),
-        ]
+def dashboard_panels(views: DataFrame, view_days: DataFrame, ledger: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The ``table``, ``chart`` and ``sum`` panel of each range ``with_viewer_zone``, given also cut by day.
+
+    A chart's points, whose number the calendar bounds, are gathered once for both the chart and its sum.
+    """
+    zone, time = F.col("zone"), F.col("epoch_s")
+    table = range_join(view_days, ledger, "epoch_s").select(
+        "request_id", F.inline(F.array(_panel_row("table", time, local_datetime_text(time, zone), F.col("spend"))))
+    )
+    points = range_join(view_days, hourly, "hour_s").select(*views.columns, F.struct("hour_s", "spend").alias("point"))
+    charts = (
+        points.unionByName(views, allowMissingColumns=True)
+        .groupBy(*views.columns)
+        .agg(F.collect_list("point").alias("points"), or_zero(money_sum("point.spend")).alias("total"))
     )
+    chart = F.transform("points", lambda p: _panel_row("chart", p.hour_s, local_clock_text(p.hour_s, zone), p.spend))
+    total = _panel_row("sum", F.col("to_s"), summary_line(), F.col("total"))
+    return table.unionByName(charts.select("request_id", F.inline(F.concat(chart, F.array(total)))))
 
 
-def _panel(rows: DataFrame, panel: str, time: str, label: Column, amount: str) -> DataFrame:
-    return rows.select(
-        "request_id",
-        F.lit(panel).alias("panel"),
-        F.col(time).alias("time_s"),
-        label.alias("label"),
-        F.col(amount).cast(MONEY_SUM).alias("spend"),
+def _panel_row(panel: str, time: Column, label: Column, amount: Column) -> Column:
+    return F.struct(
+        F.lit(panel).alias("panel"), time.alias("time_s"), label.alias("label"), amount.cast(MONEY_SUM).alias("spend")
     )

@@ -4,42 +4,40 @@ A table of ranges has one row per ``request_id`` with a ``user_id`` and the boun
 (included) and ``to_s`` (excluded).
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import quotient
-from spendline.functions.times import DAY, HOUR, day_bin
+from spendline.functions.times import day_bin
 
 
-def range_join(ranges: DataFrame, facts: DataFrame, time: str) -> DataFrame:
-    """Pair each range with its user's rows of ``facts`` whose ``time`` lies in it.
+def by_day(ranges: DataFrame, days: Iterable[str]) -> DataFrame:
+    """Each range once for every one of the given ISO ``days`` that it reaches into, as ``day``.
 
-    Joining on the user alone would compare every request of a busy user with all of that user's
-    rows. Instead a range meets one summary row per day on which its user was active and then asks
-    for just those hours, so that only rows in its first and last hour are compared in vain and a
-    range of decades costs no more than the data in it.
+    Given the days that a table has, a range of decades costs no more than the data in it.
     """
-    active_days = (
-        facts.groupBy("user_id", quotient(time, DAY))
-        .agg(F.min(time).alias("_first_s"), F.max(time).alias("_last_s"))
-        .select("user_id", "_first_s", "_last_s")
-    )
-    hours = F.sequence(
-        quotient(F.greatest("from_s", "_first_s"), HOUR), quotient(F.least(F.col("to_s") - 1, "_last_s"), HOUR)
-    )
-    probes = (
-        ranges.where("from_s < to_s")
-        .join(active_days, "user_id")
-        .where("from_s <= _last_s AND _first_s < to_s")
-        .select(*ranges.columns, F.explode(hours).alias("_hour"))
-    )
-    return (
-        probes.join(facts.withColumn("_hour", quotient(time, HOUR)), ["user_id", "_hour"])
-        .where(f"from_s <= {time} AND {time} < to_s")
-        .drop("_hour")
-    )
+    stretches: list[dict[str, date]] = []
+    for day in sorted(map(date.fromisoformat, days)):
+        if not stretches or stretches[-1]["last"] < day - timedelta(1):
+            stretches.append({"first": day})
+        stretches[-1]["last"] = day
+    known = F.from_json(F.lit(json.dumps(stretches, default=str)), "array<struct<first: date, last: date>>")
+    first, last = day_bin("from_s"), day_bin(F.col("to_s") - 1)
+    reached = F.filter(known, lambda stretch: (stretch["first"] <= last) & (first <= stretch["last"]))
+    inside = F.transform(reached, lambda s: F.sequence(F.greatest(first, s["first"]), F.least(last, s["last"])))
+    return ranges.withColumn("day", F.explode(F.when(F.expr("from_s < to_s"), F.flatten(inside))))
+
+
+def range_join(range_days: DataFrame, facts: DataFrame, time: str) -> DataFrame:
+    """Pair ranges that were cut ``by_day`` with their user's facts whose ``time`` lies in them.
+
+    Facts carry the ``day`` of their time. Joining on the user alone would compare every request of a busy user
+    with all of that user's rows; this way only rows in a range's first and last day are compared in vain.
+    """
+    return facts.join(range_days, ["user_id", "day"]).where(f"from_s <= {time} AND {time} < to_s")
 
 
 def sums_before(points: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, **sums: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Range requests: resolving their bounds, and the list, hourly series and sum that answer them.
 
-The answering operators take accepted requests. Lower bounds are included and upper bounds excluded.
+The answering operators take accepted requests, or as ``range_days`` their ranges cut by day.
+Lower bounds are included and upper bounds excluded.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from spendline.functions.bounds import resolve_bound
 from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero, quotient
-from spendline.functions.times import DAY, next_full_hour
+from spendline.functions.times import DAY, day_bin, next_full_hour
 from spendline.operators.frames import cached, with_fields
 from spendline.operators.ordering import number_rows
-from spendline.operators.ranges import range_join, sums_before
+from spendline.operators.ranges import by_day, range_join, sums_before
 from spendline.operators.rollups import events_and_spend
+from spendline.sources.files import materialize
 
 # The bounds of a request that names none: the last hour.
 DEFAULT_FROM = "-1h"
@@ -51,17 +53,17 @@ def reading_order() -> list[Column]:
     return [F.asc("epoch_s"), F.desc("batch_id"), F.asc("spend")]
 
 
-def list_answers(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+def list_answers(range_days: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request's transactions, with their ``position`` in reading order."""
-    matches = range_join(requests.select(RANGE), ledger, "epoch_s").select("request_id", "epoch_s", "batch_id", "spend")
+    matches = range_join(range_days, ledger, "epoch_s").select("request_id", "epoch_s", "batch_id", "spend")
     with cached(matches):
         numbered = number_rows(matches, ["request_id"], reading_order(), "position")
     return numbered.select("request_id", "position", "epoch_s", "spend")
 
 
-def hour_answers(requests: DataFrame, hourly: DataFrame) -> DataFrame:
+def hour_answers(range_days: DataFrame, hourly: DataFrame) -> DataFrame:
     """Each request's hourly rows that start in its range. Each batch's share of an hour is its own row."""
-    return range_join(requests.select(RANGE), hourly, "hour_s").select("request_id", "hour_s", "batch_id", "spend")
+    return range_join(range_days, hourly, "hour_s").select("request_id", "hour_s", "batch_id", "spend")
 
 
 def _ends(time: str, **bounds: Column) -> Column:
@@ -119,26 +121,30 @@ def exact_and_hourly_totals(requests: DataFrame, ledger: DataFrame) -> DataFrame
 def served_and_final_totals(requests: DataFrame, hourly: DataFrame, runs: DataFrame) -> DataFrame:
     """The whole-hour sum from the batches drained by ``requested_s``, beside the sum from all batches.
 
-    A request meets one row per batch of its user. A batch that lies wholly in the range counts with its
-    total, and only the few that a bound cuts through are looked at hour by hour.
+    An hour waits for its drain at least so long and at most so long. The hours older than the longest wait had
+    all been served and those younger than the shortest had not, so running sums cover both. Only the few hours
+    between are looked at one by one. ``hourly`` has a ``batch_id``.
     """
-    batches = (
-        hourly.groupBy("user_id", "batch_id")
-        .agg(F.min("hour_s").alias("first_s"), F.max("hour_s").alias("last_s"), money_sum("spend").alias("whole"))
-        .join(runs.select("batch_id", "drained_s"), "batch_id")
-        .withColumnRenamed("user_id", "batch_user")
+    drained = hourly.join(runs, "batch_id").select("user_id", "hour_s", "spend", "drained_s")
+    hours = materialize(drained.withColumn("day", day_bin("hour_s")), "hours")
+    wait = F.col("drained_s").cast("decimal(20,0)") - F.col("hour_s")
+    shortest, longest, days = hours.agg(F.min(wait), F.max(wait), F.collect_set(F.col("day").cast("string"))).first()
+
+    lower, upper = F.col("from_s"), F.greatest("from_s", "to_s")
+    doubt_from, doubt_to = (
+        F.least(F.greatest(F.col("requested_s") - F.lit(waited) + 1, lower), upper).cast("bigint")
+        for waited in (longest, shortest)
     )
-    hours = hourly.selectExpr("user_id AS hour_user", "batch_id AS hour_batch", "hour_s", "spend")
-    inside = F.expr("from_s <= first_s AND last_s < to_s")
-    own_hour = F.expr("user_id = hour_user AND batch_id = hour_batch AND from_s <= hour_s AND hour_s < to_s")
-    amount = F.when(inside, F.col("whole")).otherwise(F.col("spend"))
+    ends = _ends("hour_s", lower=next_full_hour(lower), sure=next_full_hour(doubt_from), upper=next_full_hour(upper))
+    running = sums_before(requests.select("request_id", "user_id", ends), hours, ["user_id"], "hour_s", spent="spend")
+    doubtful = requests.select(*RANGE, "requested_s").withColumns({"from_s": doubt_from, "to_s": doubt_to})
+    just_served = range_join(by_day(doubtful, days), hours, "hour_s").where("drained_s <= requested_s")
     return (
-        requests.join(batches, F.expr("user_id = batch_user AND from_s <= last_s AND first_s < to_s"), "left")
-        .join(hours, own_hour & ~inside, "left")
+        running.unionByName(just_served.select("request_id", "spend"), allowMissingColumns=True)
         .groupBy("request_id")
         .agg(
-            or_zero(money_sum(F.when(F.expr("drained_s <= requested_s"), amount))).alias("served_total"),
-            or_zero(money_sum(amount)).alias("final_total"),
+            (_between("lower", "sure", "spent") + or_zero(money_sum("spend"))).cast(MONEY_SUM).alias("served_total"),
+            _between("lower", "upper", "spent").cast(MONEY_SUM).alias("final_total"),
         )
         .withColumn("stale", F.col("served_total") != F.col("final_total"))
     )

@@ -26,6 +26,12 @@ def hourly_sums(transactions: DataFrame, *keys: str) -> DataFrame:
     return transactions.groupBy("user_id", hour_start("epoch_s").alias("hour_s"), *keys).agg(*events_and_spend())
 
 
+def merged_hours(ledger: DataFrame) -> DataFrame:
+    """One row per user and hour across all batches, with the greatest of their ids as ``last_batch_id``."""
+    hours = ledger.groupBy("user_id", hour_start("epoch_s").alias("hour_s"))
+    return hours.agg(*events_and_spend(), F.max("batch_id").alias("last_batch_id"))
+
+
 def batch_totals(ledger: DataFrame) -> DataFrame:
     """Spend per user and batch, stamped with the ``as_of_s`` that the rows carry."""
     return ledger.groupBy("user_id", "batch_id", "as_of_s").agg(money_sum("spend").alias("spend"))

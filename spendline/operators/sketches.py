@@ -13,6 +13,8 @@ _KLL_K = 800
 # HLL with 2^15 registers has a standard error of about 0.6%.
 _HLL_LG_K = 15
 
+MERGED_AMOUNT_SKETCH = f"kll_merge_agg_double(sketch, {_KLL_K})"
+
 
 def amount_sketches(transactions: DataFrame, *keys: Column | str) -> DataFrame:
     """Each group's exact number of ``events`` and a mergeable ``sketch`` of its amounts."""
@@ -20,14 +22,10 @@ def amount_sketches(transactions: DataFrame, *keys: Column | str) -> DataFrame:
     return transactions.groupBy(*keys).agg(F.count("*").alias("events"), sketch.alias("sketch"))
 
 
-def merged_amount_sketch() -> Column:
-    return F.kll_merge_agg_double("sketch", _KLL_K)
-
-
 def estimated_percentiles(sketches: DataFrame, keys: Sequence[str], percents: Sequence[float] = PERCENTS) -> DataFrame:
     """Merge ``amount_sketches`` by ``keys`` and read percentiles off them. Each is an amount that occurred."""
     shares = F.array(*(F.lit(percent / 100) for percent in percents))
-    estimates = F.kll_sketch_get_quantile_double(merged_amount_sketch(), shares)
+    estimates = F.kll_sketch_get_quantile_double(F.expr(MERGED_AMOUNT_SKETCH), shares)
     merged = sketches.groupBy(*keys).agg(F.sum("events").alias("events"), estimates.alias("estimates"))
     columns = [F.get("estimates", index).alias(percentile_name(percent)) for index, percent in enumerate(percents)]
     return merged.select(*keys, "events", *columns)

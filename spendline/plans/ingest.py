@@ -7,7 +7,8 @@ from spendline.functions.times import utc_day
 from spendline.jobs import batches
 from spendline.jobs.batches import Batch
 from spendline.jobs.maintenance import batch_balances
-from spendline.jobs.messaging import stage_messages
+from spendline.jobs.messaging import stage_messages, stage_pending
+from spendline.operators.frames import union_all
 from spendline.operators.schedule import schedule_span
 from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, read_messages
 from spendline.plans.common_sql import (
@@ -15,6 +16,7 @@ from spendline.plans.common_sql import (
     DECODED_CTE,
     DRAINS_CTE,
     LEDGER_CTE,
+    MIDDLE_SQL,
     ROLLUPS_CTE,
     SUM_SQL,
     amount_sql,
@@ -104,7 +106,8 @@ def drain_pending(spark: SparkSession, data_dir: str, subscription_id: str = "ag
     middle_s = (from_s + to_s) // 2
     for stream, window in zip(replay_cut_at(log, "published_s", [middle_s]), [(from_s, middle_s), (middle_s, to_s)]):
         drain_into_batch(stream, calls, subscription_id, warehouse, *window)
-    return read_datasets(warehouse.snapshot()).select("batch_id", *_DATASET_COLUMNS)
+    counted_from_zero = (F.col("batch_id") - batches.FIRST_UNNAMED_ID).alias("batch_id")
+    return read_datasets(warehouse.snapshot()).select(counted_from_zero, *_DATASET_COLUMNS)
 
 
 DRAIN_PENDING_SQL = f"""
@@ -129,6 +132,27 @@ def stage_messages_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_MESSAGES_CSV_SQL = f"WITH {DECODED_CTE} SELECT epoch_s, user_id, spend FROM decoded"
 
 
+def stage_pending_messages(spark: SparkSession, data_dir: str, subscription_id: str = "archive") -> DataFrame:
+    """Stage a subscription's queue at the schedule's middle, at the end and once more, and return each staging."""
+    staging_dir, log = scratch_folder(spark, "staging"), read_messages(spark, data_dir)
+    calls, (_, from_s, to_s) = read_input(spark, data_dir, "subscription_calls"), _whole_schedule(spark, data_dir)
+    middle_seq = log.where(F.col("published_s") <= (from_s + to_s) // 2).agg(F.max("seq")).first()[0]
+    staged = []
+    for run_no, arrived in enumerate([log.where(F.col("seq") <= F.lit(middle_seq)), log, log], 1):
+        stage_pending(arrived, calls, subscription_id, staging_dir)
+        staged.append(read_staging(spark, staging_dir).withColumn("run_no", F.lit(run_no)))
+    return union_all(staged).select("run_no", "epoch_s", "user_id", "spend")
+
+
+STAGE_PENDING_MESSAGES_SQL = f"""
+WITH {DECODED_CTE}, {COPIES_CTE}
+SELECT if(seq <= (SELECT max(seq) FROM topic_messages WHERE published_s <= {MIDDLE_SQL}), 1, 2) AS run_no,
+       epoch_s, user_id, spend
+FROM members
+WHERE seq IN (SELECT seq FROM copies WHERE subscription_id = 'archive')
+  AND user_id IS NOT NULL AND epoch_s IS NOT NULL AND spend IS NOT NULL"""
+
+
 def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files to a folder and read them as transactions, each file by its own header."""
     return read_staging(spark, _restored_staging(spark, data_dir))

@@ -7,21 +7,22 @@ from spendline.functions.numbers import money_sum
 from spendline.functions.times import hour_start, utc_day
 from spendline.jobs import batches, maintenance
 from spendline.operators.rollups import added_up, events_and_spend
+from spendline.operators.schedule import schedule_span
 from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, saved_tables
 from spendline.plans.common_sql import COMPLETE_CTE, LEDGER_CTE, SUM_SQL, hour_sql
-from spendline.sources.files import scratch_folder
+from spendline.sources.datasets import read_datasets
+from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER
 from spendline.sources.warehouse import Warehouse
 
 
 def upsert_hourly(spark: SparkSession, data_dir: str, sittings: int = 3) -> DataFrame:
     """Merge the batches into one row per user and hour over several runs, repeat the last run, and return the table."""
-    root = scratch_folder(spark, "tables")
-    events, runs = read_events_and_runs(spark, data_dir)
-    ids = [batch.batch_id for batch in batches.scheduled_batches(runs)]
+    root = saved_tables(spark, data_dir, LEDGER).warehouse.root.path
+    ids = [batch.batch_id for batch in batches.scheduled_batches(read_input(spark, data_dir, "batch_runs"))]
     groups = [ids[len(ids) * index // sittings : len(ids) * (index + 1) // sittings] for index in range(sittings)]
     for group in (*groups, groups[-1]):
-        maintenance.merge_batches(Warehouse(spark, root), events, runs, group)
+        maintenance.merge_batches(Warehouse(spark, root), group)
     return Warehouse(spark, root).snapshot().read(maintenance.MERGED_HOURS).drop("day")
 
 
@@ -73,6 +74,22 @@ SELECT batch_id, user_id, to_s AS as_of_s, count(*) AS events, count(*) FILTER (
 FROM assigned JOIN batch_runs USING (batch_id) GROUP BY ALL"""
 
 
+def expire_old_transactions(
+    spark: SparkSession, data_dir: str, keep_days: int = maintenance.RETENTION_DAYS
+) -> DataFrame:
+    """Expire the ledger's old days at the schedule's end, and return the three tables; the sums keep all history."""
+    warehouse, (events, runs) = new_warehouse(spark), read_events_and_runs(spark, data_dir)
+    batches.full_refresh(warehouse, events, runs)
+    maintenance.expire_transactions(warehouse, schedule_span(runs)[1], keep_days)
+    return read_datasets(warehouse.snapshot()).select("batch_id", "dataset", "user_id", "time_s", "spend")
+
+
+EXPIRE_OLD_TRANSACTIONS_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT * FROM datasets
+WHERE dataset != 'ledger' OR time_s >= (SELECT (floor(max(to_s) / 86400) - 14) * 86400 FROM batch_runs)"""
+
+
 def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ledger with separate files for each batch, compact it, and describe each day of the result."""
     warehouse = new_warehouse(spark)

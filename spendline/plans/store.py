@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.jobs import migration
-from spendline.jobs.serving import RequestDesk
+from spendline.functions.times import HOUR, YEAR_2100_S
+from spendline.jobs import batches, migration, serving
 from spendline.operators import cells
 from spendline.operators.frames import union_all
 from spendline.operators.rollups import batch_totals, hourly_sums
-from spendline.plans.common import accepted_requests, new_warehouse, read_ledger, saved_tables
-from spendline.plans.common_sql import LEDGER_CTE, RESOLVED_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
+from spendline.operators.schedule import schedule_span
+from spendline.plans.common import accepted_requests, new_warehouse, read_events_and_runs, read_ledger, saved_tables
+from spendline.plans.common_sql import LEDGER_CTE, MIDDLE_SQL, RESOLVED_CTE, SUM_SQL, amount_sql, hour_sql, integer_sql
 from spendline.sources.datasets import as_dataset, read_imported
 from spendline.sources.files import scratch_folder
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, HOURLY
+from spendline.sources.warehouse import Snapshot, Table
+
+_FAMILY_SQL = "CASE dataset WHEN 'ledger' THEN 'dcflist' WHEN 'hourly' THEN 'dcfbhour' ELSE 'dcfsum' END"
 
 _CELLS_CTE = f"""keyed AS (
     SELECT *, regexp_extract(row_key, '(?s)^(.*)#([^#]*)$', ['user_id', 'time']) AS key FROM store_cells),
@@ -24,6 +28,12 @@ cells AS (
            ({amount_sql("cell_value")})::DECIMAL(28,2) AS spend
     FROM keyed WHERE dataset IS NOT NULL AND key.user_id != '' AND time_s IS NOT NULL AND spend IS NOT NULL)"""
 
+_HISTORY_CTE = f"""{_CELLS_CTE}, {LEDGER_CTE},
+cut_over AS (SELECT {hour_sql("(min(from_s) + 3599)")} AS cut_over_s FROM batch_runs),
+history AS (
+    SELECT dataset, user_id, time_s, batch_id, spend FROM datasets, cut_over WHERE time_s >= cut_over_s
+    UNION ALL SELECT dataset, user_id, time_s, NULL, spend FROM cells, cut_over WHERE time_s < cut_over_s)"""
+
 
 def _spend_in_sql(dataset: str) -> str:
     return f"(sum(spend) FILTER (dataset = '{dataset}'))::DECIMAL(28,2)"
@@ -33,10 +43,18 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "store_cells")
 
 
+def _migrated_tables(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
+    """Saved tables beside the imported store, with the cut-over at the schedule's first full hour."""
+    warehouse = saved_tables(spark, data_dir, *tables).warehouse
+    from_s, _ = schedule_span(read_input(spark, data_dir, "batch_runs"))
+    migration.import_cells(warehouse, _export(spark, data_dir), from_s + -from_s % HOUR)
+    return warehouse.snapshot()
+
+
 def import_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the store's export into typed tables, every version kept, and return them."""
     warehouse = new_warehouse(spark)
-    migration.import_cells(warehouse, _export(spark, data_dir))
+    migration.import_cells(warehouse, _export(spark, data_dir), cut_over_s=YEAR_2100_S)
     return read_imported(warehouse.snapshot()).select("dataset", "user_id", "time_s", "written_at", "spend")
 
 
@@ -45,19 +63,28 @@ IMPORT_STORE_CELLS_SQL = f"WITH {_CELLS_CTE} SELECT * FROM cells"
 
 def sums_across_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the store beside the batches that followed it, and answer each sum request from both together."""
-    warehouse = saved_tables(spark, data_dir, HOURLY).warehouse
-    migration.import_cells(warehouse, _export(spark, data_dir))
-    return RequestDesk(warehouse.snapshot(), accepted_requests(spark, data_dir, "sum")).sums().drop("user_id")
+    desk = serving.RequestDesk(_migrated_tables(spark, data_dir, HOURLY), accepted_requests(spark, data_dir, "sum"))
+    return desk.sums().drop("user_id")
 
 
 SUMS_ACROSS_MIGRATION_SQL = f"""
-WITH {_CELLS_CTE}, {LEDGER_CTE}, {RESOLVED_CTE},
-history AS (
-    SELECT user_id, hour_s, spend FROM hourly
-    UNION ALL SELECT user_id, {hour_sql("time_s")}, spend FROM cells WHERE dataset = 'hourly')
+WITH {_HISTORY_CTE}, {RESOLVED_CTE},
+hours AS (SELECT user_id, {hour_sql("time_s")} AS hour_s, spend FROM history WHERE dataset = 'hourly')
 SELECT request_id, from_s, to_s, coalesce({SUM_SQL}, 0) AS total
 FROM (FROM resolved WHERE endpoint = 'sum' AND accepted) asked
-LEFT JOIN history ON history.user_id = asked.user_id AND from_s <= hour_s AND hour_s < to_s GROUP BY ALL"""
+LEFT JOIN hours ON hours.user_id = asked.user_id AND from_s <= hour_s AND hour_s < to_s GROUP BY ALL"""
+
+
+def lookup_saved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved row at exactly each lookup's dataset, user and time, from imported history and batches alike."""
+    saved = _migrated_tables(spark, data_dir, *DATASETS)
+    return serving.point_lookups(saved, read_input(spark, data_dir, "key_lookups"))
+
+
+LOOKUP_SAVED_ROWS_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT lookup_id, dataset, batch_id, spend FROM key_lookups JOIN history USING (user_id)
+WHERE time_s = at_s AND column_family = {_FAMILY_SQL}"""
 
 
 def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +100,30 @@ def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_STORE_CELLS_SQL = f"""
 WITH {LEDGER_CTE}
 SELECT user_id || '#' || time_s AS row_key,
-       CASE dataset WHEN 'ledger' THEN 'dcflist' WHEN 'hourly' THEN 'dcfbhour' ELSE 'dcfsum' END AS column_family,
-       batch_id, spend::VARCHAR AS cell_value
+       {_FAMILY_SQL} AS column_family, batch_id, spend::VARCHAR AS cell_value
 FROM datasets"""
 
 
+def export_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the new batches at the schedule's middle, at its end and once more, and return each export's cells."""
+    warehouse, exports_dir = new_warehouse(spark), scratch_folder(spark, "exports")
+    events, runs = read_events_and_runs(spark, data_dir)
+    early, folders = F.col("drained_s") <= sum(schedule_span(runs)) // 2, []
+    for due in (early, ~early):
+        batches.load_batches(warehouse, events, batches.scheduled_batches(runs.where(due)))
+        folders.append(migration.export_new_batches(warehouse, exports_dir))
+    folders.append(migration.export_new_batches(warehouse, exports_dir))
+    return union_all(
+        migration.read_cells(spark, folder).select(F.lit(export_no).alias("export_no"), "*")
+        for export_no, folder in enumerate(folders, 1)
+    )
+
+
+EXPORT_NEW_BATCHES_SQL = f"""
+SELECT if(drained_s <= {MIDDLE_SQL}, 1, 2) AS export_no, exported.*
+FROM ({EXPORT_STORE_CELLS_SQL}) exported JOIN batch_runs USING (batch_id)"""
+
+
 def point_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version at exactly each lookup's family, user and time, newest first."""
     return cells.look_up_versions(read_input(spark, data_dir, "key_lookups"), _export(spark, data_dir))
@@ -133,7 +179,7 @@ def store_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 64) -> Da
 
 STORE_KEY_RANGES_SQL = """
 SELECT range_no, min(row_key) AS first_key, max(row_key) AS last_key, count(*) AS cells
-FROM (SELECT row_key, (row_number() OVER (ORDER BY row_key) - 1) * 64 // count(*) OVER () AS range_no FROM store_cells)
+FROM (SELECT row_key, (rank() OVER (ORDER BY row_key) - 1) * 64 // count(*) OVER () AS range_no FROM store_cells)
 GROUP BY ALL"""
 
 

@@ -148,8 +148,8 @@ def stream_live_dashboards(spark: SparkSession, data_dir: str, instalments: int
     """Run the ingest stream and the dashboard stream side by side, and return every response.
 
     Both streams stay up while history is fed to them stretch by stretch. A stretch's refreshes are sent
-    once its messages are in, so each sees at least what was published before it was asked for.
-    ``tables_version`` says which version of the tables answered.
+    once its messages are in, and are answered while the next stretch is being ingested. ``tables_version``
+    and ``ingested_to_s`` say which state of the tables answered.
     """
     ingested, responses = new_warehouse(spark), new_warehouse(spark)
     log, requests = (read_input(spark, data_dir, table) for table in ("topic_messages", "api_requests"))
@@ -165,5 +165,5 @@ def stream_live_dashboards(spark: SparkSession, data_dir: str, instalments: int
             topic.deliver(published)
             ingesting.processAllAvailable()
             desk.deliver(asked)
-            answering.processAllAvailable()
+        answering.processAllAvailable()
     return responses.snapshot().read(tables.DASHBOARD_RESPONSES).drop("bucket")

@@ -1,13 +1,15 @@
 """The ledger, the hourly sums and the totals taken together."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY_SUM
-from spendline.functions.times import HOUR, hour_start
+from spendline.functions.times import hour_start
 from spendline.operators.frames import union_all
 from spendline.sources.tables import DATASETS, HOURLY, IMPORTED
-from spendline.sources.warehouse import Draft, Snapshot, Table
+from spendline.sources.warehouse import Draft, Snapshot, Table, days_between
 
 
 def as_dataset(rows: DataFrame, dataset: str, time: str) -> DataFrame:
@@ -26,20 +28,32 @@ def read_imported(snapshot: Snapshot) -> DataFrame:
     return union_all(as_dataset(snapshot.read(IMPORTED[table]), table.name, table.time) for table in DATASETS)
 
 
+def history_days(snapshot: Snapshot, table: Table) -> set[str]:
+    """The days for which a dataset has rows, imported or not."""
+    return snapshot.partitions(table) | snapshot.partitions(IMPORTED[table])
+
+
+def read_as_saved(snapshot: Snapshot, table: Table, days: Collection[str]) -> DataFrame:
+    """Some days of a dataset: imported rows before the cut-over, without a ``batch_id``, and the others from it on."""
+    rows, cut_over_s = snapshot.read(table, days), snapshot.progress.get("cut_over_s")
+    if cut_over_s is not None:
+        before = F.col(table.time) < cut_over_s
+        imported = snapshot.read(IMPORTED[table], days).where(before)
+        rows = rows.where(~before).unionByName(imported, allowMissingColumns=True)
+    return rows.select(*table.schema.names, "day")
+
+
+def read_days(snapshot: Snapshot, table: Table, days: Collection[str]) -> DataFrame:
+    """``read_as_saved`` for ranges, in which an imported hourly sum counts in the hour that holds its time."""
+    rows = read_as_saved(snapshot, table, days)
+    unaligned = table == HOURLY and snapshot.folders_of(IMPORTED[table])
+    return rows.withColumn("hour_s", hour_start("hour_s")) if unaligned else rows
+
+
 def read_history(snapshot: Snapshot, table: Table, from_s: int, to_s: int) -> DataFrame:
-    """A dataset's rows with ``from_s <= time < to_s``, the imported ones included. Those have no ``batch_id``."""
-    rows = snapshot.read_between(table, from_s, to_s)
-    if snapshot.folders_of(IMPORTED[table]):
-        rows = rows.unionByName(_imported_between(snapshot, table, from_s, to_s), allowMissingColumns=True)
-    return rows.select(table.schema.names)
-
-
-def _imported_between(snapshot: Snapshot, table: Table, from_s: int, to_s: int) -> DataFrame:
-    """An imported hourly sum whose time is not a full hour counts in the hour that holds it."""
-    if table != HOURLY:
-        return snapshot.read_between(IMPORTED[table], from_s, to_s)
-    next_full_hours = (bound + -bound % HOUR for bound in (from_s, to_s))
-    return snapshot.read_between(IMPORTED[table], *next_full_hours).withColumn("hour_s", hour_start("hour_s"))
+    """A dataset's rows with ``from_s <= time < to_s``, the imported ones included."""
+    rows = read_days(snapshot, table, days_between(history_days(snapshot, table), from_s, to_s))
+    return rows.where((F.col(table.time) >= from_s) & (F.col(table.time) < to_s)).drop("day")
 
 
 def claim_datasets(draft: Draft, feed: str) -> None:

@@ -1,5 +1,7 @@
 """Small control files and scratch folders, on whichever file system the path names."""
 
+import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +11,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, which would otherwise take brackets and the like for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
 
@@ -28,9 +35,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+    def names_in(self, name: str, pattern: str) -> list[str]:
+        """The entries of an existing subfolder whose whole name matches a regular expression, in order."""
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+        return sorted(found for found in names if re.fullmatch(pattern, found))
+
+    def files_and_bytes(self, name: str) -> tuple[int, int]:
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -65,6 +77,34 @@ class Folder:
         return f"{self.path}/{name}"
 
 
+class Editions:
+    """The numbered subfolders ``<prefix>-<n>`` that a recurring job leaves in a folder, each with the job's progress.
+
+    An edition is written aside and then named, so its files and its progress appear together or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
+        self._folder, self._prefix = Folder(spark, path), prefix
+
+    def _last_name(self) -> str | None:
+        names = self._folder.names_in(".", rf"{self._prefix}-[0-9]{{8}}") if self._folder.exists(".") else []
+        return names[-1] if names else None
+
+    def last(self) -> str | None:
+        """The path of the newest edition."""
+        return (name := self._last_name()) and f"{self._folder.path}/{name}"
+
+    @contextmanager
+    def add(self) -> Iterator[tuple[str, dict]]:
+        """Gives a folder to fill and the last edition's progress to update. Both are published when the block ends."""
+        last, unpublished = self._last_name(), f"_pending-{uuid.uuid4().hex}"
+        recorded = last and self._folder.exists(f"{last}/_progress.json")
+        progress = json.loads(self._folder.read_text(f"{last}/_progress.json")) if recorded else {}
+        yield f"{self._folder.path}/{unpublished}", progress
+        self._folder.publish_text(f"{unpublished}/_progress.json", json.dumps(progress))
+        self._folder.publish(unpublished, f"{self._prefix}-{int(last[-8:]) + 1 if last else 1:08d}")
+
+
 @cache
 def _single_machine_scratch() -> str:
     return tempfile.mkdtemp(prefix="spendline-")
@@ -96,4 +136,4 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -1,7 +1,5 @@
 """CSV staging: the hand-over format between draining the queue and aggregating."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from spendline.functions.numbers import parse_amount, parse_integer, quotient
 from spendline.operators.frames import with_fields
 from spendline.operators.ledger import INCOMPLETE, TRANSACTION
 from spendline.operators.messages import WIRE_FIELDS, WIRE_SCHEMA
-from spendline.sources.files import Folder
+from spendline.sources.files import Editions, literal_path
 
 # Quotes only where needed, inner quotes doubled, nothing trimmed.
 _DIALECT = {
@@ -29,32 +27,22 @@ _MAX_BROADCAST_HEADERS = 100_000
 _LINES_PER_PIECE = 100_000
 
 
-def write_staging(transactions: DataFrame, rejects: DataFrame, staging_dir: str) -> str:
-    """Stage transactions as CSV files in place of the previous staging, and return the folder that holds them.
+def stagings(spark: SparkSession, staging_dir: str) -> Editions:
+    """The stagings in a folder, each a ``staged-<n>``. Only the last counts; a stop leaves the previous one."""
+    return Editions(spark, staging_dir, "staged")
 
-    ``rejects`` go to Parquet files in ``_invalid`` beside them. Each staging is written aside and then
-    named ``staged-<n>``. Only the greatest n counts, so a stop halfway leaves the previous staging whole.
-    """
-    folder, unpublished = Folder(transactions.sparkSession, staging_dir), f"_pending-{uuid.uuid4().hex}"
-    wire = transactions.select(F.col("epoch_s").alias("timestamp"), "user_id", "spend")
-    wire.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{folder.path}/{unpublished}")
-    rejects.hint("rebalance").write.parquet(f"{folder.path}/{unpublished}/_invalid/messages")
-    name = f"staged-{_last_staging(folder) + 1:08d}"
-    folder.publish(unpublished, name)
-    return f"{folder.path}/{name}"
 
-
-def _last_staging(folder: Folder) -> int:
-    return max((int(name.removeprefix("staged-")) for name in folder.glob("staged-" + "[0-9]" * 8)), default=0)
+def write_csv_files(transactions: DataFrame, folder: str) -> None:
+    wire = transactions.select(F.col("epoch_s").alias("timestamp"), "user_id", "spend")
+    wire.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The transactions in a staging folder, whether ``write_staging`` or another program filled it."""
-    folder = Folder(spark, staging_dir)
-    last = _last_staging(folder)
+    """The transactions in a staging folder, whether this library or another program filled it."""
+    last = stagings(spark, staging_dir).last()
     if not last:
         return read_csv_files(spark, staging_dir)
-    wire = spark.read.schema(WIRE_SCHEMA).options(**_DIALECT, multiLine=True).csv(f"{folder.path}/staged-{last:08d}")
+    wire = spark.read.schema(WIRE_SCHEMA).options(**_DIALECT, multiLine=True).csv(literal_path(last))
     return wire.selectExpr(
         "bigint(NULL) AS file_id", "bigint(NULL) AS batch_id", "user_id", "timestamp AS epoch_s", "spend"
     )
@@ -84,14 +72,14 @@ def _judged_lines(spark: SparkSession, folder: str) -> DataFrame:
     Spark's CSV source would apply one header to all files, so the files are read as text, which also
     keeps a large one splittable.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     headers = _headers(lines)
-    if len(text.inputFiles()) <= _MAX_BROADCAST_HEADERS:
+    if len(text._jdf.inputFiles()) <= _MAX_BROADCAST_HEADERS:
         headers = F.broadcast(headers)
     records = with_fields(lines, F.struct(csv_fields(F.col("line")).alias("fields"))).join(headers, "path")
     timestamp, user_id, spend = (F.get("fields", F.col(f"{name}_at")) for name in WIRE_FIELDS)
@@ -139,16 +127,18 @@ def restore_csv_files(archived_lines: DataFrame, folder: str) -> None:
     """Turn an archive of ``(file_id, line_no, batch_id, line_text)`` rows back into files in a new folder.
 
     A very long file is cut into pieces for several tasks, each piece led by the file's header.
+    Readers drop one byte order mark, so a header that starts with that character is written with two.
     """
     piece = ["batch_id", "file_id", "piece"]
     body = archived_lines.where("line_no > 1").withColumn("piece", quotient("line_no", _LINES_PER_PIECE))
-    headers = archived_lines.where("line_no = 1").select("file_id", "line_text")
+    marked = F.regexp_replace("line_text", r"\A\uFEFF", "$0$0").alias("line_text")
+    headers = archived_lines.where("line_no = 1").select("file_id", marked)
     leads = body.select(piece).distinct().join(headers, "file_id", "left").fillna("").withColumn("line_no", F.lit(1))
     (
         body.unionByName(leads)
         .repartition(*piece)
         .sortWithinPartitions(*piece, "line_no")
-        .select("batch_id", "file_id", "line_text")
-        .write.partitionBy("batch_id", "file_id")
+        .select(*piece, "line_text")
+        .write.partitionBy(piece)
         .text(folder, lineSep="\r\n")
     )

@@ -1,16 +1,20 @@
 """Every table that a job saves. Columns that end in ``_s`` are epoch seconds."""
 
+from spendline.operators.sketches import MERGED_AMOUNT_SKETCH
 from spendline.sources.inputs import SCHEMAS
 from spendline.sources.warehouse import Table
 
+_SPEND = {"spend": "sum(spend)"}
+_EVENTS_AND_SPEND = {"events": "sum(events)", **_SPEND}
 
-def _timeline(name: str, time: str, values: str) -> Table:
+
+def _timeline(name: str, time: str, values: str, **combine: str) -> Table:
     """A table of users' rows in time: a folder per day, and files sorted by user and time."""
-    return Table(name, f"user_id string, {time} bigint, {values}", time=time, order=("user_id", time))
+    return Table(name, f"user_id string, {time} bigint, {values}", time=time, order=("user_id", time), combine=combine)
 
 
-def _per_user(name: str, values: str) -> Table:
-    return Table(name, f"user_id string, {values}", user_buckets=16, order=("user_id",))
+def _per_user(name: str, values: str, **combine: str) -> Table:
+    return Table(name, f"user_id string, {values}", user_buckets=16, order=("user_id",), combine=combine)
 
 
 def _set_aside(name: str, source: str, added: str = "reason string") -> Table:
@@ -21,21 +25,27 @@ def _set_aside(name: str, source: str, added: str = "reason string") -> Table:
 # Every kept transaction. Rows have no id, and equal rows are separate purchases.
 LEDGER = _timeline("ledger", "epoch_s", "spend decimal(18,2), batch_id bigint")
 # Each batch's sum per user and hour. An hour that spans two batches has two rows.
-HOURLY = _timeline("hourly", "hour_s", "spend decimal(28,2), batch_id bigint")
+HOURLY = _timeline("hourly", "hour_s", "spend decimal(28,2), batch_id bigint", **_SPEND)
 # Each batch's sum per user, stamped with the end of its window.
-TOTALS = _timeline("totals", "as_of_s", "spend decimal(28,2), batch_id bigint")
+TOTALS = _timeline("totals", "as_of_s", "spend decimal(28,2), batch_id bigint", **_SPEND)
 
 DATASETS = (LEDGER, HOURLY, TOTALS)
 
 # The same three as imported from a wide-column store, where a row has a key and a version but no batch.
-# They stand apart so that a reset or a full refresh keeps the history that it could not rebuild.
+# They stand apart so that a reset or a full refresh can keep the history that it could not rebuild.
 IMPORTED = {
     table: _timeline(f"imported_{table.name}", table.time, "spend decimal(18,2), row_key string, written_at timestamp")
     for table in DATASETS
 }
 
 # One row per user and hour, whichever batches it came from.
-MERGED_HOURS = _timeline("merged_hours", "hour_s", "events bigint, spend decimal(28,2), last_batch_id bigint")
+MERGED_HOURS = _timeline(
+    "merged_hours",
+    "hour_s",
+    "events bigint, spend decimal(28,2), last_batch_id bigint",
+    **_EVENTS_AND_SPEND,
+    last_batch_id="max(last_batch_id)",
+)
 
 # Sketches that merge across batches: of each user's amounts, and of each day's users.
 AMOUNT_SUMMARIES = Table("amount_summaries", "batch_id bigint, user_id string, events bigint, sketch binary")
@@ -44,30 +54,43 @@ USER_SUMMARIES = Table("user_summaries", "batch_id bigint, active_day date, even
 SUMMARIES = (AMOUNT_SUMMARIES, USER_SUMMARIES)
 
 # What the streams keep current, with one row per key.
-LIFETIME_TOTALS = _per_user("lifetime_totals", "as_of_s bigint, spend decimal(28,2)")
-HOURLY_SPEND = _timeline("hourly_spend", "hour_s", "events bigint, spend decimal(28,2)")
-SLIDING_SPEND = _timeline("sliding_spend", "from_s", "to_s bigint, events bigint, spend decimal(28,2)")
+LIFETIME_TOTALS = _per_user("lifetime_totals", "as_of_s bigint, spend decimal(28,2)", as_of_s="max(as_of_s)", **_SPEND)
+HOURLY_SPEND = _timeline("hourly_spend", "hour_s", "events bigint, spend decimal(28,2)", **_EVENTS_AND_SPEND)
+SLIDING_SPEND = _timeline(
+    "sliding_spend", "from_s", "to_s bigint, events bigint, spend decimal(28,2)", **_EVENTS_AND_SPEND
+)
 USER_TOTALS = _per_user(
     "user_totals",
     "events bigint, spend decimal(28,2), first_s bigint, "
     "latest struct<epoch_s: bigint, arrived_s: bigint, spend: decimal(18,2)>",
+    **_EVENTS_AND_SPEND,
+    first_s="min(first_s)",
+    latest="max(latest)",
 )
 HOURLY_AMOUNTS = Table(
-    "hourly_amounts", "hour_s bigint, events bigint, sketch binary", time="hour_s", order=("hour_s",)
+    "hourly_amounts",
+    "hour_s bigint, events bigint, sketch binary",
+    time="hour_s",
+    order=("hour_s",),
+    combine={"events": "sum(events)", "sketch": MERGED_AMOUNT_SKETCH},
 )
 
-# Silent users: when each was last heard from, and the alerts on them.
-_ALERT = "user_id string, last_seen_s bigint, resumed_s bigint, silent_s bigint, scale bigint"
-LAST_ARRIVALS = Table("last_arrivals", "user_id string, last_seen_s bigint", sparse=True)
-OPEN_ALERTS = Table("open_alerts", _ALERT, sparse=True)
-CLOSED_ALERTS = Table("closed_alerts", _ALERT, sparse=True)
+# Silent users: when each was last heard from, and the alerts on them. An open alert has no resumed_s.
+LAST_ARRIVALS = _per_user("last_arrivals", "last_seen_s bigint", last_seen_s="max(last_seen_s)")
+ALERTS = _per_user(
+    "alerts",
+    "last_seen_s bigint, resumed_s bigint, scale bigint",
+    resumed_s="max(resumed_s)",
+    scale="max_by(scale, resumed_s IS NOT NULL)",
+)
 
-# Responses to streamed requests, each with the version of the tables that answered it.
-SUM_RESPONSES = Table("sum_responses", "request_id bigint, status string, total decimal(28,2), tables_version bigint")
+# Responses to streamed requests, each with the version of the tables that answered it and, where the
+# ingest stream feeds them, the publish time of the last message that they held.
+_ANSWERED_BY = "tables_version bigint, ingested_to_s bigint"
+SUM_RESPONSES = Table("sum_responses", f"request_id bigint, status string, total decimal(28,2), {_ANSWERED_BY}")
 DASHBOARD_RESPONSES = Table(
     "dashboard_responses",
-    "request_id bigint, status string, panel string, time_s bigint, label string, spend decimal(28,2), "
-    "tables_version bigint",
+    f"request_id bigint, status string, panel string, time_s bigint, label string, spend decimal(28,2), {_ANSWERED_BY}",
 )
 
 # What could not be used. Jobs that start their list afresh each have their own, so none undoes another's.

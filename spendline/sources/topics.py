@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.operators.messages import WIRE_SCHEMA
-from spendline.sources.files import Folder
+from spendline.sources.files import Folder, literal_path
 from spendline.sources.inputs import SCHEMAS
 
 QUEUE_SCHEMA = f"subscription_id string, {SCHEMAS['topic_messages']}"
@@ -22,6 +22,7 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self._spark, self._schema, self._format = spark, schema, file_format
         self._folder = Folder(spark, path)
+        self._source = literal_path(self._folder.path)
 
     def deliver(self, rows: DataFrame) -> None:
         name = f"delivery-{uuid.uuid4().hex}"
@@ -29,7 +30,7 @@ class Inbox:
         self._folder.publish(f"_{name}", name)
 
     def read(self) -> DataFrame:
-        return self._spark.read.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
+        return self._spark.read.load(self._source, self._format, self._schema, recursiveFileLookup=True)
 
     def stream(self, max_bytes: int | None = None) -> DataFrame:
         """The deliveries as a stream. ``max_bytes`` works off a backlog in micro-batches of about that size.
@@ -38,7 +39,7 @@ class Inbox:
         """
         self._folder.create()
         reader = self._spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else self._spark.readStream
-        return reader.load(self._folder.path, self._format, self._schema, recursiveFileLookup=True)
+        return reader.load(self._source, self._format, self._schema, recursiveFileLookup=True)
 
 
 def lines_inbox(spark: SparkSession, path: str) -> Inbox:
@@ -80,4 +81,4 @@ def write_queues(copies: DataFrame, queues_dir: str) -> None:
 
 
 def read_queues(spark: SparkSession, queues_dir: str) -> DataFrame:
-    return spark.read.schema(f"{QUEUE_SCHEMA}, queue string").parquet(queues_dir).drop("queue")
+    return spark.read.schema(f"{QUEUE_SCHEMA}, queue string").parquet(literal_path(queues_dir)).drop("queue")

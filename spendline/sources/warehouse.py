@@ -6,7 +6,10 @@ make up every table. A stopped job therefore changes nothing, several tables and
 change together, and readers keep the version that they opened. Nothing is ever deleted.
 
     <root>/_versions/00000007.json
-    <root>/ledger/write=<id>/lot=0/day=2024-10-14/part-....parquet
+    <root>/ledger/write=rows0-<id>/lot=0/day=2024-10-14/part-....parquet
+
+An upsert writes only its changes, to a folder named ``changes``, and readers combine them with the saved
+rows. The digit is the folder's tier, which rises each time that its rows are folded together with others.
 
 One job at a time may change a warehouse.
 """
@@ -14,11 +17,12 @@ One job at a time may change a warehouse.
 import copy
 import json
 import logging
+import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendline.functions.times import day_bin, day_bin_of
-from spendline.sources.files import Folder
+from spendline.operators.frames import in_ranges
+from spendline.sources.files import Folder, literal_path
 
 _log = logging.getLogger(__name__)
 
 # Enough that two days seldom share one. It limits no parallelism, since Spark cuts the large ones by size.
 _SHUFFLE_SLOTS = 512
+_PIECES_PER_FOLD = 16
+_COMPACTED_TIER = 9
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,8 @@ class Table:
     """A saved table, partitioned by the day of its ``time`` column, by a hash of the user, or not at all.
 
     Its files are sorted by ``order``. A ``sparse`` table takes a few rows from each of very many tasks.
+    A table that takes upserts names in ``combine`` the SQL aggregate that merges the values of each column.
+    Its other columns are the key.
     """
 
     name: str
@@ -47,6 +56,7 @@ class Table:
     user_buckets: int = 0
     order: tuple[str, ...] = ()
     sparse: bool = False
+    combine: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @cached_property
     def schema(self) -> StructType:
@@ -63,24 +73,56 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their declared types, then its partition column."""
-        typed = [F.expr(f"CAST(`{field.name}` AS {field.dataType.simpleString()})") for field in self.schema]
+        typed = [F.expr(f"CAST(`{column.name}` AS {column.dataType.simpleString()})") for column in self.schema]
         return rows.select(*typed, self.partition_value()).toDF(*self.schema.names, self.partition_name)
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key from rows that conform to the table."""
+        key = [name for name in rows.columns if name not in self.combine]
+        values = (F.expr(sql).cast(self.schema[name].dataType).alias(name) for name, sql in self.combine.items())
+        return rows.groupBy(key).agg(*values).select(rows.columns)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: at most one per day bin or bucket."""
         values = rows.select(self.partition_value().alias("value")).distinct()
         return {str(row.value) for row in values.collect()}
 
 
+def days_between(days: Collection[str], from_s: int, to_s: int) -> set[str]:
+    """Those of a table's day partitions that can hold a time from ``from_s`` up to ``to_s``."""
+    first, last = str(day_bin_of(from_s)), str(day_bin_of(to_s - 1))
+    return {day for day in days if first <= day <= last}
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _holds_changes(folder: str) -> bool:
+    return "/write=changes" in folder
+
+
+def _tier_of(folder: str) -> int:
+    named = re.search(r"/write=[a-z]+([0-9])-", folder)
+    return int(named[1]) if named else 0
+
+
 def _folder_columns(table: Table, rows: DataFrame) -> list[str]:
     """No constant stands in for a missing lot: Spark drops the sort of a write with a constant partition column."""
     return [name for name in ("lot", table.partition_name) if name in rows.columns]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """The rebalance gathers a quiet day into one file and cuts a busy one into many.
+
+    A range shuffle would also keep each user's rows together, but only after computing the rows a second time
+    to sample its bounds. That is left to folding and compaction, which start from files.
+    """
+    if table.order:
+        return rows.hint("rebalance", _SHUFFLE_SLOTS, *_folder_columns(table, rows))
+    return rows.hint("rebalance") if table.sparse else rows
+
+
 class Snapshot:
     """All tables of a warehouse at one version, with the ``progress`` that jobs recorded beside them."""
 
@@ -93,41 +135,52 @@ class Snapshot:
     def folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.name, [])
 
+    def partitions(self, table: Table) -> set[str]:
+        return set(map(_partition_of, self.folders_of(table)))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions. A table that was never written reads as empty."""
         folders = self.folders_of(table)
-        return self._scan(table, [f for f in folders if partitions is None or _partition_of(f) in partitions])
+        return self._current(table, [f for f in folders if partitions is None or _partition_of(f) in partitions])
 
     def read_between(self, table: Table, from_s: int, to_s: int) -> DataFrame:
         """The rows with ``from_s <= time < to_s``. Other days are not even listed."""
-        first, last = str(day_bin_of(from_s)), str(day_bin_of(to_s - 1))
-        rows = self._scan(table, [f for f in self.folders_of(table) if first <= _partition_of(f) <= last])
+        rows = self.read(table, days_between(self.partitions(table), from_s, to_s))
         return rows.where((F.col(table.time) >= from_s) & (F.col(table.time) < to_s))
 
+    def _current(self, table: Table, folders: list[str]) -> DataFrame:
+        """Only the partitions where changes lie beside other rows are shuffled to combine them."""
+        pieces = Counter(map(_partition_of, folders))
+        changed = {_partition_of(f) for f in folders if _holds_changes(f) and pieces[_partition_of(f)] > 1}
+        rows = self._scan(table, [f for f in folders if _partition_of(f) not in changed])
+        if not changed:
+            return rows
+        return rows.unionByName(table.combined(self._scan(table, [f for f in folders if _partition_of(f) in changed])))
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         spark, root = self.warehouse.spark, self.warehouse.root.path
         ddl = f"{table.ddl}, {'day date' if table.time else 'bucket int'}"
         if not folders:
             return spark.createDataFrame([], ddl).limit(0)
         reader = spark.read.schema(f"{ddl}, write string, lot string").option("basePath", f"{root}/{table.name}")
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write", "lot")
+        return reader.parquet(*(literal_path(f"{root}/{folder}") for folder in folders)).drop("write", "lot")
 
 
 class Draft(Snapshot):
     """The next version of a warehouse. It reads its own changes; nobody else sees them until it is published."""
 
-    def append(self, table: Table, rows: DataFrame, lot: str | None = None) -> DataFrame:
-        """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files.
+    def __init__(self, base: Snapshot):
+        super().__init__(base.warehouse, base.version + 1, dict(base.folders), copy.deepcopy(base.progress))
+        self._base = base
 
-        The rebalance gathers a quiet day into one file and cuts a busy one into many. A range shuffle
-        would do the same, but only after computing the rows a second time to sample its bounds.
-        """
+    def changed_partitions(self, table: Table) -> set[str]:
+        """The partitions that have gained or lost a folder in this draft."""
+        return set(map(_partition_of, set(self.folders_of(table)) ^ set(self._base.folders_of(table))))
+
+    def append(self, table: Table, rows: DataFrame, lot: str | None = None) -> DataFrame:
+        """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files."""
         rows = table.conform(rows).withColumn("lot", F.col(lot)) if lot else table.conform(rows)
-        if table.order:
-            rows = rows.hint("rebalance", _SHUFFLE_SLOTS, *_folder_columns(table, rows))
-        elif table.sparse:
-            rows = rows.hint("rebalance")
-        return self._scan(table, self._write(table, rows))
+        return self._scan(table, self._write(table, _gathered(table, rows), "rows", 0))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of some partitions."""
@@ -144,37 +197,54 @@ class Draft(Snapshot):
         if touched:
             self.replace(table, self.read(table, touched).where(~condition.eqNullSafe(True)), touched)
 
-    def upsert(self, table: Table, changes: DataFrame, **combine: Column) -> None:
-        """Merge ``changes``, already summed to a few rows per key, into the partitions that they touch.
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Merge ``changes`` into the table by its key. They are computed once, and no saved row is read or written."""
+        self._write(table, _gathered(table, table.combined(table.conform(changes))), "changes", 0)
 
-        ``combine`` gives each value column an aggregate over the saved and the changed rows. All other
-        columns are the key. One range shuffle serves both the merge and the order of the files.
+    def fold(self, table: Table) -> None:
+        """Wherever a partition has many pieces of one tier, make them one piece of the next.
+
+        A table that is written to again and again then keeps a logarithmic number of pieces, and each of its rows
+        is rewritten a logarithmic number of times.
         """
-        touched = table.partitions_of(changes) if self.folders_of(table) else set()
-        both = self.read(table, touched).unionByName(table.conform(changes))
-        merged = (
-            both.repartitionByRange(table.partition_name, *table.order)
-            .groupBy(*(name for name in both.columns if name not in combine))
-            .agg(*(value.cast(table.schema[name].dataType).alias(name) for name, value in combine.items()))
-        )
-        self.clear(table, touched)
-        self._write(table, merged.select(both.columns))
-
-    def compact(self, table: Table, min_pieces: int = 2) -> list[str]:
-        """Rewrite as few files each partition that lies in ``min_pieces`` folders or more, and return those."""
-        pieces = Counter(_partition_of(folder) for folder in self.folders_of(table))
-        fragmented = {partition for partition, count in pieces.items() if count >= min_pieces}
-        if fragmented:
-            self.replace(table, self.read(table, fragmented), fragmented)
+        for tier in range(_COMPACTED_TIER - 1):
+            folders = [folder for folder in self.folders_of(table) if _tier_of(folder) == tier]
+            pieces = Counter(map(_partition_of, folders))
+            crowded = [folder for folder in folders if pieces[_partition_of(folder)] >= _PIECES_PER_FOLD]
+            self._rewrite(table, crowded, "changes" if any(map(_holds_changes, crowded)) else "rows", tier + 1)
+
+    def compact(self, table: Table) -> list[str]:
+        """Rewrite as one piece each partition that has several pieces or unclustered files, and return those."""
+        folders, root = self.folders_of(table), self.warehouse.root
+        pieces = Counter(map(_partition_of, folders))
+        fragmented = {
+            _partition_of(folder)
+            for folder in folders
+            if pieces[_partition_of(folder)] > 1 or (_tier_of(folder) == 0 and root.files_and_bytes(folder)[0] > 1)
+        }
+        self._rewrite(table, [f for f in folders if _partition_of(f) in fragmented], "rows", _COMPACTED_TIER)
         return sorted(fragmented)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        root, name = self.warehouse.root, f"{table.name}/write={uuid.uuid4().hex}"
+    def _rewrite(self, table: Table, folders: list[str], kind: str, tier: int) -> None:
+        """Replace folders by files of the advisory size that hold consecutive ranges of the table's order."""
+        if not folders:
+            return
+        spark, replaced = self.warehouse.spark, set(folders)
+        advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        file_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+        files = sum(self.warehouse.root.files_and_bytes(folder)[1] for folder in folders) // file_bytes + 1
+        rows = in_ranges(self._current(table, folders), table.partition_name, *table.order, ranges=files)
+        self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in replaced]
+        self._write(table, rows, kind, tier)
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, tier: int) -> list[str]:
+        root, name = self.warehouse.root, f"{table.name}/write={kind}{tier}-{uuid.uuid4().hex}"
         by_folder = _folder_columns(table, rows)
         target = name if "lot" in by_folder else f"{name}/lot=0"
         ordered = rows.sortWithinPartitions(*by_folder, *table.order)
         ordered.write.parquet(f"{root.path}/{target}", partitionBy=by_folder)
-        written = root.glob(f"{name}/lot=*/{table.partition_name}=*")
+        lots = [f"{name}/{lot}" for lot in root.names_in(name, "lot=.*")]
+        written = [f"{lot}/{folder}" for lot in lots for folder in root.names_in(lot, f"{table.partition_name}=.*")]
         if written:
             self.folders[table.name] = self.folders_of(table) + written
         return written
@@ -196,7 +266,7 @@ class Warehouse:
     def change(self) -> Iterator[Draft]:
         """Edit the next version. It is published if the block ends without an error and changed something."""
         base = self.snapshot()
-        draft = Draft(self, base.version + 1, copy.deepcopy(base.folders), copy.deepcopy(base.progress))
+        draft = Draft(base)
         yield draft
         folders = {name: listed for name, listed in draft.folders.items() if listed}
         if (folders, draft.progress) != (base.folders, base.progress):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendline.functions.times import DAY
 from spendline.operators.frames import cached, run_together
 from spendline.operators.ordering import steps
-from spendline.sources.tables import CLOSED_ALERTS, LAST_ARRIVALS, OPEN_ALERTS
+from spendline.sources.tables import ALERTS, LAST_ARRIVALS
 from spendline.sources.warehouse import Draft, Snapshot, Warehouse
 from spendline.streaming.runner import start_applying
 
@@ -22,30 +22,36 @@ def watch_silent_users(
     """
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
-        now_s = rows.agg(F.max("arrived_s")).first()[0]
-        if now_s is None:
-            return
-        arrivals = rows.where("user_id IS NOT NULL").select("user_id", F.col("arrived_s").alias("last_seen_s"))
-        seen = arrivals.unionByName(draft.read(LAST_ARRIVALS).select(arrivals.columns))
-        latest = F.col("resumed_s").isNull()
-        too_long = F.col("silent_s") > F.try_multiply("scale", F.lit(factor))
-        silences = (
-            steps(seen, ["user_id"], "last_seen_s", DAY)
-            .selectExpr("*", "last_seen_s + step AS resumed_s", f"coalesce(step, {now_s:d} - last_seen_s) AS silent_s")
-            .where(latest | (F.col("silent_s") > factor))  # No scale is below 1, so a busy user brings few rows.
-            .join(scales, "user_id", "left")
-        )
-        with cached(silences.where(latest | too_long)) as notable:
+        with cached(rows):
+            now_s = rows.agg(F.max("arrived_s")).first()[0]
+            if now_s is None:
+                return
+            arrivals = rows.where("user_id IS NOT NULL").select("user_id", F.col("arrived_s").alias("last_seen_s"))
+            changed = _changed_alerts(draft, arrivals, scales, now_s, factor)
             run_together(
-                warehouse.spark,
-                lambda: draft.replace(LAST_ARRIVALS, notable.where(latest)),
-                lambda: draft.replace(OPEN_ALERTS, notable.where(latest & too_long)),
-                lambda: draft.append(CLOSED_ALERTS, notable.where(~latest)),
+                warehouse.spark, lambda: draft.upsert(ALERTS, changed), lambda: draft.upsert(LAST_ARRIVALS, arrivals)
             )
+        draft.progress["watched_to_s"] = now_s
 
     return start_applying(events.select("user_id", "arrived_s"), warehouse, "silent_users", apply, every)
 
 
+def _changed_alerts(saved: Snapshot, arrivals: DataFrame, scales: DataFrame, now_s: int, factor: int) -> DataFrame:
+    """The alerts that open or close by ``now_s``. Those that just stay open are not written again."""
+    seen = arrivals.unionByName(saved.read(LAST_ARRIVALS).select(arrivals.columns))
+    open_alerts = saved.read(ALERTS).where("resumed_s IS NULL").select(*arrivals.columns, F.lit(True).alias("was_open"))
+    goes_on, too_long = F.col("resumed_s").isNull(), F.col("silent_s") > F.try_multiply("scale", F.lit(factor))
+    return (
+        steps(seen, ["user_id"], "last_seen_s", DAY)
+        .selectExpr("*", "last_seen_s + step AS resumed_s", f"coalesce(step, {now_s:d} - last_seen_s) AS silent_s")
+        .where(F.col("silent_s") > factor)  # No scale is below 1, so a busy user brings few rows.
+        .join(scales, "user_id", "left")
+        .join(open_alerts, arrivals.columns, "left")
+        .where(F.when(F.col("was_open"), ~goes_on).otherwise(too_long))
+    )
+
+
 def read_alerts(snapshot: Snapshot) -> DataFrame:
-    """All alerts; the open ones have no ``resumed_s``."""
-    return snapshot.read(CLOSED_ALERTS).unionByName(snapshot.read(OPEN_ALERTS)).select(OPEN_ALERTS.schema.names)
+    """All alerts. The open ones have no ``resumed_s``, and their silence lasts up to the latest arrival."""
+    silent_s = F.coalesce("resumed_s", F.lit(snapshot.progress.get("watched_to_s"))) - F.col("last_seen_s")
+    return snapshot.read(ALERTS).select("user_id", "last_seen_s", "resumed_s", silent_s.alias("silent_s"), "scale")

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from spendline.jobs.batches import add_batch
 from spendline.operators.frames import spread, union_all
-from spendline.operators.routing import route_messages, subscription_periods
+from spendline.operators.routing import received_by
 from spendline.sources.topics import QUEUE_SCHEMA, queue_name
 from spendline.sources.warehouse import Draft, Warehouse
 from spendline.streaming.runner import start_appending, start_applying
 
 
-def received_by(messages: DataFrame, calls: DataFrame, subscription_id: str) -> DataFrame:
-    """A subscription's queue: the messages published to its topics while it was attached to them."""
-    return route_messages(messages, subscription_periods(calls.where(F.col("subscription_id") == subscription_id)))
-
-
 def drain(messages: DataFrame, calls: DataFrame, subscription_id: str, consumers_dir: str) -> None:
     """Consume what reached a subscription since its last drain, then stop.
 

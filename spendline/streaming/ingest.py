@@ -10,36 +10,39 @@ from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, on_top
 from spendline.operators.rollups import hourly_sums
 from spendline.sources.datasets import claim_datasets
 from spendline.sources.tables import HOURLY, INVALID_MESSAGES, LEDGER, LIFETIME_TOTALS
-from spendline.sources.warehouse import Draft, Warehouse
+from spendline.sources.warehouse import Draft, Snapshot, Warehouse
 from spendline.streaming.runner import start_applying
 
-# No other job may write while the stream runs, so it compacts a day of the ledger itself at this many pieces.
-_MAX_PIECES_PER_DAY = 64
-
 
 def ingest_messages(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None, topic: str = SPEND_TOPIC
 ) -> StreamingQuery:
     """Decode a topic into the ledger, one hourly row per user and hour, and lifetime totals.
 
-    ``batch_id`` is the number of the micro-batch that last wrote a row, and a total is stamped with the
-    publish time of its user's latest message. Invalid messages are quarantined.
+    A ledger row's ``batch_id`` is the number of its micro-batch; hourly rows have none. A total is stamped
+    with the publish time of its user's latest message. Invalid messages are quarantined.
     """
     return start_applying(on_topic(messages, topic), warehouse, "ingest", _ingest, every)
 
 
+def ingested_to_s(snapshot: Snapshot) -> int | None:
+    """The publish time of the last message that the ingest stream has put into these tables."""
+    return snapshot.progress.get("ingested_to_s")
+
+
 def _ingest(draft: Draft, messages: DataFrame, micro_batch: int) -> None:
     claim_datasets(draft, "the ingest stream")
     with cached(decoded_for_saving(spread(messages))) as decoded:
         numbered = decoded.withColumn("batch_id", F.lit(micro_batch))
         kept = numbered.where("valid")
-        hours = hourly_sums(kept, "batch_id")
+        hours = hourly_sums(kept).withColumn("batch_id", F.lit(None))
         totals = kept.groupBy("user_id").agg(F.max("published_s").alias("as_of_s"), money_sum("spend").alias("spend"))
-        run_together(
+        *_, last_s = run_together(
             draft.warehouse.spark,
             lambda: draft.append(LEDGER, kept),
             lambda: draft.append(INVALID_MESSAGES, numbered.where("NOT valid")),
-            lambda: draft.upsert(HOURLY, hours, spend=F.sum("spend"), batch_id=F.max("batch_id")),
-            lambda: draft.upsert(LIFETIME_TOTALS, totals, as_of_s=F.max("as_of_s"), spend=F.sum("spend")),
+            lambda: draft.upsert(HOURLY, hours),
+            lambda: draft.upsert(LIFETIME_TOTALS, totals),
+            lambda: decoded.agg(F.greatest(F.max("published_s"), F.lit(ingested_to_s(draft)))).first()[0],
         )
-    draft.compact(LEDGER, _MAX_PIECES_PER_DAY)
+    draft.progress["ingested_to_s"] = last_s

@@ -1,8 +1,8 @@
 """Rollups of a stream of decoded events.
 
 Where no row is ever too late, a streaming aggregate would have to hold every key in its state for good.
-These streams keep no state: they sum each micro-batch and merge it into the saved table. Closed hours
-do have a deadline, and use a watermark.
+These streams keep no state: they sum each micro-batch and save just those sums as changes to the table.
+Closed hours do have a deadline, and use a watermark.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendline.functions.times import HOUR, hour_start
-from spendline.operators.frames import run_together
+from spendline.operators.frames import cached, run_together
 from spendline.operators.ledger import INCOMPLETE, complete_rows, past_deadline
 from spendline.operators.rollups import events_and_spend, hourly_sums, in_sliding_windows
-from spendline.operators.sketches import amount_sketches, merged_amount_sketch
+from spendline.operators.sketches import amount_sketches
 from spendline.sources.tables import HOURLY_AMOUNTS, HOURLY_SPEND, SLIDING_SPEND, UNTIMELY_EVENTS, USER_TOTALS
 from spendline.sources.warehouse import Draft, Warehouse
 from spendline.streaming.runner import start_appending, start_applying
@@ -21,15 +21,11 @@ from spendline.streaming.runner import start_appending, start_applying
 WAIT_S = 2 * HOUR
 
 
-def _adding() -> dict[str, Column]:
-    return {"events": F.sum("events"), "spend": F.sum("spend")}
-
-
 def keep_hourly_spend(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_SPEND`` current by event time. A delayed row corrects its own hour, however old."""
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
-        draft.upsert(HOURLY_SPEND, hourly_sums(rows), **_adding())
+        draft.upsert(HOURLY_SPEND, hourly_sums(rows))
 
     return start_applying(complete_rows(events), warehouse, HOURLY_SPEND.name, apply, every)
 
@@ -43,7 +39,7 @@ def keep_user_totals(events: DataFrame, warehouse: Warehouse, every: str | None
             F.min("epoch_s").alias("first_s"),
             F.max(F.struct("epoch_s", "arrived_s", "spend")).alias("latest"),
         )
-        draft.upsert(USER_TOTALS, totals, **_adding(), first_s=F.min("first_s"), latest=F.max("latest"))
+        draft.upsert(USER_TOTALS, totals)
 
     return start_applying(complete_rows(events), warehouse, USER_TOTALS.name, apply, every)
 
@@ -53,7 +49,7 @@ def keep_hourly_amounts(events: DataFrame, warehouse: Warehouse, every: str | No
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
         sketches = amount_sketches(rows, hour_start("epoch_s").alias("hour_s"))
-        draft.upsert(HOURLY_AMOUNTS, sketches, events=F.sum("events"), sketch=merged_amount_sketch())
+        draft.upsert(HOURLY_AMOUNTS, sketches)
 
     return start_applying(complete_rows(events), warehouse, HOURLY_AMOUNTS.name, apply, every)
 
@@ -73,12 +69,13 @@ def keep_sliding_spend(
     """
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
-        windows = in_sliding_windows(hourly_sums(rows.where("reason IS NULL")), hours)
-        run_together(
-            warehouse.spark,
-            lambda: draft.upsert(SLIDING_SPEND, windows, **_adding()),
-            lambda: draft.append(UNTIMELY_EVENTS, rows.where("reason IS NOT NULL")),
-        )
+        with cached(rows):
+            windows = in_sliding_windows(hourly_sums(rows.where("reason IS NULL")), hours)
+            run_together(
+                warehouse.spark,
+                lambda: draft.upsert(SLIDING_SPEND, windows),
+                lambda: draft.append(UNTIMELY_EVENTS, rows.where("reason IS NOT NULL")),
+            )
 
     judged = events.withColumn("reason", _refusal(F.col("arrived_s") >= F.col("epoch_s") + wait_s))
     return start_applying(judged, warehouse, SLIDING_SPEND.name, apply, every)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendline.sources.tables import BY_NAME
 from spendline.sources.warehouse import Draft, Warehouse
 
 
@@ -33,6 +34,7 @@ def start_applying(
 
     Spark repeats the last micro-batch after a stop. Its number is published with the tables, so a
     repeat is recognised and skipped. Numbers start again under a new checkpoint, which is therefore refused.
+    No other job may write while a stream runs, so it folds the pieces that it leaves itself.
     """
 
     def apply_once(rows: DataFrame, micro_batch: int) -> None:
@@ -45,6 +47,8 @@ def start_applying(
             if micro_batch > applied["micro_batch"]:
                 apply(draft, rows, micro_batch)
                 applied["micro_batch"] = micro_batch
+                for table in BY_NAME.values():
+                    draft.fold(table)
 
     return _writer(stream, f"{warehouse.root.path}/_checkpoints/{name}", every).foreachBatch(apply_once).start()
 

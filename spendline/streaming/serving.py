@@ -15,6 +15,7 @@ from spendline.operators.frames import cached
 from spendline.operators.requests import for_endpoint, resolve_requests, with_status
 from spendline.sources.tables import DASHBOARD_RESPONSES, SUM_RESPONSES
 from spendline.sources.warehouse import Draft, Table, Warehouse
+from spendline.streaming.ingest import ingested_to_s
 from spendline.streaming.runner import start_applying
 
 
@@ -47,6 +48,7 @@ def _serve(
             answered = answer(RequestDesk(snapshot, rows.where("status = 'ok'"))).withColumn("status", F.lit("ok"))
             rejected = rows.where("status = 'rejected'").select("request_id", "status")
             everyone = answered.unionByName(rejected, allowMissingColumns=True)
-            draft.append(table, everyone.withColumn("tables_version", F.lit(snapshot.version)))
+            stamps = {"tables_version": F.lit(snapshot.version), "ingested_to_s": F.lit(ingested_to_s(snapshot))}
+            draft.append(table, everyone.withColumns(stamps))
 
     return start_applying(with_status(resolve_requests(requests)), responses, table.name, apply, every)

@@ -42,6 +42,15 @@ def test_a_batch_saves_three_tables_and_quarantines_whole_payloads(spark, wareho
         assert [bytes(row.payload) for row in saved.read(INVALID_MESSAGES).collect()] == [BROKEN[3]]
 
 
+def test_later_batches_quarantine_nothing_again_and_can_skip_earlier_messages(spark, warehouse):
+    messages = frame(spark, [*GOLDEN_MESSAGES, BROKEN], "topic_messages")
+    for batch_id in (1, 2):
+        batches.process_batch(warehouse, messages, Batch(batch_id, T0, T0 + 1))
+    batches.process_batch(warehouse, messages, Batch(3, T0, T0 + 10800), published_after_s=T0 + 7300)
+    assert bag(warehouse.snapshot().read(INVALID_MESSAGES), "batch_id") == bag([(1,)])
+    assert bag(warehouse.snapshot().read(LEDGER), "epoch_s") == bag([(T0 + 9000,)])
+
+
 def test_an_empty_queue_gives_three_empty_tables(spark, warehouse):
     batches.process_batch(warehouse, frame(spark, [], "topic_messages"), Batch(1, T0, T0 + 10))
     assert not contents(warehouse)
@@ -77,7 +86,8 @@ def test_a_reset_keeps_nothing_and_a_failed_one_keeps_everything(spark, warehous
     assert contents(warehouse) == before
     batches.reset_and_load(warehouse, frame(spark, recent, "topic_messages"), now_s)
     times = {"ledger": now_s - 35_999, "hourly": now_s - 36_000, "totals": now_s}
-    assert contents(warehouse) == bag([(0, dataset, "u5", time_s, 3) for dataset, time_s in times.items()])
+    loaded = [(batches.FIRST_UNNAMED_ID, dataset, "u5", time_s, 3) for dataset, time_s in times.items()]
+    assert contents(warehouse) == bag(loaded)
     assert warehouse.snapshot().read(INVALID_MESSAGES).isEmpty()
 
 

@@ -21,6 +21,7 @@ def inputs(write_tables) -> str:
         topic_messages=[spend_message(seq, row[0], row[1], float(row[2])) for seq, row in enumerate(GOLDEN_EVENTS)],
         api_requests=[(1, "sum", "u10", "-3h", None, END_S, None)],
         subscription_calls=[(1, "s1", "spend", "create", 0)],
+        key_lookups=[(1, "dcfsum", "u10", END_S)],
         user_settings=[(1, "u2", {"scale": 60})],
         store_cells=[(f"u1#{T0}", "dcflist", datetime(2024, 1, day, tzinfo=UTC), "7") for day in (1, 2)],
     )
@@ -106,14 +107,21 @@ def test_saved_tables_are_reported_on_and_summarized(spark, run, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/active"), "events", "users_7d") == bag([(8, 3)])
 
 
-def test_batches_are_merged_as_they_fall_due(run):
-    line = "merge-hours --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t"
-    assert run(f"{line} --now {T0 + 5000}") == run(line) == ["batches merged: 1"]
+def test_tables_are_merged_read_by_key_exported_and_expired(spark, run, tmp_path):
+    run("full-refresh --events IN/spend_events.parquet --runs IN/batch_runs.parquet --tables OUT/t")
+    assert [run("merge-hours --tables OUT/t") for _ in range(2)] == [["batches merged: 2"], ["batches merged: 0"]]
+    assert run(f"get ledger --tables OUT/t --user u1 --at {T0 + 10}")[1:] == [f"{T0 + 10},25.50"]
+    run("look-up --lookups IN/key_lookups.parquet --tables OUT/t --output OUT/found")
+    assert bag(spark.read.parquet(f"{tmp_path}/found")) == bag([(1, "totals", 2, 21)])
+    assert run("export-new --tables OUT/t --into OUT/cells")[0].endswith("export-00000001")
+    run("expire --tables OUT/t")
+    assert run(f"get ledger --tables OUT/t --user u1 --at {T0 + 10}")[1:] == run("check --tables OUT/t") == []
+    assert total_of_u1(run) == "276.05"
 
 
 def test_a_cleaned_export_is_imported_and_asked_about(run):
     run("remove-replays --cells IN/store_cells.parquet --output OUT/cells")
-    run("import-cells --cells OUT/cells/verdict=kept --tables OUT/t")
+    run(f"import-cells --cells OUT/cells/verdict=kept --tables OUT/t --cut-over {END_S}")
     assert run(f"ask list --tables OUT/t --user u1 --now {T0 + 1}")[1:] == [f"{T0},7.00"]
 
 
@@ -134,6 +142,8 @@ def test_messages_are_routed_and_drained(spark, run, inboxes, tmp_path):
     run(f"route {sources} --output OUT/queues")
     run(f"drain {sources} --subscription s1 --into OUT/consumed")
     assert [spark.read.parquet(f"{tmp_path}/{path}").count() for path in ("queues", "consumed/*/rows")] == [10, 10]
+    (staged,) = run(f"stage-pending {sources} --subscription s1 --staging OUT/csv")
+    assert spark.read.csv(staged, header=True).count() == 10
     for _ in range(2):
         run(f"process-pending {sources} --subscription s1 --tables OUT/t --from=-3h --now {END_S}")
     assert total_of_u1(run) == "276.05"
@@ -145,13 +155,13 @@ def test_a_folder_of_messages_is_ingested_and_requests_are_answered_from_it(spar
     assert run("status --tables OUT/t")[-1] == "stream ingest: at micro-batch 0"
     run("respond sum --requests OUT/api_requests --tables OUT/t --responses OUT/r")
     run("dump sum_responses --tables OUT/r --output OUT/responses")
-    assert bag(spark.read.parquet(f"{tmp_path}/responses")) == bag([(1, "ok", 21, 1)])
+    assert bag(spark.read.parquet(f"{tmp_path}/responses")) == bag([(1, "ok", 21, 1, END_S)])
 
 
 def test_a_folder_of_events_feeds_the_other_streams(spark, run, inboxes, tmp_path):
     run("keep user_totals --events OUT/spend_events --tables OUT/t")
     run("watch --events OUT/spend_events --settings IN/user_settings.parquet --tables OUT/t")
-    assert run("status --tables OUT/t")[1] == "tables: closed_alerts last_arrivals user_totals"
+    assert run("status --tables OUT/t")[1] == "tables: alerts last_arrivals user_totals"
     run("close-hours --events OUT/spend_events --into OUT/closed --wait 3600")
     assert spark.read.parquet(f"{tmp_path}/closed/hours/rows").count() == 3
 

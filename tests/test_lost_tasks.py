@@ -6,10 +6,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from spendline.jobs import batches, maintenance
+from spendline.jobs import batches
 from spendline.jobs.messaging import publish_transactions
 from spendline.operators.ledger import complete_rows
 from spendline.operators.ordering import number_rows
+from spendline.operators.rollups import merged_hours
 from spendline.sources.datasets import read_datasets
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import INVALID_MESSAGES, MERGED_HOURS
@@ -55,7 +56,8 @@ def test_a_merge_adds_every_event_once(spark, odd_dir, tmp_path, unreliable):
     def merged_from(rows: DataFrame, folder: str):
         warehouse = Warehouse(spark, str(tmp_path / folder))
         for batch_ids in ([1, 3], [2, 4]):
-            maintenance.merge_batches(warehouse, rows, read_input(spark, odd_dir, "batch_runs"), batch_ids)
+            with warehouse.change() as draft:
+                draft.upsert(MERGED_HOURS, merged_hours(complete_rows(rows).where(batches.in_batches(batch_ids))))
         return bag(warehouse.snapshot().read(MERGED_HOURS))
 
     events = read_input(spark, odd_dir, "spend_events")

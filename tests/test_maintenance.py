@@ -2,6 +2,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
+from spendline.functions.times import DAY
 from spendline.jobs import batches, maintenance
 from spendline.plans.maintenance import compact_ledger
 from spendline.sources import tables
@@ -9,7 +10,7 @@ from spendline.sources.datasets import read_datasets
 from spendline.sources.tables import HOURLY, LEDGER, MERGED_HOURS, UNRECOVERED_EVENTS, WINDOWLESS_EVENTS
 from spendline.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame
+from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame, spend_message
 
 RUNS = [(1, T0, T0 + 5_000, T0 + 5_000), (2, T0 + 5_000, T0 + 9_000, T0 + 9_000)]
 LATE = ("u1", T0 + 20, 2, T0 + 6_000, 2)
@@ -27,14 +28,57 @@ EVENTS = [
 def test_merged_hours_do_not_depend_on_how_batches_are_grouped(spark, tmp_path):
     events, runs = frame(spark, GOLDEN_EVENTS, "spend_events"), frame(spark, GOLDEN_RUNS, "batch_runs")
     at_once, in_steps = str(tmp_path / "once"), str(tmp_path / "steps")
-    maintenance.merge_batches(Warehouse(spark, at_once), events, runs, [1, 2])
-    applied = [maintenance.merge_batches(Warehouse(spark, in_steps), events, runs, ids) for ids in ([1], [1, 2], [2])]
+    for root in (at_once, in_steps):
+        batches.start_batches(Warehouse(spark, root), events, batches.scheduled_batches(runs))
+    maintenance.merge_batches(Warehouse(spark, at_once))
+    applied = [maintenance.merge_batches(Warehouse(spark, in_steps), ids) for ids in ([1], [1, 2], [2])]
     assert applied == [[1], [2], []]
     first, second = (Warehouse(spark, root).snapshot().read(MERGED_HOURS) for root in (at_once, in_steps))
     assert bag(first) == bag(second)
     assert first.count() == 5
 
 
+def test_merged_hours_follow_every_change_to_the_ledger(spark, warehouse):
+    events, runs = frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs")
+    corrected = frame(spark, [("u1", T0 + 10, 7, T0 + 10, 1)], "spend_events")
+    batches.full_refresh(warehouse, events, runs)
+    maintenance.merge_batches(warehouse, [1, 2])
+
+    def merged() -> dict:
+        return {row.hour_s - T0: row.spend for row in warehouse.snapshot().read(MERGED_HOURS).collect()}
+
+    maintenance.backfill(warehouse, events, runs)
+    assert merged() == {0: 5, 3_600: 30}
+    batches.start_batches(warehouse, corrected, batches.scheduled_batches(runs)[:1])
+    assert merged() == {0: 11}
+    batches.full_refresh(warehouse, corrected, runs)
+    assert merged() == {0: 7}
+    batches.reset_and_load(warehouse, frame(spark, [spend_message(1, "u1", T0 - 1, 3)], "topic_messages"), T0)
+    assert merged() == {-3_600: 3}
+
+
+def test_expiry_cuts_the_ledger_at_midnight_and_leaves_the_sums(spark, warehouse, crash):
+    times = {-5: 1, T0 + 5: 2, T0 + DAY - 1: 4, T0 + DAY: 8}
+    events = frame(spark, [("u1", at_s, spend, 0, 1) for at_s, spend in times.items()] + [LATE], "spend_events")
+    runs = frame(spark, [(1, -9, T0 + 2 * DAY, 0), RUNS[1]], "batch_runs")
+    batches.start_batches(warehouse, events, batches.scheduled_batches(runs))
+    maintenance.backfill(warehouse, events, runs)
+    sums = bag(read_datasets(warehouse.snapshot()).where("dataset != 'ledger'"))
+    with crash():
+        maintenance.expire_transactions(warehouse, T0 + 4 * DAY - 1, keep_days=2)
+    assert warehouse.snapshot().read(LEDGER).count() == 5
+
+    assert maintenance.expire_transactions(warehouse, T0 + 4 * DAY - 1, keep_days=2) == T0 + DAY
+    version = warehouse.snapshot().version
+    maintenance.expire_transactions(warehouse, T0, keep_days=2)
+    assert warehouse.snapshot().version == version
+    assert maintenance.backfill(warehouse, events, runs).isEmpty()
+    saved = warehouse.snapshot()
+    assert bag(saved.read(LEDGER), "spend") == bag([(8,)])
+    assert bag(read_datasets(saved).where("dataset != 'ledger'")) == sums
+    assert maintenance.imbalances(saved).isEmpty()
+
+
 def test_a_backfill_recovers_each_copy_once_and_keeps_the_tables_in_step(spark, warehouse):
     events, runs = frame(spark, EVENTS, "spend_events"), frame(spark, RUNS, "batch_runs")
     batches.full_refresh(warehouse, events, runs)

@@ -60,8 +60,9 @@ def test_heavy_users_shuffle_sketches_and_not_users(spark, odd_dir, explain):
     ]
 
 
-def test_requests_meet_transactions_by_user_and_hour(spark, odd_dir, explain):
-    assert re.search(r"Join \[user_id#\w+, _hour#\w+\]", explain(serving.refresh_dashboards(spark, odd_dir)))
+def test_a_dashboard_joins_each_table_once_by_user_and_day(spark, odd_dir, explain):
+    plan = explain(serving.refresh_dashboards(spark, odd_dir))
+    assert len(re.findall(r"Join \[user_id#\w+, day#\w+\]", plan)) == plan.count("Join [") == 2
 
 
 @pytest.mark.parametrize(

@@ -3,8 +3,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spendline.functions.times import hour_start, local_datetime_text, zone_or_utc
+from spendline.functions.numbers import LONG_MAX, LONG_MIN
+from spendline.functions.times import DAY, hour_start, local_datetime_text, zone_or_utc
 from spendline.jobs import serving
+from spendline.operators.ranges import by_day
 from spendline.plans.common import saved_tables
 from spendline.sources.tables import DATASETS, HOURLY, LEDGER, TOTALS
 from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame
@@ -50,9 +52,7 @@ def test_a_point_lookup_returns_every_version_or_nothing(saved):
     assert offsets(serving.point_lookup(saved, LEDGER, "u1", T0 + 5001)) == []
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_a_table_of_requests_is_answered_like_single_ones(spark, saved, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(serving, "_MAX_BROADCAST_BYTES", broadcast_limit)
+def test_a_table_of_requests_is_answered_like_single_ones(spark, saved, tmp_path):
     ranges = [("u1", 1800, 7250), ("u1", 7250, 1800), ("u10", -(10**9), 10**17), ("stranger", 0, 9000)]
     rows = [
         (n, "any", user, str(T0 + lower), str(T0 + upper), 0, None) for n, (user, lower, upper) in enumerate(ranges)
@@ -71,6 +71,13 @@ def test_a_table_of_requests_is_answered_like_single_ones(spark, saved, tmp_path
         assert [r.total for r in sums if r.request_id == n] == [serving.range_sum(saved, *asked).first().total]
 
 
+def test_a_range_is_cut_to_the_days_that_a_table_has(spark):
+    ranges = [(1, LONG_MIN, LONG_MAX), (2, T0 + 5, T0 + DAY), (3, T0 + 9, T0 + 8), (4, 0, T0), (5, 0, LONG_MIN)]
+    days = ["1969-12-31", "2024-01-01", "2024-01-02", "2044-05-05"]
+    cut = by_day(frame(spark, ranges, "request_id long, from_s long, to_s long"), days)
+    assert bag(cut.selectExpr("request_id", "string(day)")) == bag([*((1, day) for day in days), (2, "2024-01-01")])
+
+
 def test_hours_are_floored_before_1970_and_after_2038(spark):
     times = frame(spark, [(-1,), (2_147_486_400,), (2_147_486_401,)], "at_s bigint")
     assert [row[0] for row in times.select(hour_start("at_s")).collect()] == [-3600, 2_147_486_400, 2_147_486_400]

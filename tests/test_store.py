@@ -4,12 +4,12 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from spendline.jobs import batches, migration, serving
-from spendline.operators.cells import hourly_corrections, readable_cells
+from spendline.operators.cells import hourly_corrections, key_ranges, readable_cells
 from spendline.plans.common import saved_tables
 from spendline.sources.datasets import read_datasets, read_imported
 from spendline.sources.inputs import read_input
 from spendline.sources.tables import DATASETS, LEDGER, UNREADABLE_CELLS
-from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, frame
+from tests.support import GOLDEN_EVENTS, GOLDEN_RUNS, T0, bag, file_contents, frame
 
 WRITTEN = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -21,34 +21,66 @@ def versions(spark, *ages_s: float):
 
 def test_every_cell_is_imported_or_quarantined_once(spark, odd_dir, warehouse):
     cells = read_input(spark, odd_dir, "store_cells")
-    migration.import_cells(warehouse, cells)
+    migration.import_cells(warehouse, cells, T0)
     first = warehouse.snapshot()
     unreadable = first.read(UNREADABLE_CELLS)
     assert read_imported(first).count() + unreadable.count() == cells.count()
     assert unreadable.select("reason").distinct().count() == 4
-    migration.import_cells(warehouse, cells)
+    migration.import_cells(warehouse, cells, T0)
     assert warehouse.snapshot().version == first.version
 
 
 def test_an_overlapping_export_adds_only_its_new_versions(spark, warehouse):
-    migration.import_cells(warehouse, versions(spark, 0, 1))
-    migration.import_cells(warehouse, versions(spark, 1, 2))
+    migration.import_cells(warehouse, versions(spark, 0, 1), T0)
+    migration.import_cells(warehouse, versions(spark, 1, 2), T0)
     imported = read_imported(warehouse.snapshot())
     assert bag(imported, "user_id", "time_s", "spend") == {("a#b", 5, Decimal("150.30")): 3}
 
 
-def test_imported_history_is_served_with_the_new_and_outlasts_a_refresh(spark, warehouse):
+def test_imported_history_is_served_up_to_the_cut_over_and_kept_on_request(spark, warehouse):
     stored = [(-3_000, "dcflist", "1.5"), (-3_600, "dcfbhour", "1.5"), (-3_000, "dcfbhour", "2")]
+    stored += [(1_800, "dcflist", "99.99"), (0, "dcfbhour", "99.99")]
     cells = [(f"u2#{T0 + offset}", family, WRITTEN, value) for offset, family, value in stored]
-    migration.import_cells(warehouse, frame(spark, cells, "store_cells"))
+    migration.import_cells(warehouse, frame(spark, cells, "store_cells"), cut_over_s=T0)
     events, runs = frame(spark, GOLDEN_EVENTS, "spend_events"), frame(spark, GOLDEN_RUNS, "batch_runs")
-    batches.full_refresh(warehouse, events, runs)
+    batches.full_refresh(warehouse, events, runs, keep_imported=True)
     saved = warehouse.snapshot()
     listed = serving.user_series(saved, LEDGER, "u2", T0 - 3_600, T0 + 3_600)
     assert listed.collect() == [(T0 - 3_000, Decimal("1.50")), (T0 + 1_800, Decimal("99.99"))]
     assert listed.dtypes[1] == ("spend", "decimal(18,2)")
     for lower, upper, total in [(-3_600, 1, "103.49"), (-3_600, -3_599, "3.50"), (-3_599, 0, "0")]:
         assert serving.range_sum(saved, "u2", T0 + lower, T0 + upper).first().total == Decimal(total)
+    asked = [(n, family, "u2", T0 + offset) for n, (offset, family, _) in enumerate(stored)] + [(9, "x", "u2", T0)]
+    found = serving.point_lookups(saved, frame(spark, asked, "key_lookups"))
+    expected = [(n, None if row[0] < 0 else 1, Decimal(row[2])) for n, row in enumerate(stored)]
+    assert bag(found, "lookup_id", "batch_id", "spend") == bag(expected)
+
+    batches.full_refresh(warehouse, events, runs)
+    assert read_imported(warehouse.snapshot()).isEmpty()
+
+
+def test_each_finished_batch_is_exported_once_even_after_a_stop(spark, tmp_path, warehouse, crash):
+    events, exports = frame(spark, GOLDEN_EVENTS, "spend_events"), tmp_path / "exports"
+    first, second = batches.scheduled_batches(frame(spark, GOLDEN_RUNS, "batch_runs"))
+
+    def cells_by_batch() -> dict:
+        cells = migration.read_cells(spark, migration.export_new_batches(warehouse, str(exports)))
+        return dict(cells.groupBy("batch_id").count().collect())
+
+    batches.load_batches(warehouse, events, [second])
+    batches.start_batches(warehouse, events, [first])
+    assert cells_by_batch() == {2: 8}
+    earlier = file_contents(exports)
+    batches.finish_batches(warehouse)
+    with crash():
+        cells_by_batch()
+    assert [cells_by_batch(), cells_by_batch()] == [{1: 10}, {}]
+    assert file_contents(exports / "export-00000001") == earlier
+
+
+def test_the_store_is_never_split_inside_a_key(spark):
+    cells = frame(spark, [(key,) for key in "abbbbbcd"], "row_key string")
+    assert bag(key_ranges(cells, 4)) == bag([(0, "a", "b", 6), (3, "c", "d", 2)])
 
 
 def test_exported_cells_are_sorted_and_read_back_as_the_tables(spark, odd_dir, tmp_path):

@@ -10,7 +10,13 @@ from spendline.sources.files import scratch_folder
 from spendline.sources.warehouse import Table, Warehouse
 from tests.support import T0, bag, frame, settings
 
-COUNTS = Table("counts", "user_id string, at_s bigint, events bigint", time="at_s", order=("user_id", "at_s"))
+COUNTS = Table(
+    "counts",
+    "user_id string, at_s bigint, events bigint",
+    time="at_s",
+    order=("user_id", "at_s"),
+    combine={"events": "sum(events)"},
+)
 
 
 def add(warehouse, *rows):
@@ -51,19 +57,42 @@ def test_the_latest_of_many_versions_is_found(spark, warehouse):
         assert Warehouse(spark, warehouse.root.path).snapshot().progress == {"count": count}
 
 
-def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, warehouse):
+def test_a_root_with_pattern_characters_reads_back(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "tables[1]{a,b}*"))
+    add(warehouse, ("u1", T0, 1))
+    assert saved(warehouse.snapshot()) == bag([("u1", T0, 1)])
+
+
+def test_an_upsert_rewrites_nothing_until_the_table_is_compacted(spark, warehouse):
     add(warehouse, ("u1", T0, 1), ("u1", T0 + DAY, 1), ("u2", T0 + DAY, 1))
     first_day, second_day = warehouse.snapshot().folders_of(COUNTS)
     with warehouse.change() as draft:
-        changes = frame(spark, [("u1", T0 + DAY, 5), ("u3", T0 + 2 * DAY, 7)], COUNTS.ddl)
-        draft.upsert(COUNTS, changes, events=F.sum("events"))
-    expected = [("u1", T0, 1), ("u1", T0 + DAY, 6), ("u2", T0 + DAY, 1), ("u3", T0 + 2 * DAY, 7)]
-    assert saved(warehouse.snapshot()) == bag(expected)
+        changes = [("u1", T0 + DAY, 5), ("u3", T0 + 2 * DAY, 3), ("u3", T0 + 2 * DAY, 4)]
+        draft.upsert(COUNTS, frame(spark, changes, COUNTS.ddl))
+    expected = bag([("u1", T0, 1), ("u1", T0 + DAY, 6), ("u2", T0 + DAY, 1), ("u3", T0 + 2 * DAY, 7)])
+    assert (saved(warehouse.snapshot()), warehouse.superseded_folders()) == (expected, [])
+
+    with warehouse.change() as draft:
+        assert draft.compact(COUNTS) == ["2024-01-02"]
+    assert saved(warehouse.snapshot()) == expected
     assert first_day in warehouse.snapshot().folders_of(COUNTS)
-    assert warehouse.superseded_folders() == [f"{warehouse.root.path}/{second_day}"]
+    assert f"{warehouse.root.path}/{second_day}" in warehouse.superseded_folders()
     assert warehouse.superseded_folders(keep_versions=2) == []
 
 
+def test_compacted_files_hold_consecutive_users_and_cut_a_busy_one(spark, warehouse):
+    user = "IF(id % 3 = 0, 'u500', concat('u', pmod(hash(id), 1000))) AS user_id"
+    rows = spark.range(0, 200_000, numPartitions=16).selectExpr(user, f"{T0} + id % {DAY} AS at_s", "id AS events")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}), warehouse.change() as draft:
+        draft.append(COUNTS, rows)
+        draft.compact(COUNTS)
+    files = warehouse.snapshot().read(COUNTS).withColumn("file", F.input_file_name()).groupBy("file")
+    spans = files.agg(F.min("user_id"), F.max("user_id")).collect()
+    holding = {f"u{n}": sum(first <= f"u{n}" <= last for _, first, last in spans) for n in range(1_000)}
+    assert holding.pop("u500") > 3
+    assert max(holding.values()) <= 2
+
+
 def test_wild_times_share_two_partitions_and_can_still_be_found(warehouse):
     times = [LONG_MIN, -5 * DAY, -1, T0, T0 * 1000, (T0 + DAY) * 1000, LONG_MAX]
     add(warehouse, *(("u1", at_s, 1) for at_s in times))
