@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.workspace import keep, working_tables
-from spendline.operators.frames import with_fields
+from spendline.operators.frames import for_skewed_join, with_fields
 
 _LENGTH_STEP = 8
 
@@ -30,7 +30,7 @@ def _with_base_lengths(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     recurring_keys = rows.groupBy(key).count().where("count > 1")
-    return rows.join(recurring_keys, key, "left_semi")
+    return rows.join(for_skewed_join(recurring_keys.drop("count")), key, "left_semi")
 
 
 def _suspects(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

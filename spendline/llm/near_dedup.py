@@ -27,6 +27,7 @@ from spendline.llm.components import connected_components
 from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.words import bounds_of, positions_in, shingle_sets
 from spendline.llm.workspace import Save, keep, supply_workers, working_tables
+from spendline.operators.frames import for_skewed_join
 
 _STANDARD_ERRORS = 5
 _ONE_VISITOR_IN = 8
@@ -83,7 +84,7 @@ def _neighbourhoods(representatives: DataFrame, likeness: Likeness) -> DataFrame
         "id", F.shiftleft(F.xxhash64(values), 6).bitwiseOR(F.col("band")).alias("bucket")
     )
     leaders = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-    members = banded.join(leaders.where("members > 1"), "bucket")
+    members = banded.join(for_skewed_join(leaders.where("members > 1")), "bucket")
     return members.groupBy("leader", "id").agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bands"))
 
 
@@ -175,7 +176,7 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, save:
     neighbourhoods = save(_neighbourhoods(representatives, likeness))
     loaded = neighbourhoods.join(sketches.groupBy("id").agg(load.alias("load")), "id")
     blocks = loaded.groupBy("leader").agg(F.ceil(F.sum("load") / likeness.block_shingles).alias("blocks"))
-    members = save(loaded.join(blocks, "leader"))
+    members = save(loaded.join(for_skewed_join(blocks), "leader"))
 
     components = connected_components(_links_within_blocks(members, texts, likeness), save)
     split = members.where("blocks > 1")
