@@ -34,7 +34,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, save: Save) -> DataFrame:
-    """Given links as two columns of ids, each ``node`` that reaches a smaller id, with the smallest as ``component``."""
+    """For links in two columns of ids, each ``node`` that reaches a smaller id, and the smallest as ``component``."""
     ends = links.toDF("one", "other").where("one != other")
     edges = save(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while not _are_stars(edges):

@@ -32,7 +32,8 @@ def word_count(text: Column) -> Column:
 def with_repeating_weights(groups: DataFrame, column: str, weights: Sequence[float]) -> DataFrame:
     """Add ``weight`` to one row per group: the given weights in turn, by code point of ``column`` with null last."""
     numbered = number_rows(groups, [], [F.asc_nulls_last(column)], "weight")
-    return numbered.withColumn("weight", F.get(F.lit(list(weights)), ((F.col("weight") - 1) % len(weights)).cast("int")))
+    turn = ((F.col("weight") - 1) % len(weights)).cast("int")
+    return numbered.withColumn("weight", F.get(F.lit(list(weights)), turn))
 
 
 def with_targets(groups: DataFrame, share: float, max_copies: int) -> DataFrame:

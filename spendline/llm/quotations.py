@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from spendline.llm.workspace import Save, keep, working_tables
 from spendline.operators.frames import for_skewed_join, with_fields
 
+CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
+
 _MARKERS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes):\s*$"
 _SENTENCE_END = r"(?<=[.!?]) "
@@ -154,7 +156,7 @@ def link_by_quotation(
         return keep(turns.selectExpr(*columns), "turns")
 
 
-def format_chats(turns: DataFrame, max_turns: int = 1024, template: str = "<|im_start|>%s\n%s<|im_end|>\n") -> DataFrame:
+def format_chats(turns: DataFrame, max_turns: int = 1024, template: str = CHATML) -> DataFrame:
     """One row per conversation with its ``messages`` in order, and as one ``chat`` text, by default in ChatML.
 
     A conversation continues in another ``part`` after every ``max_turns`` turns, so no row is unbounded. The template

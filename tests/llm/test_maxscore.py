@@ -40,7 +40,8 @@ def test_dense_sparse_and_tied_vectors_match_brute_force(spark, terms, present,
 
 
 def test_odd_rows(spark):
-    corpus = [(1, {"a": 2}), (1, {"a": 2}), (1, {"a": 1}), (2, None), (None, {"a": 9}), (3, {"a": None}), (4, {"a": -1})]
+    corpus = [(1, {"a": 2}), (1, {"a": 2}), (1, {"a": 1}), (2, None), (None, {"a": 9})]
+    corpus += [(3, {"a": None}), (4, {"a": -1})]
     queries = [(1, {"a": 3}), (1, {"a": 3}), (2, None), (None, {"a": 1})]
     found = top_matches(vectors(spark, queries), vectors(spark, corpus))
     assert bag(found) == bag([(1, 1, 1, 6), (1, 2, 3, 0), (1, 3, 4, -3)])
