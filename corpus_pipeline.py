@@ -3,8 +3,12 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns of ``documents``; other columns are left behind. No stage fails on nulls, empty or very long
 texts, repeated rows or an empty table: each treats them as its operator describes.
+
+    spark-submit corpus_pipeline.py --data <folder of tables> --output <new folder for the sequences>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,9 @@ from spendline.llm.inputs import read_corpus
 from spendline.llm.line_dedup import drop_repeated_lines
 from spendline.llm.mixing import repeat_copies, word_count
 from spendline.llm.near_dedup import drop_near_duplicates
-from spendline.llm.packing import pack_pieces
-from spendline.llm.workspace import keep
+from spendline.llm.packing import assemble_sequences, pack_pieces
+from spendline.llm.workspace import keep, working_tables
+from spendline.session import open_session
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,6 +65,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir``."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with working_tables(spark, "stages") as save:
+        for _, stage in cleaning:
+            docs = save(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the training sequences")
+    args = parser.parse_args()
+    pieces = run(open_session("corpus pipeline"), args.data)
+    assemble_sequences(pieces, plans.SEQUENCE_TOKENS, pad_id=plans.END_ID).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
