@@ -30,6 +30,8 @@ def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
     for first, last in pairwise([0, *cuts, len(texts)]):
         yield texts.slice(first, last - first).fill_null("")
+    # Spark keeps idle workers alive, and Arrow would hold on to its freed memory in each of them.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -12,11 +12,12 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.sources.files import Folder, scratch_folder, temporary_folder
+from spendline.sources.files import Folder, literal_path, scratch_folder, temporary_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -28,7 +29,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, previous)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,7 +57,11 @@ def _modules(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library even where it is not installed. Done once per application."""
+    """Let Python workers import this library even where it is not installed, and send them small batches.
+
+    A batch of texts is held several times over outside the executor's heap. A session's own limit is respected.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4000k"))
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
