@@ -6,7 +6,8 @@
 3. A task takes a bounded tile of one neighbourhood. It estimates the similarity of its documents that share a
    bucket, verifies the plausible ones, and reports only which documents are connected.
 4. A neighbourhood too large for one tile is first linked block by block, which connects a large group of near copies
-   in linear time. Only the documents left outside its largest component then meet the other blocks.
+   in linear time. Documents with too many shingles of their own to have any link are then set aside, and only those
+   still outside its largest component meet the other blocks.
 
 No bucket is capped and pairs are never shuffled.
 """
@@ -57,6 +58,11 @@ class Likeness:
     def registers(self) -> int:
         return self.bands * self.band_width
 
+    def is_reached[Counts: (np.ndarray, Column)](self, shared: Counts, union: Counts) -> Counts:
+        """Whether ``shared / union`` is at least the threshold, in exact integer arithmetic."""
+        least, out_of = Fraction(str(self.threshold)).as_integer_ratio()
+        return out_of * shared >= least * union
+
     @property
     def least_estimate(self) -> float:
         """The estimate below which a pair is not worth verifying."""
@@ -66,10 +72,12 @@ class Likeness:
 
 def _sketched(texts: DataFrame, likeness: Likeness, whole_sets: bool) -> DataFrame:
     """Replace ``text`` by its ``size``, ``registers`` and ``shingles``: the whole set, or a 128-bit digest of it."""
-    fields = pa.struct({"size": pa.int64(), "registers": pa.binary(), "shingles": pa.binary()})
-    stored = np.ndarray.tobytes if whole_sets else xxh3_128_digest
+    fields = pa.struct({"size": pa.int64(), "registers": pa.binary(), "shingles": pa.list_(pa.int64())})
+
+    def stored(shingles: np.ndarray) -> np.ndarray:
+        return np.frombuffer(shingles if whole_sets else xxh3_128_digest(shingles), np.int64)
 
-    @F.arrow_udf("size long, registers binary, shingles binary")
+    @F.arrow_udf("size long, registers binary, shingles array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, likeness.shingle_words)
         return pa.array([(len(s), setsketch.sketch(s, likeness.registers).tobytes(), stored(s)) for s in sets], fields)
@@ -92,14 +100,13 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Join the components of the tile's row block with those of its column block, and list those that got a new id."""
     sizes, bands, given, block = (tile[name].to_numpy() for name in ("size", "bands", "component", "block"))
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    encoded = pa.array(np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)).dictionary_encode()
+    encoded = tile["shingles"].combine_chunks().flatten().dictionary_encode()
     shingles, starts = encoded.indices.to_numpy(), bounds_of(sizes)
-    least, out_of = Fraction(str(likeness.threshold)).as_integer_ratio()
 
     component, unmet = given.copy(), block == tile["column_block"].to_numpy()
     for one in np.flatnonzero(block == tile["row_block"].to_numpy()):
         unmet[one] = False
-        close_in_size = out_of * np.minimum(sizes, sizes[one]) >= least * np.maximum(sizes, sizes[one])
+        close_in_size = likeness.is_reached(np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one]))
         others = np.flatnonzero(unmet & (bands & bands[one] != 0) & (component != component[one]) & close_in_size)
         if not len(others):
             continue
@@ -111,20 +118,24 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
         in_one[shingles[starts[one] : starts[one + 1]]] = True
         found = in_one[shingles[positions_in(starts[others], sizes[others])]]
         shared = np.add.reduceat(found, bounds_of(sizes[others])[:-1], dtype=np.int64)
-        linked = others[out_of * shared >= least * (sizes[one] + sizes[others] - shared)]
+        linked = others[likeness.is_reached(shared, sizes[one] + sizes[others] - shared)]
         if len(linked):
             joined = np.append(component[linked], component[one])
             component[np.isin(component, joined)] = joined.min()
     return pa.table({"node": given, "component": component}).filter(given != component)
 
 
+def _whole_sets(members: DataFrame, texts: DataFrame, likeness: Likeness, summary: Column) -> DataFrame:
+    """The whole set of each document among the members, beside a summary of its memberships."""
+    wanted = texts.where(possibly_among(members, "id")).repartition("id").distinct()
+    return _sketched(wanted.join(members.groupBy("id").agg(summary), "id"), likeness, whole_sets=True)
+
+
 def _links(members: DataFrame, texts: DataFrame, tiles: Column, likeness: Likeness) -> DataFrame:
     """Send each member's whole set to its ``tiles``, each a ``block``, ``row_block`` and ``column_block``."""
     seat = F.struct("leader", "bands", "component", tiles.alias("tiles"))
-    seats = members.groupBy("id").agg(F.collect_list(seat).alias("seats"))
-    seated = texts.where(possibly_among(members, "id")).repartition("id").distinct().join(seats, "id")
     return (
-        _sketched(seated, likeness, whole_sets=True)
+        _whole_sets(members, texts, likeness, F.collect_list(seat).alias("seats"))
         .select("size", "registers", "shingles", F.inline("seats"))
         .select("size", "registers", "shingles", "leader", "bands", "component", F.inline("tiles"))
         .groupBy("leader", "row_block", "column_block")
@@ -149,6 +160,22 @@ def _links_within_blocks(members: DataFrame, texts: DataFrame, likeness: Likenes
     return _links(members.withColumn("component", F.col("id")), texts, tiles, likeness)
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the members that would miss the threshold even if a neighbour had all their shingles that recur.
+
+    This settles in linear time the many documents that share just a passage, and a family's heavily edited copies.
+    """
+    sets = _whole_sets(members, texts, likeness, F.max("rows").alias("rows"))
+    shingles = sets.select("id", "rows", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("rows").alias("rows"))
+    own = holders.where("rows = 1").groupBy("id").agg(F.count("*").alias("own"))
+    smallest = for_skewed_join(members.groupBy("leader").agg(F.min("size").alias("smallest")))
+    recurring = F.col("size") - F.coalesce("own", F.lit(0))
+    least_union = F.col("size") + F.greatest(F.col("smallest") - recurring, F.lit(0))
+    judged = members.join(smallest, "leader").join(own, "id", "left")
+    return judged.where(likeness.is_reached(recurring, least_union)).select(members.columns)
+
+
 def _links_across_blocks(members: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
     """Each block of outsiders meets every block, while the blocks of the largest component skip each other."""
     loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
@@ -173,8 +200,8 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, save:
     """The components of the first document of each non-empty set."""
     representatives = sketches.groupBy("shingles", "registers").agg(F.min("id").alias("id"))
     load = F.greatest(F.max("size"), F.lit(likeness.block_shingles // likeness.block_documents))
-    neighbourhoods = save(_neighbourhoods(representatives, likeness))
-    loaded = neighbourhoods.join(sketches.groupBy("id").agg(load.alias("load")), "id")
+    weights = sketches.groupBy("id").agg(load.alias("load"), F.min("size").alias("size"), F.count("*").alias("rows"))
+    loaded = save(_neighbourhoods(representatives, likeness).join(weights, "id"))
     blocks = loaded.groupBy("leader").agg(F.ceil(F.sum("load") / likeness.block_shingles).alias("blocks"))
     members = save(loaded.join(for_skewed_join(blocks), "leader"))
 
@@ -182,7 +209,8 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness, save:
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
-    further = _links_across_blocks(save(_with_component(split, components, "id")), texts, likeness, save)
+    undecided = save(_with_component(_without_loners(split, texts, likeness), components, "id"))
+    further = _links_across_blocks(undecided, texts, likeness, save)
     return connected_components(components.unionByName(further), save)
 
 

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from spendline.llm import setsketch
+from spendline.llm import near_dedup, setsketch
 from spendline.llm.components import connected_components
 from spendline.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from spendline.llm.workspace import working_tables
@@ -42,6 +42,21 @@ def test_groups_match_brute_force(spark, likeness):
     assert bag(near_duplicate_groups(frame(spark, documents, DOCUMENTS), likeness)) == bag(expected)
 
 
+def test_documents_that_only_share_a_passage_never_meet_across_blocks(spark, monkeypatch):
+    draw, met = random.Random(2), []
+    passage = made_up_words(draw, 70)
+    documents = [(doc_id, " ".join(passage + made_up_words(draw, 20))) for doc_id in range(200)]
+    across = near_dedup._links_across_blocks
+
+    def counted(members, *rest):
+        met.append(members.count())
+        return across(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links_across_blocks", counted)
+    groups = near_duplicate_groups(frame(spark, documents, DOCUMENTS), Likeness(block_documents=20))
+    assert (groups.where("kept").count(), met) == (200, [0])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "Same text"), (3, None), (4, None), (None, "a"), (None, "b")]
     documents = frame(spark, [(*row, "x", "y") for row in rows], f"{DOCUMENTS}, kept string, row string")
