@@ -3,12 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import count
 from weakref import WeakSet
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,23 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
     numbers = count()
     with temporary_folder(spark, purpose) as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+    _return_freed_memory(spark)
+
+
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Do what ``jcmd System.trim_native_heap`` does, on a JVM that has that command.
+
+    After planning many queries, the C allocator holds hundreds of freed megabytes that count against a container's
+    memory limit.
+    """
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    arguments = new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
 
 
 def _modules(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
