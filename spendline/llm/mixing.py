@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.workspace import Save, keep, working_tables
+from spendline.operators.frames import for_skewed_join
 from spendline.operators.ordering import number_rows, prefix_sums
 
 _TOLERANCE = 1e-6
@@ -85,10 +86,10 @@ def _solve_duals(
     for _ in range(max_sweeps):
         before = cells
         for margin, wanted in targets.items():
-            steps = save(_newton_steps(cells, margin, wanted, max_copies))
+            steps = _newton_steps(cells, margin, wanted, max_copies)
             if not steps.isEmpty():
-                stepped = cells.join(steps, margin, "left").withColumn("dual", F.expr("dual + coalesce(step, 0)"))
-                cells = save(stepped.drop("step"))
+                stepped = cells.join(for_skewed_join(steps), margin, "left")
+                cells = save(stepped.withColumn("dual", F.expr("dual + coalesce(step, 0)")).drop("step"))
         if cells is before:
             return cells
     raise ValueError(f"the targets were not met in {max_sweeps} sweeps; they probably contradict each other")

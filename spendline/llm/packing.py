@@ -9,19 +9,20 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from math import isqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm.rows import unpack_row, whole_row
 from spendline.llm.tokens import ID_TYPE
 from spendline.llm.workspace import keep
-from spendline.operators.frames import literal_rows
 from spendline.operators.ordering import prefix_sums
 
 # The lengths in a sequence, longest first.
 Pattern = tuple[int, ...]
 
-_SLOTS = "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -81,7 +82,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    slots = literal_rows(pieces.sparkSession, _slots(shortest_pack_first(histogram, capacity)), _SLOTS)
+    planned = np.fromiter(_slots(shortest_pack_first(histogram, capacity)), (np.int64, len(_SLOT_COLUMNS)))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), _SLOT_COLUMNS))
     block_width = 2**62 // (isqrt(sum(histogram.values())) // 4 + 1)
     ranked = prefix_sums(rows.withColumn("pieces", F.lit(1)), ["length"], "lot", ["pieces"], block_width)
     placed = ranked.join(F.broadcast(slots), "length").where("pieces_before >= first_rank AND pieces_before < end_rank")
