@@ -5,14 +5,14 @@ sums those saved rows and records it as finished. A job that stops in between is
 ledger alone, and running a batch again replaces its own rows. Any number of batches share one pass.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple, TypedDict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import LONG_MIN
+from spendline.functions.numbers import LONG_MAX, LONG_MIN
 from spendline.functions.times import HOUR, day_bin_of
 from spendline.operators.frames import cached, literal_rows, run_together
 from spendline.operators.ledger import kept_rows, unusable_rows
@@ -42,9 +42,13 @@ class Batch(NamedTuple):
 
 
 class BatchRecord(TypedDict):
-    """What a warehouse remembers of a batch. ``summarized`` lapses whenever the batch's rows change."""
+    """What a warehouse remembers of a batch.
+
+    ``reach`` spans every window that it was ever run with. ``summarized`` lapses whenever its rows change.
+    """
 
     window: list[int]
+    reach: list[int]
     starts: int
     finished: bool
     summarized: bool
@@ -71,11 +75,21 @@ def recorded_batches(snapshot: Snapshot, finished: bool) -> list[Batch]:
     return [Batch(key, *record["window"]) for key, record in records.items() if record["finished"] == finished]
 
 
-def batch_rows(snapshot: Snapshot, table: Table, batches: Sequence[Batch]) -> DataFrame:
-    """What ``batches`` saved in one of the three tables. Only their own days and backfilled ones are read."""
-    saved_days, days = snapshot.partitions(table), set(snapshot.progress.get("backfilled_days", []))
-    days.update(*(days_between(saved_days, batch.from_s, batch.to_s + 1) for batch in batches))
-    return snapshot.read(table, days).where(in_batches(batch.batch_id for batch in batches))
+def batch_rows(snapshot: Snapshot, table: Table, batch_ids: Collection[int]) -> DataFrame:
+    """What some batches saved in one of the three tables. Only their own days and backfilled ones are read."""
+    return snapshot.read(table, _days_of(snapshot, table, batch_ids)).where(in_batches(batch_ids))
+
+
+def _days_of(snapshot: Snapshot, table: Table, batch_ids: Collection[int]) -> set[str]:
+    records, saved_days = batch_records(snapshot), snapshot.partitions(table)
+    reaches = (_reach(records[batch_id]) for batch_id in batch_ids)
+    own_days = (days_between(saved_days, from_s, to_s + 1) for from_s, to_s in reaches)
+    return set(snapshot.progress.get("backfilled_days", [])).union(*own_days)
+
+
+def _reach(record: BatchRecord) -> list[int]:
+    """A record that was written without a reach may have rows anywhere."""
+    return record.get("reach", [LONG_MIN, LONG_MAX])
 
 
 def expired_before_s(snapshot: Snapshot) -> int:
@@ -246,7 +260,7 @@ def _save(draft: Draft, table: Table, rows: DataFrame, batches: Sequence[Batch])
     records = batch_records(draft)
     replayed = [batch.batch_id for batch in batches if records[batch.batch_id]["starts"] > 1]
     if replayed:
-        draft.discard(table, in_batches(replayed))
+        draft.discard(table, in_batches(replayed), _days_of(draft, table, replayed) if table.time else None)
     return draft.append(table, rows)
 
 
@@ -254,8 +268,10 @@ def _record_start(draft: Draft, batches: Sequence[Batch]) -> None:
     claim_datasets(draft, "batches")
     earlier, records = batch_records(draft), draft.progress.setdefault("batches", {})
     for batch_id, *window in batches:
-        starts = earlier[batch_id]["starts"] + 1 if batch_id in earlier else 1
-        records[str(batch_id)] = BatchRecord(window=window, starts=starts, finished=False, summarized=False)
+        starts, reach = (earlier[batch_id]["starts"], _reach(earlier[batch_id])) if batch_id in earlier else (0, window)
+        reach = [min(*reach, *window), max(*reach, *window)]
+        record = BatchRecord(window=window, reach=reach, starts=starts + 1, finished=False, summarized=False)
+        records[str(batch_id)] = record
 
 
 @contextmanager

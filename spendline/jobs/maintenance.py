@@ -36,7 +36,8 @@ def merge_batches(warehouse: Warehouse, batch_ids: Iterable[int] | None = None)
     with warehouse.change() as draft:
         applied, ledger = draft.progress.get("merged_batches", []), draft.read(LEDGER)
         if batch_ids is None:
-            batch_ids = ledger.agg(F.collect_set("batch_id")).first()[0]
+            unmerged = ledger.where(~in_batches(applied)) if applied else ledger
+            batch_ids = unmerged.agg(F.collect_set("batch_id")).first()[0]
         if new := sorted(set(batch_ids) - set(applied)):
             draft.upsert(MERGED_HOURS, merged_hours(ledger.where(in_batches(new))))
             draft.fold(MERGED_HOURS)

@@ -73,13 +73,14 @@ def export_new_batches(warehouse: Warehouse, exports_dir: str) -> str:
 
     Versions add up in the store, so a batch is exported only once, even if it is replayed or backfilled later.
     An export appears together with its record of the batches taken, so after a stop the next one takes them all.
+    After a reset of the tables, empty the store and export to a new folder.
     """
     snapshot, exports = warehouse.snapshot(), Editions(warehouse.spark, exports_dir, "export")
     with exports.add() as (folder, progress):
         taken = set(progress.get("batches", []))
-        new = [batch for batch in recorded_batches(snapshot, finished=True) if batch.batch_id not in taken]
+        new = {batch.batch_id for batch in recorded_batches(snapshot, finished=True)} - taken
         export_cells(union_all(as_dataset(batch_rows(snapshot, t, new), t.name, t.time) for t in DATASETS), folder)
-        progress["batches"] = sorted(taken | {batch.batch_id for batch in new})
+        progress["batches"] = sorted(taken | new)
     return exports.last()
 
 

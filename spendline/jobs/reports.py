@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spendline.jobs.batches import Batch, batch_records, batch_rows, in_batches
+from spendline.jobs.batches import batch_records, batch_rows, in_batches
 from spendline.models import forecast, gaps, segments
 from spendline.operators import monitoring, percentiles, presentation, rollups, sketches, trailing
 from spendline.operators.frames import run_together
@@ -41,7 +41,7 @@ def summarize_batches(warehouse: Warehouse) -> list[int]:
     with warehouse.change() as draft:
         records = batch_records(draft)
         due = sorted(key for key, record in records.items() if record["finished"] and not record["summarized"])
-        ledger = batch_rows(draft, LEDGER, [Batch(key, *records[key]["window"]) for key in due])
+        ledger = batch_rows(draft, LEDGER, due)
 
         def renew(table: Table, summaries: DataFrame) -> None:
             draft.discard(table, in_batches(due))

@@ -191,9 +191,9 @@ class Draft(Snapshot):
         kept = [f for f in self.folders_of(table) if partitions is not None and _partition_of(f) not in partitions]
         self.folders[table.name] = kept
 
-    def discard(self, table: Table, condition: Column) -> None:
-        """Take out the rows that meet ``condition``, rewriting only the partitions that hold some."""
-        touched = table.partitions_of(self.read(table).where(condition))
+    def discard(self, table: Table, condition: Column, partitions: Collection[str] | None = None) -> None:
+        """Take the rows that meet ``condition`` out of all or some partitions, rewriting only those that hold any."""
+        touched = table.partitions_of(self.read(table, partitions).where(condition))
         if touched:
             self.replace(table, self.read(table, touched).where(~condition.eqNullSafe(True)), touched)
 
