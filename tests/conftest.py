@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from spendline.session import open_session
 from spendline.sources.files import Folder
@@ -85,3 +87,25 @@ def crash(monkeypatch):
             yield
 
     return while_publishing
+
+
+@pytest.fixture
+def unreliable(tmp_path):
+    """Wraps rows so that every task which computes them dies after its first rows, once."""
+    folder = tmp_path / "deaths"
+    folder.mkdir()
+    deaths = str(folder)
+
+    def die_once(chunks):
+        task = TaskContext.get()
+        for chunk in chunks:
+            yield chunk
+            if task.attemptNumber() == 0:
+                Path(deaths, str(task.taskAttemptId())).touch()
+                raise ConnectionError("the executor was lost")
+
+    def wrap(rows: DataFrame) -> DataFrame:
+        return rows.repartition(3).mapInArrow(die_once, rows.schema)
+
+    yield wrap
+    assert any(folder.iterdir())

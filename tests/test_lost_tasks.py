@@ -1,9 +1,5 @@
 """Jobs give the same result when tasks die halfway and are run again, as after the loss of an executor."""
 
-from pathlib import Path
-
-import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from spendline.jobs import batches
@@ -20,28 +16,6 @@ from tests.odd_tables import END_S, START_S
 from tests.support import bag
 
 
-@pytest.fixture
-def unreliable(tmp_path):
-    """Wraps rows so that every task which computes them dies after its first rows, once."""
-    folder = tmp_path / "deaths"
-    folder.mkdir()
-    deaths = str(folder)
-
-    def die_once(chunks):
-        task = TaskContext.get()
-        for chunk in chunks:
-            yield chunk
-            if task.attemptNumber() == 0:
-                Path(deaths, str(task.taskAttemptId())).touch()
-                raise ConnectionError("the executor was lost")
-
-    def wrap(rows: DataFrame) -> DataFrame:
-        return rows.repartition(3).mapInArrow(die_once, rows.schema)
-
-    yield wrap
-    assert any(folder.iterdir())
-
-
 def test_a_batch_saves_every_message_once(spark, odd_dir, tmp_path, unreliable):
     def saved_from(messages: DataFrame, folder: str):
         warehouse = Warehouse(spark, str(tmp_path / folder))
