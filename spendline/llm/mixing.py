@@ -143,11 +143,12 @@ def balance(
     def group(margin: str) -> Column:
         return F.struct(F.col(margins[margin]).alias("value")).alias(margin)
 
+    base = F.lit(1.0) if base_rate is None else F.nanvl(base_rate.cast("double"), F.lit(0.0))
     rows = documents.select(
         whole_row(),
         F.col(id_column).alias("id"),
         F.greatest(F.col(size_column).cast("long"), F.lit(0)).alias("size"),
-        F.greatest(F.lit(1.0) if base_rate is None else base_rate.cast("double"), F.lit(0.0)).alias("base"),
+        F.greatest(base, F.lit(0.0)).alias("base"),
         *map(group, margins),
     )
     wanted = {margin: targets[column].select(group(margin), "target").dropna() for margin, column in margins.items()}

@@ -7,6 +7,7 @@ from contextlib import contextmanager, suppress
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import count
+from threading import Lock
 from weakref import WeakSet
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,7 @@ Save = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -74,19 +76,23 @@ def _modules(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path, source in _modules(resources.files("spendline"), "spendline"):
+            archive.writestr(path, source)
+    return content.getvalue()
+
+
 def supply_workers(spark: SparkSession) -> None:
     """Let Python workers import this library even where it is not installed, and send them small batches.
 
     A batch of texts is held several times over outside the executor's heap. A session's own limit is respected.
     """
     spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4000k"))
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path, source in _modules(resources.files("spendline"), "spendline"):
-            archive.writestr(path, source)
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.publish_bytes("spendline-workers.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/spendline-workers.zip")
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.publish_bytes("spendline-workers.zip", _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.path}/spendline-workers.zip")
+            _supplied.add(spark.sparkContext)

@@ -17,7 +17,8 @@ from tests.support import arrow_table, bag, frame
 
 
 @pytest.mark.parametrize(
-    "plan, sql", [(plans.url_verdicts, plans.URL_VERDICTS_SQL), (plans.nearest_vectors, plans.NEAREST_VECTORS_SQL)],
+    "plan, sql",
+    [(plans.url_verdicts, plans.URL_VERDICTS_SQL), (plans.nearest_vectors, plans.NEAREST_VECTORS_SQL)],
     ids=["url_verdicts", "nearest_vectors"],
 )
 def test_a_plan_matches_its_sql(spark, sample_dir, plan, sql):
@@ -83,6 +84,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert packed == Counter(row.doc_id for row in after["source_mix"])
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.mix_sources, corpus_pipeline.pack_tokens])
+def test_ranks_and_draws_survive_tasks_that_die_halfway(spark, sample_dir, unreliable, stage):
+    docs = read_corpus(spark, sample_dir, "documents")
+    assert bag(stage(spark, unreliable(docs), sample_dir)) == bag(stage(spark, docs, sample_dir))
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for table, schema in SCHEMAS.items():
         pq.write_table(arrow_table([], schema), tmp_path / f"{table}.parquet")

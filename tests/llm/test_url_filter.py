@@ -1,3 +1,5 @@
+"""All URLs and rules here are made up for the tests."""
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
