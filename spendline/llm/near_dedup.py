@@ -232,7 +232,7 @@ def near_duplicate_groups(
     with working_tables(spark, "near-duplicates") as save:
         sketches = save(_sketched(texts, likeness, whole_sets=False))
         worded = sketches.where("size > 0")
-        firsts = worded.groupBy("shingles").agg(F.min("id").alias("first"))
+        firsts = for_skewed_join(worded.groupBy("shingles").agg(F.min("id").alias("first")))
         components = _components(texts, worded, likeness, save)
         groups = (
             sketches.join(_with_component(firsts, components, "first"), "shingles", "left")
