@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendline.jobs.batches import add_batch
 from spendline.operators.frames import spread, union_all
