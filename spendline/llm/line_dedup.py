@@ -46,7 +46,7 @@ def _suspects(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     keyed = _with_base_lengths(lines, max_edits).select("version", "line_no", F.explode(F.array(segments)).alias("key"))
     wanted = _recurring(keyed, "key").groupBy("version").agg(F.collect_set("line_no").alias("line_nos"))
     return (
-        documents.join(wanted, "version")
+        documents.join(wanted.hint("shuffle_hash"), "version")
         .withColumn("line_no", F.explode("line_nos"))
         .select(F.struct("id", "version", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
         .where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
@@ -134,7 +134,9 @@ def drop_repeated_lines(
             "dropped-lines",
         )
 
-    marked = rows.select("row", F.struct("id", version).alias("document")).join(dropped, "document", "left")
+    # A hash join holds only a partition's line numbers, whereas a merge join would sort the texts.
+    keyed = rows.select("row", F.struct("id", version).alias("document"))
+    marked = keyed.join(dropped.hint("shuffle_hash"), "document", "left")
     original = F.col("row")[text_column]
     marked = with_fields(marked, F.struct(F.split(original, "\n").alias("lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
