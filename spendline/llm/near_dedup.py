@@ -6,8 +6,9 @@
 3. A task takes a bounded tile of one neighbourhood. It estimates the similarity of its documents that share a
    bucket, verifies the plausible ones, and reports only which documents are connected.
 4. A neighbourhood too large for one tile is first linked block by block, which connects a large group of near copies
-   in linear time. Documents with too many shingles of their own to have any link are then set aside, and only those
-   still outside its largest component meet the other blocks.
+   in linear time. Documents with too many shingles of their own to have any link are then set aside.
+5. The rest meet across blocks. A component that fills more than a block meets only the documents for which it has
+   enough shingles, so two large groups that share a passage are not compared.
 
 No bucket is capped and pairs are never shuffled.
 """
@@ -160,34 +161,71 @@ def _links_within_blocks(members: DataFrame, texts: DataFrame, likeness: Likenes
     return _links(members.withColumn("component", F.col("id")), texts, tiles, likeness)
 
 
+def _shingles(members: DataFrame, texts: DataFrame, likeness: Likeness, carried: str) -> DataFrame:
+    """Each ``shingle`` of each document among the members, with its ``id`` and one more of its columns."""
+    sets = _whole_sets(members, texts, likeness, F.max(carried).alias(carried))
+    return sets.select("id", carried, F.explode("shingles").alias("shingle"))
+
+
+def _may_link(shared: Column, likeness: Likeness) -> Column:
+    """Whether a set of ``size`` can reach the threshold by sharing so much with one of at least ``smallest``."""
+    return likeness.is_reached(shared, F.col("size") + F.greatest(F.col("smallest") - shared, F.lit(0)))
+
+
 def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Leave out the members that would miss the threshold even if a neighbour had all their shingles that recur.
 
     This settles in linear time the many documents that share just a passage, and a family's heavily edited copies.
     """
-    sets = _whole_sets(members, texts, likeness, F.max("rows").alias("rows"))
-    shingles = sets.select("id", "rows", F.explode("shingles").alias("shingle"))
+    shingles = _shingles(members, texts, likeness, "rows")
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("rows").alias("rows"))
     own = holders.where("rows = 1").groupBy("id").agg(F.count("*").alias("own"))
     smallest = for_skewed_join(members.groupBy("leader").agg(F.min("size").alias("smallest")))
-    recurring = F.col("size") - F.coalesce("own", F.lit(0))
-    least_union = F.col("size") + F.greatest(F.col("smallest") - recurring, F.lit(0))
     judged = members.join(smallest, "leader").join(own, "id", "left")
-    return judged.where(likeness.is_reached(recurring, least_union)).select(members.columns)
+    return judged.where(_may_link(F.col("size") - F.coalesce("own", F.lit(0)), likeness)).select(members.columns)
+
+
+def _guests(members: DataFrame, hosts: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
+    """Each member once for every larger ``host`` whose documents, taken together, have enough of its shingles."""
+    largest = for_skewed_join(hosts.groupBy("leader").agg(F.max("host_rank").alias("host_rank")))
+    outsiders = save(members.join(largest, "leader").where("rank < host_rank").select(members.columns))
+    if outsiders.isEmpty():
+        return outsiders
+    sought = hosts.join(outsiders.select("leader").distinct(), "leader").selectExpr("leader", "host AS component")
+    hosting = save(members.join(for_skewed_join(sought), ["leader", "component"], "left_semi"))
+    held = _shingles(hosting, texts, likeness, "component").select(F.col("component").alias("host"), "shingle")
+    asked = _shingles(outsiders, texts, likeness, "component")
+    found = asked.join(for_skewed_join(held.distinct()), "shingle").where("component != host")
+    covered = outsiders.join(found.groupBy("id", "host").agg(F.count("*").alias("shared")), "id")
+    admitted = F.expr("rank < host_rank") & _may_link(F.col("shared"), likeness)
+    return covered.join(hosts, ["leader", "host"]).where(admitted).select(*members.columns, "host")
 
 
 def _links_across_blocks(members: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
-    """Each block of outsiders meets every block, while the blocks of the largest component skip each other."""
-    loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("leader").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.max("load") / likeness.block_shingles).alias("inner"),
-        F.ceil((F.sum("load") - F.max("load")) / likeness.block_shingles).alias("outer"),
+    """Each component of more than a block hosts a meeting with its guests, and the smaller ones have one together.
+
+    Where there is a host, its blocks meet those of the guests and neither kind meets its own.
+    """
+    components = members.groupBy("leader", "component").agg(
+        F.struct(F.sum("load").alias("load"), "component").alias("rank"), F.min("size").alias("smallest")
+    )
+    components, is_host = save(components), F.col("rank.load") > likeness.block_shingles
+    hosts = components.where(is_host).withColumnsRenamed({"component": "host", "rank": "host_rank"})
+    ranked = members.join(components.drop("smallest"), ["leader", "component"])
+    at_home = ranked.withColumn("host", F.when(is_host, F.col("component")))
+    attending = at_home.unionByName(_guests(ranked, hosts, texts, likeness, save), allowMissingColumns=True)
+    meeting = F.xxhash64("leader", "host")
+    attending = save(attending.withColumns({"leader": meeting, "inside": F.expr("component <=> host")}))
+
+    inside, inner, outer = F.col("inside"), F.col("inner"), F.col("outer")
+    layouts = attending.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(inside, F.col("load")).otherwise(0)) / likeness.block_shingles).alias("inner"),
+        F.ceil(F.sum(F.when(inside, 0).otherwise(F.col("load"))) / likeness.block_shingles).alias("outer"),
+        (F.min("component") < F.max("component")).alias("mixed"),
     )
-    inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
     block = F.when(inside, outer + _drawn(inner)).otherwise(_drawn(outer))
-    met = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
-    seats = members.join(save(layouts.where(outer > 0)), "leader")
+    met = F.when(inside | (inner == 0), F.sequence(F.lit(0), outer - 1)).otherwise(F.sequence(outer, outer + inner - 1))
+    seats = attending.join(save(layouts.where("mixed")), "leader")
     return _links(seats, texts, F.transform(met, lambda other: _tile(block, other)), likeness)
 
 

@@ -3,6 +3,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendline.llm import near_dedup, setsketch
 from spendline.llm.components import connected_components
@@ -27,9 +28,7 @@ def made_up_corpus() -> list[tuple]:
     return list(enumerate(texts, -20))
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(block_documents=12)], ids=["one block", "many blocks"])
-def test_groups_match_brute_force(spark, likeness):
-    documents = made_up_corpus()
+def groups_by_brute_force(documents: list[tuple]) -> list[tuple]:
     sets = {doc_id: shingles_of(text) for doc_id, text in documents}
     links = [
         (one, other)
@@ -37,9 +36,47 @@ def test_groups_match_brute_force(spark, likeness):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other])
     ]
     groups = smallest_reachable(list(sets), links)
-    assert 20 < len(set(groups.values())) < len(groups) - 50
-    expected = [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items()]
-    assert bag(near_duplicate_groups(frame(spark, documents, DOCUMENTS), likeness)) == bag(expected)
+    return [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items()]
+
+
+@pytest.mark.parametrize("block_documents", [512, 12, 4])
+def test_groups_match_brute_force(spark, block_documents):
+    documents = made_up_corpus()
+    expected = groups_by_brute_force(documents)
+    assert 20 < sum(kept for *_, kept in expected) < len(expected) - 50
+    found = near_duplicate_groups(frame(spark, documents, DOCUMENTS), Likeness(block_documents=block_documents))
+    assert bag(found) == bag(expected)
+
+
+def test_large_families_that_share_buckets_but_no_link_are_not_compared(spark, monkeypatch):
+    draw, seats = random.Random(3), []
+    passage = made_up_words(draw, 100)
+    families = [passage + made_up_words(draw, 20) for _ in range(3)]
+    texts = [" ".join(family + made_up_words(draw, 1)) for _ in range(300) for family in families]
+    documents = list(enumerate(texts))
+    links = near_dedup._links
+
+    def counted(members, texts, tiles, likeness):
+        seats.append(members.select(F.explode(tiles)).count())
+        return links(members, texts, tiles, likeness)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    found = near_duplicate_groups(frame(spark, documents, DOCUMENTS), Likeness(block_documents=30))
+    assert bag(found) == bag(groups_by_brute_force(documents))
+    within_blocks, across_blocks = seats
+    assert (found.where("kept").count(), within_blocks > 0, across_blocks) == (3, True, 0)
+
+
+def test_a_single_link_into_a_large_family_is_found(spark):
+    draw = random.Random(4)
+    passage, left, right, tail = (made_up_words(draw, count) for count in (100, 20, 20, 60))
+    texts = [" ".join(passage + family + made_up_words(draw, 1)) for _ in range(200) for family in (left, right)]
+    # The first bridges the two families. The last is linked only with the one before it.
+    texts += [" ".join(passage + left[:8]), " ".join(passage + right + tail[:30]), " ".join(passage + right + tail)]
+    documents = list(enumerate(texts))
+    found = near_duplicate_groups(frame(spark, documents, DOCUMENTS), Likeness(block_documents=10))
+    assert bag(found) == bag(groups_by_brute_force(documents))
+    assert found.where("kept").count() == 1
 
 
 def test_documents_that_only_share_a_passage_never_meet_across_blocks(spark, monkeypatch):
