@@ -70,27 +70,25 @@ def spend_percentiles(ledger: DataFrame, keys: Sequence[str], percents: Sequence
 
 
 def weighted_estimates(ledger: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Each user's per-batch percentiles averaged by row count, beside the true percentile of all their rows."""
-    names = [percentile_name(percent) for percent in percents]
-    estimates = (
-        spend_percentiles(ledger, ["user_id", "batch_id"], percents)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("batches"),
-            *((F.sum(F.col(name) * F.col("events")) / F.sum("events")).alias(f"mean_{name}") for name in names),
-        )
-    )
-    rows = [
-        F.struct(
-            F.lit(percent).alias("pct"),
-            F.expr(f"IF(batches = 1, {name}, mean_{name})").alias("estimate"),
-            F.col(name).alias("actual"),
+    """Each user's per-batch percentiles averaged by row count, beside the true percentile of all their rows.
+
+    A user's pooled rows are ranked as one more group beside their batches, so both share the scans and shuffles.
+    """
+    pooled = F.col("pooled")
+    batches, weight = F.count_if(~pooled), F.when(~pooled, F.col("events"))
+
+    def compared(percent: int) -> Column:
+        value = F.col(percentile_name(percent))
+        actual = F.max(F.when(pooled, value))
+        estimate = F.when(batches == 1, actual).otherwise(F.sum(value * weight) / F.sum(weight))
+        return F.struct(
+            F.lit(percent).alias("pct"), batches.alias("batches"), estimate.alias("estimate"), actual.alias("actual")
         )
-        for percent, name in zip(percents, names)
-    ]
+
+    twice = ledger.selectExpr("user_id", "spend", "stack(2, false, batch_id, true, NULL) AS (pooled, batch_id)")
     return (
-        spend_percentiles(ledger, ["user_id"], percents)
-        .join(estimates, "user_id")
-        .select("user_id", "batches", F.inline(F.array(*rows)))
-        .select("user_id", "pct", "batches", "estimate", "actual")
+        spend_percentiles(twice, ["user_id", "pooled", "batch_id"], percents)
+        .groupBy("user_id")
+        .agg(F.array(*map(compared, percents)).alias("compared"))
+        .select("user_id", F.inline("compared"))
     )

@@ -6,9 +6,11 @@ import pytest
 
 from spendline.functions.times import DAY
 from spendline.jobs.serving import user_rows
+from spendline.operators.percentiles import spend_percentiles, weighted_estimates
 from spendline.plans import messaging, monitoring, rollups, serving
 from spendline.plans.catalog import all_plans
 from spendline.plans.common import saved_tables
+from spendline.sources.inputs import read_input
 from spendline.sources.tables import LEDGER
 from tests.odd_tables import START_S
 from tests.support import settings
@@ -60,6 +62,14 @@ def test_heavy_users_shuffle_sketches_and_not_users(spark, odd_dir, explain):
     ]
 
 
+def test_weighted_estimates_rank_batches_and_users_together(spark, odd_dir, explain):
+    events = read_input(spark, odd_dir, "spend_events")
+    exact, weighted = explain(spend_percentiles(events, ["user_id"])), explain(weighted_estimates(events))
+    assert weighted.count("FileScan") == exact.count("FileScan")
+    assert weighted.count("Exchange") == exact.count("Exchange") + 1 == 7
+    assert "Join" not in weighted
+
+
 def test_a_dashboard_joins_each_table_once_by_user_and_day(spark, odd_dir, explain):
     plan = explain(serving.refresh_dashboards(spark, odd_dir))
     assert len(re.findall(r"Join \[user_id#\w+, day#\w+\]", plan)) == plan.count("Join [") == 2
