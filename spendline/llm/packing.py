@@ -22,7 +22,7 @@ from spendline.operators.ordering import prefix_sums
 # The lengths in a sequence, longest first.
 Pattern = tuple[int, ...]
 
-_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
+_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "sequences", "first_sequence", "first_offset"]
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -61,7 +61,7 @@ def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
     for pattern, count in sorted(patterns.items(), reverse=True):
         offset = 0
         for length, repeats in Counter(pattern).items():
-            yield length, taken[length], taken[length] + repeats * count, repeats, sequence, offset
+            yield length, taken[length], taken[length] + repeats * count, count, sequence, offset
             taken[length] += repeats * count
             offset += repeats * length
         sequence += count
@@ -72,8 +72,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     Pieces have a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``, as ``tokenize_into_pieces`` makes
     them, and are computed only once. Those of one length are ranked by a seeded hash, so neighbours in a sequence
-    are unrelated and reruns agree. Repeated rows are each placed. Other columns pass through, except that the
-    results replace columns of their names.
+    are unrelated and reruns agree. Repeated rows are each placed. Their ranks are consecutive, so a pattern deals
+    its ranks to its sequences in turn, which keeps repeats apart wherever it has enough sequences. Other columns
+    pass through, except that the results replace columns of their names.
     """
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "start", F.lit(seed)), 2)
     rows = keep(pieces.select(whole_row(), "length", lot.alias("lot")), "pieces")
@@ -90,8 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     return unpack_row(
         placed,
         {
-            "sequence_id": F.expr("first_sequence + (pieces_before - first_rank) div repeats"),
-            "offset": F.expr("first_offset + (pieces_before - first_rank) % repeats * length"),
+            "sequence_id": F.expr("first_sequence + (pieces_before - first_rank) % sequences"),
+            "offset": F.expr("first_offset + (pieces_before - first_rank) div sequences * length"),
         },
     )
 

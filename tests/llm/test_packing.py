@@ -76,6 +76,12 @@ def test_documents_read_back_from_their_sequences(spark):
         assert np.frombuffer(row.ids, ID_TYPE)[row.tokens :].tolist() == [77] * padding
 
 
+def test_the_repeats_of_a_document_go_to_different_sequences(spark):
+    pieces = frame(spark, [(doc_id, 0, 4) for doc_id in range(40)] * 2, "doc_id long, start long, length long")
+    places = Counter((row.doc_id, row.sequence_id) for row in pack_pieces(pieces, 16).collect())
+    assert (len(places), len({sequence_id for _, sequence_id in places})) == (80, 20)
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark):
     assert pack_pieces(tokenize_into_pieces(frame(spark, [], DOCUMENTS), tokenizer_file(), 8, 0), 8).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
