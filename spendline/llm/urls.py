@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say where a visitor came from and never select content.
 _TRACKING = r"^(?i:utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+# The percent-escapes of letters, digits and "-._~", which mean the same as those characters (RFC 3986, 2.3).
+_NEEDLESS_ESCAPE = "%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def _part(url: Column, group: int) -> Column:
@@ -24,11 +26,35 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the needless percent-escapes and write the others in upper case."""
+
+    def respelled(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, "^%[0-9A-Fa-f]{2}", 0))
+        character = F.unhex(F.right(escape, F.lit(2))).cast("string")
+        plain = F.when(escape.rlike(_NEEDLESS_ESCAPE), character).otherwise(escape)
+        return F.concat(plain, F.substr(piece, F.length(escape) + 1))
+
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Follow each ``.`` and ``..`` as a server does, never above the root. An empty path is the root."""
+
+    def step(walked: Column, segment: Column) -> Column:
+        parent = F.left(walked, F.length(walked) - F.length(F.substring_index(walked, "/", -1)) - 1)
+        return F.when(segment == "..", parent).when(segment == ".", walked).otherwise(F.concat_ws("/", walked, segment))
+
+    closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same resource. Null for a null URL or one without ``://``.
 
-    Scheme and host are lower-cased, an empty path becomes ``/`` and the query parameters are sorted. Credentials,
-    a default port, tracking parameters and the fragment are dropped.
+    Scheme and host are lower-cased, percent-escapes get one form, dot segments are resolved, an empty path becomes
+    ``/`` and the query parameters are sorted. Credentials, a default port, tracking parameters and the fragment are
+    dropped.
     """
     scheme = F.lower(F.trim(F.substring_index(url, "://", 1)))
     host = F.substring_index(url_host(url), "@", -1)
@@ -37,7 +63,8 @@ def canonical_url(url: Column) -> Column:
         .when(scheme == "https", F.regexp_replace(host, ":443$", ""))
         .otherwise(host)
     )
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
+    pairs = F.split(_with_plain_escapes(_part(url, 3)), "&")
+    parameters = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    resource = F.concat(scheme, F.lit("://"), authority, F.regexp_replace(url_path(url), r"\A\z", "/"))
+    resource = F.concat(scheme, F.lit("://"), authority, _without_dot_segments(_with_plain_escapes(url_path(url))))
     return F.when(url.contains("://"), F.concat_ws("?", resource, query))

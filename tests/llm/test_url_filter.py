@@ -83,6 +83,12 @@ def test_canonical_urls(spark):
         "HTTP://user@A.test:80": "http://a.test/",
         "https://a.test:80/P?z=1&&gclid=5&a=2#f": "https://a.test:80/P?a=2&z=1",
         "https://a.test/?utm_source=feed": "https://a.test/",
+        "http://a.test/%7euser/%41%2f%c3%a9?%61=%3d&utm%5Fsource=x": "http://a.test/~user/A%2F%C3%A9?a=%3D",
+        "http://a.test/100%/%zz%4/%2541": "http://a.test/100%/%zz%4/%2541",
+        "http://a.test/a/./b/../../c//d": "http://a.test/c//d",
+        "http://a.test/../a/b/%2e%2E": "http://a.test/a/",
+        "http://a.test/.well-known/..x/.": "http://a.test/.well-known/..x/",
+        "http://a.test?next=/../b": "http://a.test/?next=/../b",
         "a.test/p": None,
         None: None,
     }
