@@ -1,6 +1,5 @@
 """Reading web archives (WARC, ISO 28500) into one row per record, with HTTP messages taken apart."""
 
-import gzip
 import io
 import re
 import zlib
@@ -33,6 +32,48 @@ _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b")
 _BATCH_BYTES = 8 << 20
 _RECORD_OVERHEAD_BYTES = 2048
 _READ_BYTES = 1 << 20
+_INFLATE_BYTES = 16 << 10
+_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_PADDING = re.compile(rb"\x00*")
+
+
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. A damaged one raises an error, and reading goes on with the next."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+        self._open_member(0)
+
+    def _open_member(self, start: int) -> None:
+        self._start = self._position = _PADDING.match(self._content, start).end()
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    def _inflate(self, limit: int) -> bytes:
+        compressed = self._content[self._position : self._position + _INFLATE_BYTES]
+        inflated = self._inflater.decompress(compressed, limit)
+        if self._inflater.eof:
+            self._open_member(self._position + len(compressed) - len(self._inflater.unused_data))
+        elif compressed or inflated:
+            self._position += len(compressed) - len(self._inflater.unconsumed_tail)
+        else:
+            raise EOFError("a gzip member is cut short")
+        return inflated
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        try:
+            while not inflated and self._start < len(self._content):
+                inflated = self._inflate(len(buffer))
+        except (EOFError, zlib.error):
+            following = self._content.find(_GZIP_START, self._start + 1)
+            self._open_member(following if following >= 0 else len(self._content))
+            raise
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
 
 
 def _read_headers(stream: BinaryIO, encoding: str) -> list[tuple[str, str]]:
@@ -70,16 +111,28 @@ def _read_record(stream: BinaryIO) -> dict:
     return record | {"payload": block.getvalue()}
 
 
+def _read_records(stream: BinaryIO) -> Iterator[dict]:
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            yield _read_record(stream)
+        elif line.strip():
+            raise ValueError("a record does not start with a WARC version")
+
+
 def _read_archive(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _read_record(stream)
-            elif line.strip():
-                raise ValueError("a record does not start with a WARC version")
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield {"damage": str(error)}
+    """The readable records, and one row for each unreadable stretch between them."""
+    stream = io.BufferedReader(_GzipMembers(content)) if content.startswith(_GZIP_START) else io.BytesIO(content)
+    reported = False
+    while True:
+        try:
+            for record in _read_records(stream):
+                reported = False
+                yield record
+            return
+        except (ValueError, EOFError, zlib.error) as error:
+            if not reported:
+                reported = True
+                yield {"damage": str(error)}
 
 
 def parse_archives(archives: DataFrame, content_column: str = "content") -> DataFrame:
@@ -87,8 +140,8 @@ def parse_archives(archives: DataFrame, content_column: str = "content") -> Data
 
     A record has a ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile`` and ``payload_digest``, each
     null if absent, and a ``payload``. An HTTP response also has its ``status`` and ``headers``. ``damage`` says why a
-    crawler cut a record short; where an archive becomes unreadable, it ends with a row that has nothing else.
-    A null or empty archive has no records, and other columns are ignored.
+    crawler cut a record short. An unreadable stretch gives one row that has nothing else, and reading resumes at
+    the next record or gzip member. A null or empty archive has no records, and other columns are ignored.
     """
     supply_workers(archives.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(_RECORD))

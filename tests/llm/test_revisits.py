@@ -2,6 +2,7 @@
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendline.llm.revisits import resolve_revisits
@@ -87,7 +88,7 @@ def test_an_empty_table(spark):
     assert resolved(spark).collect() == []
 
 
-def test_files_read_back_byte_for_byte_up_to_any_damage(spark, tmp_path):
+def test_files_read_back_byte_for_byte_and_damage_is_named(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n"
     whole, info = response("v", "01T00:00:00", "A: b", body), record("warcinfo", "i", "01T00:00:00", b"about")
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(info) + gzip.compress(whole))
@@ -101,3 +102,32 @@ def test_files_read_back_byte_for_byte_up_to_any_damage(spark, tmp_path):
             (None, None, None, "a record does not start with a WARC version"),
         ]
     )
+
+
+def parsed(spark, archive: bytes) -> list[tuple]:
+    records = parse_archives(frame(spark, [(archive,)], "content binary")).collect()
+    return [(row.record_id, row.payload, row.damage is not None) for row in records]
+
+
+@pytest.mark.parametrize(
+    "store, spoil",
+    [
+        (bytes, lambda stored: stored.replace(b"content-length", b"content-lost")),
+        (bytes, lambda stored: stored[3:]),
+        (gzip.compress, lambda stored: stored[:40]),
+        (gzip.compress, lambda stored: b"??" + stored[2:]),
+        (gzip.compress, lambda stored: stored[:-8] + b"????" + stored[-4:]),
+    ],
+    ids=["no length", "no version", "cut member", "bad member header", "bad checksum"],
+)
+def test_the_records_after_a_damaged_one_are_read(spark, store, spoil):
+    first, middle, last = (store(response(name, "01T00:00:00", "A: b", b"page")) for name in "abc")
+    expected = [("a", b"page", False), (None, None, True), ("c", b"page", False)]
+    assert parsed(spark, (first + spoil(middle) + last) * 2) == expected * 2
+
+
+def test_a_record_may_span_padded_gzip_members(spark):
+    body = bytes(range(256)) * 9000
+    whole = response("v", "01T00:00:00", "A: b", body) * 2
+    members = [gzip.compress(whole[first : first + 700_000]) + bytes(5) for first in range(0, len(whole), 700_000)]
+    assert parsed(spark, b"".join(members)) == [("v", body, False)] * 2
