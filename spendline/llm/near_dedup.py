@@ -8,7 +8,8 @@
 4. A neighbourhood too large for one tile is first linked block by block, which connects a large group of near copies
    in linear time. Documents with too many shingles of their own to have any link are then set aside.
 5. The rest meet across blocks. A component that fills more than a block meets only the documents for which it has
-   enough shingles, so two large groups that share a passage are not compared.
+   enough shingles, and a document of a smaller one meets the others only if it has enough shingles in common with
+   them. So groups that just share a passage are not compared, whether they are a few large ones or many small ones.
 
 No bucket is capped and pairs are never shuffled.
 """
@@ -201,6 +202,23 @@ def _guests(members: DataFrame, hosts: DataFrame, texts: DataFrame, likeness: Li
     return covered.join(hosts, ["leader", "host"]).where(admitted).select(*members.columns, "host")
 
 
+def _mingling(members: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
+    """Leave out the members that have too few shingles in common with all other components together.
+
+    Those of a neighbourhood that fit one block all stay, since meeting in one tile costs less than asking.
+    """
+    crowds = members.groupBy("leader").agg((F.sum("load") > likeness.block_shingles).alias("crowded"))
+    seated = save(members.join(for_skewed_join(crowds), "leader"))
+    if seated.where("crowded").isEmpty():
+        return seated.drop("crowded")
+    shingles = save(_shingles(seated.where("crowded"), texts, likeness, "component"))
+    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    common = shingles.join(for_skewed_join(holders.where("several")), "shingle", "left_semi")
+    judged = seated.join(common.groupBy("id").agg(F.count("*").alias("shared")), "id", "left")
+    may_link = likeness.is_reached(F.coalesce("shared", F.lit(0)), F.col("size"))
+    return judged.where(~F.col("crowded") | may_link).select(members.columns)
+
+
 def _links_across_blocks(members: DataFrame, texts: DataFrame, likeness: Likeness, save: Save) -> DataFrame:
     """Each component of more than a block hosts a meeting with its guests, and the smaller ones have one together.
 
@@ -212,8 +230,9 @@ def _links_across_blocks(members: DataFrame, texts: DataFrame, likeness: Likenes
     components, is_host = save(components), F.col("rank.load") > likeness.block_shingles
     hosts = components.where(is_host).withColumnsRenamed({"component": "host", "rank": "host_rank"})
     ranked = members.join(components.drop("smallest"), ["leader", "component"])
-    at_home = ranked.withColumn("host", F.when(is_host, F.col("component")))
-    attending = at_home.unionByName(_guests(ranked, hosts, texts, likeness, save), allowMissingColumns=True)
+    at_home = ranked.where(is_host).withColumn("host", F.col("component"))
+    hosted = at_home.unionByName(_guests(ranked, hosts, texts, likeness, save), allowMissingColumns=True)
+    attending = hosted.unionByName(_mingling(ranked.where(~is_host), texts, likeness, save), allowMissingColumns=True)
     meeting = F.xxhash64("leader", "host")
     attending = save(attending.withColumns({"leader": meeting, "inside": F.expr("component <=> host")}))
 

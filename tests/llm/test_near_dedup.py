@@ -94,6 +94,25 @@ def test_documents_that_only_share_a_passage_never_meet_across_blocks(spark, mon
     assert (groups.where("kept").count(), met) == (200, [0])
 
 
+def test_small_groups_that_share_a_passage_meet_across_blocks_only_for_a_missing_link(spark, monkeypatch):
+    draw, met = random.Random(8), []
+    passage = made_up_words(draw, 140)
+    originals = [passage + made_up_words(draw, 60) for _ in range(60)]
+    documents = list(enumerate(" ".join(words[:length]) for words in originals for length in (200, 199)))
+    links = near_dedup._links
+
+    def recorded(members, *rest):
+        met.append(dict(members.select("id", "component").collect()))
+        return links(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links", recorded)
+    found = near_duplicate_groups(frame(spark, documents, DOCUMENTS), Likeness(block_documents=8))
+    assert bag(found) == bag(groups_by_brute_force(documents))
+    _, component_of = met
+    assert 0 < len(component_of) < len(documents) / 5
+    assert all(component != component_of[doc_id ^ 1] for doc_id, component in component_of.items())
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "Same text"), (3, None), (4, None), (None, "a"), (None, "b")]
     documents = frame(spark, [(*row, "x", "y") for row in rows], f"{DOCUMENTS}, kept string, row string")
