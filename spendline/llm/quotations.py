@@ -1,14 +1,15 @@
 """Turning mail and forum messages into chats by what they quote. Built-in functions only.
 
-Archives often lack reply headers, but a reply quotes what it answers. Quoted passages are hashed and joined to the
-messages that first wrote them. The links give the order of turns, and the quotations themselves can then go.
+Archives often lack reply headers, but a reply quotes what it answers. Quotations are hashed and joined to the
+messages that wrote them. The links give the order of turns, and the quotations themselves can then go.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm.workspace import Save, keep, working_tables
-from spendline.operators.frames import for_skewed_join, with_fields
+from spendline.operators.frames import for_skewed_join, union_all, with_fields
+from spendline.operators.ordering import number_rows
 
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -17,6 +18,8 @@ _ATTRIBUTION = r"\b(wrote|writes):\s*$"
 _SENTENCE_END = r"(?<=[.!?]) "
 # Shorter sentences are too common to tell one message from another.
 _LEAST_SENTENCE_CHARS = 24
+# The ways to match a quote, from the weakest evidence to the strongest.
+_PASSAGES, _WHOLE = range(2)
 
 
 def _parsed_lines(text: Column) -> Column:
@@ -57,45 +60,187 @@ def _paragraphs(lines: Column) -> Column:
     return F.transform(F.split(F.array_join(F.transform(lines, continued), ""), "\n"), parse)
 
 
+def _levels(paragraphs: Column) -> Column:
+    """Each ``level`` that has any text, shallowest first, with the ``hash`` of all its text."""
+
+    def hashed(level: Column) -> Column:
+        text = F.array_join(F.filter(paragraphs, lambda paragraph: paragraph["level"] == level)["text"], " ")
+        return F.struct(level.alias("level"), F.xxhash64(text).alias("hash"))
+
+    return F.transform(F.sort_array(F.array_distinct(paragraphs["level"])), hashed)
+
+
+def _part(paragraph: Column, content: Column, chars: Column) -> Column:
+    return F.struct(paragraph["level"].alias("level"), F.xxhash64(content).alias("hash"), chars.alias("chars"))
+
+
 def _passages(paragraphs: Column) -> Column:
     """The ``level``, ``hash`` and ``chars`` of each paragraph, and of its sentences for replies that quote a part."""
 
     def hashed(paragraph: Column) -> Column:
         sentences = F.filter(F.split(paragraph["text"], _SENTENCE_END), lambda s: F.length(s) >= _LEAST_SENTENCE_CHARS)
-        texts = F.array_remove(F.array_union(sentences, F.array(paragraph["text"])), "")
-        level = paragraph["level"].alias("level")
-        return F.transform(texts, lambda t: F.struct(level, F.xxhash64(t).alias("hash"), F.length(t).alias("chars")))
+        texts = F.array_append(sentences, paragraph["text"])
+        return F.transform(texts, lambda text: _part(paragraph, text, F.length(text)))
 
-    return F.flatten(F.transform(paragraphs, hashed))
+    return F.array_distinct(F.flatten(F.transform(paragraphs, hashed)))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """One row per id, with the author's own ``text`` and the ``passages`` at every level."""
+    """One row per id, with the author's own ``text``, the ``levels`` and their ``passages``.
+
+    ``message`` is the time and the id, by which messages are both ordered and named.
+    """
     rows = with_fields(messages, F.struct(_parsed_lines(F.coalesce("text", F.lit(""))).alias("all_lines")))
     rows = with_fields(rows, F.struct(_without_attributions(F.col("all_lines")).alias("lines")))
+    paragraphs = F.filter(_paragraphs(F.col("lines")), lambda paragraph: paragraph["text"] != "")
+    rows = with_fields(rows, F.struct(paragraphs.alias("paragraphs")))
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["written"]
     own_text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text")
-    message = F.struct("sent", "thread", "role", own_text, _passages(_paragraphs(F.col("lines"))).alias("passages"))
-    rows = with_fields(rows, F.struct(message.alias("message")))
-    return rows.groupBy("id").agg(F.min("message").alias("message")).select("id", "message.*")
+    hashes = _levels(F.col("paragraphs")).alias("levels"), _passages(F.col("paragraphs")).alias("passages")
+    rows = with_fields(rows, F.struct(F.struct("sent", "thread", "role", own_text, *hashes).alias("fields")))
+    earliest = rows.groupBy("id").agg(F.min("fields").alias("fields")).select("id", "fields.*")
+    return earliest.withColumn("message", F.struct("sent", "id"))
+
+
+def _at_level(items: Column | str, level: Column | int) -> Column:
+    return F.filter(items, lambda item: item["level"] == level)
+
+
+def _histories(level: Column) -> Column:
+    """Hashes of the text at ``level`` with ever more of the levels below it. The last says that there are no more."""
+    below = F.filter("levels", lambda each: each["level"] >= level)
+    history = F.transform(below, lambda each: F.xxhash64(each["level"] - level, each["hash"]))
+    ended = F.array_append(history, F.lit(0).cast("long"))
+    return F.transform(ended, lambda _, number: F.xxhash64(F.slice(ended, 1, number + 1), "thread"))
+
+
+def _match_whole(quoting: DataFrame, parsed: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The quotes of whole messages, with as much ``context`` as they have, and the messages that hold them."""
+    histories = F.posexplode(_histories(F.col("level"))).alias("context", "quote")
+    quotes = quoting.select("reply", "level", histories, F.lit(1).alias("size"))
+    written = parsed.select(F.col("message").alias("parent"), "role", F.explode(_histories(F.lit(0))).alias("quote"))
+    holders = written.join(quotes, "quote", "semi")
+    return quotes, save(holders.selectExpr("*", "1L AS held", "quote AS key"))
+
+
+def _in_context(parts: DataFrame) -> DataFrame:
+    """Each part by itself, and once more bound to the text that it ``answers``, if any."""
+    contexts = F.explode(F.sequence(F.lit(0), F.size("answers")))
+    bound = F.xxhash64("hash", "thread", F.when(F.col("context") == 1, F.col("answers")))
+    return parts.withColumn("context", contexts).withColumn("hash", bound).drop("thread", "answers")
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """Each ``reply`` with its ``parent``, both as time and id. A passage has one original, so the join cannot grow."""
-    passages = parsed.select(F.struct("sent", "id").alias("reply"), "thread", F.inline("passages"))
-    passages = passages.withColumn("hash", F.xxhash64("hash", "thread"))
-    originals = passages.where("level = 0").groupBy("hash").agg(F.min("reply").alias("parent"))
+def _match_parts(quoting: DataFrame, writing: DataFrame, parts: str, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The quotes as sets of ``parts``, and the messages that may be their source with the characters that they hold.
+
+    Whoever holds all of a quote holds its rarest part, so all writers of that part are tried, and the earliest of
+    each other part. Quotes with the same known parts are tried together, so a common passage is not joined to itself.
+    """
+    level = F.col("level")
+    quoted = quoting.withColumn(parts, _at_level(parts, level))
+    size = F.aggregate(F.col(parts)["chars"], F.lit(0), lambda total, chars: total + chars)
+    quoted = with_fields(quoted, F.struct(size.alias("size"), _at_level("levels", level + 1)["hash"].alias("answers")))
+    asked = save(quoted.select("reply", "thread", "size", "answers", F.inline(parts)))
+    written = writing.withColumn("answers", _at_level("levels", 1)["hash"]).select(
+        F.col("message").alias("parent"), "role", "thread", "answers", F.inline(_at_level(parts, 0))
+    )
+    written = save(_in_context(written.join(asked, "hash", "semi")).select("hash", "parent", "role"))
+    writers = written.groupBy("hash").agg(F.count("*").alias("writers"), F.min("parent").alias("parent"))
+    quotes = save(
+        _in_context(asked)
+        .join(for_skewed_join(writers), "hash")
+        .groupBy("reply", "level", "context", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("writers", "hash", "chars", "parent"))).alias("known"))
+        .withColumn("quote", F.xxhash64("known.hash", "known.chars"))
+    )
+    distinct = quotes.select("quote", "known").dropDuplicates(["quote"])
+    of_rarest = distinct.select("quote", F.col("known")[0]["hash"].alias("hash")).join(written, "hash")
+    earliest = distinct.select("quote", F.explode("known.parent").alias("parent"))
+    candidates = earliest.unionByName(of_rarest.select("quote", "parent")).distinct()
+    holders = (
+        candidates.join(distinct.select("quote", F.inline("known")).drop("parent"), "quote")
+        .join(written, ["hash", "parent"])
+        .groupBy("quote", "parent", "role")
+        .agg(F.sum("chars").alias("held"))
+    )
+    return quotes.drop("known"), save(holders.withColumn("key", F.xxhash64("quote", "held")))
+
+
+def _claims(quotes: DataFrame, holders: DataFrame, method: int) -> DataFrame:
+    """Each reply's ``claim`` on the ``key`` of some holders that fit it equally well. The greatest claim is best."""
+    groups = holders.groupBy("quote", "key", "held").agg(F.min("parent").alias("first"))
+    later = holders.join(for_skewed_join(groups.select("key", "first")), "key").where("parent > first")
+    groups = groups.join(later.groupBy("key").agg(F.min("parent").alias("second")), "key", "left")
+    fits = quotes.join(groups, "quote").where("first < reply")
+    fits = fits.selectExpr("*", "held = size AS complete", "second IS NULL OR second >= reply AS single")
+    merit = (-F.col("level")).alias("height"), "complete", F.lit(method).alias("method"), "held", "context"
+    return fits.select("reply", "level", F.struct(*merit, "first", "key", "single").alias("claim"))
+
+
+def _unsettled(quoting: DataFrame, claims: DataFrame) -> DataFrame:
+    """The quotes shallower than any of their reply's that was found in full or in just one message."""
+    settled = claims.where("claim.complete OR claim.single").groupBy("reply").agg(F.min("level").alias("settled"))
+    return quoting.join(settled, "reply", "left").where("settled IS NULL OR level < settled").drop("settled")
+
+
+def _dealt(replies: DataFrame, holders: DataFrame, save: Save) -> DataFrame:
+    """A ``parent`` for each ``reply`` whose ``key`` has several holders, without pairing all with all.
+
+    In order of time, runs of holders and runs of replies alternate. Each run of replies is paired with the run
+    before it, last with last, and replies that are left over go to its first holder. Holders in the role that all
+    the replies have are passed over if every reply can do without them.
+    """
+    one_role = F.when(F.min(F.struct("role")) == F.max(F.struct("role")), F.min("role"))
+    asking = replies.groupBy("key").agg(one_role.alias("asking"), F.min("reply").alias("first_reply"))
+    holders = holders.join(for_skewed_join(asking), "key").selectExpr("*", "(role = asking) IS TRUE AS own")
+    spared = holders.where("NOT own AND parent < first_reply").selectExpr("key", "true AS own").distinct()
+    holders = holders.join(for_skewed_join(spared), ["key", "own"], "anti")
+    events = holders.selectExpr("key", "parent AS message", "true AS holds")
+    events = save(events.unionByName(replies.selectExpr("key", "reply AS message", "false AS holds")))
+    events = save(number_rows(events, ["key"], ["message", "holds"], "position"))
+    events = number_rows(events, ["key", "holds"], ["position"], "number")
+    events = save(events.withColumn("run", F.col("position") - F.col("number")))
+    holding, replying = events.where("holds"), events.where("NOT holds")
+    spans = holding.groupBy("key", "run").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    runs = replying.groupBy("key", "run").agg(F.max("number").alias("last_reply"))
+    runs = runs.join(spans.selectExpr("key", "last AS run", "first"), ["key", "run"])
     return (
-        passages.where("level > 0")
-        .join(for_skewed_join(originals), "hash")
-        .where("parent < reply")
-        .groupBy("reply", "level", "parent")
-        .agg(F.sum("chars").alias("chars"))
-        .groupBy("reply")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"].alias("parent"))
+        replying.join(for_skewed_join(runs), ["key", "run"])
+        .selectExpr("key", "message AS reply", "greatest(first, run - (last_reply - number)) AS number")
+        .join(holding, ["key", "number"])
+        .selectExpr("reply", "message AS parent")
     )
 
 
+def _parents(parsed: DataFrame, save: Save) -> DataFrame:
+    """Each ``reply`` with its ``parent``, both as time and id. Each method takes the quotes that are still open."""
+    # Level 1 is tried even when it is empty, since a parent may have no text of its own.
+    levels = F.explode(F.array_union(F.array(F.lit(1)), F.array_remove("levels.level", 0))).alias("level")
+    replies = parsed.where(F.array_max("levels.level") > 0).withColumnRenamed("message", "reply")
+    quoting = replies.select("reply", "thread", "levels", levels)
+    methods = {
+        _WHOLE: lambda rows: _match_whole(rows, parsed, save),
+        _PASSAGES: lambda rows: _match_parts(
+            rows.join(replies.select("reply", "passages"), "reply"), parsed, "passages", save
+        ),
+    }
+    claims, holders = [], []
+    for method, match in methods.items():
+        quotes, found = match(quoting)
+        holders.append(found.select("key", "parent", "role"))
+        claims.append(save(_claims(quotes, found, method)))
+        quoting = save(_unsettled(quoting, claims[-1]))
+        if quoting.isEmpty():
+            break
+    best = save(union_all(claims).groupBy("reply").agg(F.max("claim").alias("claim")).select("reply", "claim.*"))
+    contested = best.where("NOT single").select("key").distinct()
+    parents = best.join(for_skewed_join(contested), "key", "anti").selectExpr("reply", "first AS parent")
+    if contested.isEmpty():
+        return parents
+    rivals = best.join(for_skewed_join(contested), "key", "semi").join(replies, "reply").select("key", "reply", "role")
+    return parents.unionByName(_dealt(save(rivals), union_all(holders), save))
+
+
 def _chained(parsed: DataFrame, parents: DataFrame, save: Save) -> DataFrame:
     """Each message's ``turn`` in its chain of first replies, and the chain's ``head``.
 
@@ -133,9 +278,14 @@ def link_by_quotation(
 ) -> DataFrame:
     """The turns of all conversations: ``conversation_id``, ``turn``, ``message_id``, ``parent_id``, ``role``, ``text``.
 
-    A line's quote level is its number of leading ``>``. A passage belongs to the earliest message that has it as its
-    own text, within the same ``thread_column`` if one is named. A reply's parent is the earlier message that it quotes
-    most at the shallowest level with any match, so it falls back on an ancestor when its parent is missing.
+    A line's quote level is its number of leading ``>``. A reply's parent is an earlier message, within the same
+    ``thread_column`` if one is named, that it quotes at the shallowest level with any match, so it falls back on an
+    ancestor when its parent is missing. Best is a message whose own text is the whole quote, and among those the one
+    whose quotations agree furthest with the reply's deeper levels. Next is one that holds all quoted passages. If
+    none does, the one that holds most is taken from the writers of the rarest passage and the earliest of each other.
+
+    Messages that fit equally well, such as a repeated prompt, share out the replies: those sent in a row are paired in
+    order with the latest copies before them. Copies in the replies' own role give way to the others.
 
     A message's first reply continues its conversation, which has the id of the message that began it. Any further
     reply begins another, with the parent repeated as turn 0. So each turn answers the one before, and the result is
@@ -149,7 +299,7 @@ def link_by_quotation(
     named = messages.select(id_column, sent_column, role_column, text_column, thread)
     with working_tables(messages.sparkSession, "quotations") as save:
         parsed = save(_parsed(named.toDF("id", "sent", "role", "text", "thread").where("id IS NOT NULL")))
-        chained = _chained(parsed, save(_parents(parsed)), save)
+        chained = _chained(parsed, save(_parents(parsed, save)), save)
         branches = chained.where("id = head AND turn = 1").selectExpr("parent_id AS id", "head", "0L AS turn")
         turns = chained.unionByName(branches, allowMissingColumns=True).join(parsed, "id")
         columns = ("head AS conversation_id", "turn", "id AS message_id", "parent_id", "role", "text")

@@ -10,6 +10,13 @@ MESSAGES = "message_id long, sent long, role string, text string"
 QUESTION = "How do I rotate the logs on this server? They fill the whole disk every week."
 
 
+def parents_of(spark, texts: list[str]) -> dict[int, int]:
+    """Each reply's parent, for texts that are sent in order and numbered from 0."""
+    messages = [(number, number, "user", text) for number, text in enumerate(texts)]
+    turns = link_by_quotation(frame(spark, messages, MESSAGES))
+    return dict(turns.where("parent_id IS NOT NULL").select("message_id", "parent_id").collect())
+
+
 def test_replies_follow_what_they_quote(spark):
     rewrapped = "> how do I rotate the logs\r\n> on this   server? They fill the whole disk every week.\r\n"
     messages = [
@@ -71,3 +78,48 @@ def test_odd_rows_threads_and_clashing_columns(spark):
         6: "user: |",
     }
     assert format_chats(link_by_quotation(rows.limit(0))).collect() == []
+
+
+def test_deeper_quotes_tell_apart_conversations_that_share_turns(spark):
+    texts = [
+        "My printer jams.",
+        "My screen is dark.",
+        "Restart it.\n> My printer jams.",
+        "Restart it.\n> My screen is dark.",
+        "No change.\n> Restart it.\n>> My screen is dark.",
+        "No change.\n> Restart it.\n>> My printer jams.",
+        "Use thinner paper.\n> No change.\n>> Restart it.\n>>> My printer jams.",
+        "Check the cable.\n> No change.\n>> Restart it.\n>>> My screen is dark.",
+        "> Check the cable.",
+        "Your message was empty.\n>> Check the cable.",
+    ]
+    assert parents_of(spark, texts) == {2: 0, 3: 1, 4: 3, 5: 2, 6: 5, 7: 4, 8: 7, 9: 8}
+
+
+def test_a_shared_passage_does_not_outweigh_the_message_that_holds_the_whole_quote(spark):
+    footer, advice = "This message is confidential and meant only for the people that it names.", "Try a timer."
+    texts = [
+        f"Hello.\n\n{footer}",
+        f"{advice}\n\nGood luck.",
+        f"Use cron.\n\n{footer}",
+        f"> {QUESTION}\n{advice}\n\nOr buy a disk.\n\n{footer}",
+        f"Goodbye.\n\n{footer}",
+        f"Quotes all.\n> Use cron.\n>\n> {footer}",
+        f"Quotes two passages that others wrote first.\n> {advice}\n>\n> {footer}",
+        f"Quotes the footer and what it answered.\n> {footer}\n>> {QUESTION}",
+    ]
+    assert parents_of(spark, texts) == {5: 2, 6: 3, 7: 3}
+
+
+def test_a_prompt_that_is_repeated_later_gets_its_own_replies(spark):
+    answer = f"> {QUESTION}\nUse a timer."
+    texts = [QUESTION, answer, QUESTION, answer, answer, QUESTION, QUESTION, QUESTION, answer, answer, QUESTION]
+    assert parents_of(spark, texts) == {1: 0, 3: 2, 4: 2, 8: 6, 9: 7}
+
+
+def test_copies_of_a_conversation_each_stay_whole(spark):
+    said = [("user", QUESTION), ("assistant", f"> {QUESTION}\nUse cron."), ("user", f">> {QUESTION}\n> Use cron.\nOK.")]
+    messages = [(10 * copy + turn, turn, *said[turn]) for copy in range(30) for turn in range(3)]
+    turns = link_by_quotation(frame(spark, messages, MESSAGES))
+    expected = [(number - turn, turn, number) for number, turn, *_ in messages]
+    assert bag(turns, "conversation_id", "turn", "message_id") == bag(expected)
