@@ -16,10 +16,12 @@ CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKERS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes):\s*$"
 _SENTENCE_END = r"(?<=[.!?]) "
-# Shorter sentences are too common to tell one message from another.
-_LEAST_SENTENCE_CHARS = 24
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+_SHINGLE_WORDS = 4
+# A shorter match is too common to count unless something else singles out its writer.
+_TELLING_CHARS = 24
 # The ways to match a quote, from the weakest evidence to the strongest.
-_PASSAGES, _WHOLE = range(2)
+_SHINGLES, _PASSAGES, _WHOLE = range(3)
 
 
 def _parsed_lines(text: Column) -> Column:
@@ -75,14 +77,33 @@ def _part(paragraph: Column, content: Column, chars: Column) -> Column:
 
 
 def _passages(paragraphs: Column) -> Column:
-    """The ``level``, ``hash`` and ``chars`` of each paragraph, and of its sentences for replies that quote a part."""
+    """The ``level``, ``hash`` and ``chars`` of each sentence, and of each paragraph, which adds no characters."""
 
     def hashed(paragraph: Column) -> Column:
-        sentences = F.filter(F.split(paragraph["text"], _SENTENCE_END), lambda s: F.length(s) >= _LEAST_SENTENCE_CHARS)
-        texts = F.array_append(sentences, paragraph["text"])
-        return F.transform(texts, lambda text: _part(paragraph, text, F.length(text)))
+        sentences = F.transform(F.split(paragraph["text"], _SENTENCE_END), lambda s: _part(paragraph, s, F.length(s)))
+        return F.array_append(sentences, _part(paragraph, F.concat(paragraph["text"], F.lit("\n")), F.lit(0)))
 
-    return F.array_distinct(F.flatten(F.transform(paragraphs, hashed)))
+    return F.flatten(F.transform(paragraphs, hashed))
+
+
+def _worded(level: Column, text: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.struct(level.alias("level"), words.alias("words"), F.length(text).alias("chars"))
+
+
+def _shingles(paragraph: Column, width: Column) -> Column:
+    """Every run of ``width`` words as a part with an even share of the paragraph's characters."""
+    words = paragraph["words"]
+    count = F.greatest(F.size(words) - width + 1, F.lit(0))
+    chars = F.try_divide(paragraph["chars"], count).cast("int")
+    return F.transform(F.slice(words, 1, count), lambda _, at: _part(paragraph, F.slice(words, at + 1, width), chars))
+
+
+def _with_paragraphs(messages: DataFrame) -> DataFrame:
+    rows = with_fields(messages, F.struct(_parsed_lines(F.coalesce("text", F.lit(""))).alias("all_lines")))
+    rows = with_fields(rows, F.struct(_without_attributions(F.col("all_lines")).alias("lines")))
+    paragraphs = F.filter(_paragraphs(F.col("lines")), lambda paragraph: paragraph["text"] != "")
+    return with_fields(rows, F.struct(paragraphs.alias("paragraphs")))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -90,10 +111,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
     ``message`` is the time and the id, by which messages are both ordered and named.
     """
-    rows = with_fields(messages, F.struct(_parsed_lines(F.coalesce("text", F.lit(""))).alias("all_lines")))
-    rows = with_fields(rows, F.struct(_without_attributions(F.col("all_lines")).alias("lines")))
-    paragraphs = F.filter(_paragraphs(F.col("lines")), lambda paragraph: paragraph["text"] != "")
-    rows = with_fields(rows, F.struct(paragraphs.alias("paragraphs")))
+    rows = _with_paragraphs(messages)
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["written"]
     own_text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text")
     hashes = _levels(F.col("paragraphs")).alias("levels"), _passages(F.col("paragraphs")).alias("passages")
@@ -120,7 +138,7 @@ def _match_whole(quoting: DataFrame, parsed: DataFrame, save: Save) -> tuple[Dat
     quotes = quoting.select("reply", "level", histories, F.lit(1).alias("size"))
     written = parsed.select(F.col("message").alias("parent"), "role", F.explode(_histories(F.lit(0))).alias("quote"))
     holders = written.join(quotes, "quote", "semi")
-    return quotes, save(holders.selectExpr("*", "1L AS held", "quote AS key"))
+    return quotes, save(holders.selectExpr("*", "1L AS held", "true AS telling", "quote AS key"))
 
 
 def _in_context(parts: DataFrame) -> DataFrame:
@@ -144,7 +162,7 @@ def _match_parts(quoting: DataFrame, writing: DataFrame, parts: str, save: Save)
     written = writing.withColumn("answers", _at_level("levels", 1)["hash"]).select(
         F.col("message").alias("parent"), "role", "thread", "answers", F.inline(_at_level(parts, 0))
     )
-    written = save(_in_context(written.join(asked, "hash", "semi")).select("hash", "parent", "role"))
+    written = save(_in_context(written.join(asked, "hash", "semi")).select("hash", "parent", "role").distinct())
     writers = written.groupBy("hash").agg(F.count("*").alias("writers"), F.min("parent").alias("parent"))
     quotes = save(
         _in_context(asked)
@@ -154,27 +172,55 @@ def _match_parts(quoting: DataFrame, writing: DataFrame, parts: str, save: Save)
         .withColumn("quote", F.xxhash64("known.hash", "known.chars"))
     )
     distinct = quotes.select("quote", "known").dropDuplicates(["quote"])
-    of_rarest = distinct.select("quote", F.col("known")[0]["hash"].alias("hash")).join(written, "hash")
+    rarest = F.get(F.filter("known", lambda part: part["chars"] > 0), 0)["hash"]
+    of_rarest = distinct.select("quote", rarest.alias("hash")).join(written, "hash")
     earliest = distinct.select("quote", F.explode("known.parent").alias("parent"))
     candidates = earliest.unionByName(of_rarest.select("quote", "parent")).distinct()
     holders = (
         candidates.join(distinct.select("quote", F.inline("known")).drop("parent"), "quote")
         .join(written, ["hash", "parent"])
         .groupBy("quote", "parent", "role")
-        .agg(F.sum("chars").alias("held"))
+        .agg(F.sum("chars").alias("held"), (F.min("chars") == 0).alias("whole_paragraph"))
+        .withColumn("telling", F.col("whole_paragraph") | (F.col("held") >= _TELLING_CHARS))
     )
-    return quotes.drop("known"), save(holders.withColumn("key", F.xxhash64("quote", "held")))
+    return quotes.drop("known"), save(holders.withColumn("key", F.xxhash64("quote", "held", "telling")))
+
+
+def _match_shingles(
+    quoting: DataFrame, parsed: DataFrame, messages: DataFrame, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """``_match_parts`` on runs of words. A quoted paragraph shorter than a shingle is looked for as a whole.
+
+    Quoted text is most of an archive and is not saved, so the replies that need it are parsed again.
+    """
+
+    def width(paragraph: Column) -> Column:
+        return F.least(F.size(paragraph["words"]), F.lit(_SHINGLE_WORDS))
+
+    quoting = quoting.withColumn("id", F.col("reply.id"))
+    worded = F.transform("paragraphs", lambda paragraph: _worded(paragraph["level"], paragraph["text"]))
+    texts = _with_paragraphs(messages.join(quoting, "id", "semi"))
+    texts = texts.select("id", _levels(F.col("paragraphs")).alias("levels"), worded.alias("worded"))
+    quoting = quoting.join(texts.groupBy("id", "levels").agg(F.min("worded").alias("worded")), ["id", "levels"])
+    quoting = save(quoting.withColumn("worded", _at_level("worded", F.col("level"))))
+    widths = [row[0] for row in quoting.select(F.explode(F.transform("worded", width))).distinct().collect() if row[0]]
+    quoted = F.flatten(F.transform("worded", lambda paragraph: _shingles(paragraph, width(paragraph))))
+    writing = with_fields(parsed, F.struct(_worded(F.lit(0), F.col("text")).alias("worded")))
+    written = F.flatten(F.transform(F.lit(widths).cast("array<int>"), lambda each: _shingles(F.col("worded"), each)))
+    return _match_parts(quoting.withColumn("parts", quoted), writing.withColumn("parts", written), "parts", save)
 
 
 def _claims(quotes: DataFrame, holders: DataFrame, method: int) -> DataFrame:
     """Each reply's ``claim`` on the ``key`` of some holders that fit it equally well. The greatest claim is best."""
-    groups = holders.groupBy("quote", "key", "held").agg(F.min("parent").alias("first"))
+    groups = holders.groupBy("quote", "key", "held", "telling").agg(F.min("parent").alias("first"))
     later = holders.join(for_skewed_join(groups.select("key", "first")), "key").where("parent > first")
     groups = groups.join(later.groupBy("key").agg(F.min("parent").alias("second")), "key", "left")
     fits = quotes.join(groups, "quote").where("first < reply")
     fits = fits.selectExpr("*", "held = size AS complete", "second IS NULL OR second >= reply AS single")
+    convincing = F.expr("2 * held >= size AND (telling OR single OR context > 0)")
+    fits = fits.where(convincing if method == _SHINGLES else convincing | F.col("telling"))
     merit = (-F.col("level")).alias("height"), "complete", F.lit(method).alias("method"), "held", "context"
-    return fits.select("reply", "level", F.struct(*merit, "first", "key", "single").alias("claim"))
+    return fits.select("reply", "level", F.struct(*merit, "telling", "first", "key", "single").alias("claim"))
 
 
 def _unsettled(quoting: DataFrame, claims: DataFrame) -> DataFrame:
@@ -212,7 +258,7 @@ def _dealt(replies: DataFrame, holders: DataFrame, save: Save) -> DataFrame:
     )
 
 
-def _parents(parsed: DataFrame, save: Save) -> DataFrame:
+def _parents(parsed: DataFrame, messages: DataFrame, save: Save) -> DataFrame:
     """Each ``reply`` with its ``parent``, both as time and id. Each method takes the quotes that are still open."""
     # Level 1 is tried even when it is empty, since a parent may have no text of its own.
     levels = F.explode(F.array_union(F.array(F.lit(1)), F.array_remove("levels.level", 0))).alias("level")
@@ -223,6 +269,7 @@ def _parents(parsed: DataFrame, save: Save) -> DataFrame:
         _PASSAGES: lambda rows: _match_parts(
             rows.join(replies.select("reply", "passages"), "reply"), parsed, "passages", save
         ),
+        _SHINGLES: lambda rows: _match_shingles(rows, parsed, messages, save),
     }
     claims, holders = [], []
     for method, match in methods.items():
@@ -284,6 +331,10 @@ def link_by_quotation(
     whose quotations agree furthest with the reply's deeper levels. Next is one that holds all quoted passages. If
     none does, the one that holds most is taken from the writers of the rarest passage and the earliest of each other.
 
+    A quote that no sentences settle, such as a line cut in mid-sentence, is matched by its runs of four words, of
+    which the parent must hold half. A match of under 24 characters that is not a whole paragraph of the parent must be
+    half of the quote too, and either have a single earlier writer or be confirmed by the next level of the quote.
+
     Messages that fit equally well, such as a repeated prompt, share out the replies: those sent in a row are paired in
     order with the latest copies before them. Copies in the replies' own role give way to the others.
 
@@ -297,9 +348,10 @@ def link_by_quotation(
     """
     thread = F.lit(0) if thread_column is None else F.col(thread_column)
     named = messages.select(id_column, sent_column, role_column, text_column, thread)
+    named = named.toDF("id", "sent", "role", "text", "thread").where("id IS NOT NULL")
     with working_tables(messages.sparkSession, "quotations") as save:
-        parsed = save(_parsed(named.toDF("id", "sent", "role", "text", "thread").where("id IS NOT NULL")))
-        chained = _chained(parsed, save(_parents(parsed, save)), save)
+        parsed = save(_parsed(named))
+        chained = _chained(parsed, save(_parents(parsed, named, save)), save)
         branches = chained.where("id = head AND turn = 1").selectExpr("parent_id AS id", "head", "0L AS turn")
         turns = chained.unionByName(branches, allowMissingColumns=True).join(parsed, "id")
         columns = ("head AS conversation_id", "turn", "id AS message_id", "parent_id", "role", "text")

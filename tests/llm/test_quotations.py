@@ -123,3 +123,18 @@ def test_copies_of_a_conversation_each_stay_whole(spark):
     turns = link_by_quotation(frame(spark, messages, MESSAGES))
     expected = [(number - turn, turn, number) for number, turn, *_ in messages]
     assert bag(turns, "conversation_id", "turn", "message_id") == bag(expected)
+
+
+def test_short_sentences_and_cut_lines_find_their_writer_but_stock_phrases_do_not(spark):
+    texts = [
+        "The backup failed again last night. Disk is full. Any ideas?",
+        "Our printer jams whenever the tray is more than half full of paper. Any ideas?",
+        "> Disk is full.\nA short sentence.",
+        "> printer jams whenever the tray is\nA cut line.",
+        "> backup failed\nFewer words than a shingle.",
+        "> Any ideas?\nTwo people asked that.",
+        "> A lost message that is more than half about other things altogether\nOnly a phrase is shared.",
+        "> Yet another lost message, at some length. Disk is full.\n>> A cut line.\nThe ancestor is known.",
+        "> ...\nNo words are quoted.",
+    ]
+    assert parents_of(spark, texts) == {2: 0, 3: 1, 4: 0, 7: 3}
