@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from spendline.functions.numbers import LONG_MAX
+
 T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
 _COPIES_PER_CHUNK = 100_000
+# About half a million transactions as Parquet. They take some twenty times that in a sort or a hash table.
+_INPUT_BYTES_PER_TASK = 4 << 20
+_SPLIT_BYTES = 128 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +54,35 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def _source_bytes(source) -> int:
+    """A micro-batch or checkpoint has only an estimate, which a join can inflate without bound. Unknown counts as 0."""
+    size = int(source.stats().sizeInBytes())
+    if size == LONG_MAX:
+        return 0
+    return min(size, source.rdd().getNumPartitions() * _SPLIT_BYTES) if source.nodeName() == "LogicalRDD" else size
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks give each a fixed share of the input behind ``rows``; None if Spark's own choice is as many.
+
+    Spark sizes a shuffle's tasks by compressed bytes and never exceeds ``spark.sql.shuffle.partitions``, so narrow
+    rows reach a task by the million. No job is run to find the count.
+    """
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    tasks = sum(_source_bytes(sources.apply(index)) for index in range(sources.size())) // _INPUT_BYTES_PER_TASK
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks if tasks > usual else None
+
+
+def by_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring each key's rows together in tasks whose size does not grow with the input.
+
+    Aggregates and windows whose groups lie within a key then need no further shuffle.
+    """
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 def in_ranges(rows: DataFrame, *order: Column | str, ranges: int | None = None) -> DataFrame:
     """Partition rows into even, consecutive ranges of ``order``, cutting a busy key into as many as it needs.
 

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import LONG_MAX, MONEY_SUM, money_sum, or_zero, quotient
 from spendline.functions.times import DAY, HOUR, WEEK, hour_start
+from spendline.operators.frames import by_key
 from spendline.operators.ledger import past_deadline
 from spendline.operators.percentiles import nearest_rank, ranked_values
 from spendline.operators.rollups import events_and_spend
-from spendline.sources.files import materialize
 
 CANDIDATE_WAITS_S = (0, 60, 600, HOUR, 2 * HOUR, 6 * HOUR, DAY, WEEK)
 
@@ -73,26 +73,24 @@ def losses_by_wait(transactions: DataFrame, waits_s: Sequence[int] = CANDIDATE_W
 def same_second_collisions(transactions: DataFrame) -> DataFrame:
     """Users and seconds with several transactions. ``repeated_spend`` is what equal amounts add, as retries would.
 
-    Distinct counts shuffle every row several times, so a plain count over hashes of the key first finds
-    the few seconds that need them. Writing those out tells Spark their true size: if it can broadcast
-    them it filters at the scan, and otherwise copies of a row are counted before they reach the join.
+    Every row is shuffled once, however many collide. Copies are counted as they reach their task, so they take no
+    memory. A second distinct count would shuffle again: the batches, which the schedule bounds, are a set instead.
     """
     key = ["user_id", "epoch_s"]
-    hashed = transactions.withColumn("_hash", F.xxhash64(*key))
-    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "collisions")
     return (
-        hashed.groupBy(*key, "_hash", "batch_id", F.col("spend").alias("amount"))
-        .agg(*events_and_spend())
-        .join(shared, "_hash", "left_semi")
+        by_key(transactions.select(*key, "batch_id", F.col("spend").alias("amount")), *key)
+        .groupBy(*key, "batch_id", "amount")
+        .agg(F.count("*").alias("events"), money_sum("amount").alias("spend"))
+        .withColumn("_in_second", F.sum("events").over(Window.partitionBy(key)))
+        .where("_in_second > 1")
         .groupBy(key)
         .agg(
             F.sum("events").alias("events"),
             F.count_distinct("amount").alias("amounts"),
-            F.count_distinct("batch_id").alias("batches"),
+            F.size(F.collect_set("batch_id")).cast("bigint").alias("batches"),
             money_sum("spend").alias("spend"),
             (money_sum("spend") - F.sum_distinct("amount")).cast(MONEY_SUM).alias("repeated_spend"),
         )
-        .where("events > 1")
     )
 
 
