@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY_SUM, money_sum, or_zero
-from spendline.functions.times import HOUR, hour_start, local_day, utc_day
+from spendline.functions.times import HOUR, day_bin, hour_start, local_day, utc_day
+from spendline.operators.frames import task_count
 
 
 def events_and_spend() -> list[Column]:
@@ -110,3 +111,16 @@ def in_sliding_windows(hourly: DataFrame, hours: int) -> DataFrame:
     """Copy each hourly row into every window ``from_s`` to ``to_s`` that holds it. One starts on every full hour."""
     starts = F.sequence(F.col("hour_s") - (hours - 1) * HOUR, "hour_s", F.lit(HOUR))
     return hourly.withColumn("from_s", F.explode(starts)).withColumn("to_s", F.col("from_s") + hours * HOUR)
+
+
+def sliding_sums(hourly: DataFrame, hours: int) -> DataFrame:
+    """``events`` and ``spend`` per user and window, in tasks that each hold a range of days and users.
+
+    An hour is shuffled once for each day on which some of its windows start, and only then copied into them. The
+    windows, which are several times as many, are never shuffled.
+    """
+    days = F.sequence(F.unix_date(day_bin(F.col("hour_s") - (hours - 1) * HOUR)), F.unix_date(day_bin("hour_s")))
+    dated, key, tasks = hourly.withColumn("_day", F.explode(days)), ["_day", "user_id"], task_count(hourly)
+    dealt = dated.repartitionByRange(tasks, *key) if tasks else dated.repartitionByRange(*key)
+    windows = in_sliding_windows(dealt, hours).where(F.unix_date(day_bin("from_s")) == F.col("_day"))
+    return windows.groupBy(*key, "from_s", "to_s").agg(*added_up()).drop("_day")

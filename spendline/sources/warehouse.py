@@ -197,9 +197,13 @@ class Draft(Snapshot):
         if touched:
             self.replace(table, self.read(table, touched).where(~condition.eqNullSafe(True)), touched)
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Merge ``changes`` into the table by its key. They are computed once, and no saved row is read or written."""
-        self._write(table, _gathered(table, table.combined(table.conform(changes))), "changes", 0)
+    def upsert(self, table: Table, changes: DataFrame, clustered: bool = False) -> None:
+        """Merge ``changes`` into the table by its key. They are computed once, and no saved row is read or written.
+
+        ``clustered`` changes have one row per key and few of the table's partitions per task. They are not shuffled.
+        """
+        rows = table.conform(changes)
+        self._write(table, rows if clustered else _gathered(table, table.combined(rows)), "changes", 0)
 
     def fold(self, table: Table) -> None:
         """Wherever a partition has many pieces of one tier, make them one piece of the next.

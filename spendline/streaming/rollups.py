@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendline.functions.times import HOUR, hour_start
 from spendline.operators.frames import cached, run_together
 from spendline.operators.ledger import INCOMPLETE, complete_rows, past_deadline
-from spendline.operators.rollups import events_and_spend, hourly_sums, in_sliding_windows
+from spendline.operators.rollups import events_and_spend, hourly_sums, sliding_sums
 from spendline.operators.sketches import amount_sketches
 from spendline.sources.tables import HOURLY_AMOUNTS, HOURLY_SPEND, SLIDING_SPEND, UNTIMELY_EVENTS, USER_TOTALS
 from spendline.sources.warehouse import Draft, Warehouse
@@ -70,10 +70,10 @@ def keep_sliding_spend(
 
     def apply(draft: Draft, rows: DataFrame, _: int) -> None:
         with cached(rows):
-            windows = in_sliding_windows(hourly_sums(rows.where("reason IS NULL")), hours)
+            windows = sliding_sums(hourly_sums(rows.where("reason IS NULL")), hours)
             run_together(
                 warehouse.spark,
-                lambda: draft.upsert(SLIDING_SPEND, windows),
+                lambda: draft.upsert(SLIDING_SPEND, windows, clustered=True),
                 lambda: draft.append(UNTIMELY_EVENTS, rows.where("reason IS NOT NULL")),
             )
 

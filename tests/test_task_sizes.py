@@ -1,10 +1,14 @@
 """A larger input gets more tasks rather than larger ones, and no more shuffles."""
 
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import DataFrame
 
+from spendline.functions.times import DAY, HOUR, YEAR_2100_S
 from spendline.operators.monitoring import same_second_collisions
+from spendline.operators.rollups import hourly_sums, sliding_sums
 from tests.support import T0, bag, frame
 
 
@@ -30,3 +34,13 @@ def test_collisions_shuffle_each_row_once(spark):
     assert len(shuffles(found)) == 1
     assert bag(found) == bag([("u1", T0, 5, 2, 2, 27, 15)])
     assert_tasks_follow_the_input(spark, same_second_collisions)
+
+
+@pytest.mark.parametrize("hours", [1, 6, 60])
+def test_sliding_windows_cross_days_without_being_shuffled(spark, hours):
+    times = [edge + offset for edge in (0, T0, YEAR_2100_S) for offset in (-DAY, -1, 0, 0, 4 * HOUR, 5 * HOUR, DAY)]
+    events = frame(spark, [("u1", at_s, 2, at_s, 1) for at_s in times], "spend_events")
+    found = sliding_sums(hourly_sums(events), hours)
+    assert [re.findall(r"(\w+)#", keys) for keys, _ in shuffles(found)][:-1] == [["_day", "user_id"]]
+    starts = Counter((at_s // HOUR - back) * HOUR for at_s in times for back in range(hours))
+    assert bag(found) == bag([("u1", start, start + hours * HOUR, n, 2 * n) for start, n in starts.items()])
