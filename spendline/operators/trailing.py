@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendline.functions.numbers import MONEY_SUM, quotient
 from spendline.functions.times import DAY, HOUR
+from spendline.operators.frames import by_key
 from spendline.operators.rollups import events_and_spend
 
 # Scores are compared after rounding, so that float noise cannot lift one that equals the threshold above it.
@@ -26,7 +27,7 @@ def trailing_spend(ledger: DataFrame) -> DataFrame:
     Spark adds up a sliding frame anew for every row, which is 21,600 steps for a busy user. The
     difference of two growing frames takes one.
     """
-    seconds = ledger.groupBy("user_id", "epoch_s").agg(*events_and_spend())
+    seconds = by_key(ledger, "user_id", "epoch_s").groupBy("user_id", "epoch_s").agg(*events_and_spend())
     by_time = Window.partitionBy("user_id", "_block").orderBy("epoch_s")
 
     def last(column: str, length_s: int) -> Column:
@@ -38,7 +39,7 @@ def trailing_spend(ledger: DataFrame) -> DataFrame:
         return until_now - F.coalesce(until_then, F.lit(0))
 
     return (
-        _in_blocks(seconds, "epoch_s", DAY, 6 * HOUR)
+        by_key(_in_blocks(seconds, "epoch_s", DAY, 6 * HOUR), "user_id", "_block")
         .select(
             "user_id",
             "epoch_s",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from spendline.functions.times import DAY, HOUR, YEAR_2100_S
 from spendline.operators.monitoring import same_second_collisions
 from spendline.operators.rollups import hourly_sums, sliding_sums
+from spendline.operators.trailing import trailing_spend
 from tests.support import T0, bag, frame
 
 
@@ -44,3 +45,7 @@ def test_sliding_windows_cross_days_without_being_shuffled(spark, hours):
     assert [re.findall(r"(\w+)#", keys) for keys, _ in shuffles(found)][:-1] == [["_day", "user_id"]]
     starts = Counter((at_s // HOUR - back) * HOUR for at_s in times for back in range(hours))
     assert bag(found) == bag([("u1", start, start + hours * HOUR, n, 2 * n) for start, n in starts.items()])
+
+
+def test_trailing_spend_gets_more_tasks_for_more_rows(spark):
+    assert_tasks_follow_the_input(spark, trailing_spend)
