@@ -1,6 +1,7 @@
 """Sums of spend by user and period.
 
-Each rollup starts with a partial aggregate, so a busy user costs a shuffle no more than a quiet one.
+Each rollup but the hourly sums of a large input starts with a partial aggregate, so a busy user costs a
+shuffle no more than a quiet one.
 The windows here see one row per hour or batch of a user, which the calendar bounds.
 """
 
@@ -23,8 +24,15 @@ def added_up() -> list[Column]:
 
 
 def hourly_sums(transactions: DataFrame, *keys: str) -> DataFrame:
-    """``events`` and ``spend`` per user, ``hour_s`` and any further keys."""
-    return transactions.groupBy("user_id", hour_start("epoch_s").alias("hour_s"), *keys).agg(*events_and_spend())
+    """``events`` and ``spend`` per user, ``hour_s`` and any further keys.
+
+    There can be nearly as many user-hours as rows. A large input is therefore dealt out by user and hour before it is
+    summed, so that no task's hash table grows with it.
+    """
+    rows = transactions.withColumn("hour_s", hour_start("epoch_s"))
+    if tasks := task_count(rows):
+        rows = rows.repartition(tasks, "user_id", "hour_s", *keys)
+    return rows.groupBy("user_id", "hour_s", *keys).agg(*events_and_spend())
 
 
 def merged_hours(ledger: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from spendline.functions.times import DAY, HOUR, YEAR_2100_S
+from spendline.operators import frames
 from spendline.operators.monitoring import same_second_collisions
 from spendline.operators.rollups import hourly_sums, sliding_sums
 from spendline.operators.trailing import trailing_spend
-from tests.support import T0, bag, frame
+from spendline.plans.catalog import all_plans, equivalent_sql
+from spendline.sources.tables import HOURLY
+from spendline.sources.warehouse import Draft
+from tests.support import T0, assert_matches_sql, bag, frame
 
 
 def transactions(spark, count: int) -> DataFrame:
@@ -49,3 +54,27 @@ def test_sliding_windows_cross_days_without_being_shuffled(spark, hours):
 
 def test_trailing_spend_gets_more_tasks_for_more_rows(spark):
     assert_tasks_follow_the_input(spark, trailing_spend)
+
+
+def test_hourly_sums_get_more_tasks_for_more_rows(spark):
+    assert_tasks_follow_the_input(spark, lambda rows: hourly_sums(rows, "batch_id"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "answer_hour_requests",
+    ],
+)
+def test_saved_hours_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", Path(odd_dir, "spend_events.parquet").stat().st_size // 40)
+    append, planned = Draft.append, {}
+
+    def record(draft, table, rows, *others):
+        planned[table] = shuffles(rows)
+        return append(draft, table, rows, *others)
+
+    monkeypatch.setattr(Draft, "append", record)
+    assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
+    keys, tasks = planned[HOURLY][0]
+    assert "hour_s" in keys and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
