@@ -64,6 +64,7 @@ def test_hourly_sums_get_more_tasks_for_more_rows(spark):
     "name",
     [
         "answer_hour_requests",
+        "expire_old_transactions",
     ],
 )
 def test_saved_hours_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, name):
