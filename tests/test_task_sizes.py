@@ -67,6 +67,7 @@ def test_hourly_sums_get_more_tasks_for_more_rows(spark):
         "expire_old_transactions",
         "full_refresh",
         "lookup_saved_rows",
+        "read_user_range",
     ],
 )
 def test_saved_hours_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, name):
