@@ -68,6 +68,7 @@ def test_hourly_sums_get_more_tasks_for_more_rows(spark):
         "full_refresh",
         "lookup_saved_rows",
         "read_user_range",
+        "refresh_dashboards",
     ],
 )
 def test_saved_hours_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, name):
