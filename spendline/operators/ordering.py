@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.numbers import quotient
-from spendline.operators.frames import in_ranges
+from spendline.operators.frames import in_ranges, task_count
 from spendline.sources.files import materialize
 
 
@@ -73,10 +73,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     A range sort cuts the rows into even slices, identical rows included. Its bounds come from a
     sample, so the slices are written once and both the counts and the result read that copy. The
-    sample computes ``rows`` a second time: cache them for the call if they are costly.
+    sample computes ``rows`` a second time: cache them for the call if they are costly. A larger input
+    gets more slices, not larger ones.
     """
     sliced = materialize(
-        in_ranges(rows, *keys, *order)
+        in_ranges(rows, *keys, *order, ranges=task_count(rows))
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id")),
         "slices",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from spendline.functions.times import DAY, HOUR, YEAR_2100_S
 from spendline.operators import frames
 from spendline.operators.monitoring import same_second_collisions
+from spendline.operators.ordering import number_rows
 from spendline.operators.rollups import hourly_sums, sliding_sums
 from spendline.operators.trailing import trailing_spend
 from spendline.plans.catalog import all_plans, equivalent_sql
@@ -83,3 +84,11 @@ def test_saved_hours_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, na
     assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
     keys, tasks = planned[HOURLY][0]
     assert "hour_s" in keys and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_rows_are_numbered_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", 8_000)
+    for count in (10_000, 40_000):
+        numbered = number_rows(spark.range(count), [], ["id"], "position")
+        assert len(numbered.inputFiles()) == count // 1_000
+        assert numbered.where("position = id + 1").count() == count
