@@ -36,7 +36,8 @@ from spendline.sources.files import Folder, literal_path
 _log = logging.getLogger(__name__)
 
 # Enough that two days seldom share one. It limits no parallelism, since Spark cuts the large ones by size.
-_SHUFFLE_SLOTS = 512
+# Up to this many, Spark streams a task's rows to the shuffle files. With more, it first holds them all in memory.
+_SHUFFLE_SLOTS = 200
 _PIECES_PER_FOLD = 16
 _COMPACTED_TIER = 9
 

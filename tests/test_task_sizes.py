@@ -14,7 +14,7 @@ from spendline.operators.ordering import number_rows
 from spendline.operators.rollups import hourly_sums, sliding_sums
 from spendline.operators.trailing import trailing_spend
 from spendline.plans.catalog import all_plans, equivalent_sql
-from spendline.sources.tables import HOURLY
+from spendline.sources.tables import HOURLY, LEDGER
 from spendline.sources.warehouse import Draft
 from tests.support import T0, assert_matches_sql, bag, frame
 
@@ -92,3 +92,18 @@ def test_more_rows_are_numbered_in_more_slices(spark, monkeypatch):
         numbered = number_rows(spark.range(count), [], ["id"], "position")
         assert len(numbered.inputFiles()) == count // 1_000
         assert numbered.where("position = id + 1").count() == count
+
+
+@pytest.mark.parametrize("name", ["expire_old_transactions"])
+def test_rows_are_gathered_by_day_without_being_held_in_memory(spark, odd_dir, monkeypatch, name):
+    write, slots = Draft._write, {}
+
+    def record(draft, table, rows, *others):
+        if table.order:
+            _, slots[table] = shuffles(rows)[0]
+        return write(draft, table, rows, *others)
+
+    monkeypatch.setattr(Draft, "_write", record)
+    assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
+    most_streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert LEDGER in slots and max(slots.values()) <= most_streamed
