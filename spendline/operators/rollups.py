@@ -1,7 +1,7 @@
 """Sums of spend by user and period.
 
-Each rollup but the hourly sums of a large input starts with a partial aggregate, so a busy user costs a
-shuffle no more than a quiet one.
+Each rollup but the hourly sums and batch totals of a large input starts with a partial aggregate, so a busy
+user costs a shuffle no more than a quiet one.
 The windows here see one row per hour or batch of a user, which the calendar bounds.
 """
 
@@ -42,8 +42,17 @@ def merged_hours(ledger: DataFrame) -> DataFrame:
 
 
 def batch_totals(ledger: DataFrame) -> DataFrame:
-    """Spend per user and batch, stamped with the ``as_of_s`` that the rows carry."""
-    return ledger.groupBy("user_id", "batch_id", "as_of_s").agg(money_sum("spend").alias("spend"))
+    """Spend per user and batch, stamped with the ``as_of_s`` that the rows carry.
+
+    A large input is dealt out before it is summed, so that no task's hash table grows with it. The rows of each
+    source partition are summed apart at first, which spreads a busy user's batch over many tasks.
+    """
+    key = ["user_id", "batch_id", "as_of_s"]
+    rows = ledger.select(*key, "spend")
+    if tasks := task_count(rows):
+        dealt = rows.withColumn("_source", F.spark_partition_id()).repartition(tasks, *key, "_source")
+        rows = dealt.groupBy(*key, "_source").agg(F.sum("spend").alias("spend")).repartition(tasks, *key)
+    return rows.groupBy(key).agg(money_sum("spend").alias("spend"))
 
 
 def with_running_spend(totals: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendline.functions.times import DAY, HOUR, YEAR_2100_S
 from spendline.operators import frames
 from spendline.operators.monitoring import same_second_collisions
 from spendline.operators.ordering import number_rows
-from spendline.operators.rollups import hourly_sums, sliding_sums
+from spendline.operators.rollups import batch_totals, hourly_sums, sliding_sums
 from spendline.operators.trailing import trailing_spend
 from spendline.plans.catalog import all_plans, equivalent_sql
 from spendline.sources.tables import HOURLY, LEDGER
@@ -107,3 +108,20 @@ def test_rows_are_gathered_by_day_without_being_held_in_memory(spark, odd_dir, m
     assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
     most_streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     assert LEDGER in slots and max(slots.values()) <= most_streamed
+
+
+def test_batch_totals_get_more_tasks_for_more_rows(spark):
+    assert_tasks_follow_the_input(spark, lambda rows: batch_totals(rows.withColumn("as_of_s", F.col("batch_id") + T0)))
+
+
+def test_a_busy_users_batch_is_totalled_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", 400)
+    rows = spark.range(1_000, numPartitions=5).selectExpr(
+        "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 'u2' ELSE 'u1' END AS user_id",
+        "IF(id % 100 = 1, 2, 1) AS batch_id",
+        f"{T0} + IF(id % 100 = 1, {HOUR}, 0) AS as_of_s",
+        "CAST(IF(id % 100 = 1, NULL, 0.25) AS decimal(18,2)) AS spend",
+    )
+    totals = batch_totals(rows)
+    assert [("_source" in keys, tasks) for keys, tasks in shuffles(totals)] == [(False, 20), (True, 20)]
+    assert bag(totals) == bag([("u1", 1, T0, 245), ("u2", 2, T0 + HOUR, None), (None, 1, T0, 2.5)])
