@@ -7,7 +7,7 @@ from spendline.functions.numbers import money_sum, or_zero
 from spendline.functions.times import day_bin, day_bin_of, zone_or_utc
 from spendline.operators import requests as answers
 from spendline.operators.cells import in_dataset
-from spendline.operators.frames import literal_rows, union_all
+from spendline.operators.frames import for_hash_join, literal_rows, union_all
 from spendline.operators.presentation import dashboard_panels, with_viewer_zone
 from spendline.operators.ranges import by_day
 from spendline.sources.datasets import as_dataset, history_days, read_as_saved, read_days, read_history
@@ -48,7 +48,7 @@ def point_lookups(snapshot: Snapshot, lookups: DataFrame) -> DataFrame:
     days = set(lookups.agg(F.collect_set(day_bin("at_s").cast("string"))).first()[0])
 
     def found_in(table: Table) -> DataFrame:
-        asked = in_dataset(lookups, table.name).withColumnRenamed("at_s", "time_s")
+        asked = for_hash_join(in_dataset(lookups, table.name).selectExpr("lookup_id", "user_id", "at_s AS time_s"))
         rows = as_dataset(read_as_saved(snapshot, table, days), table.name, table.time)
         return rows.join(asked, ["user_id", "time_s"]).select("lookup_id", "dataset", "batch_id", "spend")
 

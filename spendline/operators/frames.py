@@ -111,6 +111,18 @@ def for_skewed_join(summary: DataFrame) -> DataFrame:
     return summary.select(F.inline(F.array(F.struct("*"))))
 
 
+def for_hash_join(questions: DataFrame) -> DataFrame:
+    """The lesser side of a join, marked so that the other side streams past it instead of being sorted.
+
+    A side small enough to broadcast is left to Spark. So is one that would exceed a task's share of the input,
+    since a sort can spill to disk and a join's hash table cannot.
+    """
+    conf = questions.sparkSession._jsparkSession.sessionState().conf()
+    size = int(questions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    hashed = conf.autoBroadcastJoinThreshold() < size <= conf.numShufflePartitions() * _INPUT_BYTES_PER_TASK
+    return questions.hint("shuffle_hash") if hashed else questions
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions in the block. The lineage stays, so what an executor loses is recomputed.

@@ -17,7 +17,7 @@ from spendline.operators.trailing import trailing_spend
 from spendline.plans.catalog import all_plans, equivalent_sql
 from spendline.sources.tables import HOURLY, LEDGER
 from spendline.sources.warehouse import Draft
-from tests.support import T0, assert_matches_sql, bag, frame
+from tests.support import T0, assert_matches_sql, bag, frame, settings
 
 
 def transactions(spark, count: int) -> DataFrame:
@@ -125,3 +125,20 @@ def test_a_busy_users_batch_is_totalled_in_parts(spark, monkeypatch):
     totals = batch_totals(rows)
     assert [("_source" in keys, tasks) for keys, tasks in shuffles(totals)] == [(False, 20), (True, 20)]
     assert bag(totals) == bag([("u1", 1, T0, 245), ("u2", 2, T0 + HOUR, None), (None, 1, T0, 2.5)])
+
+
+def joins(rows: DataFrame) -> list[str]:
+    return re.findall(r"(\w+)Join \[", rows._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize(("count", "method"), [(10**3, "BroadcastHash"), (2**21, "ShuffledHash"), (2**28, "SortMerge")])
+def test_a_join_builds_hash_tables_only_where_they_fit(spark, count, method):
+    assert joins(spark.range(2**31).join(frames.for_hash_join(spark.range(count)), "id")) == [method]
+
+
+@pytest.mark.parametrize("name", ["lookup_saved_rows"])
+def test_saved_rows_are_not_sorted_for_questions_too_many_to_broadcast(spark, odd_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = all_plans()[name](spark, odd_dir)
+        assert set(joins(answers)) == {"ShuffledHash"}
+        assert_matches_sql(answers, equivalent_sql(all_plans()[name]), odd_dir)
