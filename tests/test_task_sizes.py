@@ -15,7 +15,7 @@ from spendline.operators.ordering import number_rows
 from spendline.operators.rollups import batch_totals, hourly_sums, sliding_sums
 from spendline.operators.trailing import trailing_spend
 from spendline.plans.catalog import all_plans, equivalent_sql
-from spendline.sources.tables import HOURLY, LEDGER
+from spendline.sources.tables import HOURLY, LEDGER, TOTALS
 from spendline.sources.warehouse import Draft
 from tests.support import T0, assert_matches_sql, bag, frame, settings
 
@@ -95,7 +95,7 @@ def test_more_rows_are_numbered_in_more_slices(spark, monkeypatch):
         assert numbered.where("position = id + 1").count() == count
 
 
-@pytest.mark.parametrize("name", ["expire_old_transactions"])
+@pytest.mark.parametrize("name", ["expire_old_transactions", "read_user_range"])
 def test_rows_are_gathered_by_day_without_being_held_in_memory(spark, odd_dir, monkeypatch, name):
     write, slots = Draft._write, {}
 
@@ -142,3 +142,17 @@ def test_saved_rows_are_not_sorted_for_questions_too_many_to_broadcast(spark, od
         answers = all_plans()[name](spark, odd_dir)
         assert set(joins(answers)) == {"ShuffledHash"}
         assert_matches_sql(answers, equivalent_sql(all_plans()[name]), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["full_refresh", "read_user_range"])
+def test_saved_totals_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", Path(odd_dir, "spend_events.parquet").stat().st_size // 16)
+    append, planned = Draft.append, {}
+
+    def record(draft, table, rows, *others):
+        planned[table] = shuffles(rows)
+        return append(draft, table, rows, *others)
+
+    monkeypatch.setattr(Draft, "append", record)
+    assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
+    assert min(tasks for _, tasks in planned[TOTALS]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
