@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.times import day_bin
+from spendline.operators.frames import for_hash_join
 
 
 def by_day(ranges: DataFrame, days: Iterable[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def range_join(range_days: DataFrame, facts: DataFrame, time: str) -> DataFrame:
     Facts carry the ``day`` of their time. Joining on the user alone would compare every request of a busy user
     with all of that user's rows; this way only rows in a range's first and last day are compared in vain.
     """
-    return facts.join(range_days, ["user_id", "day"]).where(f"from_s <= {time} AND {time} < to_s")
+    return facts.join(for_hash_join(range_days), ["user_id", "day"]).where(f"from_s <= {time} AND {time} < to_s")
 
 
 def sums_before(points: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, **sums: str) -> DataFrame:

@@ -136,7 +136,7 @@ def test_a_join_builds_hash_tables_only_where_they_fit(spark, count, method):
     assert joins(spark.range(2**31).join(frames.for_hash_join(spark.range(count)), "id")) == [method]
 
 
-@pytest.mark.parametrize("name", ["lookup_saved_rows"])
+@pytest.mark.parametrize("name", ["answer_hour_requests", "lookup_saved_rows", "refresh_dashboards"])
 def test_saved_rows_are_not_sorted_for_questions_too_many_to_broadcast(spark, odd_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         answers = all_plans()[name](spark, odd_dir)
