@@ -20,6 +20,7 @@ _MAX_CONCURRENT_ACTIONS = 8
 _COPIES_PER_CHUNK = 100_000
 # About half a million transactions as Parquet. They take some twenty times that in a sort or a hash table.
 _INPUT_BYTES_PER_TASK = 4 << 20
+_BYTES_PER_TRANSACTION = 8
 _SPLIT_BYTES = 128 << 20
 
 
@@ -74,6 +75,13 @@ def task_count(rows: DataFrame) -> int | None:
     return tasks if tasks > usual else None
 
 
+def counted_tasks(rows: DataFrame) -> int | None:
+    """``task_count`` for transactions that may be a small part of their input. If that is large, a job counts them."""
+    if not task_count(rows):
+        return None
+    return rows.count() * _BYTES_PER_TRANSACTION // _INPUT_BYTES_PER_TASK or None
+
+
 def by_key(rows: DataFrame, *key: str) -> DataFrame:
     """Bring each key's rows together in tasks whose size does not grow with the input.
 

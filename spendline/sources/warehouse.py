@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendline.functions.times import day_bin, day_bin_of
-from spendline.operators.frames import in_ranges
+from spendline.operators.frames import counted_tasks, in_ranges, task_count
 from spendline.sources.files import Folder, literal_path
 
 _log = logging.getLogger(__name__)
@@ -117,13 +117,24 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """The rebalance gathers a quiet day into one file and cuts a busy one into many.
 
     A range shuffle would also keep each user's rows together, but only after computing the rows a second time
-    to sample its bounds. That is left to folding and compaction, which start from files.
+    to sample its bounds. That is left to large appends, and to folding and compaction, which start from files.
     """
     if table.order:
         return rows.hint("rebalance", _SHUFFLE_SLOTS, *_folder_columns(table, rows))
     return rows.hint("rebalance") if table.sparse else rows
 
 
+def _dealt_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Cut many rows into ranges of the table's order, so that each task sorts a fixed share. Gather a few.
+
+    A rebalance goes by compressed bytes and cannot cut what one task holds of a day, so it sorts rows by the million.
+    Sums go by the size of their input, since counting them would repeat their shuffle.
+    """
+    if table.order and (ranges := task_count(rows) if table.combine else counted_tasks(rows)):
+        return in_ranges(rows, *_folder_columns(table, rows), *table.order, ranges=ranges)
+    return _gathered(table, rows)
+
+
 class Snapshot:
     """All tables of a warehouse at one version, with the ``progress`` that jobs recorded beside them."""
 
@@ -181,7 +192,7 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame, lot: str | None = None) -> DataFrame:
         """Add rows and return them as read back. Rows that differ in the column ``lot`` get separate files."""
         rows = table.conform(rows).withColumn("lot", F.col(lot)) if lot else table.conform(rows)
-        return self._scan(table, self._write(table, _gathered(table, rows), "rows", 0))
+        return self._scan(table, self._write(table, _dealt_out(table, rows), "rows", 0))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of some partitions."""

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,3 +157,45 @@ def test_saved_totals_are_summed_in_bounded_tasks(spark, odd_dir, monkeypatch, n
     monkeypatch.setattr(Draft, "append", record)
     assert_matches_sql(all_plans()[name](spark, odd_dir), equivalent_sql(all_plans()[name]), odd_dir)
     assert min(tasks for _, tasks in planned[TOTALS]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_file(saved: DataFrame) -> list[int]:
+    return [count for _, count in saved.groupBy(F.input_file_name()).count().collect()]
+
+
+@pytest.mark.parametrize("table", [LEDGER, HOURLY, TOTALS], ids=lambda table: table.name)
+def test_a_busier_day_is_sorted_in_more_tasks_not_larger_ones(spark, warehouse, monkeypatch, table):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", 8_000)
+    for count in (10_000, 30_000):
+        rows = spark.range(count, numPartitions=count // 1_000).selectExpr(
+            "CASE WHEN id % 3 = 0 THEN 'busy' WHEN id % 100 != 1 THEN string(id % 1000) END AS user_id",
+            f"{T0} + IF(id % 3 = 0, 0, id) AS {table.time}",
+            "CAST(2 AS decimal(18,2)) AS spend",
+            "1L AS batch_id",
+        )
+        with warehouse.change() as draft:
+            saved = draft.append(table, rows)
+        assert max(rows_per_file(saved)) < 2_000
+        assert bag(saved.drop("day")) == bag(rows)
+
+
+@pytest.mark.parametrize(("kept", "files"), [(0, 0), (500, 1), (3_000, 3)])
+def test_a_selection_from_a_large_input_is_saved_by_its_own_size(spark, warehouse, monkeypatch, kept, files):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", 8_000)
+    with warehouse.change() as draft:
+        saved = draft.append(LEDGER, transactions(spark, 100_000).where(F.col("epoch_s") < kept))
+    assert (saved.count(), len(saved.inputFiles())) == (kept, files)
+
+
+def test_a_users_range_is_read_from_tables_sorted_in_bounded_tasks(spark, write_tables, monkeypatch):
+    events = [(f"u{7 if n % 10 == 0 else n % 2_000}", T0 + 1 + n, n % 7, T0 + 1 + n, 1) for n in range(12_000)]
+    data_dir = write_tables(spend_events=events, batch_runs=[(1, T0, T0 + 10 * HOUR, T0 + 11 * HOUR)])
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", Path(data_dir, "spend_events.parquet").stat().st_size // 20)
+    query = all_plans()["read_user_range"]
+    answer = query(spark, data_dir)
+    assert_matches_sql(answer, equivalent_sql(query), data_dir)
+    for table in (LEDGER, HOURLY, TOTALS):
+        files = [pq.read_table(path) for path in answer.inputFiles() if f"/{table.name}/" in path]
+        assert 4 * max(map(len, files)) < sum(map(len, files))
+        assert all(file == file.sort_by([(name, "ascending") for name in table.order]) for file in files)
+        assert {user for file in files for user in file["user_id"].to_pylist()} == {user for user, *_ in events}
