backfill_lost_events: read each large table once

Symptom: A backfill read the events three times and the ledger twice, and its report read and summed the whole hourly table twice to show a few corrected hours.
Evidence: At 6M events the query read 66,330,408 rows in 44 stages. Counting the missing rows repeated both scans behind them, and the report alone shuffled 177 MB for 49,520 rows.
Fix: Reuse what was already read. The dropped and the missing rows are written to scratch space, and the report takes the earlier sums of the corrected hours once and adds the saved corrections to them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1592 -> 883 s, shuffle 5.21 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 872 -> 113 MB; at 6 GB of input CPU 6815 -> 4887 s, shuffle 33.69 -> 25.98 GB, spill 3.99 -> 0.00 GB, read 27.74 -> 18.89 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1107 -> 570 MB; with hot keys, at 1 GB of input CPU 1264 -> 1019 s, shuffle 4.76 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 805 -> 113 MB.

@@ -13,6 +13,7 @@ from spendline.operators.ledger import TRANSACTION, complete_rows, with_outcome
 from spendline.operators.rollups import batch_totals, hourly_sums, merged_hours
 from spendline.operators.schedule import schedule_span, window_totals, with_event_time_window
 from spendline.sources.datasets import claim_datasets, read_datasets
+from spendline.sources.files import materialize
 from spendline.sources.tables import (
     DATASETS,
     HOURLY,
@@ -52,6 +53,8 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     other dropped rows are set aside. What the ledger already holds outside its batch's window has been
     recovered before and is subtracted copy for copy, so a second backfill adds nothing. That cannot be told
     for times that have expired, so their rows are set aside too.
+
+    The dropped rows and the missing ones are written out, so the events and the ledger are each read only once.
     """
     from_s, to_s = schedule_span(runs)
     dropped = with_outcome(events, runs).where("outcome != 'kept'").withColumnRenamed("outcome", "reason")
@@ -59,13 +62,14 @@ def backfill(warehouse: Warehouse, events: DataFrame, runs: DataFrame) -> DataFr
     finish_batches(warehouse)
     with changing_ledger(warehouse) as draft:
         claim_datasets(draft, "batches")
+        dropped = materialize(dropped.select(UNRECOVERED_EVENTS.schema.names), "dropped")
         retained = time >= expired_before_s(draft)
         recoverable = (F.col("reason") != "incomplete") & (time > from_s) & (time < to_s) & retained
         recovered_before = with_outcome(draft.read(LEDGER), runs).where("outcome != 'kept'")
         missing = except_all(dropped.where(recoverable).select(columns), recovered_before.select(columns))
         added, _ = run_together(
             warehouse.spark,
-            lambda: draft.append(LEDGER, missing),
+            lambda: draft.append(LEDGER, materialize(missing, "missing")),
             lambda: draft.replace(UNRECOVERED_EVENTS, dropped.where(~recoverable)),
         )
         stamped = added.join(runs, "batch_id", "left").withColumn("as_of_s", F.coalesce("to_s", F.lit(to_s)))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.numbers import money_sum
+from spendline.functions.numbers import LONG_MIN, money_sum
 from spendline.functions.times import hour_start, utc_day
 from spendline.jobs import batches, maintenance
+from spendline.operators.frames import by_key
 from spendline.operators.rollups import added_up, events_and_spend
 from spendline.operators.schedule import schedule_span
 from spendline.plans.common import new_warehouse, read_events_and_runs, read_ledger, saved_tables
@@ -32,13 +33,27 @@ SELECT user_id, {hour_sql("epoch_s")} AS hour_s, count(*) AS events, {SUM_SQL} A
 FROM ledger GROUP BY ALL"""
 
 
+def _in_corrected_hours(hourly: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The hourly rows that share their user and hour, even a null one, with a correction.
+
+    Corrections grow with the events, so they are not broadcast. Each task holds a fixed share of them.
+    """
+    key, hour = ["user_id", "_hour"], F.coalesce("hour_s", F.lit(LONG_MIN))
+    corrected = by_key(corrections.withColumn("_hour", hour), *key).hint("shuffle_hash")
+    return hourly.withColumn("_hour", hour).join(corrected, key, "left_semi").drop("_hour")
+
+
 def backfill_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what the batch windows dropped, and return each affected hour's saved sum before and after."""
     before = saved_tables(spark, data_dir, *DATASETS)
     added = maintenance.backfill(before.warehouse, *read_events_and_runs(spark, data_dir))
+    corrections = before.warehouse.snapshot().read_added(HOURLY, since=before)
+    earlier = _in_corrected_hours(before.read(HOURLY), corrections)
     changes = added.select("user_id", hour_start("epoch_s").alias("hour_s"), F.lit(1).alias("recovered"))
-    for name, snapshot in (("spend_before", before), ("spend_after", before.warehouse.snapshot())):
-        sums = snapshot.read(HOURLY).select("user_id", "hour_s", F.col("spend").alias(name))
+    for sums in (
+        earlier.selectExpr("user_id", "hour_s", "spend AS spend_before", "spend AS spend_after"),
+        corrections.selectExpr("user_id", "hour_s", "spend AS spend_after"),
+    ):
         changes = changes.unionByName(sums, allowMissingColumns=True)
     return (
         changes.groupBy("user_id", "hour_s")

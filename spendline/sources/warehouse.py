@@ -160,6 +160,13 @@ class Snapshot:
         rows = self.read(table, days_between(self.partitions(table), from_s, to_s))
         return rows.where((F.col(table.time) >= from_s) & (F.col(table.time) < to_s))
 
+    def read_added(self, table: Table, since: "Snapshot") -> DataFrame:
+        """What was appended or upserted after an earlier version, without reading the rows that it already had."""
+        folders, earlier = self.folders_of(table), set(since.folders_of(table))
+        if not earlier.issubset(folders):
+            raise ValueError(f"rows of {table.name} were replaced after version {since.version}")
+        return self._current(table, [f for f in folders if f not in earlier])
+
     def _current(self, table: Table, folders: list[str]) -> DataFrame:
         """Only the partitions where changes lie beside other rows are shuffled to combine them."""
         pieces = Counter(map(_partition_of, folders))
