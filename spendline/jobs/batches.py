@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendline.functions.numbers import LONG_MAX, LONG_MIN
 from spendline.functions.times import HOUR, day_bin_of
-from spendline.operators.frames import cached, literal_rows, run_together
+from spendline.operators.frames import cached, literal_rows, run_together, task_count
 from spendline.operators.ledger import kept_rows, unusable_rows
 from spendline.operators.messages import SPEND_TOPIC, decoded_for_saving, on_topic
 from spendline.operators.rollups import batch_totals, hourly_sums, merged_hours
@@ -242,14 +242,17 @@ def _save_messages(draft: Draft, messages: DataFrame, batches: Sequence[Batch])
 
 
 def _save_sums(draft: Draft, ledger: DataFrame, batches: Sequence[Batch]) -> None:
-    """Ledger rows outside their batch's window came from a backfill, which has summed them itself."""
-    spark = draft.warehouse.spark
-    kept = kept_rows(ledger, _windows(spark, batches))
-    run_together(
-        spark,
-        lambda: _save(draft, HOURLY, hourly_sums(kept, "batch_id"), batches),
-        lambda: _save(draft, TOTALS, batch_totals(kept), batches),
-    )
+    """Sum the ledger by hour, and add up the totals from the hours just saved instead of reading it again.
+
+    Ledger rows outside their batch's window came from a backfill, which has summed them itself.
+    A saved hour does not name its window, so a schedule that repeats an id is totalled from the ledger.
+    """
+    windows = _windows(draft.warehouse.spark, batches)
+    amounts = kept_rows(ledger, windows)
+    hours = _save(draft, HOURLY, hourly_sums(amounts, "batch_id"), batches)
+    if len({batch.batch_id for batch in batches}) == len(batches):
+        amounts = hours.join(windows, "batch_id").withColumnRenamed("to_s", "as_of_s")
+    _save(draft, TOTALS, batch_totals(amounts, task_count(ledger)), batches)
     records = batch_records(draft)
     for batch in batches:
         records[batch.batch_id]["finished"] = True

@@ -41,15 +41,16 @@ def merged_hours(ledger: DataFrame) -> DataFrame:
     return hours.agg(*events_and_spend(), F.max("batch_id").alias("last_batch_id"))
 
 
-def batch_totals(ledger: DataFrame) -> DataFrame:
+def batch_totals(ledger: DataFrame, tasks: int | None = None) -> DataFrame:
     """Spend per user and batch, stamped with the ``as_of_s`` that the rows carry.
 
     A large input is dealt out before it is summed, so that no task's hash table grows with it. The rows of each
     source partition are summed apart at first, which spreads a busy user's batch over many tasks.
+    Partial sums hold as many totals in fewer bytes, so for them pass the ``tasks`` of the rows that they came from.
     """
     key = ["user_id", "batch_id", "as_of_s"]
     rows = ledger.select(*key, "spend")
-    if tasks := task_count(rows):
+    if tasks := tasks or task_count(rows):
         dealt = rows.withColumn("_source", F.spark_partition_id()).repartition(tasks, *key, "_source")
         rows = dealt.groupBy(*key, "_source").agg(F.sum("spend").alias("spend")).repartition(tasks, *key)
     return rows.groupBy(key).agg(money_sum("spend").alias("spend"))

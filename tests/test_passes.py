@@ -12,9 +12,10 @@ from spendline.jobs import batches, maintenance
 from spendline.operators import frames
 from spendline.plans.common import read_events_and_runs
 from spendline.plans.maintenance import backfill_lost_events
-from spendline.sources.tables import BY_NAME, HOURLY, LEDGER, UNRECOVERED_EVENTS
+from spendline.plans.store import EXPORT_NEW_BATCHES_SQL, export_new_batches
+from spendline.sources.tables import BY_NAME, HOURLY, LEDGER, TOTALS, UNRECOVERED_EVENTS
 from spendline.sources.warehouse import Snapshot, Table
-from tests.support import T0, bag, frame
+from tests.support import T0, assert_matches_sql, bag, frame
 
 RUNS = [(1, T0, T0 + 2 * HOUR, T0 + 2 * HOUR), (2, T0 + 2 * HOUR, T0 + 4 * HOUR, T0 + 4 * HOUR)]
 KEPT = [(f"u{n % 5}", T0 + 1 + 30 * n, 1, T0 + 1 + 30 * n, 1) for n in range(200)]
@@ -107,3 +108,31 @@ def test_additions_can_be_read_alone_until_earlier_rows_are_replaced(spark, ware
     maintenance.compact(warehouse, HOURLY)
     with pytest.raises(ValueError, match="replaced after version 1"):
         warehouse.snapshot().read_added(HOURLY, since=first)
+
+
+def test_finishing_a_batch_reads_its_ledger_rows_once(spark, warehouse, rows_read, either_size):
+    batches.start_batches(warehouse, frame(spark, KEPT, "spend_events"), [batches.Batch(*RUNS[0][:3])])
+    batches.finish_batches(warehouse)
+    assert rows_read[LEDGER].value == len(KEPT)
+    totals = warehouse.snapshot().read(TOTALS).drop("day")
+    assert bag(totals) == bag([(f"u{n}", T0 + 2 * HOUR, 40, 1) for n in range(5)])
+
+
+def test_exported_totals_count_repeats_and_keep_a_split_hour_apart(spark, write_tables):
+    runs = [(1, T0, T0 + 100, T0 + 100), (2, T0 + 100, T0 + 200, T0 + 200), (3, T0 + 200, T0 + 900, T0 + 900)]
+    arrived = [("u1", T0 + 1, 2, T0, 1)] * 2 + [("u1", T0 + 101, 5, T0, 2), ("u1", T0 + 102, -5, T0, 2)]
+    data_dir = write_tables(spend_events=[*arrived, ("", T0 + 2, 1, T0, 1), LATE, *INCOMPLETE], batch_runs=runs)
+    assert assert_matches_sql(export_new_batches(spark, data_dir), EXPORT_NEW_BATCHES_SQL, data_dir) == 11
+
+
+def test_totals_include_times_without_an_hour(spark, warehouse):
+    events = frame(spark, [("u1", LONG_MIN + 1, 3, T0, 1), ("u1", 0, 4, T0, 1)], "spend_events")
+    batches.load_batches(warehouse, events, [batches.Batch(1, LONG_MIN, T0)])
+    assert bag(warehouse.snapshot().read(TOTALS), "as_of_s", "spend") == bag([(T0, 7)])
+
+
+def test_a_batch_scheduled_twice_is_totalled_per_window(spark, warehouse):
+    events = frame(spark, [("u1", T0 + 1, 3, T0, 1), ("u1", T0 + 11, 4, T0, 1)], "spend_events")
+    runs = frame(spark, [(1, T0, T0 + 10, T0 + 10), (1, T0 + 10, T0 + 20, T0 + 20)], "batch_runs")
+    batches.full_refresh(warehouse, events, runs)
+    assert bag(warehouse.snapshot().read(TOTALS), "as_of_s", "spend") == bag([(T0 + 10, 3), (T0 + 20, 4)])
