@@ -1,5 +1,6 @@
 """Moving data between the saved tables and a wide-column serving store."""
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from spendline.operators.cells import (
     parse_cells,
     readable_cells,
 )
-from spendline.operators.frames import in_ranges, run_together, union_all
+from spendline.operators.frames import held_on_disk, in_ranges, run_together, task_count, union_all
 from spendline.sources.datasets import as_dataset
 from spendline.sources.files import Editions, literal_path
 from spendline.sources.tables import DATASETS, IMPORTED, UNREADABLE_CELLS
@@ -43,8 +44,11 @@ def import_cells(warehouse: Warehouse, cells: DataFrame, cut_over_s: int) -> Non
 
 
 def _add_new(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """A large append to a sorted table counts and samples its rows first, so they are kept instead of parsed again."""
     version = [name for name in ("column_family", "row_key", "written_at") if name in table.schema.names]
-    draft.append(table, rows.join(draft.read(table), version, "left_anti"))
+    new = table.conform(rows.join(draft.read(table), version, "left_anti"))
+    with held_on_disk(new) if table.order and task_count(new) else nullcontext():
+        draft.append(table, new)
 
 
 def export_cells(datasets: DataFrame, output_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -145,6 +145,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def held_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks from their first use until the block ends. What is lost is recomputed."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

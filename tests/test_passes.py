@@ -1,6 +1,7 @@
 """Jobs do not read their large tables again for what they have already computed."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 from pyspark import Accumulator
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from spendline.functions.numbers import LONG_MIN
 from spendline.functions.times import HOUR
-from spendline.jobs import batches, maintenance
+from spendline.jobs import batches, maintenance, migration
 from spendline.operators import frames
 from spendline.plans.common import read_events_and_runs
 from spendline.plans.maintenance import backfill_lost_events
-from spendline.plans.store import EXPORT_NEW_BATCHES_SQL, export_new_batches
-from spendline.sources.tables import BY_NAME, HOURLY, LEDGER, TOTALS, UNRECOVERED_EVENTS
+from spendline.plans.store import EXPORT_NEW_BATCHES_SQL, LOOKUP_SAVED_ROWS_SQL, export_new_batches, lookup_saved_rows
+from spendline.sources.inputs import read_input
+from spendline.sources.tables import BY_NAME, HOURLY, IMPORTED, LEDGER, TOTALS, UNREADABLE_CELLS, UNRECOVERED_EVENTS
 from spendline.sources.warehouse import Snapshot, Table
 from tests.support import T0, assert_matches_sql, bag, frame
 
@@ -22,6 +24,7 @@ KEPT = [(f"u{n % 5}", T0 + 1 + 30 * n, 1, T0 + 1 + 30 * n, 1) for n in range(200
 KEPT_HOURS = 10
 LATE = ("u1", T0 + 20, 2, T0 + 3 * HOUR, 2)
 INCOMPLETE = [(None, T0 + 5, 1, T0, 1), ("u1", None, 1, T0, 1), ("u1", T0 + 5, None, T0, 1)]
+WRITTEN = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
@@ -136,3 +139,35 @@ def test_a_batch_scheduled_twice_is_totalled_per_window(spark, warehouse):
     runs = frame(spark, [(1, T0, T0 + 10, T0 + 10), (1, T0 + 10, T0 + 20, T0 + 20)], "batch_runs")
     batches.full_refresh(warehouse, events, runs)
     assert bag(warehouse.snapshot().read(TOTALS), "as_of_s", "spend") == bag([(T0 + 10, 3), (T0 + 20, 4)])
+
+
+def held_tables(spark) -> int:
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_an_import_takes_one_pass_for_each_table_that_it_fills(spark, write_tables, warehouse, either_size):
+    # Made-up cells: one of them twice, and three that are deliberately unreadable.
+    readable = [(f"u{n}#{T0 + n}", "dcflist", WRITTEN, f"{n}.5") for n in (0, *range(200))]
+    unreadable = [("u1#1", "x", WRITTEN, "1"), (None, "dcflist", WRITTEN, "1"), ("u1#1", "dcfsum", WRITTEN, None)]
+    cells = read_input(spark, write_tables(store_cells=readable + unreadable), "store_cells")
+    cells_read, held = spark.sparkContext.accumulator(0), held_tables(spark)
+    migration.import_cells(warehouse, tallied(cells, cells_read), T0)
+    assert cells_read.value == 4 * len(readable + unreadable)
+    assert held_tables(spark) <= held
+    saved = warehouse.snapshot()
+    assert bag(saved.read(IMPORTED[LEDGER]), "row_key") == bag([cell[:1] for cell in readable])
+    assert bag(saved.read(UNREADABLE_CELLS), *cells.columns) == bag(frame(spark, unreadable, "store_cells"))
+    migration.import_cells(warehouse, cells, T0)
+    assert warehouse.snapshot().read(IMPORTED[LEDGER]).count() == len(readable)
+
+
+def test_lookups_in_large_tables_keep_repeats_and_skip_nulls(spark, write_tables, monkeypatch):
+    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_TASK", 300)
+    # Made-up cells from before the cut-over.
+    cells = [(f"u{n}#{T0 - HOUR}", "dcfbhour", WRITTEN, f"{n}.5") for n in (1, *range(300))]
+    found = [("dcflist", "u0", T0 + 1), ("dcfbhour", "u1", T0 - HOUR), *[("dcfsum", "u0", T0 + 2 * HOUR)] * 2]
+    missed = [(None, "u0", T0), ("dcfbhour", None, T0), ("dcfbhour", "u0", None)]
+    lookups = [(n, *lookup) for n, lookup in enumerate(found + missed)]
+    arrived = [KEPT[0], *KEPT, *INCOMPLETE]
+    data_dir = write_tables(spend_events=arrived, batch_runs=RUNS, store_cells=cells, key_lookups=lookups)
+    assert assert_matches_sql(lookup_saved_rows(spark, data_dir), LOOKUP_SAVED_ROWS_SQL, data_dir) == 6
